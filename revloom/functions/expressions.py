@@ -35,3 +35,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     Spark does not share repeated subexpressions inside the lambda of an array function.
     """
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column of its own that later filters read instead of computing it again.
+
+    Spark copies a plain projection into every filter on it, but cannot move a filter below the
+    generator that yields the filtered value.
+    """
+    return F.explode(F.array(value))

@@ -4,15 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import ColumnOrName, as_column, or_empty
+from revloom.functions.instants import MICROS_PER_SECOND
 
 
 def format_instant(ts: ColumnOrName) -> Column:
     """An instant in UTC like ``2013-03-01T10:00:00Z``, with 3 or 6 decimals only if needed."""
+    # date_format would pass through the session's zone and shift times that daylight saving skips.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
-    in_full = F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    to_millis = F.replace(in_full, F.lit("000Z"), F.lit("Z"))
-    return F.replace(to_millis, F.lit(".000Z"), F.lit("Z"))
+    to_seconds = F.timestamp_add("SECOND", F.unix_seconds(ts), epoch).cast("string")
+    micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_SECOND))
+    decimals = F.lpad(micros.cast("string"), 6, "0")
+    needed = F.left(decimals, F.when(micros % 1_000 == 0, 3).otherwise(6))
+    fraction = F.when(micros == 0, "").otherwise(F.concat(F.lit("."), needed))
+    return F.concat(F.replace(to_seconds, F.lit(" "), F.lit("T")), fraction, F.lit("Z"))
 
 
 def revision_line(revision: Column) -> Column:

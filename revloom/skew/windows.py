@@ -16,12 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revloom.functions.expressions import ColumnOrName, or_zero
+from revloom.functions.expressions import ColumnOrName, computed_once, or_zero
 from revloom.skew.sampling import fetch_layout, sample_slices
 
 SLICE = "_slice"
 _CUTS = "_cuts"
 
+# Up to this many hot keys are also named in a filter, which Spark can push down to the scan.
+_MAX_LISTED_KEYS = 64
+
 
 @dataclass(frozen=True)
 class SlicedFunction:
@@ -85,6 +88,7 @@ class SlicedWindow:
         self.crowded = False
         self._cuts: DataFrame | None = None
         self._most_cuts = 0
+        self._in_hot_group = F.col(SLICE).isNotNull()
         # Without keys the table is a single group, which is always worth spreading.
         sample = sample_slices(like.select(*keys, *order), n_rows, None if keys else 1)
         if sample is None:
@@ -102,6 +106,9 @@ class SlicedWindow:
             self.crowded = pc.any(layout["crowded"]).as_py()
             self._most_cuts = pc.max(pc.list_value_length(layout[_CUTS])).as_py()
             self._cuts = like.sparkSession.createDataFrame(layout).drop("crowded")
+        if layout.num_rows <= _MAX_LISTED_KEYS:
+            for key in keys:
+                self._in_hot_group &= F.col(key).isin(layout[key].to_pylist())
 
     def with_columns(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column per window function."""
@@ -115,15 +122,13 @@ class SlicedWindow:
             rows = rows.join(F.broadcast(self._cuts), self.keys, "left").select(*rows.columns, _CUTS)
         else:
             rows = rows.withColumn(_CUTS, self._cuts.scalar())
-
-        def search(n_below: Column, step: Column) -> Column:
-            passed = F.get(_CUTS, n_below + step - 1) < self._sort_key()
-            return F.when(passed, n_below + step).otherwise(n_below)
-
         # A binary search for the number of cuts below the row, one bit at a time.
-        steps = [1 << bit for bit in reversed(range(self._most_cuts.bit_length()))]
-        found = F.aggregate(F.lit(steps), F.lit(0), search)
-        return rows.withColumn(SLICE, F.when(F.col(_CUTS).isNotNull(), found)).drop(_CUTS)
+        rows = rows.withColumn(SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            further = F.col(SLICE) + (1 << bit)
+            passed = F.get(_CUTS, further - 1) < self._sort_key()
+            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        return rows.drop(_CUTS).withColumn(SLICE, computed_once(F.col(SLICE)))
 
     def extend(self, sliced: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """``with_columns`` on rows that keep their ``SLICE``, so that calls share one shuffle."""
@@ -134,7 +139,7 @@ class SlicedWindow:
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = {name: f"_carried_{name}" for name in functions}
         carries = (
-            sliced.where(F.col(SLICE).isNotNull())
+            sliced.where(self._in_hot_group)
             .groupBy(*place)
             .agg(*(f.summary(self._sort_key()).alias(name) for name, f in functions.items()))
             .select(

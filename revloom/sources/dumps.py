@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.functions.expressions import bind
+from revloom.functions.expressions import bind, computed_once
 from revloom.functions.fields import parse_contributor, parse_id, parse_timestamp
 from revloom.functions.xml import xml_elements, xml_text
 from revloom.sources.arrivals import watch_files
@@ -133,11 +133,8 @@ def parse_pages(records: DataFrame, revision_elements: Sequence[str] = ()) -> Da
     entries = F.transform(
         xml_elements("page_xml", "revision"), lambda xml: _parse_revision(xml, revision_elements)
     )
-    # Spark would copy a plain projection into every filter on it and so parse each page several
-    # times. It cannot move a filter below the generator that yields the filtered value.
-    parsed = records.select("*", F.explode(F.array(entries)).alias("_entries")).select(
-        "*", F.explode(F.array(xml_text("page_xml", "id"))).alias("_id_text")
-    )
+    parsed = records.withColumn("_entries", computed_once(entries))
+    parsed = parsed.withColumn("_id_text", computed_once(xml_text("page_xml", "id")))
     aid = parse_id("_id_text")
     faults = {
         BAD_PAGE_ID: F.when(aid.isNull(), F.col("_id_text")),
