@@ -54,8 +54,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def report(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Answer the eleven standard questions on two XML dumps."""
-    chosen = {field.name: getattr(arguments, field.name) for field in fields(reports.ReportSettings)}
-    settings = reports.ReportSettings(**chosen)
+    names = [field.name for field in fields(reports.ReportSettings)]
+    settings = reports.ReportSettings(**{name: getattr(arguments, name) for name in names})
     answers = reports.history_report(spark, *arguments.pair, settings, _on_bad(arguments))
     ranked_by = F.when(F.col("question").isin("Q5", "Q6"), -F.col("value"))
     return answers.orderBy(F.length("question"), "question", ranked_by, "item")

@@ -27,6 +27,11 @@ def utc_month(ts: ColumnOrName) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def month_bits(month: ColumnOrName) -> Column:
+    """Aggregate month numbers into a set: an integer in which bit m stands for month m."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), as_column(month)))
+
+
 def revision_year(ts: ColumnOrName = "ts", zone: str = "UTC") -> Column:
     """The calendar year of the local time in ``zone``."""
     return F.year(utc_date(ts if zone == "UTC" else F.from_utc_timestamp(ts, zone)))

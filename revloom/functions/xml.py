@@ -19,7 +19,8 @@ _PLAIN_NAME = re.compile(r"[^\W\d][\w.-]*")
 def xml_elements(xml: ColumnOrName, name: str) -> Column:
     """Every successive element of that name, tags included, as an array in document order."""
     opening, rest = _element_pattern(name)
-    return F.array_remove(F.regexp_extract_all(xml, F.lit(f"(?s)({opening}{rest})|{opening}.*")), "")
+    matches = F.regexp_extract_all(xml, F.lit(f"(?s)({opening}{rest})|{opening}.*"), 1)
+    return F.array_remove(matches, "")
 
 
 def xml_text(xml: ColumnOrName, name: str) -> Column:

@@ -8,7 +8,8 @@ Each iteration lets the articles and then the contributors move to their best co
 communities that gain by it in between (Liu and Murata, 2010). Every step is linear in the links.
 """
 
-from dataclasses import dataclass
+import logging
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,9 @@ from revloom.graph.links import weighted_links
 from revloom.skew.joins import HotKeys, salted_join
 from revloom.sources.scratch import Snapshot, snapshot
 
-_OTHER_SIDE = {"contributor": "aid", "aid": "contributor"}
+_OTHER_SIDE = {"person": "aid", "aid": "person"}
 
-
-@dataclass(frozen=True)
-class Communities:
-    """Each ``contributor`` with their ``label``, link ``weight`` and the part of it ``inside``."""
-
-    members: Snapshot
-    modularity: float
+log = logging.getLogger(__name__)
 
 
 def contributor_communities(revisions: DataFrame, max_iterations: int = 8) -> DataFrame:
@@ -36,124 +31,143 @@ def contributor_communities(revisions: DataFrame, max_iterations: int = 8) -> Da
     revisions that went to its articles.
     """
     links = snapshot(weighted_links(revisions).drop("last_ts"), "links")
-    members = find_communities(links, max_iterations).members
+    members = find_communities(links, max_iterations)
     sizes = members.rows.groupBy("label").agg(F.count("*").alias("n_members"))
-    return salted_join(members.rows, sizes, ["label"], n_rows=members.n_rows).select(
-        "contributor",
-        F.col("label").alias("community"),
-        "n_members",
-        (F.col("inside") / F.col("weight")).alias("loyalty"),
-    )
+    sized = salted_join(members.rows, sizes, ["label"], n_rows=members.n_rows)
+    return sized.select("contributor", F.col("label").alias("community"), "n_members", "loyalty")
 
 
-def find_communities(links: Snapshot, max_iterations: int, min_gain: float = 0.01) -> Communities:
-    """Group ``weighted_links``, stopping once an iteration gains less modularity than asked.
+def find_communities(links: Snapshot, max_iterations: int, min_gain: float = 0.01) -> Snapshot:
+    """Each contributor's ``label`` and ``loyalty``, from ``weighted_links``.
 
-    The outcome depends only on the links, not on their order or partitioning.
+    Stops once an iteration gains less modularity than ``min_gain``. The outcome depends only on
+    the links, not on their order or partitioning.
     """
-    graph = _Graph(links)
-    best = graph.settle("contributor", graph.singletons())
-    for iteration in range(max_iterations):
-        articles = graph.settle("aid", best.members).members
-        merged = graph.merge(best.members, articles, seed=iteration)
-        latest = graph.settle("contributor", merged)
-        gain = latest.modularity - best.modularity
-        best, beaten = (latest, best) if gain > 0 else (best, latest)
-        for spent in (articles, merged, beaten.members):
-            spent.discard()
-        if gain < min_gain:
-            break
-    return best
+    with ExitStack() as cached:
+        graph = _Graph(links, cached)
+        people = graph.first_choices()
+        for iteration in range(max_iterations):
+            articles = graph.settle("aid", people)
+            merged = graph.merge(people, articles, seed=iteration)
+            moved = graph.settle("person", merged)
+            gain = graph.modularity(moved) - graph.modularity(people)
+            people, beaten = (moved, people) if gain > 0 else (people, moved)
+            log.info("modularity after iteration %d: %.3f", iteration + 1, graph.modularity(people))
+            for spent in (articles, merged, beaten):
+                spent.discard()
+            if gain < min_gain:
+                break
+    loyalty = (F.col("inside") / F.col("degree")).alias("loyalty")
+    named = people.rows.join(graph.names, "person").select("contributor", "label", loyalty)
+    return snapshot(named, "members")
 
 
 class _Graph:
-    """The weighted links, and the steps that improve a labelling of their two sides."""
-
-    def __init__(self, links: Snapshot):
-        self._links = links.rows.select("contributor", "aid", "weight")
-        self._hubs = {side: HotKeys(self._links, [side], links.n_rows) for side in _OTHER_SIDE}
-        self._weights = {
-            side: snapshot(
-                self._links.groupBy(side).agg(F.sum("weight").alias("weight")),
-                "weights",
-                total=F.sum("weight"),
-            )
-            for side in _OTHER_SIDE
+    """The links between numbered people and articles, and the steps that improve their labels.
+
+    A vertex's ``degree`` is the weight of all its links. A label's ``volume`` on one side is the
+    summed degree of that side's vertices which have it.
+    """
+
+    def __init__(self, links: Snapshot, cached: ExitStack):
+        def degrees(side: str, name: str) -> DataFrame:
+            return links.rows.groupBy(side).agg(F.sum("weight").alias(name))
+
+        people = degrees("contributor", "person_degree")
+        people = people.withColumn("person", F.monotonically_increasing_id())
+        self.names = snapshot(people, "people").rows
+        described = links.rows
+        for side, lookup in (("contributor", self.names), ("aid", degrees("aid", "aid_degree"))):
+            described = HotKeys(links.rows, [side], links.n_rows).join(described, lookup)
+        described = described.select("person", "aid", "weight", "person_degree", "aid_degree")
+        stored = snapshot(described, "links", total=F.sum("weight"))
+        self._links, self._total = stored.rows, stored.metrics["total"] or 1
+        self._hubs = {side: HotKeys(stored.rows, [side], stored.n_rows) for side in _OTHER_SIDE}
+        self._links_with = {
+            side: cached.enter_context(hubs.pinned(stored.rows.drop(f"{side}_degree")))
+            for side, hubs in self._hubs.items()
         }
-        self._total = self._weights["aid"].metrics["total"] or 1
 
-    def singletons(self) -> Snapshot:
-        """Every article as a community of its own."""
-        return snapshot(self._weights["aid"].rows.withColumn("label", F.col("aid")), "labels")
+    def modularity(self, settled: Snapshot) -> float:
+        """The modularity right after one side has chosen its labels."""
+        return (settled.metrics["gain"] or 0.0) / self._total
+
+    def first_choices(self) -> Snapshot:
+        """The people's labels while every article is still a community of its own."""
+        names = {"aid": "label", "aid_degree": "volume", "person_degree": "degree"}
+        return self._choose("person", self._links.withColumnsRenamed(names | {"weight": "inside"}))
 
-    def settle(self, side: str, others: Snapshot) -> Communities:
+    def settle(self, side: str, others: Snapshot) -> Snapshot:
         """Move every vertex of one side to its best label, given those of the other side."""
         other = _OTHER_SIDE[side]
-        volumes = others.rows.groupBy("label").agg(F.sum("weight").alias("volume"))
+        volumes = others.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
         labels = others.rows.select(other, "label")
         offers = salted_join(labels, volumes, ["label"], n_rows=others.n_rows)
         options = (
-            self._hubs[other]
-            .join(self._links, offers)
-            .groupBy(side, "label", "volume")
+            self._links_with[other](offers)
+            .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label", "volume")
             .agg(F.sum("weight").alias("inside"))
         )
-        gain = F.col("inside") - self._by_chance(F.col("weight"), F.col("volume"))
-        choice = F.max(F.struct(gain.alias("gain"), "label", "inside", "weight"))
-        chosen = (
-            self._hubs[side]
-            .join(options, self._weights[side].rows)
-            .groupBy(side)
-            .agg(choice.alias("choice"))
-        )
-        settled = snapshot(chosen.select(side, "choice.*"), "labels", gain=F.sum("gain"))
-        return Communities(settled, (settled.metrics["gain"] or 0.0) / self._total)
+        return self._choose(side, options)
 
     def merge(self, people: Snapshot, articles: Snapshot, seed: int) -> Snapshot:
         """The articles' labels after communities have joined the partner they gain most with.
 
         A coin decides which communities may move and which may be joined, so merges never chain.
         """
-        links = self._links
-        for side, labelled, name in (("contributor", people, "a"), ("aid", articles, "b")):
-            links = self._hubs[side].join(links, labelled.rows.select(side, F.col("label").alias(name)))
-        ties = snapshot(
-            links.where("a != b")
-            .withColumn("label", F.explode(F.array("a", "b")))
-            .groupBy("label", F.expr("IF(label = a, b, a)").alias("partner"))
-            .agg(F.sum("weight").alias("tie")),
-            "ties",
-        )
-        volumes = (
-            people.rows.select("label", F.col("weight").alias("people"))
-            .unionByName(articles.rows.select("label", F.col("weight").alias("pages")), True)
-            .groupBy("label")
-            .agg(or_zero(F.sum("people")).alias("people"), or_zero(F.sum("pages")).alias("pages"))
-        )
-        own = salted_join(ties.rows, volumes, ["label"], n_rows=ties.n_rows)
-        both = HotKeys(ties.rows, ["partner"], ties.n_rows).join(
-            own, volumes.toDF("partner", "their_people", "their_pages")
-        )
-        gain = (
-            F.col("tie")
-            - self._by_chance(F.col("people"), F.col("their_pages"))
-            - self._by_chance(F.col("their_people"), F.col("pages"))
-        )
 
         def may_move(label: str) -> Column:
             return F.xxhash64(F.lit(seed), label) < 0
 
+        ties = snapshot(self._ties(people, articles).where(may_move("label")), "ties")
+        sides = people.rows.selectExpr("label", "degree AS people").unionByName(
+            articles.rows.selectExpr("label", "degree AS pages"), allowMissingColumns=True
+        )
+        volumes = sides.groupBy("label").agg(or_zero(F.sum("people")), or_zero(F.sum("pages")))
+        weighed = ties.rows
+        for end in ("label", "partner"):
+            lookup = volumes.toDF(end, f"{end}_people", f"{end}_pages")
+            weighed = HotKeys(ties.rows, [end], ties.n_rows).join(weighed, lookup)
+        gain = (
+            F.col("tie")
+            - self._by_chance("label_people", "partner_pages")
+            - self._by_chance("partner_people", "label_pages")
+        )
         moves = (
-            both.where(gain > 0)
+            weighed.where(gain > 0)
             .groupBy("label")
-            .agg(F.max(F.struct(gain, "partner"))["partner"].alias("partner"))
-            .where(may_move("label") & ~may_move("partner"))
+            .agg(F.max_by("partner", _without_ties(gain, "partner")).alias("partner"))
+            .where(~may_move("partner"))
         )
         moved = salted_join(articles.rows, moves, ["label"], "left", articles.n_rows)
         label = F.coalesce("partner", "label").alias("label")
-        merged = snapshot(moved.select("aid", label, "weight"), "labels")
+        merged = snapshot(moved.select("aid", label, "degree"), "labels")
         ties.discard()
         return merged
 
-    def _by_chance(self, weight_a: Column, weight_b: Column) -> Column:
-        return weight_a.cast("double") * weight_b / self._total
+    def _ties(self, people: Snapshot, articles: Snapshot) -> DataFrame:
+        """The link weight, as ``tie``, between each ``label`` and every ``partner`` it touches."""
+        links = self._links_with["person"](people.rows.selectExpr("person", "label AS a"))
+        return (
+            self._hubs["aid"]
+            .join(links, articles.rows.selectExpr("aid", "label AS b"))
+            .where("a != b")
+            .withColumn("label", F.explode(F.array("a", "b")))
+            .groupBy("label", F.expr("if(label = a, b, a) AS partner"))
+            .agg(F.sum("weight").alias("tie"))
+        )
+
+    def _choose(self, side: str, options: DataFrame) -> Snapshot:
+        """Each vertex's best option; one says how much weight would be ``inside`` its label."""
+        options = options.withColumn("gain", F.col("inside") - self._by_chance("degree", "volume"))
+        merit = _without_ties(F.col("gain"), "label")
+        best = [F.max_by(name, merit).alias(name) for name in ("label", "degree", "inside", "gain")]
+        return snapshot(options.groupBy(side).agg(*best), "labels", gain=F.sum("gain"))
+
+    def _by_chance(self, weight_a: str, weight_b: str) -> Column:
+        return F.col(weight_a).cast("double") * F.col(weight_b) / self._total
+
+
+def _without_ties(gain: Column, label: str) -> Column:
+    """The gain, shifted by less than a millionth in a way that depends only on the label."""
+    return gain + F.xxhash64(label) * 1e-25

@@ -1,5 +1,7 @@
 """Whose revisions others build on."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,12 @@ from revloom.operators.filters import attributed
 from revloom.operators.histories import article_timeline, unique_revisions
 from revloom.skew.joins import HotKeys
 from revloom.skew.windows import lag
-from revloom.sources.scratch import snapshot
+from revloom.sources.scratch import Snapshot, snapshot
+
+# The part of a score that does not follow an edge leaks into an extra vertex, which shares it out
+# evenly. An update is then just a join and a sum, and several of them can run as one query.
+_POOL = -1
+_UPDATES_PER_SNAPSHOT = 7
 
 
 def contributor_influence(
@@ -41,27 +48,36 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     without outgoing weight shares its score evenly among all.
     """
     graph = snapshot(edges, "edges")
-    hubs = HotKeys(graph.rows, ["source"], graph.n_rows)
-    outflow = snapshot(graph.rows.groupBy("source").agg(F.sum("weight").alias("total")), "outflow")
-    n_vertices = max(outflow.n_rows, 1)
-    passed_on = hubs.join(graph.rows.where("weight > 0"), outflow.rows).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # Empty loops give every vertex a row in every iteration, which saves an outer join.
-    loops = outflow.rows.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    flows = snapshot(passed_on.unionByName(loops), "flows").rows
+    outflow = graph.rows.groupBy("source").sum("weight").toDF("vertex", "total")
+    vertices = snapshot(outflow.withColumn("id", F.monotonically_increasing_id()), "vertices")
+    flows = snapshot(_flows(graph, vertices, damping), "flows")
+    # What a vertex will leak in the next update goes to the pool as soon as it reaches the vertex.
+    refills = flows.rows.groupBy("source").agg(F.sum(F.expr("share * leak")).alias("share"))
+    circuit = flows.rows.drop("leak").unionByName(refills.withColumn("target", F.lit(_POOL)))
+
+    # All starts in the pool, so that one extra update gives every vertex its equal first score.
+    scores = edges.sparkSession.range(_POOL, _POOL + 1).withColumn("score", F.lit(1.0))
+    saved = None
+    with HotKeys(flows.rows, ["source"], flows.n_rows).pinned(circuit) as join_with_flows:
+        for updates in batched(range(iterations + 1), _UPDATES_PER_SNAPSHOT):
+            for _ in updates:
+                arriving = join_with_flows(scores.toDF("source", "score")).groupBy("target")
+                scores = arriving.agg(F.expr("sum(score * share) AS score"))
+            older, saved = saved, snapshot(scores, "scores")
+            scores = saved.rows
+            if older:
+                older.discard()
+    return vertices.rows.join(scores.toDF("id", "score"), "id").select("vertex", "score")
+
 
-    # A score is what came along edges plus a part that is equal for all and tops the sum up to 1.
-    received, equal_part = outflow.rows.select("source", F.lit(0.0).alias("inflow")), 1 / n_vertices
-    previous = None
-    for _ in range(iterations):
-        inflow = F.sum((F.col("inflow") + equal_part) * F.col("share")).alias("inflow")
-        arriving = hubs.join(flows, received).groupBy("target").agg(inflow)
-        current = snapshot(arriving, "scores", total=F.sum("inflow"))
-        if previous:
-            previous.discard()
-        previous = current
-        received = current.rows.withColumnRenamed("target", "source")
-        equal_part = (1 - (current.metrics["total"] or 0.0)) / n_vertices
-    score = F.col("inflow") + equal_part
-    return received.select(F.col("source").alias("vertex"), score.alias("score"))
+def _flows(graph: Snapshot, vertices: Snapshot, damping: float) -> DataFrame:
+    """The ``share`` of its score that a source passes to a target, and the target's ``leak``."""
+    leak = F.when(F.col("total") > 0, 1 - damping).otherwise(1.0).alias("leak")
+    senders = vertices.rows.toDF("source", "total", "sender")
+    receivers = vertices.rows.select(F.col("vertex").alias("target"), "id", leak)
+    edges = graph.rows.where("weight > 0")
+    for end, described in (("source", senders), ("target", receivers)):
+        edges = HotKeys(graph.rows, [end], graph.n_rows).join(edges, described)
+    along_edges = edges.select("sender", "id", damping * F.col("weight") / F.col("total"), "leak")
+    from_pool = receivers.select(F.lit(_POOL), "id", F.lit(1 / max(vertices.n_rows, 1)), "leak")
+    return along_edges.union(from_pool).toDF("source", "target", "share", "leak")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import floor_div
 from revloom.graph.links import edit_links, regular_links
-from revloom.skew.joins import HotKeys, blocked_join, salted_join
+from revloom.skew.joins import blocked_join, salted_join
 from revloom.skew.windows import SlicedWindow, row_number
 from revloom.sources.scratch import Snapshot, snapshot
 
@@ -151,6 +151,6 @@ def _similar_candidates(members: Snapshot, min_jaccard: float, min_size: int) ->
 
 
 def _with_count(links: Snapshot, key: str, name: str, at_least: int = 1) -> Snapshot:
-    """Add to each link how many links have its ``key``, keeping keys with ``at_least`` that many."""
+    """Add to each link how many links have its ``key``, if there are ``at_least`` that many."""
     counts = links.rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
     return snapshot(salted_join(links.rows, counts, [key], n_rows=links.n_rows), "links")

@@ -42,7 +42,7 @@ def editing_habits(revisions: DataFrame) -> DataFrame:
 def train(habits: DataFrame, labels: DataFrame, model_path: str) -> None:
     """Learn from the decided labels that are not held out, and save the model at a new path."""
     known = labels.where(~F.col("held_out") & F.col("is_bot").isNotNull())
-    examples = habits.join(known.select("contributor", F.col("is_bot").alias("label")), "contributor")
+    examples = habits.join(known.withColumnRenamed("is_bot", "label"), "contributor")
     features = [name for name in habits.columns if name != "contributor"]
     fit(examples, features, "binomial").save(model_path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
-from revloom.functions.instants import in_year, utc_date, year_start
+from revloom.functions.instants import in_year, month_bits, utc_date, year_start
 from revloom.models.regression import Quality, fit, ranking_quality
 from revloom.operators.filters import attributed, with_year
 from revloom.sources.scratch import snapshot
@@ -32,7 +32,7 @@ def evaluate_return(scores: DataFrame, revisions: DataFrame, year: int) -> Quali
 
 
 def forecast_revisions(revisions: DataFrame, year: int) -> DataFrame:
-    """For each article at the end of ``year``: its revisions in it, and next year's ``forecast``."""
+    """For each article so far: its revisions in ``year``, and a ``forecast`` for the next."""
     records = _track_records(revisions, "aid", year)
     predicted = _learn_and_predict(records, year, F.log1p("n_next_year"), "gaussian")
     forecast = F.expm1(F.greatest("prediction", F.lit(0.0)))
@@ -61,7 +61,7 @@ def _track_records(revisions: DataFrame, subject: str, last_year: int) -> DataFr
         .groupBy(subject, "year")
         .agg(
             F.count_distinct("rid").alias("n"),
-            F.bit_count(F.bit_or(F.pow(2, F.month(day)).cast("int"))).alias("months"),
+            F.bit_count(month_bits(F.month(day))).alias("months"),
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
         )

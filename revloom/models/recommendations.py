@@ -40,8 +40,7 @@ class Recommender:
     def suggest(self, k: int = 10) -> DataFrame:
         """Up to ``k`` articles that are new to each contributor, best first by ``place``."""
         links = self._links
-        members = find_communities(links, _COMMUNITY_ITERATIONS).members.rows
-        members = members.select("contributor", "label")
+        members = find_communities(links, _COMMUNITY_ITERATIONS).rows.select("contributor", "label")
         age = seconds_between("last_ts", self._now) / _HALF_LIFE
         interest = F.sum(F.ceil(_FULL_INTEREST * F.pow(0.5, age))).alias("interest")
         by_members = salted_join(links.rows, members, ["contributor"], n_rows=links.n_rows)
@@ -56,14 +55,13 @@ class Recommender:
         )
         wanted = snapshot(wanted, "wanted-places")
 
-        def picks(ranking: DataFrame, keys: list[str], priority: int) -> DataFrame:
+        def picks(ranking: DataFrame, keys: list[str], behind: int) -> DataFrame:
             found = salted_join(wanted.rows, ranking, keys, n_rows=wanted.n_rows)
-            merit = F.struct(F.lit(priority).alias("priority"), (-F.col("place")).alias("lead"))
-            return found.select("contributor", "aid", merit.alias("merit"))
+            return found.select("contributor", "aid", (-F.col("place") - behind).alias("merit"))
 
         unseen = (
-            picks(local, ["label", "place"], priority=1)
-            .unionByName(picks(general, ["place"], priority=0))
+            picks(local, ["label", "place"], behind=0)
+            .unionByName(picks(general, ["place"], behind=links.n_rows))
             .groupBy("contributor", "aid")
             .agg(F.max("merit").alias("merit"))
             .join(links.rows, ["contributor", "aid"], "left_anti")

@@ -6,7 +6,7 @@ the same examples give the same model, however they are partitioned.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -31,11 +31,19 @@ def fit(
         *(F.lit(0.0).alias(name) for name in features), F.col("id").alias("label")
     )
     numeric = examples.select(*(F.col(name).cast("double") for name in [*features, "label"]))
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3),
-    ]
-    return Pipeline(stages=stages).fit(numeric.unionByName(prior))
+    # Examples with equal features become one with their mean label and a weight. They are assembled
+    # once instead of in every pass.
+    pooled = numeric.unionByName(prior).groupBy(*features)
+    pooled = pooled.agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    weighted = assembler.transform(pooled).select("features", "label", "count").persist()
+    learner = GeneralizedLinearRegression(
+        family=family, regParam=penalty, tol=1e-3, weightCol="count"
+    )
+    try:
+        return PipelineModel([assembler, learner.fit(weighted)])
+    finally:
+        weighted.unpersist()
 
 
 def ranking_quality(scored: DataFrame, outcome: Column) -> Quality:

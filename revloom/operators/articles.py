@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions import revision_lists as lists
 from revloom.functions.expressions import or_empty, or_zero
-from revloom.functions.instants import revision_year, utc_month
+from revloom.functions.instants import utc_month
 from revloom.functions.rendering import format_article
 from revloom.operators.filters import with_year
 from revloom.operators.ranking import rank_all, top_k

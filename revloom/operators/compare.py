@@ -77,13 +77,14 @@ def search_cogrouped(cogrouped: DataFrame, found: Callable[[Column], Column]) ->
 def common_contributors(left: DataFrame, right: DataFrame, year: int) -> DataFrame:
     """Contributors on both sides, their counts, and whether both sides have them in ``year``."""
     is_left, that_year = F.col("is_left"), in_year("ts", year)
+    both_in_year = F.bool_or(is_left & that_year) & F.bool_or(~is_left & that_year)
     presence = (
         both_sides(left, right)
         .groupBy("contributor")
         .agg(
             F.count_if(is_left).alias("n_left"),
             F.count_if(~is_left).alias("n_right"),
-            (F.bool_or(is_left & that_year) & F.bool_or(~is_left & that_year)).alias("both_in_year"),
+            both_in_year.alias("both_in_year"),
         )
     )
     return presence.where("n_left > 0 AND n_right > 0")

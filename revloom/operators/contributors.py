@@ -50,22 +50,17 @@ def contributor_profiles(revisions: DataFrame) -> DataFrame:
             favourite.alias("favourite"),
         )
     )
-    by_time = (
-        revisions.groupBy("contributor", "dump_no", utc_date("ts").alias("day"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .groupBy("contributor")
-        .agg(
-            F.count_distinct("dump_no").alias("n_dumps"),
-            F.count_distinct("day").alias("n_days"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
-    )
-    return (
-        by_article.join(by_time, "contributor")
-        .withColumns({"top_aid": F.col("favourite.aid"), "top_revisions": -F.col("favourite.negated")})
-        .drop("favourite")
+    by_dump = revisions.groupBy("contributor").agg(F.count_distinct("dump_no").alias("n_dumps"))
+    by_day = revisions.groupBy("contributor").agg(
+        F.count_distinct(utc_date("ts")).alias("n_days"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+    top = {"top_aid": F.col("favourite.aid"), "top_revisions": -F.col("favourite.negated")}
+    # Three narrow aggregations shuffle less than one with three distinct counts, and end up
+    # partitioned alike, so joining them shuffles nothing.
+    profiles = by_article.join(by_dump, "contributor").join(by_day, "contributor")
+    return profiles.withColumns(top).drop("favourite")
 
 
 def contributor_kinds_per_year(revisions: DataFrame, labels: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def revision_details(records: DataFrame) -> DataFrame:
 def namespace_activity(records: DataFrame) -> DataFrame:
     """Revisions, edited articles and contributors per namespace and year."""
     articles = articles_of(parse_pages(records.withColumn("ns", xml_text("page_xml", "ns"))))
-    # Each article yields its revisions, then one entry without a contributor per year it was edited.
+    # An article yields its revisions, then an entry without a contributor for each of its years.
     years = bind(revision_years(), lambda all_: F.concat(all_, F.array_distinct(all_)))
     entries = F.arrays_zip(years.alias("year"), F.col("revisions.contributor").alias("contributor"))
     return (
@@ -66,9 +66,10 @@ def surviving_word_credit(records: DataFrame) -> DataFrame:
     An article's texts are worked through where its record lies. Only counts are shuffled.
     """
     articles = articles_of(parse_pages(records, revision_elements=["text"]))
-    credits = articles.select(F.explode(_word_credits(F.col("revisions"))).alias("contributor", "n"))
-    return credits.groupBy("contributor").agg(
-        F.sum("n").alias("n_words"), F.count("*").alias("n_articles")
+    return (
+        articles.select(F.explode(_word_credits(F.col("revisions"))).alias("contributor", "n"))
+        .groupBy("contributor")
+        .agg(F.sum("n").alias("n_words"), F.count("*").alias("n_articles"))
     )
 
 

@@ -33,12 +33,16 @@ def top_k(
     """
     if k < 0:
         raise ValueError(f"k must not be negative, not {k}")
-    order = [F.desc(score), *then_by]
+    order = [(-F.col(score)).alias("_negated"), *then_by]
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark prunes before the shuffle only up to that limit.
         placed = rank_all(rows, score, then_by, within)
-    else:
+    elif within:
         place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        placed = (rows if within else rows.orderBy(*order).limit(k)).withColumn("place", place)
+        placed = rows.withColumn("place", place)
+    else:
+        in_order = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("_row"))))
+        best = rows.orderBy(*order).limit(k).agg(in_order.alias("best"))
+        placed = best.select(F.posexplode("best._row")).selectExpr("pos + 1 AS place", "col.*")
     others = [name for name in rows.columns if name not in within]
     return placed.where(F.col("place") <= k).select(*within, F.col("place").cast("int"), *others)

@@ -76,12 +76,13 @@ def edit_gap_quantiles(
     A percentile's rank is off by at most one in ``accuracy`` of the year's gaps.
     """
     quantiles = F.percentile_approx("gap_seconds", [p / 100 for p in percents], accuracy)
+    percent = F.lit(list(percents))[F.col("nth")]
     return (
         with_year(edit_gaps(revisions))
         .groupBy("year")
         .agg(F.count("*").alias("n_gaps"), quantiles.alias("quantiles"))
         .select("*", F.posexplode("quantiles").alias("nth", "gap_seconds"))
-        .select("year", F.lit(list(percents))[F.col("nth")].alias("percent"), "n_gaps", "gap_seconds")
+        .select("year", percent.alias("percent"), "n_gaps", "gap_seconds")
     )
 
 

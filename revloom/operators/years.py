@@ -1,4 +1,4 @@
-"""Activity per year, from flat revisions. Tasks count their own rows before anything is shuffled."""
+"""Activity per year, from flat revisions. Tasks count their own rows before any shuffle."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import floor_div, or_empty, or_zero
-from revloom.functions.instants import revision_year, utc_date
+from revloom.functions.instants import month_bits, revision_year, utc_date
 from revloom.operators.filters import filter_by_key, with_year
 from revloom.operators.measures import Measure, aggregate
 from revloom.skew.windows import SlicedWindow, row_number
@@ -86,9 +86,8 @@ def aggregate_by_year(revisions: DataFrame, **measures: Measure | Column) -> Dat
     ]
     if not results:
         raise ValueError("name at least one measure")
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), results)
     values = [F.any_value(name, ignoreNulls=True).alias(name) for name in measures]
-    return stacked.groupBy("year").agg(*values)
+    return _stacked(results).groupBy("year").agg(*values)
 
 
 def activity_rollup(revisions: DataFrame) -> DataFrame:
@@ -99,19 +98,30 @@ def activity_rollup(revisions: DataFrame) -> DataFrame:
     levels = ["dump_no", "year", "month"]
     dated = with_year(revisions).withColumn("month", F.month(utc_date("ts")))
 
-    def distinct_at_all_levels(column: str, name: str, *more: Column) -> DataFrame:
-        monthly = dated.groupBy(*levels, column).count()
-        return monthly.rollup(*levels).agg(F.count_distinct(column).alias(name), *more)
+    def distinct_at_all_levels(column: str, name: str) -> list[DataFrame]:
+        # One row per value and year, with its months as bits, is all that has to be shuffled.
+        month = F.col("month")
+        yearly = dated.groupBy("dump_no", "year", column).agg(month_bits(month).alias("months"))
+        all_months = yearly.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        monthly = all_months.where(F.bit_get("months", month) == 1)
+        return [
+            monthly.groupBy(levels).agg(F.count("*").alias(name)),
+            yearly.rollup("dump_no", "year").agg(F.count_distinct(column).alias(name)),
+        ]
 
     parts = [
-        distinct_at_all_levels("aid", "n_articles", F.sum("count").alias("n_revisions")),
-        distinct_at_all_levels("contributor", "n_contributors"),
+        dated.groupBy(levels).count().rollup(levels).agg(F.sum("count").alias("n_revisions")),
+        *distinct_at_all_levels("aid", "n_articles"),
+        *distinct_at_all_levels("contributor", "n_contributors"),
         # Spark's rollup of an empty table lacks the overall row.
         dated.limit(0).agg(F.count("*").alias("n_revisions")),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     counts = ["n_revisions", "n_articles", "n_contributors"]
-    return stacked.groupBy(*levels).agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
+    return _stacked(parts).groupBy(levels).agg(*(or_zero(F.sum(n)).alias(n) for n in counts))
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _activity() -> list[Column]:

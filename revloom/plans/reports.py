@@ -114,7 +114,9 @@ def _article_figures(articles: DataFrame, settings: ReportSettings) -> DataFrame
     )
 
 
-def _contributor_figures(first: DataFrame, second: DataFrame, settings: ReportSettings) -> DataFrame:
+def _contributor_figures(
+    first: DataFrame, second: DataFrame, settings: ReportSettings
+) -> DataFrame:
     """The answers that are sums over contributors, from one shuffle."""
     in_first, shared_year = F.col("is_left"), in_year("ts", settings.shared_year)
     people = (

@@ -37,7 +37,7 @@ def refresh_year_counts(
 
     A revision counts once, as its first delivery describes it. ``ADDED_REVISIONS`` remembers which
     that was, so deliveries may be repeated or come out of order. The feed is committed in that
-    many ``increments``, and a stopped run keeps those it finished. Of the history only ids are read.
+    many ``increments``, and a stopped run keeps those it finished. Only the history's ids are read.
     """
     delivered = with_year(usable_deliveries(feed)).select("rid", "delivery_id", *YEAR_COUNTS.key)
     known = history.select("rid").distinct().join(delivered.select("rid").distinct(), "rid", "semi")

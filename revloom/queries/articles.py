@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revloom.operators import articles
 from revloom.plans import exports
-from revloom.queries.common import (
-    RENDERED_ARTICLE,
-    REVISION_ROWS,
-    flat_sql,
-    new_folder,
-    utc_sql,
-    year_sql,
-)
+from revloom.queries.common import new_folder
+from revloom.queries.sql_parts import RENDERED_ARTICLE, REVISION_ROWS, flat_sql, utc_sql, year_sql
 from revloom.sources.tables import read_articles, read_revisions
 
 # The rows that are articles, each with a number of its own, its counts and its contributors.
@@ -137,7 +131,8 @@ COUNT_ACTIVE_ARTICLES_SQL = f"""
 SELECT *, (SELECT count(*) FROM {_ARTICLES} a WHERE a.dump_no = grid.dump_no
            AND n_revisions >= min_revisions AND n_contributors >= min_contributors) AS n_articles
 FROM (SELECT *, unnest([1, 3, 10, 30]) AS min_contributors
-      FROM (SELECT DISTINCT dump_no, unnest([1, 10, 30, 100]) AS min_revisions FROM articles)) grid"""
+      FROM (SELECT DISTINCT dump_no, unnest([1, 10, 30, 100]) AS min_revisions
+            FROM articles)) grid"""
 
 
 def rank_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What several query modules share: default parameters, work folders and pieces of SQL."""
+"""What several query modules share: default parameters, inputs and work folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,135 +26,3 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def new_store(spark: SparkSession, label: str) -> Store:
     """An empty store for a job's tables."""
     return Store(spark, new_folder(spark, label))
-
-
-def utc_sql(ts: str = "ts") -> str:
-    """An instant's wall-clock time in UTC."""
-    return f"make_timestamp(epoch_us({ts}))"
-
-
-def year_sql(ts: str = "ts") -> str:
-    """An instant's UTC year."""
-    return f"year({utc_sql(ts)})::INT"
-
-
-def revision_line_sql(revision: str) -> str:
-    """The text form of a revision, without its line feed."""
-    ts = f"{revision}.ts"
-    time = f"""strftime({utc_sql(ts)}, '%Y-%m-%dT%H:%M:%S') || CASE
-        WHEN epoch_us({ts}) % 1000000 = 0 THEN ''
-        WHEN epoch_us({ts}) % 1000 = 0 THEN strftime({utc_sql(ts)}, '.%g')
-        ELSE strftime({utc_sql(ts)}, '.%f') END"""
-    return f"concat(chr(9), {revision}.rid, ',', {revision}.contributor, ',', {time}, 'Z')"
-
-
-def elements_sql(xml: str, name: str) -> str:
-    """All elements of that name."""
-    return f"regexp_extract_all({xml}, '(?s)<{name}[^>]*>.+?</{name}>')"
-
-
-def text_sql(xml: str, name: str) -> str:
-    """The text of the first element of that name."""
-    return f"regexp_extract({xml}, '(?s)<{name}[^>]*>(.+?)</{name}>', 1)"
-
-
-def parsed_sql(records: str) -> str:
-    """Records with their ``aid``, ``title``, ``revisions``, ``status`` and ``bad_value``."""
-
-    def as_id(text: str) -> str:
-        return f"""CASE WHEN {text} = '' THEN -1
-            WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"""
-
-    clock = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
-    instant = rf"\d{{4}}-\d\d-\d\dT{clock}(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
-    return f"""(
-    WITH texts AS (
-        SELECT *, {text_sql("page_xml", "id")} AS id_text, {text_sql("page_xml", "title")} AS title,
-            [{{rid: {text_sql("x", "id")}, ts: {text_sql("x", "timestamp")},
-               contributor: coalesce(nullif({text_sql("x", "username")}, ''), {text_sql("x", "ip")})}}
-             FOR x IN {elements_sql("page_xml", "revision")}] AS texts
-        FROM {records}),
-    typed AS (
-        SELECT *, {as_id("id_text")} AS aid,
-            [{{rid: {as_id("t.rid")}, contributor: t.contributor,
-               ts: CASE WHEN regexp_full_match(t.ts, '{instant}')
-                   THEN TRY_CAST(t.ts AS TIMESTAMPTZ) END}} FOR t IN texts] AS revisions
-        FROM texts),
-    faults AS (
-        SELECT *, list_position([r.rid IS NULL FOR r IN revisions], true) AS bad_rid,
-            list_position([r.ts IS NULL FOR r IN revisions], true) AS bad_ts
-        FROM typed)
-    SELECT *,
-        CASE WHEN aid IS NULL THEN 'bad_page_id' WHEN bad_rid > 0 THEN 'bad_revision_id'
-             WHEN bad_ts > 0 THEN 'bad_timestamp' WHEN len(revisions) = 0 THEN 'no_revisions'
-             ELSE 'ok' END AS status,
-        CASE WHEN aid IS NULL THEN id_text WHEN bad_rid > 0 THEN texts[bad_rid].rid
-             ELSE texts[bad_ts].ts END AS bad_value
-    FROM faults)"""
-
-
-def flat_sql(articles: str) -> str:
-    """One row per listed revision of the articles."""
-    return f"""(
-    SELECT * EXCLUDE (entry), entry.rid, coalesce(entry.contributor, '') AS contributor, entry.ts,
-        {year_sql("entry.ts")} AS year
-    FROM (SELECT * EXCLUDE (revisions), unnest(revisions) AS entry,
-              (generate_subscripts(revisions, 1) - 1)::INT AS pos
-          FROM {articles}))"""
-
-
-def sessions_sql(edits: str) -> str:
-    """The edits, each with the number of its contributor's session."""
-    return f"""(
-    WITH times AS (
-        SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY contributor ORDER BY ts) AS gap
-        FROM (SELECT DISTINCT contributor, ts FROM {edits})),
-    numbered AS (
-        SELECT contributor, ts,
-            1 + count(*) FILTER (gap > 3600000000) OVER (PARTITION BY contributor ORDER BY ts)
-            AS session_no
-        FROM times)
-    SELECT * FROM {edits} JOIN numbered USING (contributor, ts))"""
-
-
-# The records that export files are cut into.
-EXPORTED_RECORDS = """(
-    SELECT * REPLACE (page_xml || '</page>' AS page_xml)
-    FROM (SELECT file_id, dump_no, received_at, unnest(string_split(file_xml, '</page>')) AS page_xml,
-              generate_subscripts(string_split(file_xml, '</page>'), 1) AS piece
-          FROM export_files)
-    WHERE page_xml <> '')"""
-
-# The articles that a load finds in the raw pages.
-LOADED_ARTICLES = f"""(
-    SELECT record_id, dump_no, aid, title, {text_sql("page_xml", "ns")} AS ns, revisions
-    FROM {parsed_sql("raw_pages")} WHERE status = 'ok')"""
-
-# The text form of an article.
-RENDERED_ARTICLE = f"""concat(aid, ',', title, chr(10),
-    array_to_string([{revision_line_sql("r")} || chr(10) FOR r IN revisions], ''))"""
-
-_CALENDAR = f"{year_sql()} AS year, {utc_sql()}::DATE AS day"
-
-# All rows of the flat table with blanks filled in, and their year and day.
-REVISION_ROWS = f"""(
-    SELECT * REPLACE (coalesce(title, '') AS title, coalesce(contributor, '') AS contributor),
-        {_CALENDAR}
-    FROM revisions)"""
-
-# Those of them whose contributor is not hidden.
-ATTRIBUTED_ROWS = f"(SELECT * FROM {REVISION_ROWS} WHERE contributor <> '')"
-
-# One row per article and revision id.
-UNIQUE_REVISIONS = f"""(
-    SELECT *, {_CALENDAR}
-    FROM (SELECT aid, rid, max(pos) AS pos, coalesce(max(contributor), '') AS contributor,
-              max(ts) AS ts, max(parent_rid) AS parent_rid, max(text_bytes) AS text_bytes,
-              max(sha1) AS sha1
-          FROM revisions GROUP BY aid, rid))"""
-
-# The deliveries that have a revision id and a time.
-USABLE_DELIVERIES = f"""(
-    SELECT * REPLACE (coalesce(title, '') AS title, coalesce(contributor, '') AS contributor),
-        {_CALENDAR}
-    FROM revision_feed WHERE rid IS NOT NULL AND ts IS NOT NULL)"""

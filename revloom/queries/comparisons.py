@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from revloom.functions.revision_lists import has_revision_in_year, python_predicate
 from revloom.operators import compare, measures
-from revloom.queries.common import REVISION_ROWS, YEAR, two_dumps
+from revloom.queries.common import YEAR, two_dumps
+from revloom.queries.sql_parts import REVISION_ROWS
 
 _BOTH_DUMPS = f"(SELECT * FROM {REVISION_ROWS} WHERE dump_no IN (1, 2))"
 _SIDE_COUNTS = "count(*) FILTER (dump_no = 1) AS n_left, count(*) FILTER (dump_no = 2) AS n_right"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revloom.operators import contributors, retention, sessions
-from revloom.queries.common import ATTRIBUTED_ROWS, REVISION_ROWS, sessions_sql
+from revloom.queries.sql_parts import ATTRIBUTED_ROWS, REVISION_ROWS, sessions_sql
 from revloom.sources.tables import read_revisions, read_table
 
 

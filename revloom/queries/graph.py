@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revloom.graph import communities, components, core, distance, influence, lineage, overlaps
-from revloom.queries.common import ATTRIBUTED_ROWS, CONTRIBUTOR, UNIQUE_REVISIONS
+from revloom.queries.common import CONTRIBUTOR
+from revloom.queries.sql_parts import ATTRIBUTED_ROWS, UNIQUE_REVISIONS
 from revloom.sources.tables import read_revisions
 
 _REGULAR_LINKS = f"""(

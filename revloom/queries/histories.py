@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revloom.operators import chunks, histories, quality, reverts
-from revloom.queries.common import REVISION_ROWS, UNIQUE_REVISIONS
+from revloom.queries.sql_parts import REVISION_ROWS, UNIQUE_REVISIONS
 from revloom.sources.tables import read_revisions
 
 

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revloom.queries.common import REVISION_ROWS, USABLE_DELIVERIES, new_store, sessions_sql, utc_sql
+from revloom.queries.common import new_store
+from revloom.queries.sql_parts import REVISION_ROWS, USABLE_DELIVERIES, sessions_sql, utc_sql
 from revloom.session import streaming_session
 from revloom.sources.feed import watch_feed
 from revloom.sources.store import Store

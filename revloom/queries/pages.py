@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from revloom.operators import pages
 from revloom.operators.articles import preview_articles
 from revloom.plans import loads
-from revloom.queries.common import (
+from revloom.queries.common import new_store
+from revloom.queries.sql_parts import (
     LOADED_ARTICLES,
     RENDERED_ARTICLE,
+    contributor_sql,
     elements_sql,
     flat_sql,
-    new_store,
     parsed_sql,
     text_sql,
 )
@@ -53,7 +54,9 @@ SELECT dump_no, aid, {RENDERED_ARTICLE} AS rendered FROM {LOADED_ARTICLES}
 QUALIFY record_id = min(record_id) OVER (PARTITION BY dump_no)"""
 
 
-def extract_xml_elements(spark: SparkSession, data_dir: str, name: str = "contributor") -> DataFrame:
+def extract_xml_elements(
+    spark: SparkSession, data_dir: str, name: str = "contributor"
+) -> DataFrame:
     """Every element of one name in every record, tags included."""
     return pages.extract_elements(_records(spark, data_dir), name)
 
@@ -113,7 +116,7 @@ def surviving_word_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 SURVIVING_WORD_CREDIT_SQL = rf"""
 WITH words AS (
     SELECT record_id, pos, pos = len(revisions) - 1 AS in_last,
-        coalesce(nullif({text_sql("x", "username")}, ''), {text_sql("x", "ip")}) AS contributor,
+        {contributor_sql("x")} AS contributor,
         unnest(regexp_split_to_array({text_sql("x", "text")}, '[ \t\r\n]')) AS word
     FROM {_REVISION_ELEMENTS} JOIN {LOADED_ARTICLES} USING (record_id))
 SELECT contributor, count(*) AS n_words, count(DISTINCT record_id) AS n_articles

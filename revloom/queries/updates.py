@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revloom.plans import merges, summaries
-from revloom.queries.common import (
-    EXPORTED_RECORDS,
-    REVISION_ROWS,
-    USABLE_DELIVERIES,
-    new_store,
-    parsed_sql,
-)
+from revloom.queries.common import new_store
+from revloom.queries.sql_parts import EXPORTED_RECORDS, REVISION_ROWS, USABLE_DELIVERIES, parsed_sql
 from revloom.sources.tables import on_all_cores, read_articles, read_revisions, read_table
 
 

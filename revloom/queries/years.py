@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revloom.operators import chunks, measures, years
 from revloom.operators.filters import filter_by_key
-from revloom.queries.common import CONTRIBUTOR, REVISION_ROWS, YEAR
+from revloom.queries.common import CONTRIBUTOR, YEAR
+from revloom.queries.sql_parts import REVISION_ROWS
 from revloom.sources.tables import fill_blanks, read_revisions, read_table
 
 _ZONES = ("UTC", "Pacific/Auckland", "America/Los_Angeles")

@@ -1,5 +1,8 @@
 """Spark sessions with the settings that the jobs work best with."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Live jobs accept rows however late, so their state only grows: keep it on disk, not on the heap,
@@ -11,6 +14,7 @@ STREAMING_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(name: str = "revloom") -> SparkSession:
@@ -20,10 +24,17 @@ def build_session(name: str = "revloom") -> SparkSession:
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of a session, with ``STREAMING_SETTINGS`` wherever the original sets nothing."""
-    session = spark.newSession()
+    """A copy of a session, tuned for live jobs wherever the original sets nothing."""
+    session, context = spark.newSession(), spark.sparkContext
+    # A batch of many small files would otherwise be looked up with one task per file.
+    sizing = {_LISTING_TASKS: str(max(context.defaultParallelism, 8))}
+    if context.master.startswith("local"):
+        # Every partition of the state is a database of its own; one machine wants few of those.
+        sizing["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     inherited = session.conf.getAll
-    for name, value in (STREAMING_SETTINGS | spark.conf.getAll).items():
+    for name, value in (STREAMING_SETTINGS | sizing | spark.conf.getAll).items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Settings of the whole application cannot be set again; the copy shares them anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session

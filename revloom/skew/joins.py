@@ -1,17 +1,18 @@
 """Joins that spread hot keys over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.skew.sampling import fetch_layout, sample_slices, shuffle_width
 
-SALT = "_salt"
+_SALT = "_salt"
 _N_SALTS = "_n_salts"
 
 # In a many-to-many join, one task matches about this many left rows of a key.
-ROWS_PER_BLOCK = 256
+_ROWS_PER_BLOCK = 256
 
 
 class HotKeys:
@@ -43,17 +44,39 @@ class HotKeys:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be of type {how!r}")
-        if self._salts is None:
-            return rows.join(lookup, self.keys, how)
-        n_salts = F.coalesce(_N_SALTS, F.lit(1))
-        one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int")
-        dealt = self._with_n_salts(rows).withColumn(SALT, one_salt).drop(_N_SALTS)
-        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        copied = self._with_n_salts(lookup).withColumn(SALT, every_salt).drop(_N_SALTS)
-        return dealt.join(copied, [*self.keys, SALT], how).drop(SALT)
+        return self._dealt(rows).join(self._copied(lookup), self._join_keys(), how).drop(_SALT)
+
+    @contextmanager
+    def pinned(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield an inner ``join`` with ``rows`` for use in a loop; only the lookups are shuffled.
+
+        The rows stay cached, partitioned and sorted, until the block ends.
+        """
+        on = self._join_keys()
+        placed = self._dealt(rows).repartition(shuffle_width(rows.sparkSession), *on)
+        cached = placed.sortWithinPartitions(*on).persist()
+        try:
+            yield lambda lookup: cached.join(self._copied(lookup).hint("merge"), on).drop(_SALT)
+        finally:
+            cached.unpersist()
+
+    def _join_keys(self) -> list[str]:
+        return self.keys if self._salts is None else [*self.keys, _SALT]
 
-    def _with_n_salts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._salts), self.keys, "left")
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        def one_salt(n_salts: Column) -> Column:
+            return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts).cast("int")
+
+        return self._salted(rows, one_salt)
+
+    def _copied(self, lookup: DataFrame) -> DataFrame:
+        return self._salted(lookup, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self._salts is None:
+            return rows
+        counted = rows.join(F.broadcast(self._salts), self.keys, "left")
+        return counted.select(*rows.columns, salt(F.coalesce(_N_SALTS, F.lit(1))).alias(_SALT))
 
 
 def salted_join(
@@ -75,8 +98,8 @@ def blocked_join(left: DataFrame, right: DataFrame, key: str, size: str) -> Data
     column ``size``; the left rows are dealt into blocks by it and the right ones meet each block.
     """
     most = 2 * shuffle_width(left.sparkSession)
-    n_blocks = F.least(F.ceil(F.col(size) / ROWS_PER_BLOCK), F.lit(most))
-    dealt = left.withColumn(SALT, F.pmod(F.xxhash64(*left.columns), n_blocks))
-    copied = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop(size)
-    # A fixed partition count keeps Spark from merging tasks whose input, but not output, is small.
-    return dealt.repartition(most, key, SALT).join(copied, [key, SALT]).drop(SALT)
+    n_blocks = F.least(F.ceil(F.col(size) / _ROWS_PER_BLOCK), F.lit(most))
+    dealt = left.withColumn(_SALT, F.pmod(F.xxhash64(*left.columns), n_blocks))
+    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop(size)
+    # Spark judges by input sizes. Left to itself it would merge the tasks or broadcast the copies.
+    return dealt.repartition(most, key, _SALT).join(copied.hint("merge"), [key, _SALT]).drop(_SALT)

@@ -27,14 +27,14 @@ class SliceSample:
 
 
 def sample_slices(
-    rows: DataFrame, n_rows: int | None = None, min_slice_rows: int | None = None
+    rows: DataFrame, n_rows: int | None = None, min_slices: int = 1
 ) -> SliceSample | None:
     """Sample ``rows``, counting them unless ``n_rows`` is known; None if they fit in one slice."""
     spark = rows.sparkSession
     if n_rows is None:
         n_rows = rows.count()
-    if min_slice_rows is None:
-        min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+    worth_splitting = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_slice_rows = min(worth_splitting, math.ceil(n_rows / min_slices))
     n_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(spark))
     slice_rows = max(min_slice_rows, math.ceil(n_rows / n_slices))
     if n_rows <= slice_rows:

@@ -21,6 +21,7 @@ from revloom.skew.sampling import fetch_layout, sample_slices
 
 SLICE = "_slice"
 _CUTS = "_cuts"
+_CARRIED = "_carried"
 
 # Up to this many hot keys are also named in a filter, which Spark can push down to the scan.
 _MAX_LISTED_KEYS = 64
@@ -90,7 +91,7 @@ class SlicedWindow:
         self._most_cuts = 0
         self._in_hot_group = F.col(SLICE).isNotNull()
         # Without keys the table is a single group, which is always worth spreading.
-        sample = sample_slices(like.select(*keys, *order), n_rows, None if keys else 1)
+        sample = sample_slices(like.select(*keys, *order), n_rows, min_slices=1 if keys else 3)
         if sample is None:
             return
         in_sample = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -119,7 +120,8 @@ class SlicedWindow:
         if self._cuts is None:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
         if self.keys:
-            rows = rows.join(F.broadcast(self._cuts), self.keys, "left").select(*rows.columns, _CUTS)
+            with_cuts = rows.join(F.broadcast(self._cuts), self.keys, "left")
+            rows = with_cuts.select(*rows.columns, _CUTS)
         else:
             rows = rows.withColumn(_CUTS, self._cuts.scalar())
         # A binary search for the number of cuts below the row, one bit at a time.
@@ -136,23 +138,24 @@ class SlicedWindow:
             group = Window.partitionBy(*self.keys).orderBy(*self.order)
             return sliced.withColumns({name: f.within(group) for name, f in functions.items()})
         place = [*self.keys, SLICE]
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        carried = {name: f"_carried_{name}" for name in functions}
-        carries = (
-            sliced.where(self._in_hot_group)
-            .groupBy(*place)
-            .agg(*(f.summary(self._sort_key()).alias(name) for name, f in functions.items()))
-            .select(
-                *place,
-                *(f.carry(F.col(name), slices).alias(carried[name]) for name, f in functions.items()),
-            )
-        )
         one_slice = Window.partitionBy(*place).orderBy(*self.order)
         stitched = [
-            f.stitch(f.within(one_slice), F.col(carried[name]), one_slice).alias(name)
+            f.stitch(f.within(one_slice), F.col(_CARRIED)[name], one_slice).alias(name)
             for name, f in functions.items()
         ]
-        return sliced.join(F.broadcast(carries), place, "left").select(*sliced.columns, *stitched)
+        carries = F.broadcast(self._carries(sliced, functions))
+        return sliced.join(carries, place, "left").select(*sliced.columns, *stitched)
+
+    def _carries(self, sliced: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
+        """One row per slice, so a bounded number, with what it inherits from the other slices."""
+        summaries = (
+            sliced.where(self._in_hot_group)
+            .groupBy(SLICE, *self.keys)
+            .agg(*(f.summary(self._sort_key()).alias(name) for name, f in functions.items()))
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        inherited = [f.carry(F.col(name), slices).alias(name) for name, f in functions.items()]
+        return summaries.select(*self.keys, SLICE, F.struct(*inherited).alias(_CARRIED))
 
     def _sort_key(self) -> Column:
         return F.struct(*self.order)

@@ -28,6 +28,10 @@ NO_REVISIONS = "no_revisions"
 BAD_PAGE_ID = "bad_page_id"
 BAD_REVISION_ID = "bad_revision_id"
 BAD_TIMESTAMP = "bad_timestamp"
+FAULTS = (BAD_PAGE_ID, BAD_REVISION_ID, BAD_TIMESTAMP)
+
+# How much of an offending value is quoted in a log line.
+_EXCERPT_CHARS = 100
 
 BAD_RECORDS = Table(
     "bad_records", "dump_no int, file_name string, status string, bad_value string, page_xml string"
@@ -48,7 +52,7 @@ class BadRecordsError(ValueError):
 
 @dataclass(frozen=True)
 class OnBadRecords:
-    """What a load does about bad records, beyond leaving them out whole and logging their number.
+    """What a load does about bad records, beyond leaving them out whole and logging a summary.
 
     With ``strict`` they fail the load. If ``quarantine`` is the path of a store, they are saved
     there as ``BAD_RECORDS`` either way.
@@ -158,7 +162,7 @@ def parse_pages(records: DataFrame, revision_elements: Sequence[str] = ()) -> Da
 
 def is_bad() -> Column:
     """Whether a parsed record has an invalid id or timestamp."""
-    return F.col("status").isin(BAD_PAGE_ID, BAD_REVISION_ID, BAD_TIMESTAMP)
+    return F.col("status").isin(*FAULTS)
 
 
 def articles_of(parsed: DataFrame) -> DataFrame:
@@ -169,18 +173,24 @@ def articles_of(parsed: DataFrame) -> DataFrame:
 def load_records(records: DataFrame, on_bad: OnBadRecords = LENIENT) -> LoadedDumps:
     """Parse records in a single pass and keep the outcome, without the XML of good records."""
     slim = parse_pages(records).withColumn("page_xml", F.when(is_bad(), F.col("page_xml")))
-    parsed = snapshot(slim, "parsed-pages", n_bad=F.count_if(is_bad()))
+    excerpt = F.concat(F.lit("'"), F.left("bad_value", F.lit(_EXCERPT_CHARS)), F.lit("'"))
+    parsed = snapshot(
+        slim,
+        "parsed-pages",
+        example=F.min(F.concat(excerpt, F.lit(" in "), "file_name")),
+        **{fault: F.count_if(F.col("status") == fault) for fault in FAULTS},
+    )
     bad_records = parsed.rows.where(is_bad()).drop("aid", "title", "revisions")
-    n_bad = parsed.metrics["n_bad"]
     if on_bad.quarantine is not None:
         with Store(records.sparkSession, on_bad.quarantine).commit() as commit:
             commit.replace(BAD_RECORDS, bad_records)
-    if n_bad and on_bad.strict:
-        status, value = bad_records.select("status", "bad_value").first()
-        raise BadRecordsError(f"{n_bad} bad record(s), for example {status}: {value!r:.200}")
-    if n_bad:
-        log.warning("left out %d record(s) with a bad id or timestamp", n_bad)
-    return LoadedDumps(articles_of(parsed.rows), bad_records, n_bad)
+    found = {fault: parsed.metrics[fault] for fault in FAULTS if parsed.metrics[fault]}
+    if found:
+        report = f"bad records: {found}, for example {parsed.metrics['example']}"
+        if on_bad.strict:
+            raise BadRecordsError(report)
+        log.warning("left out %s", report)
+    return LoadedDumps(articles_of(parsed.rows), bad_records, sum(found.values()))
 
 
 def load_dumps(spark: SparkSession, dumps: Dumps, on_bad: OnBadRecords = LENIENT) -> LoadedDumps:

@@ -172,10 +172,15 @@ class Commit:
         written = _TableFiles(self._store, table).write_upsert(rows, len(old.upserts), deleted)
         self.tables[table.name] = Contents(old.rows, [*old.upserts, written])
 
-    def compact(self, table: Table) -> None:
-        """Fold pending upserts into plain rows, rewriting only the partitions that lose a row."""
+    def compact(self, table: Table, everything: bool = False) -> None:
+        """Fold pending upserts into plain rows, rewriting only the partitions that lose a row.
+
+        With ``everything`` the whole table is rewritten, which also merges many small appends.
+        """
         old, files = self._contents(table), _TableFiles(self._store, table)
-        if old.upserts:
+        if everything:
+            self.replace(table, files.read(old))
+        elif old.upserts:
             affected = files.overridden_folders(old)
             rewritten = files.write_rows(files.read(Contents(affected, old.upserts)))
             self.tables[table.name] = Contents(sorted(set(old.rows) - set(affected)) + rewritten)

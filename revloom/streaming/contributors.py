@@ -56,7 +56,8 @@ def rank_contributors(job: LiveJob, feed: DataFrame, k: int = 3) -> None:
         changed = recount(job.store.read(CREDIT_COUNTS), winners, ["contributor"], "n_revisions")
         commit.upsert(CREDITS, winners)
         commit.upsert(CREDIT_COUNTS, changed, deleted=F.col("n_revisions") == 0)
-        commit.replace(RANKING, top_k(commit.read(CREDIT_COUNTS), k, "n_revisions", ["contributor"]))
+        leaders = top_k(commit.read(CREDIT_COUNTS), k, "n_revisions", ["contributor"])
+        commit.replace(RANKING, leaders)
 
     delivered = usable_deliveries(feed).select("rid", "delivery_id", "contributor")
     job.run(RANKING.name, delivered, write)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """One row whenever one of the ``values`` is first seen with a key; the others are null in it."""
+    """A row whenever one of the ``values`` is first seen with a key, with the others as null."""
     one_at_a_time = F.explode(F.sequence(F.lit(0), F.lit(len(values) - 1)))
     sightings = stream.withColumn("_turn", one_at_a_time).select(
         *keys,

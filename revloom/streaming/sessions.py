@@ -65,7 +65,7 @@ def _near(sessions: DataFrame, edits: DataFrame, max_break: int) -> DataFrame:
 
 
 def _edits_of(sessions: DataFrame, edits: DataFrame, max_break: int) -> DataFrame:
-    """The edits in the sessions. A period is as long as a break, so two sessions never share one."""
+    """The sessions' edits. A period is as long as a break, so two sessions never share one."""
     spans = sessions.select("contributor", _periods_spanned(max_break))
     dated = edits.withColumn("period", period_no("ts", max_break))
     return salted_join(dated, spans, ["contributor", "period"], "left_semi").drop("period")

@@ -179,7 +179,8 @@ def _odd_revisions(chance: random.Random) -> list[dict]:
                     "sha1": chance.choice([None, "", "a", "a", "b", f"text{rid}"]),
                 }
             )
-    edits = [{"dump_no": 2}, {"contributor": None}, {"ts": at("1969-12-31T23:59:59.5")}, {"aid": 23}]
+    before_1970 = at("1969-12-31T23:59:59.5")
+    edits = [{"dump_no": 2}, {"contributor": None}, {"ts": before_1970}, {"aid": 23}]
     revisions += [row | chance.choice(edits) for row in chance.sample(revisions, 30)]
     revisions += [revisions[3]] * 60
     chance.shuffle(revisions)
@@ -244,7 +245,8 @@ def _odd_page(chance: random.Random) -> str:
         )
         parent = chance.choice(["", "<parentid>12</parentid>", "<parentid>x</parentid>"])
         extras = parent + chance.choice(["", "<minor />", "<comment>why</comment><sha1>s</sha1>"])
-        return xml.replace("<text", f"{extras}<text") + now_and_then("", "<revision />", "<revision>")
+        stray_tag = now_and_then("", "<revision />", "<revision>")
+        return xml.replace("<text", f"{extras}<text") + stray_tag
 
     revisions = [revision() for _ in range(chance.choice([0, 1, 2, 3, 5]))]
     aid = now_and_then(chance.choice([7, 8, 20, 21, 99, 600]), "", "-1", "p3")
@@ -264,9 +266,10 @@ def _odd_raw_pages(chance: random.Random) -> list[dict]:
 
 def _odd_export_files(chance: random.Random) -> list[dict]:
     files = [dump_xml(*(_odd_page(chance) for _ in range(size))) for size in (0, 1, 4, 9, 9, 9)]
-    files += ["", "</page></page> </page>", files[3], files[4][:-200], files[2].replace("\n", "\r\n")]
-    arrivals = [at("2016-01-01T00:00:00"), at("2016-02-01T00:00:00")]
+    sent_again, cut_off, with_crlf = files[3], files[4][:-200], files[2].replace("\n", "\r\n")
+    files += ["", "</page></page> </page>", sent_again, cut_off, with_crlf]
+    times = [at("2016-01-01T00:00:00"), at("2016-02-01T00:00:00")]
     return [
-        {"file_id": i, "dump_no": 1 + i % 2, "received_at": chance.choice(arrivals), "file_xml": xml}
+        {"file_id": i, "dump_no": 1 + i % 2, "received_at": chance.choice(times), "file_xml": xml}
         for i, xml in enumerate(files)
     ]

@@ -75,7 +75,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 @contextmanager
 def stop_at_commit(number: int = 1) -> Iterator[None]:
-    """Expect the block to die after writing the data of its nth commit, but before publishing it."""
+    """Expect the block to die between writing the data of its nth commit and publishing it."""
     publish, attempts = Folder.publish_text, itertools.count(1)
 
     def publish_or_die(*arguments):

@@ -70,4 +70,4 @@ def test_a_query_can_be_saved(spark, run, odd_dir, tmp_path):
 def test_a_strict_run_explains_why_it_failed(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("top", write_file(tmp_path / "a.xml", DAMAGED_DUMP), "--strict")
-    assert "1 bad record(s)" in capsys.readouterr().err
+    assert "bad records: {'bad_timestamp': 1}" in capsys.readouterr().err

@@ -94,7 +94,8 @@ def test_bad_records_are_left_out_whole_logged_and_quarantined(spark, tmp_path,
     location, quarantine = write_file(tmp_path / "a.xml", DAMAGED_DUMP), str(tmp_path / "bad")
     loaded = dumps.load_dumps(spark, {1: location}, OnBadRecords(quarantine=quarantine))
     assert rows(loaded.articles.select("title")) == [("Sound",)]
-    assert loaded.n_bad_records == 1 and "left out 1 record" in caplog.text
+    assert loaded.n_bad_records == 1
+    assert "{'bad_timestamp': 1}" in caplog.text and "a.xml" in caplog.text
     (saved,) = Store(spark, quarantine).read(BAD_RECORDS).collect()
     assert (saved.status, saved.bad_value) == ("bad_timestamp", "2013-01-02")
     assert saved.file_name.endswith("a.xml") and saved.page_xml in DAMAGED_DUMP
@@ -102,7 +103,7 @@ def test_bad_records_are_left_out_whole_logged_and_quarantined(spark, tmp_path,
 
 def test_a_strict_load_fails_on_a_bad_record(spark, tmp_path):
     location = write_file(tmp_path / "a.xml", DAMAGED_DUMP)
-    with pytest.raises(dumps.BadRecordsError, match="bad_timestamp: '2013-01-02'"):
+    with pytest.raises(dumps.BadRecordsError, match="bad_timestamp.*'2013-01-02' in .*a.xml"):
         dumps.load_dumps(spark, {1: location}, OnBadRecords(strict=True))
 
 

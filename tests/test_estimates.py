@@ -8,7 +8,7 @@ import pytest
 
 from revloom.plans import summaries
 from revloom.queries import estimates
-from revloom.queries.common import REVISION_ROWS
+from revloom.queries.sql_parts import REVISION_ROWS
 from revloom.queries.comparisons import COMMON_CONTRIBUTORS_PER_YEAR_SQL
 from revloom.sources.tables import read_revisions
 from tests import made_up

@@ -8,7 +8,7 @@ import pytest
 
 from revloom.graph import communities, components, lineage, overlaps
 from revloom.queries import graph
-from revloom.queries.common import ATTRIBUTED_ROWS, UNIQUE_REVISIONS
+from revloom.queries.sql_parts import ATTRIBUTED_ROWS, UNIQUE_REVISIONS
 from revloom.sources.tables import read_revisions
 from tests import made_up
 from tests.support import assert_matches_sql, at, bag, rows, run_sql
@@ -172,7 +172,9 @@ def test_coeditors_of_overlapping_teams(spark, teams_dir, tiny_slices):
 def test_a_page_that_everyone_edits_does_not_pair_up_everyone(spark):
     """Going through the common page would make five billion pairs."""
     revisions = spark.range(400_000).selectExpr(
-        "id AS rid", "concat('user', id div 4) AS contributor", "if(id % 4 < 2, -1, id div 8) AS aid"
+        "id AS rid",
+        "concat('user', id div 4) AS contributor",
+        "if(id % 4 < 2, -1, id div 8) AS aid",
     )
     pairs = overlaps.coeditor_pairs(revisions)
     assert rows(pairs.groupBy("n_shared", "jaccard").count()) == [(2, 1.0, 50_000)]

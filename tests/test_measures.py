@@ -28,12 +28,11 @@ def by_year(revisions):
 
 def test_a_fold_sees_every_revision_once_and_in_order(spark, odd_dir, tiny_batches):
     revisions = read_revisions(spark, odd_dir)
-    trace = measures.fold(
-        summarise=lambda run: "".join(f"{r.ts.hour}:{r.rid}{r.contributor};" for r in run.itertuples()),
-        merge=lambda earlier, later: earlier + later,
-        finish=str.upper,
-        result_type="string",
-    )
+
+    def spell_out(run):
+        return "".join(f"{r.ts.hour}:{r.rid}{r.contributor};" for r in run.itertuples())
+
+    trace = measures.fold(spell_out, lambda earlier, later: earlier + later, str.upper, "string")
     expected = {
         year: "".join(f"{ts.hour}:{rid}{who};" for ts, rid, who in group).upper()
         for year, group in by_year(revisions).items()

@@ -13,7 +13,7 @@ from revloom.models import next_year, reverted_edits
 from revloom.models.recommendations import Recommender
 from revloom.plans import training
 from revloom.queries import predictions
-from revloom.queries.common import ATTRIBUTED_ROWS, REVISION_ROWS, UNIQUE_REVISIONS
+from revloom.queries.sql_parts import ATTRIBUTED_ROWS, REVISION_ROWS, UNIQUE_REVISIONS
 from revloom.sources.tables import read_revisions, read_table
 from tests.support import assert_matches_sql, bag, rows, run_sql
 
@@ -98,7 +98,8 @@ def test_contributor_types(revisions, tmp_path):
     means = np.array([points[cluster == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == cluster).mean() > 0.98
-    assert ((points - means[cluster]) ** 2).sum() < 0.12 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[cluster]) ** 2).sum() < 0.12 * overall_spread
     reported = [list(one.values()) for one in saved_report(tmp_path)["clusters"]]
     assert np.allclose(reported, np.column_stack([range(5), np.bincount(cluster), means]))
 

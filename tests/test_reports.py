@@ -58,8 +58,8 @@ def test_history_report_on_dumps_without_pages(spark, tmp_path):
 
 
 def test_top_contributors_of_each_dump(spark, dump_files):
-    top = reports.top_dump_contributors(spark, dump_files, k=2)
-    assert sorted(rows(top)) == [(1, 1, "ann", 3), (1, 2, "007", 2), (2, 1, "", 1), (2, 2, "007", 1)]
+    top = sorted(rows(reports.top_dump_contributors(spark, dump_files, k=2)))
+    assert top == [(1, 1, "ann", 3), (1, 2, "007", 2), (2, 1, "", 1), (2, 2, "007", 1)]
 
 
 def test_compare_dumps(spark, dump_files):

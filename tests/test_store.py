@@ -78,6 +78,15 @@ def test_many_upserts_are_compacted_on_the_way(spark, store, monkeypatch):
     assert content(store) == [(0, "a", "6"), (1, "a", "4"), (2, "a", "5")]
 
 
+def test_appends_can_be_merged_into_one_write(spark, store):
+    with store.commit() as commit:
+        for number in range(3):
+            commit.append(LOG, items(spark, (number, "a", "x")))
+        commit.compact(LOG, everything=True)
+    assert content(store, LOG) == [(number, "a", "x") for number in range(3)]
+    assert len(store.unused_folders(LOG)) == 3
+
+
 def test_a_second_writer_of_the_same_table_is_refused(spark, store):
     with pytest.raises(RuntimeError, match="another writer"), store.commit() as slow:
         slow.append(LOG, items(spark, (1, "a", "slow")))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from revloom.queries import live
-from revloom.queries.common import USABLE_DELIVERIES, utc_sql
+from revloom.queries.sql_parts import USABLE_DELIVERIES, utc_sql
 from revloom.session import STREAMING_SETTINGS, streaming_session
 from revloom.sources.dumps import BAD_RECORDS, watch_pages
 from revloom.sources.feed import BROKEN_DELIVERIES, watch_feed

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from revloom.plans import merges, summaries
 from revloom.queries import updates
-from revloom.queries.common import EXPORTED_RECORDS, parsed_sql
+from revloom.queries.sql_parts import EXPORTED_RECORDS, parsed_sql
 from revloom.sources.feed import BROKEN_DELIVERIES
 from revloom.sources.tables import read_articles, read_revisions, read_table
 from tests.support import assert_matches_sql, bag, stop_at_commit
