@@ -9,7 +9,7 @@ that everybody edits, or a bot that edits everything, does not pair up its whole
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.expressions import floor_div
+from revloom.functions.expressions import floor_div, or_zero
 from revloom.graph.links import edit_links, regular_links
 from revloom.skew.joins import blocked_join, salted_join
 from revloom.skew.windows import SlicedWindow, row_number
@@ -29,43 +29,11 @@ def coeditor_pairs(revisions: DataFrame) -> DataFrame:
     ``n_shared`` counts those articles; ``jaccard`` relates it to the articles of either.
     """
     links = snapshot(regular_links(revisions), "links")
-    sized = _with_count(links, "aid", "n_regulars")
-    article = F.struct("n_regulars", "aid")
-    habits = sized.rows.groupBy("contributor").agg(
-        F.count("*").alias("n_articles"), F.max(article).alias("largest")
-    )
-    described = salted_join(sized.rows, habits, ["contributor"], n_rows=sized.n_rows)
-    prefixes = snapshot(described.where(article < F.col("largest")), "prefixes").rows
-
-    def side(suffix: str) -> DataFrame:
-        return prefixes.select(
-            "aid",
-            "n_regulars",
-            F.col("contributor").alias(f"contributor_{suffix}"),
-            F.col("n_articles").alias(f"n_{suffix}"),
-            F.col("largest").alias(f"largest_{suffix}"),
-        )
-
-    # The prefixes leave out one article of each contributor. Only the smaller of the two can be
-    # shared, so one lookup settles whether the other contributor is a regular of it as well.
-    a_ends_first = F.col("largest_a") <= F.col("largest_b")
-    candidates = (
-        blocked_join(side("a"), side("b"), "aid", "n_regulars")
-        .where("contributor_a < contributor_b")
-        .groupBy(
-            "contributor_a",
-            "contributor_b",
-            (F.col("n_a") + F.col("n_b")).alias("n_together"),
-            F.least("largest_a", "largest_b")["aid"].alias("aid"),
-            a_ends_first.alias("ask_b"),
-        )
-        .count()
-        .withColumn("contributor", F.expr("IF(ask_b, contributor_b, contributor_a)"))
-    )
+    candidates = snapshot(_coeditor_candidates(links), "candidates")
     regulars = links.rows.withColumn("confirmed", F.lit(1))
-    n_shared = F.col("count") + F.coalesce("confirmed", F.lit(0))
+    n_shared = F.col("count") + or_zero("confirmed")
     return (
-        candidates.join(regulars, ["contributor", "aid"], "left")
+        salted_join(candidates.rows, regulars, ["contributor", "aid"], "left", candidates.n_rows)
         .where(n_shared >= 2)
         .select(
             "contributor_a",
@@ -94,7 +62,8 @@ def similar_articles(
         F.col("aid").alias("small"), F.col("size").alias("n_small"), "contributor"
     )
     in_large = members.rows.select(F.col("aid").alias("large"), "contributor")
-    wanted = in_small.join(candidates.rows, "small", "left_semi")
+    paired = candidates.rows.select("small").distinct()
+    wanted = salted_join(in_small, paired, ["small"], "left_semi", members.n_rows)
     n_shared = F.col("count")
     jaccard = n_shared / (F.col("n_small") + F.col("n_large") - n_shared)
     return (
@@ -112,6 +81,38 @@ def similar_articles(
     )
 
 
+def _coeditor_candidates(links: Snapshot) -> DataFrame:
+    """Pairs that meet, ``count`` times, once everyone's article with most regulars is left out.
+
+    Of the two articles left out for a pair, only the smaller can be one that they share. Whether
+    they do is settled by looking for the link between ``contributor`` and ``aid``.
+    """
+    sized = _with_count(links, "aid", "n_regulars")
+    article = F.struct("n_regulars", "aid")
+    habits = sized.rows.groupBy("contributor").agg(
+        F.count("*").alias("n"), F.max(article).alias("largest")
+    )
+    described = salted_join(sized.rows, habits, ["contributor"], n_rows=sized.n_rows)
+    prefixes = snapshot(described.where(article < F.col("largest")), "prefixes").rows
+
+    def side(suffix: str) -> DataFrame:
+        own = ("contributor", "n", "largest")
+        return prefixes.withColumnsRenamed({name: f"{name}_{suffix}" for name in own})
+
+    return (
+        blocked_join(side("a"), side("b"), "aid", "n_regulars")
+        .where("contributor_a < contributor_b")
+        .groupBy(
+            "contributor_a",
+            "contributor_b",
+            F.expr("n_a + n_b AS n_together"),
+            F.expr("least(largest_a, largest_b).aid AS aid"),
+            F.expr("if(largest_a <= largest_b, contributor_b, contributor_a) AS contributor"),
+        )
+        .count()
+    )
+
+
 def _similar_candidates(members: Snapshot, min_jaccard: float, min_size: int) -> DataFrame:
     """Pairs of a ``small`` and a ``large`` article that meet often enough in their prefixes."""
 

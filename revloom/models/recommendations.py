@@ -16,6 +16,7 @@ from revloom.graph.links import edit_links, weighted_links
 from revloom.models.regression import Quality
 from revloom.operators.ranking import rank_all, top_k
 from revloom.skew.joins import HotKeys, salted_join
+from revloom.skew.ranges import explode_range
 from revloom.sources.scratch import snapshot
 
 # Interest in an article halves over this time after the last edit.
@@ -49,11 +50,9 @@ class Recommender:
         )
         general = rank_all(links.rows.groupBy("aid").agg(interest), "interest", ["aid"])
 
-        depth = F.sequence(F.lit(1), F.col("n_own") + k)
-        wanted = self._audience.join(members, "contributor").select(
-            "contributor", "label", F.explode(depth).alias("place")
-        )
-        wanted = snapshot(wanted, "wanted-places")
+        audience = self._audience.join(members, "contributor")
+        places = explode_range(audience, "place", F.lit(1), F.col("n_own") + k)
+        wanted = snapshot(places.drop("n_own"), "wanted-places")
 
         def picks(ranking: DataFrame, keys: list[str], behind: int) -> DataFrame:
             found = salted_join(wanted.rows, ranking, keys, n_rows=wanted.n_rows)

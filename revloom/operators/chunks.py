@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import floor_div
 from revloom.operators.filters import with_year
+from revloom.skew.ranges import explode_range
 from revloom.skew.windows import SlicedWindow, row_number, running_sum
 
 CHUNK_SIZE = 500
@@ -49,15 +50,13 @@ def assign_chunks(
         numbered = window.with_columns(rows, end=row_number())
         return numbered.select(*rows.columns, chunk_no, F.lit(1).alias("copies"))
     # Some row is repeated very often. Its copies travel as a count, which is then cut into chunks.
-    counted = rows.groupBy(*rows.columns).count()
+    counted = window.with_columns(rows.groupBy(*rows.columns).count(), end=running_sum("count"))
     end = F.col("end")
     start, chunk_start = end - F.col("count"), F.col("chunk_no") * chunk_size
-    spanned = F.sequence(floor_div(start, chunk_size), floor_div(end - 1, chunk_size))
+    first_chunk, last_chunk = floor_div(start, chunk_size), floor_div(end - 1, chunk_size)
     copies = F.least(end, chunk_start + chunk_size) - F.greatest(start, chunk_start)
-    return (
-        window.with_columns(counted, end=running_sum("count"))
-        .withColumn("chunk_no", F.explode(spanned))
-        .select(*rows.columns, "chunk_no", copies.cast("int").alias("copies"))
+    return explode_range(counted, "chunk_no", first_chunk, last_chunk).select(
+        *rows.columns, "chunk_no", copies.cast("int").alias("copies")
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions import instants
 from revloom.functions.expressions import or_zero
+from revloom.operators.chunks import TIME_ORDER
 from revloom.skew.windows import SLICE, SlicedWindow
 
 State = TypeVar("State")
@@ -72,10 +73,14 @@ def fold(
 
     def compute(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows = revisions.select(*dict.fromkeys([*keys, *fields]))
-        order = [name for name in ("ts", "rid", "contributor") if name not in keys]
+        window = SlicedWindow(rows, keys, [name for name in TIME_ORDER if name not in keys])
+        if window.crowded:
+            # Copies of a row can come in any order, so they are cut by where they were read.
+            rows = rows.withColumn("read_in", F.spark_partition_id())
+            window = SlicedWindow(rows, keys, [*window.order, "read_in"])
         place = [*keys, SLICE]
-        nth = F.row_number().over(Window.partitionBy(*place).orderBy(*order))
-        ordered = SlicedWindow(rows, keys, order).sliced(rows).withColumn("nth", nth)
+        nth = F.row_number().over(Window.partitionBy(*place).orderBy(*window.order))
+        ordered = window.sliced(rows).withColumn("nth", nth)
 
         def summarise_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

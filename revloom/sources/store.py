@@ -178,11 +178,11 @@ class Commit:
         With ``everything`` the whole table is rewritten, which also merges many small appends.
         """
         old, files = self._contents(table), _TableFiles(self._store, table)
-        if everything:
-            self.replace(table, files.read(old))
-        elif old.upserts:
-            affected = files.overridden_folders(old)
-            rewritten = files.write_rows(files.read(Contents(affected, old.upserts)))
+        if old.upserts or everything:
+            affected = old.rows if everything else files.overridden_folders(old)
+            rows = files.read(Contents(affected, old.upserts))
+            # Few, large files per partition; Spark splits a partition that is too big for a task.
+            rewritten = files.write_rows(rows.hint("rebalance", *table.partition_by))
             self.tables[table.name] = Contents(sorted(set(old.rows) - set(affected)) + rewritten)
 
     def _contents(self, table: Table) -> Contents:
@@ -208,17 +208,15 @@ class _TableFiles:
         upserted = latest.where(~F.col("_deleted")).select(names)
         if not contents.rows:
             return upserted
+        # Both sides are plain scans, so Spark's adaptive execution can split a much repeated key.
         untouched = self._scan(contents.rows).join(changes, key, "left_anti")
         return untouched.select(names).unionByName(upserted)
 
     def write_rows(self, rows: DataFrame) -> list[str]:
         """Returns the innermost folders that were written."""
         partitioning, folders = self._table.partition_by, [_new_write()]
-        rows = rows.select(self._table.columns())
-        if partitioning:
-            # Few, large files per partition; Spark splits a partition that is too big for a task.
-            rows = rows.hint("rebalance", *partitioning)
-        rows.write.partitionBy(*partitioning).parquet(f"{self.root.path}/{folders[0]}")
+        writer = rows.select(self._table.columns()).write.partitionBy(*partitioning)
+        writer.parquet(f"{self.root.path}/{folders[0]}")
         for column in partitioning:
             folders = [
                 f"{parent}/{name}"

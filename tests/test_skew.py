@@ -8,6 +8,7 @@ from revloom.operators.chunks import group_by_year
 from revloom.operators.ranking import rank_all, top_k
 from revloom.skew import windows
 from revloom.skew.joins import HotKeys, blocked_join
+from revloom.skew.ranges import explode_range
 from tests.support import bag, rows, setting
 
 N_ROWS = 9_000
@@ -115,3 +116,11 @@ def test_top_k_is_the_start_of_the_ranking(skewed, tiny_slices, k):
     top = top_k(skewed.where("key = 0"), k, "id", [], ["key"])
     expected = list(enumerate(range(N_ROWS - 3, -1, -3), 1))[:k]
     assert sorted(rows(top.select("place", "id"))) == expected
+
+
+def test_a_long_range_is_filled_in_by_many_tasks(spark):
+    ranges = spark.createDataFrame([(5, 5), (1, 1_000_000)], "first bigint, last bigint")
+    numbers = explode_range(ranges, "n", F.col("first"), F.col("last"))
+    totals = numbers.groupBy("first").agg(F.count_distinct("n"), F.sum("n"))
+    assert sorted(rows(totals)) == [(1, 1_000_000, 500_000_500_000), (5, 1, 5)]
+    assert largest_share(numbers, F.spark_partition_id()) < 0.5

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revloom.sources import store as store_module
 from revloom.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope, snapshot
 from revloom.sources.store import Store, Table
-from tests.support import rows, stop_at_commit
+from tests.support import plan_of, rows, setting, stop_at_commit
 
 ITEMS = Table("items", "id int, shelf string, note string", key=("id",), partition_by=("shelf",))
 LOG = Table("log", ITEMS.ddl)
@@ -78,6 +78,21 @@ def test_many_upserts_are_compacted_on_the_way(spark, store, monkeypatch):
     assert content(store) == [(0, "a", "6"), (1, "a", "4"), (2, "a", "5")]
 
 
+def test_reading_splits_a_much_repeated_key(spark, store):
+    table = Table("copies", "id bigint, n bigint", key=("id",))
+    store.create(table, spark.range(60_000).selectExpr("if(id % 10 > 0, 0, id) AS id", "id AS n"))
+    with store.commit() as commit:
+        commit.upsert(table, spark.range(0, 100, 10).selectExpr("id", "0 AS n"))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        merged = store.read(table)
+        assert len(merged.collect()) == 6_000
+        assert "skew=true" in plan_of(merged)
+
+
 def test_appends_can_be_merged_into_one_write(spark, store):
     with store.commit() as commit:
         for number in range(3):
