@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import ColumnOrName, as_column, bind
-from revloom.functions.xml import xml_text
+from revloom.functions.xml import early_xml_text
 
 MISSING_ID = -1
 
@@ -28,10 +28,8 @@ def parse_timestamp(text: ColumnOrName) -> Column:
 
 def parse_contributor(revision_xml: ColumnOrName) -> Column:
     """Who made a revision: the account name, else the network address, else ``''``."""
-    return bind(
-        xml_text(revision_xml, "username"),
-        lambda account: F.when(account != "", account).otherwise(xml_text(revision_xml, "ip")),
-    )
+    account, address = (early_xml_text(revision_xml, name) for name in ("username", "ip"))
+    return bind(account, lambda name: F.when(name != "", name).otherwise(address))
 
 
 def is_address(contributor: ColumnOrName) -> Column:

@@ -11,9 +11,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revloom.functions.expressions import ColumnOrName
+from revloom.functions.expressions import ColumnOrName, bind
 
 _PLAIN_NAME = re.compile(r"[^\W\d][\w.-]*")
+_LONG_TEXT_BYTES = 2_048
 
 
 def xml_elements(xml: ColumnOrName, name: str) -> Column:
@@ -29,6 +30,24 @@ def xml_text(xml: ColumnOrName, name: str) -> Column:
     return F.regexp_extract(xml, f"(?s){opening}(?:{rest}|.*)", 1)
 
 
+def early_xml_text(xml: ColumnOrName, name: str) -> Column:
+    """The same as ``xml_text``, but faster if the element comes early in a long text.
+
+    A pattern search first decodes all of its input, which can be megabytes. So this one runs up to
+    the first closing tag, and over the whole text only if that tag turns out to close no element.
+    """
+    opening, _ = _element_pattern(name)
+    size, in_whole_text = F.octet_length(xml), xml_text(xml, name)
+
+    def content(before_closing_tag: Column) -> Column:
+        closed_there = F.regexp_extract(before_closing_tag, f"(?s){opening}[^>]*>?(.*)", 1)
+        never_closed = F.octet_length(before_closing_tag) == size
+        return F.when(never_closed, "").when(closed_there != "", closed_there)
+
+    shortcut = bind(F.substring_index(xml, f"</{name}>", 1), content)
+    return F.coalesce(F.when(size > _LONG_TEXT_BYTES, shortcut), in_whole_text)
+
+
 def _element_pattern(name: str) -> tuple[str, str]:
     """Patterns for ``<name`` and for the rest of the element, whose content is captured.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import bind
 from revloom.functions.revision_lists import revision_years
-from revloom.functions.xml import xml_elements, xml_text
+from revloom.functions.xml import early_xml_text, xml_elements, xml_text
 from revloom.sources.dumps import articles_of, parse_pages
 
 _PARENT_ID = r"\A[0-9]{1,18}\z"
@@ -22,7 +22,7 @@ def extract_elements(records: DataFrame, name: str) -> DataFrame:
 
 def extract_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``page_xml`` by one column per name, holding the text of the first such element."""
-    texts = [xml_text("page_xml", name).alias(name) for name in names]
+    texts = [early_xml_text("page_xml", name).alias(name) for name in names]
     return records.select("*", *texts).drop("page_xml")
 
 
@@ -45,7 +45,7 @@ def revision_details(records: DataFrame) -> DataFrame:
 
 def namespace_activity(records: DataFrame) -> DataFrame:
     """Revisions, edited articles and contributors per namespace and year."""
-    articles = articles_of(parse_pages(records.withColumn("ns", xml_text("page_xml", "ns"))))
+    articles = articles_of(parse_pages(records.withColumn("ns", early_xml_text("page_xml", "ns"))))
     # An article yields its revisions, then an entry without a contributor for each of its years.
     years = bind(revision_years(), lambda all_: F.concat(all_, F.array_distinct(all_)))
     entries = F.arrays_zip(years.alias("year"), F.col("revisions.contributor").alias("contributor"))

@@ -19,8 +19,13 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 def build_session(name: str = "revloom") -> SparkSession:
     """The session of a command line run. Master and sizing are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
-    return builder.getOrCreate()
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.session.timeZone", "UTC")
+        # Unlike Spark's default encoding, this one has statistics that scans can skip by.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .getOrCreate()
+    )
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import bind, computed_once
 from revloom.functions.fields import parse_contributor, parse_id, parse_timestamp
-from revloom.functions.xml import xml_elements, xml_text
+from revloom.functions.xml import early_xml_text, xml_elements, xml_text
 from revloom.sources.arrivals import watch_files
 from revloom.sources.scratch import snapshot
 from revloom.sources.store import Store, Table
@@ -138,7 +138,7 @@ def parse_pages(records: DataFrame, revision_elements: Sequence[str] = ()) -> Da
         xml_elements("page_xml", "revision"), lambda xml: _parse_revision(xml, revision_elements)
     )
     parsed = records.withColumn("_entries", computed_once(entries))
-    parsed = parsed.withColumn("_id_text", computed_once(xml_text("page_xml", "id")))
+    parsed = parsed.withColumn("_id_text", computed_once(early_xml_text("page_xml", "id")))
     aid = parse_id("_id_text")
     faults = {
         BAD_PAGE_ID: F.when(aid.isNull(), F.col("_id_text")),
@@ -152,7 +152,7 @@ def parse_pages(records: DataFrame, revision_elements: Sequence[str] = ()) -> Da
     return parsed.withColumns(
         {
             "aid": aid,
-            "title": xml_text("page_xml", "title"),
+            "title": early_xml_text("page_xml", "title"),
             "revisions": F.col("_entries.value"),
             "status": status,
             "bad_value": F.coalesce(*faults.values()),
@@ -223,8 +223,8 @@ def _parse_revision(xml: Column, extra_elements: Sequence[str]) -> Column:
         )
         return F.struct(value.alias("value"), text.alias("text"))
 
-    texts = F.struct(xml_text(xml, "id").alias("rid"), xml_text(xml, "timestamp").alias("ts"))
-    return bind(texts, typed)
+    rid, ts = (early_xml_text(xml, name) for name in ("id", "timestamp"))
+    return bind(F.struct(rid.alias("rid"), ts.alias("ts")), typed)
 
 
 def _first_invalid(field: str) -> Column:

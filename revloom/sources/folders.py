@@ -57,4 +57,9 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         """Delete the folder with everything that was written into it."""
+        self._files.cancelDeleteOnExit(self._root)
         self._files.delete(self._root, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder, which must exist by now, deleted when the application ends."""
+        self._files.deleteOnExit(self._root)

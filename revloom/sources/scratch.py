@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a result out and reading it back cuts its lineage in a way that survives lost executors,
-and gives the optimizer true sizes to plan the next step with.
+and gives the optimizer true sizes to plan the next step with. Such tables last until they are
+discarded, their scope ends, or the application does.
 """
 
 import tempfile
@@ -43,6 +44,7 @@ def snapshot(rows: DataFrame, label: str, **metrics: Column) -> Snapshot:
     observation = Observation()
     aggregates = [metric.alias(name) for name, metric in metrics.items()]
     rows.observe(observation, F.count("*").alias("n_rows"), *aggregates).write.parquet(folder.path)
+    folder.remove_on_exit()
     figures = dict(observation.get)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Snapshot(stored, figures.pop("n_rows"), figures, folder)

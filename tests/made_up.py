@@ -267,7 +267,7 @@ def _odd_raw_pages(chance: random.Random) -> list[dict]:
 def _odd_export_files(chance: random.Random) -> list[dict]:
     files = [dump_xml(*(_odd_page(chance) for _ in range(size))) for size in (0, 1, 4, 9, 9, 9)]
     sent_again, cut_off, with_crlf = files[3], files[4][:-200], files[2].replace("\n", "\r\n")
-    files += ["", "</page></page> </page>", sent_again, cut_off, with_crlf]
+    files += ["", "\ufeff</page></page> </page>", sent_again, cut_off, with_crlf]
     times = [at("2016-01-01T00:00:00"), at("2016-02-01T00:00:00")]
     return [
         {"file_id": i, "dump_no": 1 + i % 2, "received_at": chance.choice(times), "file_xml": xml}

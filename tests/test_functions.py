@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revloom import schemas
 from revloom.functions import fields, instants, rendering
 from revloom.functions import revision_lists as lists
-from revloom.functions.xml import xml_elements, xml_text
+from revloom.functions.xml import early_xml_text, xml_elements, xml_text
 from tests.support import at, rows, setting
 
 
@@ -42,11 +42,13 @@ def test_xml_functions_agree_with_a_plain_lazy_pattern(spark):
     chance = random.Random(3)
     bits = ["<a>", "</a>", "<a", "<a />", "<ab>", "</a", ">", "<", "/", "x", "\n", "\U0001f600"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(14))) for _ in range(5000)]
+    texts += [text + " " * 3_000 for text in texts]
     found = [list(re.finditer(r"(?s)<a[^>]*>(.+?)</a>", text)) for text in texts]
     elements = apply(spark, lambda xml: xml_elements(xml, "a"), texts)
     assert elements == [tuple(match[0] for match in matches) for matches in found]
-    first_texts = apply(spark, lambda xml: xml_text(xml, "a"), texts)
-    assert first_texts == [matches[0][1] if matches else "" for matches in found]
+    first_texts = [matches[0][1] if matches else "" for matches in found]
+    assert apply(spark, lambda xml: xml_text(xml, "a"), texts) == first_texts
+    assert apply(spark, lambda xml: early_xml_text(xml, "a"), texts) == first_texts
 
 
 def test_xml_matching_is_linear_and_needs_no_deep_stack(spark):
