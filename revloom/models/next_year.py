@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
+from revloom.functions.fields import is_address
 from revloom.functions.instants import in_year, month_bits, utc_date, year_start
 from revloom.models.regression import Quality, fit, ranking_quality
 from revloom.operators.filters import attributed, with_year
@@ -19,8 +20,8 @@ TRAINING_YEARS = 4
 def predict_return(revisions: DataFrame, year: int) -> DataFrame:
     """For each contributor of ``year``: their revisions in it, and the chance that they return."""
     records = _track_records(attributed(revisions), "contributor", year).where("n_last_year > 0")
-    returned = F.col("n_next_year") > 0
-    return _learn_and_predict(records, year, returned, "binomial").select(
+    returned, anonymous = F.col("n_next_year") > 0, is_address("contributor").cast("double")
+    return _learn_and_predict(records, year, returned, "binomial", anonymous=anonymous).select(
         "contributor", F.col("n_last_year").alias("n_revisions"), F.col("prediction").alias("score")
     )
 
@@ -93,7 +94,9 @@ def _track_records(revisions: DataFrame, subject: str, last_year: int) -> DataFr
     )
 
 
-def _learn_and_predict(records: DataFrame, year: int, label: Column, family: str) -> DataFrame:
+def _learn_and_predict(
+    records: DataFrame, year: int, label: Column, family: str, **more_features: Column
+) -> DataFrame:
     age_years = F.col("age_days") / 365 + 0.5
     counts = ["n_last_year", "n_ever", "age_days", "idle_days"]
     counts += [name for name in records.columns if name.startswith("months_")]
@@ -101,6 +104,7 @@ def _learn_and_predict(records: DataFrame, year: int, label: Column, family: str
         "revision_rate": F.log1p(F.col("n_ever") / age_years),
         "month_rate": F.log1p(F.col("months_ever") / age_years),
         "active_span": F.log1p(F.col("age_days") - F.col("idle_days")),
+        **more_features,
     }
     described = snapshot(records, "track-records").rows.withColumns(features)
     examples = described.where(F.col("as_of") < year).withColumn("label", label)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revloom.functions.expressions import ColumnOrName, computed_once, or_zero
+from revloom.functions.expressions import ColumnOrName, as_column, computed_once, or_zero
 from revloom.skew.sampling import fetch_layout, sample_slices
 
 SLICE = "_slice"
@@ -33,13 +33,14 @@ class SlicedFunction:
 
     ``within`` computes it inside one slice. ``summary`` aggregates a slice, given the sort key.
     ``carry`` is a window function over a group's summaries that says what a slice inherits from
-    the others, and ``stitch`` corrects the value inside the slice by that.
+    the others. ``stitch`` makes the result from the value inside the slice and the inherited one,
+    which is null where there is nothing to inherit.
     """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
-    stitch: Callable[[Column, Column, WindowSpec], Column]
+    stitch: Callable[[Column, Column], Column]
 
 
 def row_number() -> SlicedFunction:
@@ -58,7 +59,7 @@ def running_max(value: ColumnOrName) -> SlicedFunction:
         within=lambda rows: F.max(value).over(rows),
         summary=lambda sort_key: F.max(value),
         carry=lambda greatest, slices: F.max(greatest).over(_earlier(slices)),
-        stitch=lambda own, carried, rows: F.greatest(own, carried),
+        stitch=F.greatest,
     )
 
 
@@ -134,17 +135,15 @@ class SlicedWindow:
 
     def extend(self, sliced: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """``with_columns`` on rows that keep their ``SLICE``, so that calls share one shuffle."""
-        if self._cuts is None:
-            group = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return sliced.withColumns({name: f.within(group) for name, f in functions.items()})
-        place = [*self.keys, SLICE]
+        place = self.keys if self._cuts is None else [*self.keys, SLICE]
         one_slice = Window.partitionBy(*place).orderBy(*self.order)
-        stitched = [
-            f.stitch(f.within(one_slice), F.col(_CARRIED)[name], one_slice).alias(name)
-            for name, f in functions.items()
-        ]
-        carries = F.broadcast(self._carries(sliced, functions))
-        return sliced.join(carries, place, "left").select(*sliced.columns, *stitched)
+        rows = sliced.withColumns({name: f.within(one_slice) for name, f in functions.items()})
+        carried = dict.fromkeys(functions, F.lit(None))
+        if self._cuts is not None:
+            rows = rows.join(F.broadcast(self._carries(sliced, functions)), place, "left")
+            carried = {name: F.col(_CARRIED)[name] for name in functions}
+        results = {name: f.stitch(F.col(name), carried[name]) for name, f in functions.items()}
+        return rows.withColumns(results).select(*sliced.columns, *results)
 
     def _carries(self, sliced: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
         """One row per slice, so a bounded number, with what it inherits from the other slices."""
@@ -166,19 +165,18 @@ def _additive(within: Callable[[WindowSpec], Column], total: Column) -> SlicedFu
         within=within,
         summary=lambda sort_key: total,
         carry=lambda totals, slices: F.sum(totals).over(_earlier(slices)),
-        stitch=lambda own, carried, rows: own + or_zero(carried),
+        stitch=lambda own, carried: own + or_zero(carried),
     )
 
 
 def _neighbour(value: ColumnOrName, shift: Callable, at_edge: Callable) -> SlicedFunction:
-    def stitch(own: Column, carried: Column, rows: WindowSpec) -> Column:
-        return F.when(shift(F.lit(True)).over(rows).isNull(), carried).otherwise(own)
-
+    # In a struct, a neighbour's null value differs from having no neighbour in the slice.
+    boxed = F.struct(as_column(value).alias("value"))
     return SlicedFunction(
-        within=lambda rows: shift(value).over(rows),
-        summary=lambda sort_key: at_edge(value, sort_key),
+        within=lambda rows: shift(boxed).over(rows),
+        summary=lambda sort_key: at_edge(boxed, sort_key),
         carry=lambda edges, slices: shift(edges).over(slices),
-        stitch=stitch,
+        stitch=lambda own, carried: F.coalesce(own, carried)["value"],
     )
 
 
