@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from revloom.streaming.job import LiveJob
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
+_PATH_PROBLEMS = {"PATH_NOT_FOUND": "does not exist", "PATH_ALREADY_EXISTS": "already exists"}
+
 _FEED_JOBS = {
     "unique-revisions": ingest.deduplicate_feed,
     "year-totals": totals.track_year_totals,
@@ -50,6 +53,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 result.show(arguments.show, truncate=False)
     except (dumps.BadRecordsError, FileExistsError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_PROBLEMS:
+            raise
+        (path,) = error.getMessageParameters().values()
+        parser.exit(1, f"{parser.prog}: {path} {_PATH_PROBLEMS[error.getCondition()]}\n")
 
 
 def report(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -98,6 +106,11 @@ def load_flat(spark: SparkSession, arguments: Arguments) -> None:
     loads.build_revision_table(records, Store(spark, arguments.store), files)
 
 
+def convert(spark: SparkSession, arguments: Arguments) -> None:
+    """Turn XML dumps into the articles and revisions tables that ready-made queries read."""
+    loads.convert_dumps(spark, _dumps(arguments), arguments.data_dir, _on_bad(arguments))
+
+
 def export_articles(spark: SparkSession, arguments: Arguments) -> None:
     """Save the articles of XML dumps as text."""
     check_target(spark, arguments.target, arguments.overwrite)
@@ -186,6 +199,7 @@ _ARGUMENTS = _REPORT_NUMBERS | {
     "--contributor": {"required": True},
     "--year": {"type": int, "required": True},
     "--store": {"required": True, "help": "the folder for the job's tables"},
+    "--data-dir": {"required": True, "help": "the folder for the new input tables"},
     "--target": {"required": True, "help": "the folder for the text files"},
     "--overwrite": {"action": "store_true", "help": "supersede what the target holds"},
     "--strict": {"action": "store_true", "help": "fail on a bad id or timestamp"},
@@ -205,6 +219,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     validate: ("dumps", "--store", *_RESULT),
     load: ("dumps", "--store", "--strict"),
     load_flat: ("dumps", "--store"),
+    convert: ("dumps", "--data-dir", *_BAD_RECORDS),
     export_articles: _EXPORT,
     export_years: _EXPORT,
     export_contributors: _EXPORT,

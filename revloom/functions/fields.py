@@ -4,12 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import ColumnOrName, as_column, bind
-from revloom.functions.xml import early_xml_text
+from revloom.functions.xml import early_xml_text, xml_text
 
 MISSING_ID = -1
 
 # Accepted spellings. Spark's casts alone would also take padded numbers and bare dates.
 _ID = r"\A[+-]?[0-9]+\z"
+_PARENT_ID = r"\A[0-9]{1,18}\z"
+_TEXT_SIZE = r'<text[^>]* bytes="([0-9]+)"'
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
 _ADDRESS = r"\A(\d{1,3}(\.\d{1,3}){3}|\p{XDigit}{1,4}(:\p{XDigit}{1,4}){7})\z"
 
@@ -32,6 +34,22 @@ def parse_contributor(revision_xml: ColumnOrName) -> Column:
     return bind(account, lambda name: F.when(name != "", name).otherwise(address))
 
 
+def parse_parent_id(revision_xml: ColumnOrName) -> Column:
+    """The id of the revision that this one was edited from; null if it names none."""
+    digits = F.regexp_extract(xml_text(revision_xml, "parentid"), _PARENT_ID, 0)
+    return digits.try_cast("bigint")
+
+
+def is_minor(revision_xml: ColumnOrName) -> Column:
+    """Whether a revision is marked as a small edit."""
+    return as_column(revision_xml).contains("<minor")
+
+
+def parse_text_bytes(revision_xml: ColumnOrName) -> Column:
+    """The size that a revision states for its text; null if it states none, as when hidden."""
+    return F.regexp_extract(revision_xml, _TEXT_SIZE, 1).try_cast("int")
+
+
 def is_address(contributor: ColumnOrName) -> Column:
     """Whether a name is an IPv4 address or a fully written IPv6 address."""
     return as_column(contributor).rlike(_ADDRESS)

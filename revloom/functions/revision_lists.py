@@ -1,17 +1,24 @@
 """Expressions over a list of revisions, such as an article's history or one side of a cogroup."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import ColumnOrName, as_column, or_empty
 from revloom.functions.instants import in_year, revision_year
 
-_ARROW_REVISION = pa.struct(
-    {"rid": pa.int64(), "contributor": pa.string(), "ts": pa.timestamp("us", "UTC")}
-)
+
+class Revision(NamedTuple):
+    """An entry of a list, as Python code sees it; the time is in UTC."""
+
+    rid: int
+    contributor: str
+    ts: datetime
 
 
 def revision_count(revisions: ColumnOrName = "revisions") -> Column:
@@ -19,6 +26,11 @@ def revision_count(revisions: ColumnOrName = "revisions") -> Column:
     return F.size(as_column(revisions)["ts"]).cast("bigint")
 
 
+def plain_entries(revisions: str = "revisions") -> Column:
+    """The list with only ``rid``, ``contributor`` and ``ts`` in each entry, in that order."""
+    return F.arrays_zip(*(f"{revisions}.{field}" for field in Revision._fields))
+
+
 def contributors(revisions: ColumnOrName = "revisions") -> Column:
     """Each revision's contributor, in order and with repeats; hidden ones are ``''``."""
     return F.transform(as_column(revisions)["contributor"], or_empty)
@@ -93,15 +105,16 @@ def has_revision_in_year(revisions: ColumnOrName, year: int) -> Column:
     return F.exists(as_column(revisions)["ts"], lambda ts: in_year(ts, year))
 
 
-def python_predicate(test: Callable[[list[Row]], bool]) -> Callable[[ColumnOrName], Column]:
-    """Turn a Python test of a list into a column function, for what ``exists`` cannot say.
-
-    The test gets rows of ``rid``, ``contributor`` and ``ts``, the last as a datetime in UTC.
-    """
+def python_predicate(test: Callable[[list[Revision]], bool]) -> Callable[[ColumnOrName], Column]:
+    """Turn a Python test of a list into a column function, for what ``exists`` cannot say."""
 
     @F.arrow_udf("boolean")
     def verdicts(lists: pa.Array) -> pa.Array:
-        in_utc = lists.cast(pa.list_(_ARROW_REVISION)).to_pylist()
-        return pa.array([test([Row(**entry) for entry in one]) for one in in_utc], pa.bool_())
+        # Whole columns convert to Python many times faster than single entries do.
+        rids, names, times = (lists.flatten().field(name).to_pandas() for name in Revision._fields)
+        in_utc = times.dt.tz_convert(UTC).array.to_pydatetime()
+        entries = map(Revision, rids.tolist(), names.fillna(""), in_utc)
+        lengths = lists.value_lengths().to_numpy()
+        return pa.array([test(list(islice(entries, n))) for n in lengths], pa.bool_())
 
     return verdicts

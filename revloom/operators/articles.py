@@ -30,8 +30,8 @@ def flatten_revisions(articles: DataFrame) -> DataFrame:
     """One row per listed revision: the article's columns, ``pos``, the entry and its ``year``."""
     page = [name for name in articles.columns if name != "revisions"]
     entries = articles.select(*page, F.posexplode("revisions").alias("pos", "entry"))
-    contributor = or_empty("entry.contributor").alias("contributor")
-    return with_year(entries.select(*page, "pos", "entry.rid", contributor, "entry.ts"))
+    flat = entries.select(*page, "pos", "entry.*")
+    return with_year(flat.withColumn("contributor", or_empty("contributor")))
 
 
 def revisions_by_contributor(articles: DataFrame) -> DataFrame:
@@ -49,8 +49,7 @@ def nest_revisions(revisions: DataFrame) -> DataFrame:
     pages = revisions.groupBy("dump_no", "aid").agg(
         F.max("title").alias("title"), listed.alias("listed")
     )
-    entries = F.arrays_zip("listed.rid", "listed.contributor", "listed.ts")
-    return pages.select("dump_no", "aid", "title", entries.alias("revisions"))
+    return pages.select("dump_no", "aid", "title", lists.plain_entries("listed").alias("revisions"))
 
 
 def article_profiles(articles: DataFrame) -> DataFrame:

@@ -4,15 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from revloom import schemas
 from revloom.functions.expressions import bind
+from revloom.functions.fields import is_minor, parse_parent_id, parse_text_bytes
 from revloom.functions.revision_lists import revision_years
 from revloom.functions.xml import early_xml_text, xml_elements, xml_text
+from revloom.operators.articles import flatten_revisions
 from revloom.sources.dumps import articles_of, parse_pages
 
-_PARENT_ID = r"\A[0-9]{1,18}\z"
 _WORD = "[^ \t\r\n]+"
 
+# What the flat revisions table has beyond the fields of a standard load.
+HISTORY_FIELDS = {
+    "parent_rid": parse_parent_id,
+    "minor": is_minor,
+    "summary": lambda xml: F.nullif(xml_text(xml, "comment"), F.lit("")),
+    "text_bytes": parse_text_bytes,
+    "sha1": lambda xml: F.nullif(xml_text(xml, "sha1"), F.lit("")),
+}
+
 
 def extract_elements(records: DataFrame, name: str) -> DataFrame:
     """Replace ``page_xml`` by one row per ``element`` of that name, numbered by ``pos``."""
@@ -28,19 +40,23 @@ def extract_texts(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def revision_details(records: DataFrame) -> DataFrame:
     """One row per revision element, valid or not, with the fields that a load does not keep."""
-    xml, parent = F.col("element"), F.col("parent_rid")
+    xml = F.col("element")
     details = extract_elements(records, "revision").withColumns(
         {
-            "parent_rid": xml_text(xml, "parentid"),
+            "parent_rid": parse_parent_id(xml),
             "anonymous": (xml_text(xml, "username") == "") & (xml_text(xml, "ip") != ""),
-            "minor": xml.contains("<minor"),
+            "minor": is_minor(xml),
             "summary": xml_text(xml, "comment"),
             "sha1": xml_text(xml, "sha1"),
             "text_chars": F.length(xml_text(xml, "text")).cast("bigint"),
         }
     )
-    as_number = F.when(parent.rlike(_PARENT_ID), parent.cast("bigint"))
-    return details.withColumn("parent_rid", as_number).drop("element")
+    return details.drop("element")
+
+
+def history_rows(articles: DataFrame) -> DataFrame:
+    """Articles that were parsed with ``HISTORY_FIELDS``, as rows of the flat revisions table."""
+    return flatten_revisions(articles).select(StructType.fromDDL(schemas.REVISIONS).names)
 
 
 def namespace_activity(records: DataFrame) -> DataFrame:
@@ -65,7 +81,7 @@ def surviving_word_credit(records: DataFrame) -> DataFrame:
 
     An article's texts are worked through where its record lies. Only counts are shuffled.
     """
-    articles = articles_of(parse_pages(records, revision_elements=["text"]))
+    articles = articles_of(parse_pages(records, text=lambda xml: xml_text(xml, "text")))
     return (
         articles.select(F.explode(_word_credits(F.col("revisions"))).alias("contributor", "n"))
         .groupBy("contributor")

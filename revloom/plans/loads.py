@@ -2,15 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom import schemas
+from revloom.functions.revision_lists import plain_entries
 from revloom.operators.articles import flatten_revisions
+from revloom.operators.pages import HISTORY_FIELDS, history_rows
 from revloom.sources import dumps
-from revloom.sources.dumps import BAD_RECORDS, Dumps, OnBadRecords
+from revloom.sources.dumps import BAD_RECORDS, LENIENT, Dumps, OnBadRecords
 from revloom.sources.scratch import scratch_scope, snapshot
 from revloom.sources.store import Store, Table
+from revloom.sources.tables import write_table
 
 ARTICLES = Table("articles", schemas.ARTICLES, partition_by=("dump_no",))
 FLAT_REVISIONS = Table(
@@ -39,6 +42,17 @@ def load_article_table(locations: Dumps, store: Store, strict: bool = False) ->
     return store.read(ARTICLES)
 
 
+def convert_dumps(
+    spark: SparkSession, locations: Dumps, data_dir: str, on_bad: OnBadRecords = LENIENT
+) -> None:
+    """Write the input tables ``articles`` and ``revisions`` from XML dumps, which are read once."""
+    records = dumps.scan_dumps(spark, locations)
+    with scratch_scope():
+        articles = dumps.load_records(records, on_bad, **HISTORY_FIELDS).articles
+        write_table(articles.withColumn("revisions", plain_entries()), data_dir, "articles")
+        write_table(history_rows(articles), data_dir, "revisions")
+
+
 def validate_records(records: DataFrame, store: Store) -> DataFrame:
     """Every record's ``status``, ``n_revisions``, ``bad_value`` and whether it is ``cut_off``.
 

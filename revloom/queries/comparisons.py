@@ -1,8 +1,8 @@
 """Queries that set the contributors of dump 1 (left) against those of dump 2 (right)."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from revloom.functions.revision_lists import has_revision_in_year, python_predicate
+from revloom.functions.revision_lists import Revision, has_revision_in_year, python_predicate
 from revloom.operators import compare, measures
 from revloom.queries.common import YEAR, two_dumps
 from revloom.queries.sql_parts import REVISION_ROWS
@@ -56,7 +56,7 @@ GROUP BY contributor HAVING count(DISTINCT dump_no) FILTER (year = {YEAR}) = 2""
 def weekend_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributors who edited each dump on a weekend, by a test written in Python."""
 
-    def on_a_weekend(revisions: list[Row]) -> bool:
+    def on_a_weekend(revisions: list[Revision]) -> bool:
         return any(revision.ts.isoweekday() >= 6 for revision in revisions)
 
     cogrouped = cogroup_by_contributor(spark, data_dir)

@@ -119,9 +119,9 @@ HAVING n_revisions >= 100 AND n_contributors >= 10
 def _catch_up(
     spark: SparkSession, data_dir: str, start: Callable[[LiveJob, DataFrame], None]
 ) -> Store:
-    session = streaming_session(spark)
-    job = LiveJob(new_store(session, "live"))
+    store, session = new_store(spark, "live"), streaming_session(spark)
+    job = LiveJob(Store(session, store.path))
     # A stream needs a folder or a glob. As a glob, the table may be a folder or a single file.
     start(job, watch_feed(session, f"{data_dir}/{{revision_feed.parquet}}"))
     job.wait()
-    return Store(spark, job.store.path)
+    return store

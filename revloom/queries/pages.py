@@ -97,6 +97,22 @@ SELECT record_id, pos,
 FROM {_REVISION_ELEMENTS}"""
 
 
+def convert_dump_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dumps' revisions with all columns of the flat table, for the history analyses to read."""
+    parsed = parse_pages(read_raw_pages(spark, data_dir), **pages.HISTORY_FIELDS)
+    return pages.history_rows(articles_of(parsed))
+
+
+CONVERT_DUMP_REVISIONS_SQL = f"""
+SELECT rid, dump_no, aid, title, pos, contributor, ts, parent_rid, minor,
+    nullif(summary, '') AS summary,
+    TRY_CAST(regexp_extract(x, '<text[^>]* bytes="([0-9]+)"', 1) AS INT) AS text_bytes,
+    nullif(sha1, '') AS sha1
+FROM {flat_sql(LOADED_ARTICLES)}
+JOIN ({EXTRACT_REVISION_DETAILS_SQL}) USING (record_id, pos)
+JOIN {_REVISION_ELEMENTS} USING (record_id, pos)"""
+
+
 def namespace_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals by namespace, which tells content pages from talk, user and other pages."""
     return pages.namespace_activity(_records(spark, data_dir))

@@ -5,7 +5,7 @@ inside the JVM, so a dump is never shuffled and plain and bzip2 files are read i
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import bind, computed_once
 from revloom.functions.fields import parse_contributor, parse_id, parse_timestamp
-from revloom.functions.xml import early_xml_text, xml_elements, xml_text
+from revloom.functions.xml import early_xml_text, xml_elements
 from revloom.sources.arrivals import watch_files
 from revloom.sources.scratch import snapshot
 from revloom.sources.store import Store, Table
@@ -43,6 +43,9 @@ Location = str | Sequence[str]
 # Where each dump lies, by its number.
 Dumps = Mapping[int, Location]
 
+# Reads one more field from the XML of a revision.
+FieldReader = Callable[[Column], Column]
+
 log = logging.getLogger(__name__)
 
 
@@ -128,14 +131,14 @@ def split_pages(files: DataFrame, column: str = "file_xml") -> DataFrame:
     )
 
 
-def parse_pages(records: DataFrame, revision_elements: Sequence[str] = ()) -> DataFrame:
+def parse_pages(records: DataFrame, **more_fields: FieldReader) -> DataFrame:
     """Add ``aid``, ``title``, ``revisions``, ``status`` and ``bad_value`` to every record.
 
-    ``bad_value`` is the text that made a record bad. The texts of ``revision_elements`` are added
-    to each revision as further fields.
+    ``bad_value`` is the text that made a record bad. Each revision has ``rid``, ``contributor``,
+    ``ts`` and the given ``more_fields``.
     """
     entries = F.transform(
-        xml_elements("page_xml", "revision"), lambda xml: _parse_revision(xml, revision_elements)
+        xml_elements("page_xml", "revision"), lambda xml: _parse_revision(xml, more_fields)
     )
     parsed = records.withColumn("_entries", computed_once(entries))
     parsed = parsed.withColumn("_id_text", computed_once(early_xml_text("page_xml", "id")))
@@ -170,12 +173,14 @@ def articles_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == OK).drop("page_xml", "status", "bad_value")
 
 
-def load_records(records: DataFrame, on_bad: OnBadRecords = LENIENT) -> LoadedDumps:
+def load_records(
+    records: DataFrame, on_bad: OnBadRecords = LENIENT, **more_fields: FieldReader
+) -> LoadedDumps:
     """Parse records in a single pass and keep the outcome, without the XML of good records."""
-    slim = parse_pages(records).withColumn("page_xml", F.when(is_bad(), F.col("page_xml")))
+    xml_if_bad = F.when(is_bad(), F.col("page_xml"))
     excerpt = F.concat(F.lit("'"), F.left("bad_value", F.lit(_EXCERPT_CHARS)), F.lit("'"))
     parsed = snapshot(
-        slim,
+        parse_pages(records, **more_fields).withColumn("page_xml", xml_if_bad),
         "parsed-pages",
         example=F.min(F.concat(excerpt, F.lit(" in "), "file_name")),
         **{fault: F.count_if(F.col("status") == fault) for fault in FAULTS},
@@ -211,7 +216,7 @@ def _as_records(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _parse_revision(xml: Column, extra_elements: Sequence[str]) -> Column:
+def _parse_revision(xml: Column, more_fields: Mapping[str, FieldReader]) -> Column:
     """A revision's typed ``value``, beside the ``text`` that its id and time were read from."""
 
     def typed(text: Column) -> Column:
@@ -219,7 +224,7 @@ def _parse_revision(xml: Column, extra_elements: Sequence[str]) -> Column:
             parse_id(text["rid"]).alias("rid"),
             parse_contributor(xml).alias("contributor"),
             parse_timestamp(text["ts"]).alias("ts"),
-            *(xml_text(xml, name).alias(name) for name in extra_elements),
+            *(read(xml).alias(name) for name, read in more_fields.items()),
         )
         return F.struct(value.alias("value"), text.alias("text"))
 

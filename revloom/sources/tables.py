@@ -1,6 +1,7 @@
 """The input tables in a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from revloom import schemas
 
@@ -10,6 +11,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Save the declared columns of a table, which must not exist yet."""
+    columns = StructType.fromDDL(schemas.TABLES[name]).names
+    rows.select(columns).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat revisions in the form that operators expect."""
     return fill_blanks(read_table(spark, data_dir, "revisions"))

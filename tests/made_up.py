@@ -40,7 +40,7 @@ def revision_xml(rid: int | str, ts: str, who: str | None = None, text: str = ""
     else:
         contributor = f"<contributor><username>{who}</username><id>501</id></contributor>"
     head = (f"<id>{rid}</id>" if rid != "" else "") + (f"<timestamp>{ts}</timestamp>" if ts else "")
-    body = f'<text xml:space="preserve">{text}</text>' if text else '<text deleted="deleted" />'
+    body = f'<text bytes="{len(text)}">{text}</text>' if text else '<text deleted="deleted" />'
     return f"<revision>{head}{contributor}{body}</revision>\n"
 
 

@@ -67,7 +67,19 @@ def test_a_query_can_be_saved(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).where("place = 1").first().contributor == "Bot"
 
 
+def test_converted_dumps_can_be_queried(run, dump_files, tmp_path):
+    run("convert", *dump_files.values(), "--data-dir", tmp_path)
+    assert "|1|7|3|6|4|" in run("query", "dump_totals", tmp_path)
+    assert "|4|4|3|" in run("query", "count_common_contributors", tmp_path)
+
+
 def test_a_strict_run_explains_why_it_failed(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("top", write_file(tmp_path / "a.xml", DAMAGED_DUMP), "--strict")
     assert "bad records: {'bad_timestamp': 1}" in capsys.readouterr().err
+
+
+def test_a_missing_dump_is_named(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("top", tmp_path / "nowhere")
+    assert "nowhere does not exist" in capsys.readouterr().err
