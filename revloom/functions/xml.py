@@ -51,9 +51,10 @@ def early_xml_text(xml: ColumnOrName, name: str) -> Column:
 def _element_pattern(name: str) -> tuple[str, str]:
     """Patterns for ``<name`` and for the rest of the element, whose content is captured.
 
-    The content is consumed in runs up to each ``<`` and never given back. If one opening tag has
-    no closing tag then no later one has either, so callers swallow the remaining text at that
-    point instead of searching it again from every further opening tag. Matching is thus linear.
+    Together they match exactly what ``<name[^>]*>(.+?)</name>`` does, but in linear time. The
+    content is consumed in runs up to each ``<`` and never given back. If one opening tag has no
+    closing tag then no later one has either, so callers swallow the remaining text at that point
+    instead of searching it again from every further opening tag.
     """
     if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"not a plain XML element name: {name!r}")

@@ -94,8 +94,9 @@ class _Graph:
 
     def first_choices(self) -> Snapshot:
         """The people's labels while every article is still a community of its own."""
-        names = {"aid": "label", "aid_degree": "volume", "person_degree": "degree"}
-        return self._choose("person", self._links.withColumnsRenamed(names | {"weight": "inside"}))
+        names = ["person", "label", "inside", "degree", "volume"]
+        options = self._links.select("person", "aid", "weight", "person_degree", "aid_degree")
+        return self._choose("person", options.toDF(*names))
 
     def settle(self, side: str, others: Snapshot) -> Snapshot:
         """Move every vertex of one side to its best label, given those of the other side."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.operators.filters import attributed
-from revloom.operators.histories import article_timeline, unique_revisions
+from revloom.operators.histories import along_timelines, unique_revisions
 from revloom.skew.joins import HotKeys
-from revloom.skew.windows import lag
+from revloom.skew.windows import SlicedWindow, lag
 from revloom.sources.scratch import Snapshot, snapshot
 
 # The part of a score that does not follow an edge leaks into an extra vertex, which shares it out
@@ -31,10 +31,12 @@ def succession_edges(revisions: DataFrame) -> DataFrame:
     Hidden contributors' revisions are skipped. Following nobody or oneself gives a loop of weight
     0, which keeps the contributor in the graph.
     """
-    timeline = article_timeline(revisions).with_columns(
-        attributed(unique_revisions(revisions, "ts", "contributor")), before=lag("contributor")
-    )
-    steps = timeline.select(
+
+    def with_predecessors(rows: DataFrame, timeline: SlicedWindow) -> DataFrame:
+        edits = attributed(unique_revisions(rows, "ts", "contributor"))
+        return timeline.with_columns(edits, before=lag("contributor"))
+
+    steps = along_timelines(revisions, with_predecessors).select(
         F.col("contributor").alias("source"), F.coalesce("before", "contributor").alias("target")
     )
     weight = F.count_if(F.col("source") != F.col("target"))

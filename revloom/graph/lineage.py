@@ -17,7 +17,7 @@ def revision_lineage(revisions: DataFrame) -> DataFrame:
     stems from the one just before it, so one window reduces the history to unbroken runs, and only
     the few links between runs have to be followed by joins.
     """
-    runs = snapshot(_runs(revisions), "runs")
+    runs = snapshot(SlicedWindow(revisions, ["aid"], ["rid"]).apply(revisions, _runs), "runs")
     roots = _roots_of_runs(runs)
     return salted_join(runs.rows, roots, ["aid", "run"], "left", runs.n_rows).select(
         "aid",
@@ -27,9 +27,8 @@ def revision_lineage(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _runs(revisions: DataFrame) -> DataFrame:
+def _runs(revisions: DataFrame, window: SlicedWindow) -> DataFrame:
     """Each revision's ``run``, named by its first id, and ``offset``; a first one's ``parent``."""
-    window = SlicedWindow(revisions, ["aid"], ["rid"])
     by_id = window.sliced(unique_revisions(revisions, "parent_rid"))
     by_id = window.extend(by_id, seq=row_number(), previous_rid=lag("rid"))
     continues = F.col("parent_rid") == F.col("previous_rid")

@@ -5,8 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.instants import utc_date
+from revloom.functions.instants import DAY, period_no
 from revloom.operators.filters import attributed
+from revloom.operators.sessions import extent_and_variety
+from revloom.skew.joins import HotKeys
 from revloom.sources.scratch import snapshot
 
 TRAITS = ("n_revisions", "n_articles", "n_days", "span_days")
@@ -14,18 +16,7 @@ TRAITS = ("n_revisions", "n_articles", "n_days", "span_days")
 
 def cluster_contributors(revisions: DataFrame, n_types: int = 5, seed: int = 1) -> DataFrame:
     """Each contributor's ``TRAITS``, and their k-means ``cluster`` on the logarithms of those."""
-    day = utc_date("ts")
-    traits = (
-        attributed(revisions)
-        .groupBy("contributor")
-        .agg(
-            F.count_distinct("rid").alias("n_revisions"),
-            F.count_distinct("aid").alias("n_articles"),
-            F.count_distinct(day).alias("n_days"),
-            F.datediff(F.max(day), F.min(day)).cast("bigint").alias("span_days"),
-        )
-    )
-    people = snapshot(traits, "traits").rows
+    people = snapshot(HotKeys(revisions, ["contributor"]).apply(revisions, _traits), "traits").rows
     # Most contributors are alike, so the model is fitted on distinct points with weights.
     points = snapshot(people.groupBy(*TRAITS).count(), "points")
     if not points.n_rows:
@@ -42,3 +33,11 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and its mean point."""
     means = [F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in TRAITS]
     return clustered.groupBy("cluster").agg(F.count("*").alias("n_contributors"), *means)
+
+
+def _traits(revisions: DataFrame) -> DataFrame:
+    dated = attributed(revisions).withColumn("day", period_no("ts", DAY))
+    counted = {"n_revisions": "rid", "n_articles": "aid", "n_days": "day"}
+    span = (period_no("last_ts", DAY) - period_no("first_ts", DAY)).alias("span_days")
+    people = extent_and_variety(dated, ["contributor"], **counted)
+    return people.select("contributor", *counted, span)

@@ -12,6 +12,7 @@ from revloom.functions.fields import is_address
 from revloom.functions.instants import in_year, month_bits, utc_date, year_start
 from revloom.models.regression import Quality, fit, ranking_quality
 from revloom.operators.filters import attributed, with_year
+from revloom.skew.joins import HotKeys
 from revloom.sources.scratch import snapshot
 
 TRAINING_YEARS = 4
@@ -56,9 +57,14 @@ def evaluate_forecast(forecasts: DataFrame, revisions: DataFrame, year: int) ->
 
 def _track_records(revisions: DataFrame, subject: str, last_year: int) -> DataFrame:
     """What was known about each subject at the end of each recent year, and what came next."""
+    past = revisions.where(F.col("ts") < year_start(last_year + 1))
+    return HotKeys(past, [subject]).apply(past, lambda rows: _records_of(rows, subject, last_year))
+
+
+def _records_of(past: DataFrame, subject: str, last_year: int) -> DataFrame:
     day = utc_date("ts")
     yearly = (
-        with_year(revisions.where(F.col("ts") < year_start(last_year + 1)))
+        with_year(past)
         .groupBy(subject, "year")
         .agg(
             F.count_distinct("rid").alias("n"),

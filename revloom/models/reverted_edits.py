@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from revloom.functions.fields import is_address
 from revloom.functions.instants import seconds_between, year_start
 from revloom.models.regression import Quality, fit, ranking_quality
-from revloom.operators.histories import article_timeline, unique_revisions
-from revloom.skew.windows import lag, lead
+from revloom.operators.histories import along_timelines, unique_revisions
+from revloom.skew.windows import SlicedWindow, lag, lead
 from revloom.sources.scratch import snapshot
 
 # The model learns a separate effect for passing each of these sizes and times.
@@ -20,7 +20,7 @@ def predict_undone(revisions: DataFrame, from_year: int) -> DataFrame:
 
     A score rests on the revision and the two before it. ``undone`` is what really happened.
     """
-    edits = snapshot(_edits_in_context(revisions), "edits").rows
+    edits = snapshot(along_timelines(revisions, _edits_in_context), "edits").rows
     features = _features()
     described = edits.withColumns(features)
     cutoff = year_start(from_year)
@@ -36,10 +36,9 @@ def evaluate(scores: DataFrame) -> Quality:
     return ranking_quality(scores, F.col("undone"))
 
 
-def _edits_in_context(revisions: DataFrame) -> DataFrame:
+def _edits_in_context(revisions: DataFrame, window: SlicedWindow) -> DataFrame:
     explained = revisions.withColumn("explained", F.col("summary").isNotNull())
     columns = ["ts", "contributor", "sha1", "text_bytes"]
-    window = article_timeline(revisions)
     edits = window.sliced(unique_revisions(explained, *columns, "minor", "explained"))
     edits = window.extend(edits, before=lag(F.struct(*columns)), after=lead(F.struct("ts", "sha1")))
     edits = window.extend(edits, sha1_two_before=lag("before.sha1"))

@@ -1,6 +1,6 @@
 """Settling between several deliveries of one revision, within a batch and across batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,6 @@ def recount(counts: DataFrame, winners: DataFrame, group: Sequence[str], column:
     return with_held(changes, counts, group).withColumns(figures).select(*counts.columns)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick, order: Column) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable, order: Column) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in key))
     return rows.groupBy(*key).agg(pick(rest, order).alias("row")).select(*key, "row.*")

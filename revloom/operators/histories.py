@@ -1,5 +1,7 @@
 """The course of each article over time, from flat revisions in which copies count once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,20 +17,24 @@ def unique_revisions(revisions: DataFrame, *columns: str) -> DataFrame:
     return revisions.groupBy("aid", "rid").agg(*(F.max(name).alias(name) for name in columns))
 
 
-def article_timeline(revisions: DataFrame) -> SlicedWindow:
-    """The window that runs through each article by time, then by revision id."""
-    return SlicedWindow(revisions, ["aid"], ["ts", "rid"])
+def along_timelines(
+    revisions: DataFrame, compute: Callable[[DataFrame, SlicedWindow], DataFrame]
+) -> DataFrame:
+    """``compute(revisions, window)``, with a window through each article by time, then by id."""
+    return SlicedWindow(revisions, ["aid"], ["ts", "rid"]).apply(revisions, compute)
 
 
 def edit_gaps(revisions: DataFrame) -> DataFrame:
     """For every edit but an article's first, the ``gap_seconds`` since the one before."""
-    edits = revisions.select("aid", "rid", "ts").distinct()
-    return (
-        article_timeline(revisions)
-        .with_columns(edits, previous_ts=lag("ts"))
-        .where(F.col("previous_ts").isNotNull())
-        .select(*edits.columns, seconds_between("previous_ts", "ts").alias("gap_seconds"))
-    )
+
+    def gaps(edits: DataFrame, timeline: SlicedWindow) -> DataFrame:
+        return (
+            timeline.with_columns(edits.distinct(), previous_ts=lag("ts"))
+            .where(F.col("previous_ts").isNotNull())
+            .select("aid", "rid", "ts", seconds_between("previous_ts", "ts").alias("gap_seconds"))
+        )
+
+    return along_timelines(revisions.select("aid", "rid", "ts"), gaps)
 
 
 def byte_changes(revisions: DataFrame) -> DataFrame:
@@ -61,6 +67,23 @@ def contributor_byte_changes(revisions: DataFrame) -> DataFrame:
 
 def year_end_snapshots(revisions: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Each article's current revision, and its counts so far, at the end of each year."""
+    busy_articles = HotKeys(revisions, ["aid"])
+    return busy_articles.apply(revisions, lambda rows: _yearly_states(rows, first_year, last_year))
+
+
+def edit_bursts(
+    revisions: DataFrame, min_revisions: int = 10, min_contributors: int = 3, days_before: int = 30
+) -> DataFrame:
+    """Days on which several people revised an article more than in all the days just before."""
+    daily = HotKeys(revisions, ["aid"]).apply(revisions, lambda rows: _daily(rows, days_before))
+    return daily.where(
+        (F.col("n_revisions") >= min_revisions)
+        & (F.col("n_contributors") >= min_contributors)
+        & (F.col("n_revisions") > F.col("n_before"))
+    )
+
+
+def _yearly_states(revisions: DataFrame, first_year: int, last_year: int) -> DataFrame:
     unique = with_year(unique_revisions(revisions, "contributor", "ts"))
     stints = (
         unique.where(F.col("year") <= last_year)
@@ -93,11 +116,8 @@ def year_end_snapshots(revisions: DataFrame, first_year: int, last_year: int) ->
     )
 
 
-def edit_bursts(
-    revisions: DataFrame, min_revisions: int = 10, min_contributors: int = 3, days_before: int = 30
-) -> DataFrame:
-    """Days on which several people revised an article more than in all the days just before."""
-    daily = (
+def _daily(revisions: DataFrame, days_before: int) -> DataFrame:
+    days = (
         unique_revisions(revisions, "contributor", "ts")
         .groupBy("aid", utc_date("ts").alias("day"))
         .agg(
@@ -106,8 +126,4 @@ def edit_bursts(
         )
     )
     lead_up = Window.partitionBy("aid").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
-    return daily.withColumn("n_before", or_zero(F.sum("n_revisions").over(lead_up))).where(
-        (F.col("n_revisions") >= min_revisions)
-        & (F.col("n_contributors") >= min_contributors)
-        & (F.col("n_revisions") > F.col("n_before"))
-    )
+    return days.withColumn("n_before", or_zero(F.sum("n_revisions").over(lead_up)))

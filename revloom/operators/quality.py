@@ -29,9 +29,13 @@ def repeated_revisions(revisions: DataFrame) -> DataFrame:
 
 def audit_histories(revisions: DataFrame) -> DataFrame:
     """Articles whose listed history steps back in time, lacks a parent, or forks."""
-    listed = SlicedWindow(revisions, ["aid"], ["pos", "rid"]).with_columns(
-        unique_revisions(revisions, "pos", "ts", "parent_rid"), previous_ts=lag("ts")
-    )
+    findings = SlicedWindow(revisions, ["aid"], ["pos", "rid"]).apply(revisions, _findings)
+    return findings.where("n_backward + n_missing_parents + n_forks > 0")
+
+
+def _findings(revisions: DataFrame, listing: SlicedWindow) -> DataFrame:
+    unique = unique_revisions(revisions, "pos", "ts", "parent_rid")
+    listed = listing.with_columns(unique, previous_ts=lag("ts"))
 
     def mention(rid: str, itself: bool, backward: Column) -> Column:
         return F.struct(
@@ -53,10 +57,9 @@ def audit_histories(revisions: DataFrame) -> DataFrame:
             F.count_if(~F.col("itself")).alias("children"),
         )
     )
-    findings = ids.groupBy("aid").agg(
+    return ids.groupBy("aid").agg(
         F.count_if("present").alias("n_revisions"),
         F.count_if("backward").alias("n_backward"),
         F.sum(F.when(F.col("present"), 0).otherwise(F.col("children"))).alias("n_missing_parents"),
         F.count_if(F.col("children") > 1).alias("n_forks"),
     )
-    return findings.where("n_backward + n_missing_parents + n_forks > 0")

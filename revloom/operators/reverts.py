@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.operators.histories import article_timeline, unique_revisions
+from revloom.operators.histories import along_timelines, unique_revisions
 from revloom.skew.windows import SlicedWindow, lag, row_number
 
 
@@ -13,26 +13,7 @@ def identity_reverts(revisions: DataFrame) -> DataFrame:
     ``restored_rid`` is the nearest revision with that text and ``n_undone`` the number of those in
     between, the last of which was made by ``undone_contributor``.
     """
-    has_text = F.col("sha1") != ""
-    timeline = article_timeline(revisions).with_columns(
-        unique_revisions(revisions, "ts", "contributor", "sha1"),
-        seq=row_number(),
-        undone_contributor=lag("contributor"),
-    )
-    same_text = SlicedWindow(revisions.where(has_text), ["aid", "sha1"], ["ts", "rid"])
-    return (
-        same_text.with_columns(timeline.where(has_text), restored=lag(F.struct("seq", "rid")))
-        .select(
-            "aid",
-            "rid",
-            "contributor",
-            "ts",
-            F.col("restored.rid").alias("restored_rid"),
-            (F.col("seq") - F.col("restored.seq") - 1).alias("n_undone"),
-            "undone_contributor",
-        )
-        .where("n_undone > 0")
-    )
+    return along_timelines(revisions, _reverts)
 
 
 def edit_wars(revisions: DataFrame) -> DataFrame:
@@ -52,3 +33,26 @@ def edit_wars(revisions: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
     )
     return pairs.where("n_by_a > 0 AND n_by_b > 0")
+
+
+def _reverts(revisions: DataFrame, timeline: SlicedWindow) -> DataFrame:
+    has_text = F.col("sha1") != ""
+    numbered = timeline.with_columns(
+        unique_revisions(revisions, "ts", "contributor", "sha1"),
+        seq=row_number(),
+        undone_contributor=lag("contributor"),
+    )
+    same_text = timeline.narrowed(revisions.where(has_text), "sha1")
+    return (
+        same_text.with_columns(numbered.where(has_text), restored=lag(F.struct("seq", "rid")))
+        .select(
+            "aid",
+            "rid",
+            "contributor",
+            "ts",
+            F.col("restored.rid").alias("restored_rid"),
+            (F.col("seq") - F.col("restored.seq") - 1).alias("n_undone"),
+            "undone_contributor",
+        )
+        .where("n_undone > 0")
+    )

@@ -1,5 +1,7 @@
 """Working sessions: runs of one contributor's revisions without a long break."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,25 +15,34 @@ def edit_sessions(revisions: DataFrame, max_break: int = HOUR) -> DataFrame:
 
     A break of more than ``max_break`` seconds ends a session. Hidden contributors have none.
     """
-    edits = attributed(revisions).select("contributor", "ts", "rid", "aid")
-    return (
-        number_sessions(edits, max_break)
-        .groupBy("contributor", "session_no")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count_distinct("rid").alias("n_revisions"),
-            F.count_distinct("aid").alias("n_articles"),
-        )
-    )
+    return sessions_of(attributed(revisions), max_break, n_revisions="rid", n_articles="aid")
 
 
-def number_sessions(edits: DataFrame, max_break: int, n_rows: int | None = None) -> DataFrame:
-    """Add ``session_no``, from 1 for each contributor. Exact copies of a row may be dropped."""
-    order = ["ts", *(name for name in edits.columns if name not in ("contributor", "ts"))]
-    window = SlicedWindow(edits, ["contributor"], order, n_rows)
-    timeline = window.sliced(edits.distinct() if window.crowded else edits)
+def sessions_of(edits: DataFrame, max_break: int, **counted: str) -> DataFrame:
+    """The sessions, numbered from 1 for each contributor, with distinct counts of id columns."""
+    order = ["ts", *counted.values()]
     continues = micros_between("previous_ts", "ts") <= max_break * MICROS_PER_SECOND
-    timeline = window.extend(timeline, previous_ts=lag("ts"))
-    timeline = window.extend(timeline, session_no=running_sum(F.when(continues, 0).otherwise(1)))
-    return timeline.select(*edits.columns, "session_no")
+    sessions_so_far = running_sum(F.when(continues, 0).otherwise(1))
+
+    def compute(rows: DataFrame, window: SlicedWindow) -> DataFrame:
+        timeline = window.sliced(rows.distinct() if window.crowded else rows)
+        timeline = window.extend(timeline, previous_ts=lag("ts"))
+        timeline = window.extend(timeline, session_no=sessions_so_far)
+        return extent_and_variety(timeline, ["contributor", "session_no"], **counted)
+
+    needed = edits.select("contributor", *order)
+    return SlicedWindow(needed, ["contributor"], order).apply(needed, compute)
+
+
+def extent_and_variety(edits: DataFrame, keys: Sequence[str], **counted: str) -> DataFrame:
+    """Each group's ``first_ts`` and ``last_ts``, and distinct counts of integer columns."""
+    # Stacking the ids keeps the rows' partitioning, which several distinct counts would discard.
+    ids = F.posexplode(F.array(*counted.values())).alias("kind", "id")
+    counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted)]
+    return (
+        edits.select(*keys, "ts", ids)
+        .groupBy(*keys, "kind", "id")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .groupBy(*keys)
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *counts)
+    )

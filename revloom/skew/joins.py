@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.skew.sampling import fetch_layout, sample_slices, shuffle_width
+from revloom.skew.splitting import Computation, compute_apart
 
 _SALT = "_salt"
 _N_SALTS = "_n_salts"
@@ -46,6 +47,10 @@ class HotKeys:
             raise ValueError(f"a salted join cannot be of type {how!r}")
         return self._dealt(rows).join(self._copied(lookup), self._join_keys(), how).drop(_SALT)
 
+    def apply(self, rows: DataFrame, compute: Computation) -> DataFrame:
+        """``compute(rows)`` for work within each key, with a single shuffle for ordinary keys."""
+        return compute_apart(rows, self.keys, self._salts, compute, compute)
+
     @contextmanager
     def pinned(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Yield an inner ``join`` with ``rows`` for use in a loop; only the lookups are shuffled.

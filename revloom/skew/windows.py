@@ -11,6 +11,7 @@ Without hot groups this is a plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,14 +19,12 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import ColumnOrName, as_column, computed_once, or_zero
 from revloom.skew.sampling import fetch_layout, sample_slices
+from revloom.skew.splitting import compute_apart
 
 SLICE = "_slice"
 _CUTS = "_cuts"
 _CARRIED = "_carried"
 
-# Up to this many hot keys are also named in a filter, which Spark can push down to the scan.
-_MAX_LISTED_KEYS = 64
-
 
 @dataclass(frozen=True)
 class SlicedFunction:
@@ -78,6 +77,7 @@ class SlicedWindow:
 
     The cuts are drawn from a sample of ``like``. That may be the rows to be windowed or any table
     that is cheaper to scan and similarly distributed, such as those rows before deduplication.
+    Passing its ``n_rows`` saves counting them, and 0 gives a plain window.
 
     Rows with equal sort keys share a slice. ``crowded`` tells whether there are more of those than
     a slice should hold, in which case the caller should collapse them first.
@@ -90,7 +90,6 @@ class SlicedWindow:
         self.crowded = False
         self._cuts: DataFrame | None = None
         self._most_cuts = 0
-        self._in_hot_group = F.col(SLICE).isNotNull()
         # Without keys the table is a single group, which is always worth spreading.
         sample = sample_slices(like.select(*keys, *order), n_rows, min_slices=1 if keys else 3)
         if sample is None:
@@ -108,9 +107,25 @@ class SlicedWindow:
             self.crowded = pc.any(layout["crowded"]).as_py()
             self._most_cuts = pc.max(pc.list_value_length(layout[_CUTS])).as_py()
             self._cuts = like.sparkSession.createDataFrame(layout).drop("crowded")
-        if layout.num_rows <= _MAX_LISTED_KEYS:
-            for key in keys:
-                self._in_hot_group &= F.col(key).isin(layout[key].to_pylist())
+
+    def apply(self, rows: DataFrame, compute: Callable[[DataFrame, Self], DataFrame]) -> DataFrame:
+        """``compute(rows, window)`` for work that has several steps within each group.
+
+        Hot groups get this window. The others get a plain one and share a single shuffle.
+        """
+        plain = SlicedWindow(rows, self.keys, self.order, n_rows=0)
+        return compute_apart(
+            rows,
+            self.keys,
+            self._cuts,
+            on_ordinary=lambda ordinary: compute(ordinary, plain),
+            on_hot=lambda hot: compute(hot, self),
+        )
+
+    def narrowed(self, like: DataFrame, key: str) -> Self:
+        """This window with one more key. Where no group is hot, no part of one can be."""
+        n_rows = 0 if self._cuts is None else None
+        return SlicedWindow(like, [*self.keys, key], self.order, n_rows)
 
     def with_columns(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column per window function."""
@@ -148,7 +163,7 @@ class SlicedWindow:
     def _carries(self, sliced: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
         """One row per slice, so a bounded number, with what it inherits from the other slices."""
         summaries = (
-            sliced.where(self._in_hot_group)
+            sliced.where(F.col(SLICE).isNotNull())
             .groupBy(SLICE, *self.keys)
             .agg(*(f.summary(self._sort_key()).alias(name) for name, f in functions.items()))
         )

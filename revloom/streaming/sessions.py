@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.instants import HOUR, period_no
 from revloom.operators.filters import attributed
-from revloom.operators.sessions import number_sessions
+from revloom.operators.sessions import sessions_of
 from revloom.skew.joins import salted_join
 from revloom.sources.feed import usable_deliveries
 from revloom.sources.scratch import snapshot
@@ -34,15 +34,7 @@ def build_sessions(job: LiveJob, feed: DataFrame, max_break: int = HOUR) -> None
         if reopened.n_rows:
             earlier = _edits_of(reopened.rows, job.store.read(SESSION_EDITS), max_break)
             edits = snapshot(arrived.rows.unionByName(earlier), "edits")
-        sessions = (
-            number_sessions(edits.rows, max_break, edits.n_rows)
-            .groupBy("contributor", "session_no")
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.count_distinct("rid").alias("n_revisions"),
-            )
-        )
+        sessions = sessions_of(edits.rows, max_break, n_revisions="rid")
         # A reopened session whose start no new session shares is left without values: it is gone.
         changes = (
             sessions.unionByName(reopened.rows.select(*SESSIONS.key), allowMissingColumns=True)

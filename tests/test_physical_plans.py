@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from revloom.queries import articles, comparisons, contributors, years
+from revloom.queries import articles, comparisons, contributors, histories, years
 from tests.support import plan_of
 
 
@@ -58,3 +58,17 @@ def test_years_and_contributors_are_never_gathered_into_lists(spark, sample_dir,
 )
 def test_top_k_is_pruned_before_the_shuffle(spark, sample_dir, query):
     assert "row_number(), 3, Partial" in plan_of(query(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        contributors.edit_sessions,
+        histories.audit_article_histories,
+        histories.article_edit_bursts,
+        histories.edit_wars,
+        histories.year_end_snapshots,
+    ],
+)
+def test_ordinary_keys_are_shuffled_once(spark, sample_dir, query):
+    assert plan_of(query(spark, sample_dir)).count(") Exchange") == 1
