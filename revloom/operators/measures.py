@@ -28,6 +28,8 @@ from revloom.skew.windows import SLICE, SlicedWindow
 
 State = TypeVar("State")
 
+_FIELDS = ["rid", "contributor", "ts"]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -58,7 +60,6 @@ def fold(
     in UTC) and returns a small, picklable state. ``merge`` joins the states of an earlier run and
     the run after it, and must be associative. ``finish`` turns a whole group's state into a value.
     """
-    fields = ["rid", "contributor", "ts"]
 
     @F.udf("binary", useArrow=True)
     def merged(states: list[bytes]) -> bytes:
@@ -72,29 +73,8 @@ def fold(
         return merged(F.sort_array(F.collect_list(F.struct(position, "state")))["state"])
 
     def compute(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        rows = revisions.select(*dict.fromkeys([*keys, *fields]))
-        window = SlicedWindow(rows, keys, [name for name in TIME_ORDER if name not in keys])
-        if window.crowded:
-            # Copies of a row can come in any order, so they are cut by where they were read.
-            rows = rows.withColumn("read_in", F.spark_partition_id())
-            window = SlicedWindow(rows, keys, [*window.order, "read_in"])
-        place = [*keys, SLICE]
-        nth = F.row_number().over(Window.partitionBy(*place).orderBy(*window.order))
-        ordered = window.sliced(rows).withColumn("nth", nth)
-
-        def summarise_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                frame = batch.select(fields).to_pandas()
-                frame["ts"] = frame["ts"].dt.tz_convert("UTC")
-                starts = np.union1d([0], np.flatnonzero(batch["nth"].to_numpy() == 1))
-                runs = zip(starts, [*starts[1:], len(frame)], strict=True)
-                states = [pickle.dumps(summarise(frame.iloc[start:end])) for start, end in runs]
-                heads = batch.select([*place, "nth"]).take(starts)
-                yield heads.append_column("state", pa.array(states, pa.binary()))
-
-        schema = ordered.select(*place, "nth", F.lit(None).cast("binary").alias("state")).schema
-        runs = ordered.mapInArrow(summarise_runs, schema)
-        slices = runs.groupBy(*place).agg(merged_by("nth").alias("state"))
+        runs = _summarised_runs(_in_time_order(revisions, keys), [*keys, SLICE, "nth"], summarise)
+        slices = runs.groupBy(*keys, SLICE).agg(merged_by("nth").alias("state"))
         return slices.groupBy(*keys).agg(finished(merged_by(SLICE)).alias("value"))
 
     return Measure(compute, if_empty)
@@ -171,6 +151,37 @@ def no_pause_over(days: int) -> Measure:
     return Measure(compute, if_empty=True)
 
 
+def _in_time_order(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's revisions, sorted within their ``SLICE`` and numbered there by ``nth``."""
+    rows = revisions.select(*dict.fromkeys([*keys, *_FIELDS]))
+    window = SlicedWindow(rows, keys, [name for name in TIME_ORDER if name not in keys])
+    if window.crowded:
+        # Copies of a row can come in any order, so they are cut by where they were read.
+        rows = rows.withColumn("read_in", F.spark_partition_id())
+        window = SlicedWindow(rows, keys, [*window.order, "read_in"])
+    nth = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*window.order))
+    return window.sliced(rows).withColumn("nth", nth)
+
+
+def _summarised_runs(
+    ordered: DataFrame, place: list[str], summarise: Callable[[pd.DataFrame], Any]
+) -> DataFrame:
+    """A pickled ``state`` for each slice's part of an Arrow batch, and the ``place`` it starts."""
+
+    def summarise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            frame = batch.select(_FIELDS).to_pandas()
+            frame["ts"] = frame["ts"].dt.tz_convert("UTC")
+            starts = np.union1d([0], np.flatnonzero(batch["nth"].to_numpy() == 1))
+            runs = zip(starts, [*starts[1:], len(frame)], strict=True)
+            states = [pickle.dumps(summarise(frame.iloc[start:end])) for start, end in runs]
+            heads = batch.select(place).take(starts)
+            yield heads.append_column("state", pa.array(states, pa.binary()))
+
+    schema = ordered.select(*place, F.lit(None).cast("binary").alias("state")).schema
+    return ordered.mapInArrow(summarise_batches, schema)
+
+
 def _periods(revisions: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
     """First and last time in each period of that length; pauses inside a period are ignored."""
     return revisions.groupBy(*keys, instants.period_no("ts", seconds).alias("period")).agg(

@@ -24,6 +24,9 @@ ARTICLE_COUNTS = Table(
 )
 ALERTS = Table("alerts", "aid bigint, n_revisions bigint, n_contributors bigint")
 
+# An article's counts, and the columns whose distinct values they count.
+_COUNTED = {"n_revisions": "rid", "n_contributors": "contributor"}
+
 
 def flag_hot_articles(
     job: LiveJob,
@@ -56,41 +59,31 @@ def alert_active_articles(
     ``ARTICLE_COUNTS`` starts from the flat revisions in ``history``. A batch then adds those of its
     revision ids and contributors that neither the history nor an earlier batch had for an article.
     """
-    counted = {"n_revisions": "rid", "n_contributors": "contributor"}
-    stored = history.groupBy("aid").agg(*(F.count_distinct(c).alias(n) for n, c in counted.items()))
-    start = {"n_stored": F.col("n_revisions"), "lifted": F.lit(False)}
-    job.store.create(ARTICLE_COUNTS, stored.withColumns(start))
-
-    def is_active(prefix: str = "") -> Column:
-        return (or_zero(f"{prefix}n_revisions") >= min_revisions) & (
-            or_zero(f"{prefix}n_contributors") >= min_contributors
-        )
+    job.store.create(ARTICLE_COUNTS, _stored_counts(history))
+
+    def is_active(counts: Column) -> Column:
+        enough_revisions = or_zero(counts["n_revisions"]) >= min_revisions
+        return enough_revisions & (or_zero(counts["n_contributors"]) >= min_contributors)
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        sightings = snapshot(batch, "sightings").rows
-        rids, names = (_not_in(history, sightings, column) for column in counted.values())
-        gains = (
-            rids.unionByName(names, allowMissingColumns=True)
-            .groupBy("aid")
-            .agg(*(F.count(column).alias(name) for name, column in counted.items()))
-        )
+        gains = _gains(snapshot(batch, "sightings").rows, history)
         totals = with_held(gains, job.store.read(ARTICLE_COUNTS), ["aid"]).withColumns(
-            {name: F.col(name) + or_zero(f"held.{name}") for name in counted}
+            {name: F.col(name) + or_zero(f"held.{name}") for name in _COUNTED}
         )
-        crosses = is_active() & ~is_active("held.")
-        updated = totals.select(
+        crosses = is_active(F.struct(*_COUNTED)) & ~is_active(F.col("held"))
+        changed = totals.select(
             "aid",
             or_zero("held.n_stored").alias("n_stored"),
-            *counted,
+            *_COUNTED,
             (crosses | F.col("held.lifted").eqNullSafe(True)).alias("lifted"),
             crosses.alias("crosses"),
         )
-        updated = snapshot(updated, "article-counts", n_alerts=F.count_if("crosses"))
+        updated = snapshot(changed, "article-counts", n_alerts=F.count_if("crosses"))
         commit.upsert(ARTICLE_COUNTS, updated.rows)
         if updated.metrics["n_alerts"]:
             commit.append(ALERTS, updated.rows.where("crosses"))
 
-    values = {column: F.col(column) for column in counted.values()}
+    values = {column: F.col(column) for column in _COUNTED.values()}
     job.run(ALERTS.name, first_sightings(usable_deliveries(feed), ["aid"], **values), write)
 
 
@@ -99,6 +92,19 @@ def lifted_articles(store: Store) -> DataFrame:
     return store.read(ARTICLE_COUNTS).where("lifted").drop("lifted")
 
 
+def _stored_counts(history: DataFrame) -> DataFrame:
+    counts = [F.count_distinct(column).alias(name) for name, column in _COUNTED.items()]
+    at_start = {"n_stored": F.col("n_revisions"), "lifted": F.lit(False)}
+    return history.groupBy("aid").agg(*counts).withColumns(at_start)
+
+
+def _gains(sightings: DataFrame, history: DataFrame) -> DataFrame:
+    """By how much the sightings raise each article's counts."""
+    rids, names = (_not_in(history, sightings, column) for column in _COUNTED.values())
+    counts = [F.count(column).alias(name) for name, column in _COUNTED.items()]
+    return rids.unionByName(names, allowMissingColumns=True).groupBy("aid").agg(*counts)
+
+
 def _not_in(history: DataFrame, sightings: DataFrame, column: str) -> DataFrame:
     """The sighted values of a column that the history does not have for their article."""
     key = ["aid", column]

@@ -17,8 +17,9 @@ SESSION_ZONE = "Pacific/Auckland"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """Four cores, and a second attempt for each task."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .appName("revloom-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

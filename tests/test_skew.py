@@ -1,6 +1,7 @@
 """Sliced windows and salted joins give what plain ones give, with the hot key spread out."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from revloom.operators.ranking import rank_all, top_k
 from revloom.skew import windows
 from revloom.skew.joins import HotKeys, blocked_join
 from revloom.skew.ranges import explode_range
+from revloom.sources.scratch import snapshot
 from tests.support import bag, rows, setting
 
 N_ROWS = 9_000
@@ -67,6 +69,33 @@ def test_only_the_hot_key_is_cut_and_its_slices_are_small(skewed, tiny_slices):
     assert not window.crowded
 
 
+def numbered_once(some_rows, window):
+    return window.with_columns(some_rows.distinct(), place=windows.row_number())
+
+
+def test_hot_and_ordinary_keys_together_give_the_whole(skewed, tiny_slices):
+    doubled = skewed.union(skewed)
+    found = windows.SlicedWindow(doubled, ["key"], ["id"]).apply(doubled, numbered_once)
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert bag(found) == bag(skewed.select("*", place))
+    counts = HotKeys(skewed, ["key"]).apply(skewed, lambda some: some.groupBy("key").count())
+    assert bag(counts) == bag(skewed.groupBy("key").count())
+
+
+def test_tasks_that_die_halfway_change_no_result(skewed, tiny_slices):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("stopped by the test")
+
+    flaky = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
+    written = snapshot(flaky, "flaky")
+    assert written.n_rows == N_ROWS and bag(written.rows) == bag(skewed)
+    window = windows.SlicedWindow(flaky, ["key"], ["id"])
+    assert bag(window.apply(flaky, numbered_once)) == bag(window.apply(skewed, numbered_once))
+
+
 def test_a_row_with_very_many_copies_is_still_chunked_exactly(spark, tiny_slices):
     revisions = spark.range(3_000).selectExpr(
         "if(id % 3 = 0, 1500, id) AS rid", "'a' AS contributor", "timestamp_seconds(0) AS ts"
