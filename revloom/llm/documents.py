@@ -18,6 +18,11 @@ def document_key() -> Column:
     )
 
 
+def digest(*columns: Column | str) -> Column:
+    """128 bits that stand for the values, so that copies can be joined without moving them."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns beside the struct ``ROW``, in which no input column can clash with them."""
     named = [column.alias(name) for name, column in columns.items()]

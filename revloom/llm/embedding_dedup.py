@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
+from revloom.llm.documents import digest
 from revloom.llm.groups import Forest, with_group_leaders
 from revloom.llm.lookups import Lookup
 from revloom.skew.sampling import shuffle_width
@@ -88,7 +89,7 @@ def similar_vector_groups(
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine must be above 0 and at most 1, and miss_rate between 0 and 1")
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
-    rows = rows.withColumn("digest", F.when(_is_usable(), _digest()))
+    rows = rows.withColumn("digest", digest("label", "vector"))
     copies = rows.where(_is_usable()).groupBy("digest").agg(
         *(F.first(name).alias(name) for name in ("label", "vector")),
         F.min("vec_id").alias("leader"),
@@ -126,12 +127,6 @@ def _is_usable() -> Column:
     return F.coalesce(F.col("label").isNotNull() & finite & has_direction, F.lit(False))
 
 
-def _digest() -> Column:
-    """128 bits that stand for a label and a vector."""
-    halves = (F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low"))
-    return F.struct(*halves)
-
-
 def _tiles(distinct: DataFrame, tables: HyperplaneTables, block_size: int) -> DataFrame:
     """One row per pair of blocks of a bucket. Vectors only travel to buckets that they share."""
     n_dims, codes = F.size("vector").alias("n_dims"), tables.codes(F.col("vector")).alias("codes")

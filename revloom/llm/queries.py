@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.functions.expressions import or_zero
 from revloom.llm import settings
 from revloom.llm.embedding_dedup import similar_vector_groups
 from revloom.llm.mixing import apply_mixture, plan_mixture
@@ -10,6 +11,7 @@ from revloom.llm.packing import cut_into_pieces, pack_pieces
 from revloom.llm.personal_data import IDENTIFIER, SEED_FORMS, find_personal_data
 from revloom.llm.quality_classifier import train_classifier
 from revloom.llm.quality_rules import judge_documents
+from revloom.llm.repeated_passages import remove_repeated_passages
 from revloom.llm.simhash import near_duplicate_groups
 from revloom.llm.tables import read_table
 from revloom.llm.text_features import text_features
@@ -61,6 +63,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(labelled, settings.URL_RULES).drop("url", "doc_id", "is_bad")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a checksum of the rest."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    n_bytes = or_zero(F.octet_length("text")).cast("bigint")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a checksum of the seeds, and all spans as text."""
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
