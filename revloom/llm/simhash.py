@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from revloom.llm.documents import boxed, document_key, unboxed
+from revloom.llm.documents import ROW, boxed, document_key, unboxed
 from revloom.llm.groups import Forest, with_group_leaders
 from revloom.llm.lookups import Lookup
 from revloom.sources.scratch import snapshot
@@ -57,8 +57,8 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
     leaders = grouped.where(F.col("key") == F.col("leader")).select("key").distinct()
-    others = [docs[number] for number, name in enumerate(docs.columns) if name != "text"]
-    keyed = boxed(docs, key=document_key(), content=F.xxhash64(F.to_json(F.struct(*others))))
+    content = F.xxhash64(F.to_json(F.col(ROW).dropFields("text")))
+    keyed = boxed(docs, key=document_key()).withColumn("content", content)
     # Spark applies this limit in each task before it shuffles, so a much repeated row is no hot key.
     place = F.row_number().over(Window.partitionBy("key").orderBy("content"))
     single = keyed.withColumn("place", place).where("place = 1")
