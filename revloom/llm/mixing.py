@@ -124,9 +124,9 @@ def _leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     levels: list[Snapshot] = []
     for depth in range(len(LEVELS), 0, -1):
         weighed = nodes.withColumn("weight", _weight(recipe, LEVELS[:depth]))
+        levels.insert(0, snapshot(weighed, "nodes"))
         usable = F.when(F.col("weight") > 0, F.col("supply")).otherwise(0)
-        levels.insert(0, snapshot(weighed.withColumn("supply", usable), "nodes"))
-        sums = [F.sum(name).alias(name) for name in ("n_tokens", "supply")]
+        sums = [F.sum("n_tokens").alias("n_tokens"), F.sum(usable).alias("supply")]
         nodes = levels[0].rows.groupBy(*_PATH[:depth]).agg(F.count("*").alias("n_below"), *sums)
 
     wanted = F.col("n_tokens") if recipe.total_tokens is None else F.lit(recipe.total_tokens)
@@ -147,7 +147,8 @@ def _share(parents: DataFrame, children: Snapshot, keys: list[str]) -> DataFrame
     slack = (F.col("supply") - F.col("budget")).alias("slack")
     above = Lookup(parents.select(*keys, "n_below", slack), keys, uses="n_below")
     name = _PATH[len(keys)]
-    suppliers = children.rows.where("supply > 0").withColumn("need", F.try_divide("weight", "supply"))
+    need = F.try_divide("weight", "supply")
+    suppliers = children.rows.withColumn("need", need).where("need > 0")
     running = SlicedWindow(suppliers, keys, ["need", name], children.n_rows).with_columns(
         suppliers, open_supply=running_sum("supply"), open_weight=running_sum("weight")
     )
