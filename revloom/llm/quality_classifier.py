@@ -106,7 +106,7 @@ def train_classifier(
         return Classifier(math.inf, (), 1.0)
 
     # Few trusted examples make the risk noisy, so they need a stronger penalty.
-    evaluate = partial(_evaluate, stored.rows.coalesce(_MAX_TASKS), sizes, l2 + 0.02 / sizes[0])
+    evaluate = partial(_evaluate, stored.rows.coalesce(_MAX_TASKS), sizes, l2 + 0.1 / sizes[0])
     start = np.zeros(stored.metrics["n_features"] + 1)
     if prior is None:
         bias, *weights = _minimise(evaluate, _contrast_step, start).tolist()
