@@ -2,10 +2,14 @@
 
 import io
 import itertools
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -14,7 +18,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from revloom import schemas
 from revloom.sources.folders import Folder
 
 
@@ -38,8 +41,8 @@ def bag(result: DataFrame | pa.Table) -> Counter:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL in DuckDB, on views of the tables in a folder."""
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
-            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(sql))
 
 
@@ -59,6 +62,47 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@dataclass
+class Work:
+    """What Spark did: the rows that it read from files and shuffled, and the plans that it ran."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+    plans: list[str] = field(default_factory=list)
+
+    def ran(self, *words: str) -> bool:
+        """Whether some plan mentions any of the words."""
+        return any(word in plan for plan in self.plans for word in words)
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """All work of a block, taken from an event log. The figures are filled in when it ends."""
+    work, jvm, context = Work(), spark._jvm, spark._jsc.sc()
+    options = context.getConf().set("spark.eventLog.compress", "false")
+    options.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        attempt, place = jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", attempt, place, options, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    shuffles = (task["Shuffle Write Metrics"] for task in tasks)
+    work.rows_shuffled = sum(shuffle["Shuffle Records Written"] for shuffle in shuffles)
+    work.plans = list(filter(None, (event.get("physicalPlanDescription") for event in events)))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
