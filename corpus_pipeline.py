@@ -59,7 +59,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Each piece of each row with its token ids, their checksum, and its place in a sequence."""
     packed = pack_pieces(cut_into_pieces(docs, Vocabulary(spark)))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    place = ["sequence_id", "offset"]
+    return packed.select("doc_id", "piece", "start", "length", checksum, *place, "ids")
 
 
 STAGES = [

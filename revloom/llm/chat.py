@@ -24,9 +24,8 @@ from revloom.skew.windows import SlicedWindow, row_number
 
 _ESCAPE_CHARACTERS = set("&#0123456789;")
 
-_RENDERED = pa.struct(
-    {"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
-)
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
 _AUDIT = {
     "n_turns": pa.int64(),
     "turns_sha256": pa.string(),
@@ -34,6 +33,7 @@ _AUDIT = {
     "loss_sha256": pa.string(),
     "formatted_chars": pa.int64(),
 }
+_AUDITED = pa.schema({"conv_id": pa.int64(), **_AUDIT})
 
 
 class Turn(NamedTuple):
@@ -63,7 +63,7 @@ class ChatTemplate:
     def __post_init__(self):
         characters = set("".join(self._controls))
         if not all(self._controls) or characters & {"\n", *_ESCAPE_CHARACTERS}:
-            raise ValueError("control strings must not be empty or hold digits, newlines, &, # or ;")
+            raise ValueError("a control string is not empty and has no digit, newline, &, # or ;")
 
     def render(self, turns: Sequence[Turn]) -> tuple[str, list[tuple[int, int]]]:
         """The text that parses to ``turns``, and where in it the texts of trained roles stand."""
@@ -151,10 +151,11 @@ def format_conversations(
     """Rows of ``conv_id``, ``part``, the rendered ``text`` and its ``loss_spans`` in code points.
 
     A conversation of more than ``turns_per_part`` turns comes in several parts, numbered from 0,
-    whose texts give the whole when joined. The spans cover what trained roles said and nothing else.
+    whose texts give the whole when joined. The spans cover what trained roles said and nothing
+    else.
 
-    Input rows have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. They are
-    ordered by turn, with nulls first, and ties by role and text. A null role or text is empty.
+    Input rows have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. They
+    are ordered by turn, with nulls first, and ties by role and text. A null role or text is empty.
     Repeated rows are repeated turns, and rows with a null id are one conversation.
     """
     rows = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in Turn._fields))
@@ -178,27 +179,23 @@ def format_conversations(
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Counts and checksums of each formatted conversation, read back from the output alone.
 
-    ``turns_sha256`` covers each turn's role and text, both followed by a newline. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss spans. A checksum cannot be computed in
-    pieces, so one task reads a conversation's parts, holding only a batch of them at a time.
+    ``turns_sha256`` covers each turn's role and text, both followed by a newline. ``loss_chars``
+    and ``loss_sha256`` cover the unescaped text under the loss spans. A checksum cannot be computed
+    in pieces, so one task reads a conversation's parts, holding only a batch of them at a time.
     """
-    id_type = pa.int64()
-    schema = pa.schema({"conv_id": id_type, **_AUDIT})
     parts = formatted.select(F.col("conv_id").cast("bigint"), "part", "text", "loss_spans")
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(partial(_audit, template=template, schema=schema), from_arrow_schema(schema))
+    return in_order.mapInArrow(partial(_audit, template=template), from_arrow_schema(_AUDITED))
 
 
-def _audit(
-    batches: Iterator[pa.RecordBatch], template: ChatTemplate, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _audit(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
     audits = (
         {"conv_id": conv_id, **_read_back(own, template)}
         for conv_id, own in groupby(parts, itemgetter("conv_id"))
     )
     for some in batched(audits, 10_000):
-        yield pa.RecordBatch.from_pylist(some, schema)
+        yield pa.RecordBatch.from_pylist(some, _AUDITED)
 
 
 def _read_back(parts: Iterable[dict], template: ChatTemplate) -> dict:

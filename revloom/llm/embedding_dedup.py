@@ -1,9 +1,9 @@
 """Near-duplicate vectors by random hyperplanes, verified by their exact cosine.
 
 Two vectors fall on the same side of a random hyperplane with a probability that depends only on
-their angle (Charikar, 2002). The signs for several hyperplanes make a code, and vectors that share a
-code in any of several tables are compared. Codes grow longer with the corpus, so that chance meetings
-stay rare, and tables are added to keep the miss rate.
+their angle (Charikar, 2002). The signs for several hyperplanes make a code, and vectors that share
+a code in any of several tables are compared. Codes grow longer with the corpus, so that chance
+meetings stay rare, and tables are added to keep the miss rate.
 
 Identical vectors are collapsed first. A large bucket is compared in tiles of bounded size that many
 tasks share. Tasks emit link counts and spanning forests, never all pairs.
@@ -44,7 +44,7 @@ class HyperplaneTables:
 
     @classmethod
     def for_corpus(cls, n_vectors: int, min_cosine: float, miss_rate: float, seed: int = 0) -> Self:
-        """Tables that miss a pair right at ``min_cosine`` with probability ``miss_rate`` at most."""
+        """Tables that miss a pair right at ``min_cosine`` no more often than ``miss_rate``."""
         same_side = 1 - math.acos(min(min_cosine, 1 - 1e-9)) / math.pi
         wanted = min(max(n_vectors.bit_length() + 2, _MIN_BITS), _MAX_BITS)
         n_bits = min(wanted, int(math.log(_MIN_COLLISION_RATE, same_side)))
@@ -64,7 +64,8 @@ class HyperplaneTables:
                 for table in range(self.n_tables):
                     signs = matrix @ random.standard_normal((n_dims, self.n_bits)) >= 0
                     codes[chosen, table] = signs @ (1 << np.arange(self.n_bits))
-            return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * self.n_tables, codes.ravel())
+            offsets = np.arange(len(codes) + 1) * self.n_tables
+            return pa.ListArray.from_arrays(offsets, codes.ravel())
 
         return sign_codes(vector)
 
@@ -79,16 +80,19 @@ def similar_vector_groups(
     """Each ``vec_id`` with its ``n_links``, its group's least id ``component_id``, and ``kept``.
 
     Rows are linked if they have the same ``label`` and the cosine of their ``embedding``, in double
-    precision, is at least ``min_cosine``. No other pair is ever linked; such a pair is missed with a
-    probability of at most ``miss_rate``. ``block_size`` bounds a tile and never changes the result.
-
-    There is one row per input row; other columns are ignored. A null label, or a vector that is null,
-    empty, zero or holds a null or non-finite value, links with nothing, and neither do vectors of
-    different lengths. Repeated rows link with each other. A row with a null id links but is not kept.
+    precision, is at least ``min_cosine``. No other pair is ever linked; such a pair is missed with
+    a probability of at most ``miss_rate``. ``block_size`` bounds a tile and never changes the
+    result.
+
+    There is one row per input row; other columns are ignored. A null label, or a vector that is
+    null, empty, zero or holds a null or non-finite value, links with nothing, and neither do
+    vectors of different lengths. Repeated rows link with each other. A row with a null id links but
+    is not kept.
     """
     if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_cosine must be above 0 and at most 1, and miss_rate between 0 and 1")
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
+    in_doubles = F.col("embedding").cast("array<double>")
+    rows = vectors.select("vec_id", "label", in_doubles.alias("vector"))
     rows = rows.withColumn("digest", digest("label", "vector"))
     copies = rows.where(_is_usable()).groupBy("digest").agg(
         *(F.first(name).alias(name) for name in ("label", "vector")),
@@ -110,7 +114,8 @@ def similar_vector_groups(
     n_links = (or_zero("n_links") + F.col("n_rows") - 1).alias("n_links")
     found = Lookup(groups.select("digest", "leader", "n_rows", n_links), ["digest"], uses="n_rows")
     usable = found.attach(rows.where(_is_usable()).select("vec_id", "digest"), spread_by="vec_id")
-    everything = usable.unionByName(rows.where(~_is_usable()).select("vec_id"), allowMissingColumns=True)
+    unusable = rows.where(~_is_usable()).select("vec_id")
+    everything = usable.unionByName(unusable, allowMissingColumns=True)
     component = F.coalesce("leader", "vec_id")
     return everything.select(
         "vec_id",
@@ -131,9 +136,10 @@ def _tiles(distinct: DataFrame, tables: HyperplaneTables, block_size: int) -> Da
     """One row per pair of blocks of a bucket. Vectors only travel to buckets that they share."""
     n_dims, codes = F.size("vector").alias("n_dims"), tables.codes(F.col("vector")).alias("codes")
     coded = snapshot(distinct.select("vertex", "label", n_dims, codes), "codes").rows
-    entries = coded.select("vertex", "label", "n_dims", F.posexplode("codes").alias("table", "code"))
+    entries = coded.select("*", F.posexplode("codes").alias("table", "code")).drop("codes")
     shared = entries.groupBy(_BUCKET).count().where("count > 1")
-    buckets = Lookup(shared.withColumn("n_blocks", F.ceil(F.col("count") / block_size)), _BUCKET, "count")
+    n_blocks = F.ceil(F.col("count") / block_size)
+    buckets = Lookup(shared.withColumn("n_blocks", n_blocks), _BUCKET, uses="count")
     members = (
         buckets.attach(entries, "vertex", "inner")
         .join(coded.select("vertex", "codes"), "vertex")
@@ -147,10 +153,13 @@ def _tiles(distinct: DataFrame, tables: HyperplaneTables, block_size: int) -> Da
     member = F.struct("vertex", "n_rows", side, "vector", earlier_codes)
     # The work is in the comparisons, so Spark must not merge these tasks by their input size.
     spread = members.repartition(shuffle_width(distinct.sparkSession), *_BUCKET, "blocks")
-    return spread.groupBy(*_BUCKET, "blocks").agg(F.collect_list(member).alias("tile")).select("tile")
+    tiles = spread.groupBy(*_BUCKET, "blocks").agg(F.collect_list(member).alias("tile"))
+    return tiles.select("tile")
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    batches: Iterator[pa.RecordBatch], min_cosine: float
+) -> Iterator[pa.RecordBatch]:
     """Per linked vertex of a batch, the rows it is linked with there and a vertex it reaches."""
     for batch in batches:
         members = batch["tile"].flatten()

@@ -38,7 +38,8 @@ class Lookup:
 
         n_shares = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(spark))
         share = max(measured["n_uses"] / n_shares, 1)
-        counted = self.rows.withColumn(_N_SALTS, F.greatest(F.ceil(F.col(self._uses) / share), F.lit(1)))
+        n_salts = F.greatest(F.ceil(F.col(self._uses) / share), F.lit(1))
+        counted = self.rows.withColumn(_N_SALTS, n_salts)
         # Fewer than ``n_shares`` keys can hold more than one share each.
         hot = F.broadcast(counted.where(F.col(_N_SALTS) > 1).select(*self._keys, _N_SALTS))
         salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.coalesce(_N_SALTS, F.lit(1)))

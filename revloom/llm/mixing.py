@@ -62,12 +62,12 @@ def domain_of(source: Column, domains: Mapping[str, Sequence[str]], otherwise: s
 def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Per leaf: ``n_docs``, ``n_tokens``, ``budget``, ``full_epochs``, ``seed`` and ``last_draw``.
 
-    Documents have a ``doc_id``, the ``LEVELS`` and ``n_tokens``; other columns are ignored. After its
-    full epochs, a leaf takes the documents of the next one up to ``last_draw``: the prefix that comes
-    nearest to the budget, so within half a document of it.
+    Documents have a ``doc_id``, the ``LEVELS`` and ``n_tokens``; other columns are ignored. After
+    its full epochs, a leaf takes the documents of the next one up to ``last_draw``: the prefix that
+    comes nearest to the budget, so within half a document of it.
 
-    A null name is ``''``, and a null or negative count is 0. A leaf without tokens gets nothing. Rows
-    of a leaf that share an id, or have none, all count and are taken or left together.
+    A null name is ``''``, and a null or negative count is 0. A leaf without tokens gets nothing.
+    Rows of a leaf that share an id, or have none, all count and are taken or left together.
     """
     n_tokens = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("n_tokens")
     names = [or_empty(level).alias(level) for level in LEVELS]
@@ -162,7 +162,8 @@ def _weight(recipe: Recipe, path: Sequence[str]) -> Column:
     named = recipe.weights.get(path[-1], {})
 
     def if_named(key: str | tuple[str, ...]) -> Column:
-        is_it = F.col(path[-1]) == key if isinstance(key, str) else F.array(*path) == F.lit(list(key))
+        names = [key] if isinstance(key, str) else list(key)
+        is_it = F.array(*path[-len(names) :]) == F.lit(names)
         return F.when(is_it, float(named[key]))
 
     paths_first = sorted(named, key=lambda key: isinstance(key, str))

@@ -56,8 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) -> D
     """Add each piece's ``sequence_id`` and its ``offset`` there; both count from 0 without gaps.
 
     Pieces have a ``doc_id``, a ``piece`` and a ``length`` from 1 to ``capacity``; any other length
-    is an error. Equally long ones take their places in an order that ``seed`` shuffles, and repeated
-    ones each get their own. All columns are kept, but for any named like the added two.
+    is an error. Equally long ones take their places in an order that ``seed`` shuffles, and
+    repeated ones each get their own. All columns are kept, but for any named like the added two.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece")
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
@@ -82,11 +82,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its unpadded ``ids``, and its ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id``: its unpadded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
         "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )

@@ -182,7 +182,8 @@ def _with_spans(docs: DataFrame, trust: Trust, known: DataFrame | None) -> DataF
 
     is_seed = F.col("kind_no") < len(SEED_FORMS)
     possible = mentions.where(~is_seed)
-    values = Lookup(possible.groupBy("value").count().join(trusted, "value", "left"), ["value"], "count")
+    counted = possible.groupBy("value").count()
+    values = Lookup(counted.join(trusted, "value", "left"), ["value"], uses="count")
     discovered = values.attach(possible, spread_by="key").where(F.col("confidence").isNotNull())
     finds = mentions.where(is_seed).unionByName(discovered.select(mentions.columns))
 
@@ -202,12 +203,14 @@ def _matches(text: Column, form: Form, kind_no: int) -> Column:
     def placed(values: Column) -> Column:
         def place(value: Column, end: Column) -> Column:
             start = (end - F.length(value)).alias("start")
-            return F.struct(start, F.lit(kind_no).alias("kind_no"), end.alias("end"), value.alias("value"))
+            kind = F.lit(kind_no).alias("kind_no")
+            return F.struct(start, kind, end.alias("end"), value.alias("value"))
 
         gaps = F.slice(F.split(text, form.regex), 1, F.size(values))
         advances = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         ends = _running(advances, lambda own, earlier: own + earlier)
-        valid = F.filter(F.zip_with(values, ends, place), lambda match: form.is_valid(match["value"]))
+        matches = F.zip_with(values, ends, place)
+        valid = F.filter(matches, lambda match: form.is_valid(match["value"]))
         return F.when(F.size(values) > 0, valid).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(form.regex), 0), placed)
@@ -217,7 +220,8 @@ def _without_overlapping_identifiers(ordered: Column) -> Column:
     def keep(reach: Column) -> Column:
         def stays(match: Column, i: Column) -> Column:
             next_start = F.coalesce(F.get(ordered, i + 1)["start"], match["end"])
-            is_clear = (or_zero(F.get(reach, i - 1)) <= match["start"]) & (match["end"] <= next_start)
+            last_end = or_zero(F.get(reach, i - 1))
+            is_clear = (last_end <= match["start"]) & (match["end"] <= next_start)
             return (match["kind_no"] < len(SEED_FORMS)) | is_clear
 
         return F.filter(ordered, stays)
@@ -257,14 +261,16 @@ def _masked(text: Column, spans: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             done = or_zero(F.get(reach, i - 1))
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(_cut(characters, done, span["start"]), tag))
+            gap = _cut(characters, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(gap, tag))
 
         rest = _cut(characters, F.element_at(reach, -1), F.octet_length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
+    furthest = _running(spans["end"], F.greatest)
     rewritten = bind(
         _fixed_width(text),
-        lambda characters: bind(_running(spans["end"], F.greatest), lambda reach: rewrite(characters, reach)),
+        lambda characters: bind(furthest, lambda reach: rewrite(characters, reach)),
     )
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
@@ -272,12 +278,13 @@ def _masked(text: Column, spans: Column) -> Column:
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of non-negative numbers, in logarithmically many passes."""
 
-    def widen(partial: Column, doubling: Column) -> Column:
-        distance = F.pow(F.lit(2), doubling).cast("int")
-        return F.transform(partial, lambda own, i: combine(own, or_zero(F.get(partial, i - distance))))
+    def widen(totals: Column, doubling: Column) -> Column:
+        reach = F.pow(F.lit(2), doubling).cast("int")
+        return F.transform(totals, lambda own, i: combine(own, or_zero(F.get(totals, i - reach))))
 
     def scan(numbers: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, widen)
+        doublings = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+        return F.aggregate(doublings, numbers, widen)
 
     return bind(numbers.cast("array<int>"), scan)
 

@@ -1,4 +1,4 @@
-"""Places in a byte string that are chosen by content alone, so that equal passages agree on them."""
+"""Places in a byte string that its content alone chooses, so that equal passages agree on them."""
 
 from dataclasses import dataclass
 
@@ -34,11 +34,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def winnow(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """For each run of windows with one fingerprint: start, end, fingerprint, and if it recurs there.
+    """Per run of windows with one fingerprint: start, end, fingerprint, and if it recurs there.
 
-    A window's fingerprint is the least hash of any half of it (Schleimer, Wilkerson and Aiken, 2003).
-    Equal windows have equal fingerprints, and neighbouring windows mostly do. Two windows of the same
-    run can only be equal if the hashed bytes occur in it more than once.
+    A window's fingerprint is the least hash of any half of it (Schleimer, Wilkerson and Aiken,
+    2003). Equal windows have equal fingerprints, and neighbouring windows mostly do. Two windows of
+    the same run can only be equal if the hashed bytes occur in it more than once.
     """
     gram = window // 2
     hashes, n_grams = gram_hashes(data, gram), window - gram + 1
@@ -56,10 +56,10 @@ def winnow(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 class Phrasing:
     """Cuts text into phrases of at most ``longest`` bytes at a synchronising set of places.
 
-    Whether a place is a cut depends only on the ``context`` bytes from there on (Kempa and Kociumaka,
-    2019), so equal windows have their first cut at the same offset. A phrase's key runs on through
-    the context of the next cut. No key is then a prefix of another, and strings of keys sort exactly
-    as the bytes do.
+    Whether a place is a cut depends only on the ``context`` bytes from there on (Kempa and
+    Kociumaka, 2019), so equal windows have their first cut at the same offset. A phrase's key runs
+    on through the context of the next cut. No key is then a prefix of another, and strings of keys
+    sort exactly as the bytes do.
     """
 
     window: int

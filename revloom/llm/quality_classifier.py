@@ -83,8 +83,8 @@ def train_classifier(
 
     Trusted rows should be a fair sample of the good ones. All rows count as unlabelled, trusted or
     not, unless a column ``is_unlabelled`` says otherwise. A null flag is false, rows with null
-    features are skipped, and repeated rows all count. Without both kinds of rows there is nothing to
-    learn, and the classifier accepts everything.
+    features are skipped, and repeated rows all count. Without both kinds of rows there is nothing
+    to learn, and the classifier accepts everything.
     """
     if prior is not None and not 0 < prior <= 1:
         raise ValueError("a class prior is above 0 and at most 1")
@@ -142,8 +142,9 @@ def _contrast_step(risks: _Risks) -> tuple[float, np.ndarray, float]:
 def _non_negative_step(prior: float, risks: _Risks) -> tuple[float, np.ndarray, float]:
     """The risk good + max(0, bad), Newton's step for it, and the gain that the step promises.
 
-    With the logistic loss this is the greater of two convex functions. The step follows the gradient
-    of good + share * bad, with the share from 0 to 1 that takes the bad part no further than to zero.
+    With the logistic loss this is the greater of two convex functions. The step follows the
+    gradient of good + share * bad, with the share from 0 to 1 that takes the bad part no further
+    than to zero.
     """
     good = risks.penalty.plus(prior, risks.trusted_as_good)
     bad = risks.unlabelled_as_bad.plus(-prior, risks.trusted_as_bad)
@@ -173,7 +174,9 @@ def _minimise(
     return weights
 
 
-def _evaluate(examples: DataFrame, sizes: tuple[int, int], l2: float, weights: np.ndarray) -> _Risks:
+def _evaluate(
+    examples: DataFrame, sizes: tuple[int, int], l2: float, weights: np.ndarray
+) -> _Risks:
     """One pass over all examples."""
     partial_sums = examples.mapInArrow(partial(_sum_losses, weights=weights), "sums array<double>")
     sums = np.sum([row.sums for row in partial_sums.collect()], axis=0).reshape(3, -1)

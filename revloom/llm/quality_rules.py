@@ -124,7 +124,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 def sketch_signals(measures: DataFrame) -> DataFrame:
     """Per language, source, ``signal`` and ``bin``, the ``n_docs`` that pass the base rules."""
     bins = F.create_map(*_per_signal(lambda signal: _bin(_value(signal))))
-    binned = measures.where("NOT base_failed").select(*_GROUP, F.explode(bins).alias("signal", "bin"))
+    passing = measures.where("NOT base_failed")
+    binned = passing.select(*_GROUP, F.explode(bins).alias("signal", "bin"))
     return binned.groupBy(binned.columns).agg(F.count("*").alias("n_docs"))
 
 
@@ -149,7 +150,8 @@ def group_thresholds(sketches: DataFrame, tolerance: float, min_group_docs: int)
     own = limits(_GROUP, "own", min_group_docs)
     per_language = ["lang", "signal"]
     of_language = limits(["lang"], "of_language", min_group_docs)
-    languages = Lookup(own.groupBy(per_language).count().join(of_language, per_language), per_language, "count")
+    n_sources = own.groupBy(per_language).count()
+    languages = Lookup(n_sources.join(of_language, per_language), per_language, uses="count")
     chosen = F.struct("signal", F.coalesce("own", "of_language", "of_corpus"))
     return (
         languages.attach(own, spread_by="source")
@@ -170,7 +172,9 @@ def _quartiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
     return (
         sketches.withColumn("share", share)
         .groupBy(*keys, "signal")
-        .agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"), F.sum("n_docs").alias("n_docs"))
+        .agg(
+            quantile(0.25).alias("q1"), quantile(0.75).alias("q3"), F.sum("n_docs").alias("n_docs")
+        )
     )
 
 
@@ -201,7 +205,7 @@ def _count_repeated_words(words: Column) -> Column:
         return F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("at")))
+        placed = F.transform(windows, lambda text, i: F.struct(text.alias("words"), i.alias("at")))
         starts = F.sort_array(bind(F.sort_array(placed), _equal_to_a_neighbour)["at"])
         # Most texts repeat nothing, and hashing shows that faster than sorting does.
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
@@ -219,5 +223,6 @@ def _equal_to_a_neighbour(ordered: Column) -> Column:
 
 
 def _count_covered(starts: Column) -> Column:
-    added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
+    whole = F.lit(WINDOW_WORDS)
+    added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), whole))
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)

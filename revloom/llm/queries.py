@@ -35,7 +35,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2048 tokens, with its ids' checksum."""
+    """Where each piece of each document goes in sequences of 2048 tokens, and its ids' checksum."""
     pieces = cut_into_pieces(_documents(spark, data_dir), Vocabulary(spark))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -64,7 +64,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 200 bytes or more, and a checksum of the rest."""
+    """How much of each document lies in repeats of 200 bytes or more, and the rest's checksum."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
     n_bytes = or_zero(F.octet_length("text")).cast("bigint")
     return cleaned.select(
@@ -85,7 +85,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, fields)))
         return F.array_join(texts, ",")
 
     seeds = F.filter("spans", lambda span: span["kind"] != IDENTIFIER)
@@ -104,13 +105,15 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's score from a classifier that has seen no held-out document and no bad label."""
+    """Each document's score from a classifier that saw no held-out document and no bad label."""
     measured = _documents(spark, data_dir).select("doc_id", text_features("text").alias("features"))
     docs = snapshot(measured, "features").rows.withColumn("held_out", settings.is_held_out())
     trusted = settings.trusted_ids(read_table(spark, data_dir, "labels"))
     classifier = train_classifier(docs.where("NOT held_out").join(trusted, "doc_id", "left"))
-    scored = docs.select("doc_id", "held_out", classifier.probability(F.col("features")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= settings.MIN_QUALITY_SCORE).cast("int"))
+    score = classifier.probability(F.col("features"))
+    scored = docs.select("doc_id", "held_out", score.alias("score"))
+    is_accepted = F.col("score") >= settings.MIN_QUALITY_SCORE
+    return scored.withColumn("predicted", is_accepted.cast("int"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

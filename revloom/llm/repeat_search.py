@@ -22,7 +22,7 @@ from revloom.sources.scratch import snapshot
 
 SHARD_BYTES = 1 << 19
 
-# Bit d speaks of the window that starts d bytes before a cut: whether it has an equal in its bucket,
+# Bit d is about the window that starts d bytes before a cut: whether it has an equal in its bucket,
 # and whether it stands for windows that may have one in another bucket.
 _VERDICT = np.dtype([("repeated", np.uint64), ("open", np.uint64)])
 
@@ -58,7 +58,8 @@ def find_repeats(passages: DataFrame, window: int, bucket_size: int) -> DataFram
     strings = names.rows.withColumnRenamed("answers", "symbols")
     ranks = rank_suffixes(strings, n_phrases, stored.metrics["depth"], bucket_size)
     names.discard()
-    verdicts = _compare_neighbours(texts, ranks.rows, phrasing, n_phrases, bucket_size).hint("merge")
+    verdicts = _compare_neighbours(texts, ranks.rows, phrasing, n_phrases, bucket_size)
+    verdicts = verdicts.hint("merge")
     ranks.discard()
 
     # A window comes once from each bucket whose edge it touches, so these lists are bounded.
@@ -77,7 +78,9 @@ def find_repeats(passages: DataFrame, window: int, bucket_size: int) -> DataFram
     return judged.mapInArrow(partial(_repeated_spans, window=window), result_type)
 
 
-def _string_together(batches: Iterator[pa.RecordBatch], phrasing: Phrasing) -> Iterator[pa.RecordBatch]:
+def _string_together(
+    batches: Iterator[pa.RecordBatch], phrasing: Phrasing
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = np.array([len(data.as_buffer()) for data in batch["data"]])
         _, firsts, counts = np.unique(
@@ -104,7 +107,9 @@ def _compare_neighbours(
 ) -> DataFrame:
     """A ``_VERDICT`` for each cut that leads windows, from buckets of consecutive ranks."""
     reach, window = phrasing.longest, phrasing.window
-    record_type = np.dtype([("rank", SYMBOL), ("leads", np.uint8, 2), ("bytes", np.uint8, reach + window)])
+    record_type = np.dtype(
+        [("rank", SYMBOL), ("leads", np.uint8, 2), ("bytes", np.uint8, reach + window)]
+    )
 
     def rank_keys(shard: Shard) -> np.ndarray:
         own = np.frombuffer(shard["answers"], SYMBOL)
@@ -131,7 +136,7 @@ def _compare_neighbours(
 
 
 def _judge_sorted(surroundings: np.ndarray, leads: np.ndarray, reach: int) -> np.ndarray:
-    """Two windows with a lead of d are equal if their cuts agree for d bytes back and the rest ahead."""
+    """Windows with a lead of d are equal if their cuts agree d bytes back and the rest ahead."""
     n, window = len(surroundings), surroundings.shape[1] - reach
     ahead = _common_prefixes(surroundings[:, reach:])
     backwards = np.ascontiguousarray(surroundings[:, reach - 1 :: -1])
@@ -174,7 +179,8 @@ def _marked_places(shard: Shard, window: int, mark: str) -> np.ndarray:
     _, cuts, _ = _leading_cuts(shard, window)
     masks = np.frombuffer(shard["answers"], _VERDICT)[mark]
     cuts, masks = cuts[masks > 0], masks[masks > 0].astype("<u8")
-    numbers, leads = divmod(np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little")), 64)
+    bits = np.unpackbits(masks.view(np.uint8), bitorder="little")
+    numbers, leads = divmod(np.flatnonzero(bits), 64)
     return (cuts[numbers] - leads).astype(np.int32)
 
 
@@ -182,12 +188,14 @@ def _open_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     for shard in each_shard(batches):
         places = _marked_places(shard, window, "open")
         windows = pa.array([shard["text"][place : place + window] for place in places], pa.binary())
-        yield pa.record_batch({"bytes": windows, "shard": np.full(len(places), shard["shard"]), "place": places})
+        numbers = np.full(len(places), shard["shard"])
+        yield pa.record_batch({"bytes": windows, "shard": numbers, "place": places})
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for shard, owners in zip(each_shard([batch.drop_columns("owners")]), batch["owners"], strict=True):
+        shards = each_shard([batch.drop_columns("owners")])
+        for shard, owners in zip(shards, batch["owners"], strict=True):
             bounds = np.append(0, _numbers(shard, "ends"))
             is_repeated = np.zeros(bounds[-1], bool)
             is_repeated[_marked_places(shard, window, "repeated")] = True

@@ -1,8 +1,8 @@
 """Removing every passage that occurs more than once in a corpus (Lee et al., 2022).
 
 The search itself, in ``repeat_search``, sorts suffixes. Two lossless steps spare it most of the
-corpus. Identical texts are collapsed. And a window whose fingerprint occurs nowhere else can neither
-be repeated nor repeat another, so only the remaining stretches of each text are searched.
+corpus. Identical texts are collapsed. And a window whose fingerprint occurs nowhere else can
+neither be repeated nor repeat another, so only the remaining stretches of each text are searched.
 """
 
 from collections.abc import Iterator
@@ -31,16 +31,16 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = 200, bucket_size: int = 1 << 17
 ) -> DataFrame:
-    """Add ``removed_spans``, maximal and in bytes of UTF-8, and the ``kept_bytes`` of each ``text``.
+    """Add each ``text``'s ``removed_spans``, maximal and in bytes of UTF-8, and its ``kept_bytes``.
 
     A byte is removed if it lies in ``min_bytes`` bytes that also start anywhere else in the input,
     in the same text or another, overlapping or not. No occurrence is spared, a match never crosses
     documents, and a cut may fall inside a character. ``bucket_size`` is the number of suffixes that
     one task sorts at a time; it never changes the result.
 
-    A null text is empty. Repeated rows are copies of each other, so they lose their whole text unless
-    it is shorter than ``min_bytes``. Ids play no part. All rows and columns are kept, but for any
-    columns named like the added two.
+    A null text is empty. Repeated rows are copies of each other, so they lose their whole text
+    unless it is shorter than ``min_bytes``. Ids play no part. All rows and columns are kept, but
+    for any columns named like the added two.
     """
     if min_bytes < _SHORTEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {_SHORTEST_WINDOW}")
@@ -60,7 +60,8 @@ def _removals(texts: DataFrame, window: int, bucket_size: int) -> Lookup:
     """The ``spans`` to remove from each text that has any, by its digest ``owner``."""
     texts = texts.where(F.octet_length("data") >= window).withColumn("owner", digest("data"))
     stretches = _suspect_stretches(texts, window)
-    distinct = texts.groupBy("owner").agg(F.first("data").alias("data"), F.count("*").alias("n_rows"))
+    n_rows = F.count("*").alias("n_rows")
+    distinct = texts.groupBy("owner").agg(F.first("data").alias("data"), n_rows)
     suspects = snapshot(
         distinct.join(stretches.rows, "owner", "left")
         .where("n_rows > 1 OR spans IS NOT NULL")
@@ -71,9 +72,8 @@ def _removals(texts: DataFrame, window: int, bucket_size: int) -> Lookup:
 
     repeats = find_repeats(suspects.select("owner", F.inline("passages")), window, bucket_size)
     whole = F.array(F.struct(F.lit(0).alias("start"), "end"))
-    found = suspects.join(_merged(repeats), "owner", "left").select(
-        "owner", "n_rows", F.when(F.col("n_rows") > 1, whole).otherwise(F.col("spans")).alias("spans")
-    )
+    spans = F.when(F.col("n_rows") > 1, whole).otherwise(F.col("spans")).alias("spans")
+    found = suspects.join(_merged(repeats), "owner", "left").select("owner", "n_rows", spans)
     return Lookup(found.where("spans IS NOT NULL"), ["owner"], uses="n_rows")
 
 
@@ -100,7 +100,8 @@ def _fingerprint(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         for number, text in enumerate(batch["data"]):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             for offset in range(0, len(data) - window + 1, _BYTES_AT_ONCE):
-                starts, ends, *rest = winnow(data[offset : offset + _BYTES_AT_ONCE + window - 1], window)
+                portion = data[offset : offset + _BYTES_AT_ONCE + window - 1]
+                starts, ends, *rest = winnow(portion, window)
                 runs.append((np.full(len(starts), number), starts + offset, ends + offset, *rest))
         numbers, *columns = map(np.concat, zip(*runs, strict=True))
         names = ["owner", "start", "end", "fingerprint", "recurs"]
@@ -112,7 +113,8 @@ def _merged(spans: DataFrame) -> DataFrame:
 
     def merge(ordered: Column) -> Column:
         def is_gap(i: Column) -> Column:
-            return F.coalesce(F.get(ordered, i - 1)["end"] < F.get(ordered, i)["start"], F.lit(True))
+            before, after = F.get(ordered, i - 1), F.get(ordered, i)
+            return F.coalesce(before["end"] < after["start"], F.lit(True))
 
         starts = F.filter(ordered, lambda span, i: is_gap(i))["start"]
         ends = F.filter(ordered, lambda span, i: is_gap(i + 1))["end"]
@@ -128,9 +130,11 @@ def _passages(window: int) -> Column:
     def pieces(span: Column) -> Column:
         def piece(start: Column) -> Column:
             length = F.least(span["end"] - start, F.lit(SHARD_BYTES + window - 1))
-            return F.struct(start.alias("start"), F.substring("data", start + 1, length).alias("data"))
+            data = F.substring("data", start + 1, length)
+            return F.struct(start.alias("start"), data.alias("data"))
 
-        return F.transform(F.sequence(span["start"], span["end"] - window, F.lit(SHARD_BYTES)), piece)
+        starts = F.sequence(span["start"], span["end"] - window, F.lit(SHARD_BYTES))
+        return F.transform(starts, piece)
 
     return F.flatten(F.transform("spans", pieces)).alias("passages")
 

@@ -48,7 +48,8 @@ def choose_splitters(
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in each_shard(batches):
             own = keys(shard)
-            drawn = np.random.default_rng(shard["shard"]).random(len(own)) < step * n_buckets / n_keys
+            lots = np.random.default_rng(shard["shard"]).random(len(own))
+            drawn = lots < step * n_buckets / n_keys
             yield pa.record_batch([pa.array(own[drawn].tolist(), pa.binary())], names=["key"])
 
     chosen = []

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from revloom.functions.expressions import ColumnOrName, as_column
 from revloom.llm.documents import ROW, boxed, document_key, unboxed
 from revloom.llm.groups import Forest, with_group_leaders
 from revloom.llm.lookups import Lookup
@@ -38,11 +39,12 @@ def near_duplicate_groups(
     """Each ``doc_id`` with its ``fingerprint`` and the least id of its group, ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group
-    is all that links reach. ``bucket_size`` bounds the work per bucket and never changes the result.
+    is all that links reach. ``bucket_size`` bounds the work per bucket and never changes the
+    result.
 
-    There is one row per input row, repeated ones included; other columns are ignored. Null and blank
-    texts have the fingerprint 0 and link like any other. A row with a null id belongs to its group
-    too, whose id is null only if no member has one.
+    There is one row per input row, repeated ones included; other columns are ignored. Null and
+    blank texts have the fingerprint 0 and link like any other. A row with a null id belongs to its
+    group too, whose id is null only if no member has one.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -59,13 +61,13 @@ def drop_near_duplicates(
     leaders = grouped.where(F.col("key") == F.col("leader")).select("key").distinct()
     content = F.xxhash64(F.to_json(F.col(ROW).dropFields("text")))
     keyed = boxed(docs, key=document_key()).withColumn("content", content)
-    # Spark applies this limit in each task before it shuffles, so a much repeated row is no hot key.
+    # Spark applies this limit in each task before shuffling, so a much repeated row is no hot key.
     place = F.row_number().over(Window.partitionBy("key").orderBy("content"))
     single = keyed.withColumn("place", place).where("place = 1")
     return unboxed(single.join(leaders, "key", "left_semi"))
 
 
-def simhash(text: Column | str, shingle_words: int = 3) -> Column:
+def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
     """A text's 64-bit fingerprint: the bits that are set in over half of its shingles' XXH64.
 
     Words are separated by ASCII white space, and A to Z are put in lower case. A text with too few
@@ -79,15 +81,15 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
         found = [_fingerprint(text.as_py() or b"", shingle_words) for text in texts]
         return pa.array(found, pa.int64())
 
-    return fingerprints(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"))
+    return fingerprints(as_column(text).cast("binary"))
 
 
 def covering_masks(max_distance: int, agreed: int = 0) -> list[int]:
     """Signed masks, of which one hides any ``max_distance`` bits outside the mask ``agreed``.
 
     Each such bit is labelled with a non-zero vector of ``max_distance + 1`` binary digits. Each
-    non-zero vector gives the mask of the bits whose labels it is not orthogonal to. The labels of so
-    few bits cannot span the space, so some vector is orthogonal to all of them.
+    non-zero vector gives the mask of the bits whose labels it is not orthogonal to. The labels of
+    so few bits cannot span the space, so some vector is orthogonal to all of them.
     """
     # With the unit vectors first, every mask takes at least one more bit while enough are left.
     vectors = sorted(range(1, 2 << max_distance), key=int.bit_count)
@@ -102,7 +104,7 @@ def covering_masks(max_distance: int, agreed: int = 0) -> list[int]:
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Edges ``a``-``b`` that connect distinct values of ``fingerprint`` as all close pairs would."""
+    """Edges ``a``-``b`` that connect distinct ``fingerprint`` values as all close pairs would."""
     if not 0 <= max_distance <= _GREATEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_GREATEST_DISTANCE}")
     # A larger bucket has more free bits than the distance, so covering it again makes progress.
@@ -115,7 +117,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size: i
 
     buckets, masks = [], F.lit(covering_masks(max_distance)).cast("array<bigint>")
     while True:
-        shared = _in_shared_buckets(fingerprints.select("fingerprint", F.explode(masks).alias("mask")))
+        masked = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+        shared = _in_shared_buckets(masked)
         members = snapshot(shared, "buckets", n_crowded=F.count_if(~is_small))
         small = members.rows.where(is_small).groupBy("mask", "bits")
         buckets.append(small.agg(F.collect_list("fingerprint").alias("members")).select("members"))
@@ -136,12 +139,14 @@ def _in_shared_buckets(masked: DataFrame) -> DataFrame:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the least key in its group as ``leader``."""
-    hashed = docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("vertex"))
+    vertex = simhash("text", shingle_words).alias("vertex")
+    hashed = docs.select(document_key().alias("key"), vertex)
     rows = snapshot(hashed, "fingerprints").rows
     copies = rows.groupBy("vertex").agg(F.min("key").alias("leader"), F.count("*").alias("n_rows"))
     distinct = snapshot(copies, "distinct").rows
     fingerprints = distinct.select(F.col("vertex").alias("fingerprint"))
-    leaders = with_group_leaders(distinct, link_fingerprints(fingerprints, max_distance, bucket_size))
+    edges = link_fingerprints(fingerprints, max_distance, bucket_size)
+    leaders = with_group_leaders(distinct, edges)
     grouped = Lookup(leaders, ["vertex"], uses="n_rows").attach(rows, spread_by="key")
     return grouped.withColumnRenamed("vertex", "fingerprint")
 
@@ -158,7 +163,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _spanning_edges(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _spanning_edges(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """Compare every member with those one, two, ... places later, in all buckets at once."""
     for batch in batches:
         values = batch["members"].flatten().to_numpy()

@@ -62,11 +62,12 @@ def judge_urls(
 
     Pages have a ``url`` and ``is_bad``, which is null for those without a label. The longest rule
     that fits decides, and of two equally long ones the blocking one. Without a rule, a page is
-    blocked if its host's bad-page rate exceeds ``max_bad_rate`` with the given ``confidence``. Below
-    0.5, that turns the burden of proof around and blocks hosts that are not known to be good.
+    blocked if its host's bad-page rate exceeds ``max_bad_rate`` with the given ``confidence``.
+    Below 0.5, that turns the burden of proof around and blocks hosts that are not known to be good.
 
     A URL that is null or lacks ``://`` has the host and path ``''``. If no page has a label, only
-    rules block. Repeated rows are all returned and all count. Columns of the same names are replaced.
+    rules block. Repeated rows are all returned and all count. Columns of the same names are
+    replaced.
     """
     hosts = host_reputations(pages, confidence, suffixes)
     located = boxed(pages, host=url_host("url"), path=url_path("url"))
@@ -136,7 +137,10 @@ def host_reputations(
     margin = NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (F.col("total") + 1))
     bound = F.when(margin > rate, 0.0).otherwise(rate - margin)
     return posteriors.select(
-        "site", F.col("n_uses").alias("n_pages"), rate.alias("bad_rate"), bound.alias("bad_rate_bound")
+        "site",
+        F.col("n_uses").alias("n_pages"),
+        rate.alias("bad_rate"),
+        bound.alias("bad_rate_bound"),
     )
 
 
@@ -194,6 +198,8 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
         found = F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))
         return F.when(on_host & F.col("path").startswith(rule.path), found)
 
-    by_priority = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK, str(rule)))
+    def priority(rule: Rule) -> tuple:
+        return -len(str(rule)), rule.verdict != BLOCK, str(rule)
+
     none = F.lit(None).cast("struct<rule:string,verdict:string>")
-    return F.coalesce(*map(if_fitting, by_priority), none)
+    return F.coalesce(*map(if_fitting, sorted(rules, key=priority)), none)

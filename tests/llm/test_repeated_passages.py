@@ -94,7 +94,8 @@ def test_odd_rows_and_passages_right_at_the_length(spark):
     texts = [
         *(None, "", "short", "short", copied, copied, f"{copied} and more"),
         *(f"<{exactly}>", f"[{exactly}]", exactly, f"<{nearly}>", f"[{nearly}]"),
-        *("a" * 200, "b" * 201, "né " * 300, f"1{inner}2{inner}3", f"é{inner[::-1]}è", f"©{inner[::-1]}é"),
+        *("a" * 200, "b" * 201, "né " * 300, f"1{inner}2{inner}3"),
+        *(f"é{inner[::-1]}è", f"©{inner[::-1]}é"),
         # The first two would hold the third if matches could cross documents.
         *(prose(40, 4), prose(40, 5), prose(40, 4)[-110:] + prose(40, 5)[:110]),
         prose(100_000, 6) + " " + prose(99_000, 6),
