@@ -1,10 +1,11 @@
 """Finding and masking personal data, including identifiers that no fixed rule describes.
 
 Email addresses, network addresses, card numbers and phone numbers are recognised by their form.
-They are the seeds. The words around them become patterns such as ``reach me at _``, and patterns
-and the values they hold form a graph. A pattern is trusted when most of its distinct values are;
-it then vouches for its other values, which may in turn lift further patterns (after Agichtein and
-Gravano, 2000). Only built-in functions are used, and a text is searched in linear time.
+They are the seeds, with any value that follows a label such as ``password:``. The words around them
+become patterns such as ``reach me at _``, and patterns and the values they hold form a graph. A
+pattern is trusted when most of its distinct values are; it then vouches for its other values, which
+may in turn lift further patterns (after Agichtein and Gravano, 2000). Only built-in functions are
+used, and a text is searched in linear time.
 """
 
 from collections.abc import Callable
@@ -67,11 +68,15 @@ _IDENTIFIER_FORM = Form(
 )
 _ANY_FORM_NEEDS = "[0-9@_]"
 
+# Labels that announce a credential or an official number when ":" or "=" follows them.
+SEED_LABELS = ("api_key", "apikey", "iban", "passport", "passwd", "password", "secret", "token")
+
 KINDS = (*SEED_FORMS, IDENTIFIER)
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
-# A pattern is made of the words within this many characters of a value.
+# A pattern is made of the words within this many characters of a value. Quotes are not words.
 _CONTEXT_CHARS = 64
+_CONTEXT_WORD = r"""[^\s"']+"""
 
 
 @dataclass(frozen=True)
@@ -94,9 +99,9 @@ def find_personal_data(
     """Add ``spans``: each find's ``kind``, ``start`` and exclusive ``end``, in code points.
 
     Seeds are the leftmost matches of each form that pass its test; those of different kinds may
-    overlap. A discovered identifier is marked wherever it stands clear of them, in any context.
-    ``known`` may list identifiers, as ``value``, that serve as further seeds. Spans are ordered by
-    start and then as in ``KINDS``.
+    overlap. A labelled or discovered identifier is marked wherever it stands clear of them, in any
+    context. ``known`` may list identifiers, as ``value``, that serve as further seeds. Spans are
+    ordered by start and then as in ``KINDS``.
 
     Null and empty texts have no spans. Repeated rows and null ids are returned like any other row,
     and copies lend a pattern no support. A column named ``spans`` is replaced.
@@ -141,7 +146,9 @@ def discover_identifiers(
     pairs = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
     links = snapshot(pairs, "links").rows
     degrees = snapshot(links.groupBy("value").agg(F.count("*").alias("n_links")), "degrees").rows
+    is_labelled = F.col("pattern").rlike(rf"(?<!\p{{L}})({'|'.join(SEED_LABELS)}) ?[:=] [_<]")
     seeds = mentions.where(F.col("kind_no") < len(SEED_FORMS)).select("value")
+    seeds = seeds.union(links.where(is_labelled).select("value"))
     if known is not None:
         seeds = seeds.unionByName(known.select("value"))
     found = seeds.distinct().withColumn("confidence", F.lit(1.0))
@@ -234,7 +241,7 @@ def _patterns(characters: Column, match: Column) -> Column:
 
     def words(start: Column, end: Column) -> Column:
         plain = F.regexp_replace(F.lower(_cut(characters, start, end)), "[0-9]+", "0")
-        return F.regexp_extract_all(plain, F.lit(r"\S+"), 0)
+        return F.regexp_extract_all(plain, F.lit(_CONTEXT_WORD), 0)
 
     start, end, value = match["start"], match["end"], match["value"]
     before = F.reverse(words(F.greatest(start - _CONTEXT_CHARS, F.lit(0)), start))

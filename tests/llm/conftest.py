@@ -3,6 +3,7 @@
 import pytest
 
 from revloom.llm.lookups import MAX_BROADCAST_BYTES
+from tests.llm import corpus
 from tests.support import setting
 
 
@@ -11,3 +12,15 @@ def at_scale(spark, tiny_slices):
     """Take the paths meant for large data: no lookup is broadcast, and hot keys are split."""
     with setting(spark, MAX_BROADCAST_BYTES, "0"):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_corpus_dir(spark, tmp_path_factory) -> str:
+    """Small corpus tables with nulls in every column, repeated rows and repeated ids."""
+    return corpus.write_tables(tmp_path_factory.mktemp("odd-corpus"), **corpus.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_corpus_dir(spark, tmp_path_factory) -> str:
+    """Corpus tables without rows."""
+    return corpus.write_tables(tmp_path_factory.mktemp("empty-corpus"))

@@ -1,17 +1,27 @@
 """Made-up documents for the tests of the corpus operators."""
 
+import os
 import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from revloom.llm.tables import TABLES
+from revloom.llm.tokens import DEFAULT_VOCABULARY
+from tests.support import rows
+
+# What the plan of an operator that uses only built-in functions must not hold.
+PYTHON_STEPS = ("Python", "Pandas", "Arrow")
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi zé ñu".split()
 
@@ -41,24 +51,70 @@ def junk(n_words: int, seed: int) -> str:
     ][seed % 4]
 
 
-def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def arrow_table(records: Sequence[tuple], schema: str) -> pa.Table:
+    """Tuples as a table with the columns that DDL describes."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, record, strict=True)) for record in records]
+    return pa.Table.from_pylist(named, columns)
+
+
+def frame(spark: SparkSession, records: Sequence[tuple], schema: str) -> DataFrame:
     """Rows in three partitions."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)).repartition(3)
+    return spark.createDataFrame(arrow_table(records, schema)).repartition(3)
 
 
 def documents(spark: SparkSession, texts: Sequence, ids: Sequence | None = None) -> DataFrame:
     """A table of documents in one language from one source, by default numbered from 0."""
     pairs = enumerate(texts) if ids is None else zip(ids, texts, strict=True)
-    rows = [(doc_id, text, "en", "web", None if text is None else len(text)) for doc_id, text in pairs]
-    return frame(spark, rows, TABLES["documents"])
+    records = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in pairs]
+    return frame(spark, records, TABLES["documents"])
+
+
+def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Save a full set of corpus tables; those not given are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
+    """Some columns of a saved table, read without Spark."""
+    return rows(pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)))
+
+
+def odd_tables() -> dict[str, list[tuple]]:
+    """Ordinary rows, copies of some with each column null in turn, and one much repeated row."""
+    texts = [junk(60, i) if i % 5 == 4 else prose(30 + 7 * i, i) for i in range(80)]
+    texts += ["", " \n\t", "one", f"{prose(40, 80)} ann@example.com", prose(4_000, 81)]
+    langs, hosts = ["en", "en", "de"], ["a.example.org", "b.example.com", "example.net"]
+    tables = {
+        "documents": [(i, t, langs[i % 3], f"src{i % 4}", len(t)) for i, t in enumerate(texts)],
+        "labels": [(i, int(i % 5 != 4), int(i % 7 == 0)) for i in range(70)],
+        "embeddings": [(i, [1.0, i // 3, i % 3 / 100], i % 2) for i in range(20)],
+        "pages": [(i, f"https://{hosts[i % 3]}/{langs[i // 3 % 3]}/{i}", "") for i in range(30)],
+    }
+    for records in tables.values():
+        width = len(records[0])
+        records += [(*row[:i], None, *row[i + 1 :]) for row in records[:3] for i in range(width)]
+        records += [(None,) * width, *[records[5]] * (len(records) // 2)]
+    return tables
+
+
+@cache
+def tokenizer(name: str = DEFAULT_VOCABULARY) -> Tokenizer:
+    """A public tokenizer, used directly."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def token_ids(text: str | None, name: str = DEFAULT_VOCABULARY) -> list[int]:
+    """The ids of a whole text."""
+    return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
-def with_clashing_columns(rows: DataFrame) -> DataFrame:
+def with_clashing_columns(table: DataFrame) -> DataFrame:
     """Add columns with awkward names and types, which an operator must not trip over."""
-    extra = {name: F.lit("mine") for name in _CLASHING if name not in rows.columns}
-    return rows.withColumns(extra | {"odd.name": F.create_map(F.lit("a"), F.lit(1))})
+    extra = {name: F.lit("mine") for name in _CLASHING if name not in table.columns}
+    return table.withColumns(extra | {"odd.name": F.create_map(F.lit("a"), F.lit(1))})
 
 
 def words_of(text: str | None) -> list[str]:
@@ -77,8 +133,8 @@ def least_reachable(nodes: Iterable[int], edges: Sequence[tuple[int, int]]) -> d
 
 def assert_gapless(packed: DataFrame, capacity: int) -> int:
     """The pieces of every sequence follow each other and fit. Returns the number of sequences."""
-    filled = Counter()
-    for sequence_id, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    filled, places = Counter(), packed.select("sequence_id", "offset", "length")
+    for sequence_id, offset, length in sorted(rows(places)):
         assert offset == filled[sequence_id] <= capacity - length
         filled[sequence_id] += length
     assert list(filled) == list(range(len(filled)))
