@@ -53,14 +53,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by a rule or else by its host's reputation.
 
     A page whose path ends in the id of a labelled document takes that document's label. It is bad
-    if the document is of low quality or toxic.
+    if any label calls the document toxic or of low quality.
     """
-    number = F.regexp_extract(url_path("url"), r"/([0-9]+)(?:\.[a-z]+|/)?\z", 1).try_cast("bigint")
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
-    is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    outcomes = read_table(spark, data_dir, "labels").select("doc_id", is_bad.alias("is_bad"))
-    labelled = snapshot(pages.join(outcomes, "doc_id", "left"), "labelled").rows
-    return judge_urls(labelled, settings.URL_RULES).drop("url", "doc_id", "is_bad")
+    number = F.regexp_extract(url_path("url"), r"/([0-9]+)(?:\.[a-z]+|/)?\z", 1)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", number.alias("number"))
+    labels = read_table(spark, data_dir, "labels")
+    is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad")
+    outcomes = labels.groupBy(F.col("doc_id").cast("string").alias("number")).agg(is_bad)
+    named = pages.groupBy("number").count().join(outcomes, "number", "left")
+    labelled = snapshot(Lookup(named, ["number"], "count").attach(pages, "page_id"), "labelled")
+    return judge_urls(labelled.rows, settings.URL_RULES).drop("url", "number", "is_bad")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
