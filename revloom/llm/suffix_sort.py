@@ -26,7 +26,7 @@ SYMBOL = np.dtype(np.int64)
 _DIRECT_DEPTH = 6
 _BUCKET_SHIFT = 32
 
-# A suffix with its first two symbols and the ranks at the two sampled ones of its first three places.
+# A suffix: its first two symbols, and the ranks at the two sampled ones of its first three places.
 _SUFFIX = np.dtype(
     [("residue", np.int8), ("first", SYMBOL), ("second", SYMBOL), ("near", SYMBOL), ("far", SYMBOL)]
 )
