@@ -10,6 +10,7 @@ communities that gain by it in between (Liu and Murata, 2010). Every step is lin
 
 import logging
 from contextlib import ExitStack
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,29 +25,29 @@ _OTHER_SIDE = {"person": "aid", "aid": "person"}
 log = logging.getLogger(__name__)
 
 
-def contributor_communities(revisions: DataFrame, max_iterations: int = 8) -> DataFrame:
+def contributor_communities(revisions: DataFrame) -> DataFrame:
     """Every contributor's ``community``, named by the id of an article it grew from.
 
     ``n_members`` is its number of contributors, and ``loyalty`` the share of the contributor's
     revisions that went to its articles.
     """
     links = snapshot(weighted_links(revisions).drop("last_ts"), "links")
-    members = find_communities(links, max_iterations)
+    members = find_communities(links)
     sizes = members.rows.groupBy("label").agg(F.count("*").alias("n_members"))
     sized = salted_join(members.rows, sizes, ["label"], n_rows=members.n_rows)
     return sized.select("contributor", F.col("label").alias("community"), "n_members", "loyalty")
 
 
-def find_communities(links: Snapshot, max_iterations: int, min_gain: float = 0.01) -> Snapshot:
+def find_communities(links: Snapshot, min_gain: float = 0.01) -> Snapshot:
     """Each contributor's ``label`` and ``loyalty``, from ``weighted_links``.
 
-    Stops once an iteration gains less modularity than ``min_gain``. The outcome depends only on
+    Stops once an iteration gains no more modularity than ``min_gain``. The outcome depends only on
     the links, not on their order or partitioning.
     """
     with ExitStack() as cached:
         graph = _Graph(links, cached)
         people = graph.first_choices()
-        for iteration in range(max_iterations):
+        for iteration in count():
             articles = graph.settle("aid", people)
             merged = graph.merge(people, articles, seed=iteration)
             moved = graph.settle("person", merged)
@@ -55,7 +56,7 @@ def find_communities(links: Snapshot, max_iterations: int, min_gain: float = 0.0
             log.info("modularity after iteration %d: %.3f", iteration + 1, graph.modularity(people))
             for spent in (articles, merged, beaten):
                 spent.discard()
-            if gain < min_gain:
+            if gain <= max(min_gain, 0):
                 break
     loyalty = (F.col("inside") / F.col("degree")).alias("loyalty")
     named = people.rows.join(graph.names, "person").select("contributor", "label", loyalty)

@@ -1,7 +1,7 @@
 """What next year holds: which contributors will return, and how much each article will be edited.
 
-Both models learn how a track record at the end of a year led to the year after it, from the last
-few years before the one that is predicted. Nothing from that year on is read.
+Both models learn how a track record at the end of a year led to the year after it, from all
+the years before the one that is predicted. Nothing from that year on is read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,6 @@ from revloom.operators.filters import attributed, with_year
 from revloom.skew.joins import HotKeys
 from revloom.sources.scratch import snapshot
 
-TRAINING_YEARS = 4
-
 
 def predict_return(revisions: DataFrame, year: int) -> DataFrame:
     """For each contributor of ``year``: their revisions in it, and the chance that they return."""
@@ -56,7 +54,7 @@ def evaluate_forecast(forecasts: DataFrame, revisions: DataFrame, year: int) ->
 
 
 def _track_records(revisions: DataFrame, subject: str, last_year: int) -> DataFrame:
-    """What was known about each subject at the end of each recent year, and what came next."""
+    """What was known about each subject at the end of each year, and what came next."""
     past = revisions.where(F.col("ts") < year_start(last_year + 1))
     return HotKeys(past, [subject]).apply(past, lambda rows: _records_of(rows, subject, last_year))
 
@@ -74,8 +72,7 @@ def _records_of(past: DataFrame, subject: str, last_year: int) -> DataFrame:
         )
     )
     # A year is part of the records of all later years, and the outcome of the one before it.
-    earliest = F.greatest(F.col("year") - 1, F.lit(last_year - TRAINING_YEARS))
-    viewed = yearly.withColumn("as_of", F.explode(F.sequence(earliest, F.lit(last_year))))
+    viewed = yearly.withColumn("as_of", F.explode(F.sequence(F.col("year") - 1, F.lit(last_year))))
     years_ago = F.col("as_of") - F.col("year")
     is_past = years_ago >= 0
     year_end = F.make_date(F.col("as_of") + 1, F.lit(1), F.lit(1))

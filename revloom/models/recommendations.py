@@ -25,8 +25,6 @@ _HALF_LIFE = 730 * DAY
 # Interest is counted in whole units, so that sums and ties do not depend on the order of adding.
 _FULL_INTEREST = 1_000
 
-_COMMUNITY_ITERATIONS = 2
-
 
 class Recommender:
     """Learns from the revisions before ``year``, for those who had edited ``min_articles``."""
@@ -41,7 +39,7 @@ class Recommender:
     def suggest(self, k: int = 10) -> DataFrame:
         """Up to ``k`` articles that are new to each contributor, best first by ``place``."""
         links = self._links
-        members = find_communities(links, _COMMUNITY_ITERATIONS).rows.select("contributor", "label")
+        members = find_communities(links).rows.select("contributor", "label")
         age = seconds_between("last_ts", self._now) / _HALF_LIFE
         interest = F.sum(F.ceil(_FULL_INTEREST * F.pow(0.5, age))).alias("interest")
         by_members = salted_join(links.rows, members, ["contributor"], n_rows=links.n_rows)

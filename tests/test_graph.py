@@ -1,5 +1,6 @@
 """The graph algorithms against brute force, on odd rows and on awkward shapes."""
 
+import logging
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -196,3 +197,11 @@ def test_communities_recover_planted_groups_despite_a_bot(spark, tiny_slices):
     assert right / len(pairs) > 0.95
     sizes = Counter(community.values())
     assert all(size == sizes[label] and 0 < loyalty <= 1 for _, label, size, loyalty in found)
+
+
+def test_the_search_for_communities_goes_on_while_it_gains(spark, sample_dir, caplog):
+    with caplog.at_level(logging.INFO, communities.log.name):
+        graph.contributor_communities(spark, sample_dir)
+    reached = [record.args[1] for record in caplog.records if record.name == communities.log.name]
+    *gains, last_gain = (after - before for before, after in pairwise(reached))
+    assert min(gains) > 0.01 >= last_gain

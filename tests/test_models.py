@@ -15,7 +15,8 @@ from revloom.plans import training
 from revloom.queries import predictions
 from revloom.queries.sql_parts import ATTRIBUTED_ROWS, REVISION_ROWS, UNIQUE_REVISIONS
 from revloom.sources.tables import read_revisions, read_table
-from tests.support import assert_matches_sql, bag, rows, run_sql
+from tests import made_up
+from tests.support import assert_matches_sql, at, bag, rows, run_sql
 
 
 @pytest.fixture
@@ -77,6 +78,19 @@ def test_article_forecasts(sample_dir, revisions, tmp_path):
     assert dict(rows(blind)) == pytest.approx({aid: forecast for aid, _, forecast in found})
 
 
+def test_the_earliest_years_are_learned_from(spark):
+    """Only 2002 and 2003 show that those who edit twice come back and the others do not."""
+    years_by_habit = [[2002], [2002, 2002, 2003], [2014], [2014, 2014]]
+    edits = [
+        {"rid": rid, "contributor": f"user{who}", "ts": at(f"{year}-06-01T00:00:00")}
+        for who in range(200)
+        for rid, year in enumerate(years_by_habit[who % 4])
+    ]
+    predicted = next_year.predict_return(made_up.revisions_frame(spark, edits), 2014)
+    scores = dict(rows(predicted.select("n_revisions", "score")))
+    assert scores[1] < 0.2 and scores[2] > 0.8
+
+
 def test_reverted_edits(sample_dir, revisions, tmp_path):
     def by_revision(result):
         return {(aid, rid): value for aid, rid, value in rows(result)}
