@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from revloom.sources.scratch import snapshot
+
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_SLICE_ROWS = "spark.revloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -29,18 +31,24 @@ class SliceSample:
 def sample_slices(
     rows: DataFrame, n_rows: int | None = None, min_slices: int = 1
 ) -> SliceSample | None:
-    """Sample ``rows``, counting them unless ``n_rows`` is known; None if they fit in one slice."""
-    spark = rows.sparkSession
-    if n_rows is None:
-        n_rows = rows.count()
+    """Sample ``rows`` in a single pass; None if they fit in one slice.
+
+    Without ``n_rows``, the densest sample that could be needed is stored first. Its size stands in
+    for a count, and it is then thinned.
+    """
+    spark, density = rows.sparkSession, 1.0
     worth_splitting = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+    if n_rows is None:
+        density = min(SAMPLES_PER_SLICE / worth_splitting, 1.0)
+        drawn = snapshot(rows.sample(density, seed=0), "sample")
+        rows, n_rows = drawn.rows, round(drawn.n_rows / density)
     min_slice_rows = min(worth_splitting, math.ceil(n_rows / min_slices))
     n_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(spark))
     slice_rows = max(min_slice_rows, math.ceil(n_rows / n_slices))
     if n_rows <= slice_rows:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    return SliceSample(rows.sample(per_slice / slice_rows, seed=1), per_slice)
+    return SliceSample(rows.sample(min(per_slice / slice_rows / density, 1.0), seed=1), per_slice)
 
 
 def fetch_layout(layout: DataFrame) -> pa.Table:

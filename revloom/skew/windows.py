@@ -77,7 +77,7 @@ class SlicedWindow:
 
     The cuts are drawn from a sample of ``like``. That may be the rows to be windowed or any table
     that is cheaper to scan and similarly distributed, such as those rows before deduplication.
-    Passing its ``n_rows`` saves counting them, and 0 gives a plain window.
+    Passing its ``n_rows`` saves storing the sample, and 0 gives a plain window.
 
     Rows with equal sort keys share a slice. ``crowded`` tells whether there are more of those than
     a slice should hold, in which case the caller should collapse them first.
