@@ -1,7 +1,5 @@
 """Calendar arithmetic on instants that gives the same answer in every session time zone."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,15 +35,15 @@ def revision_year(ts: ColumnOrName = "ts", zone: str = "UTC") -> Column:
     return F.year(utc_date(ts if zone == "UTC" else F.from_utc_timestamp(ts, zone)))
 
 
-def year_start(year: int) -> Column:
-    """The first instant of a UTC year."""
-    return F.timestamp_seconds(F.lit(int(datetime(year, 1, 1, tzinfo=UTC).timestamp())))
+def year_start(year: int, zone: str = "UTC") -> Column:
+    """The first instant of a calendar year in ``zone``."""
+    return F.make_timestamp_ltz(*map(F.lit, (year, 1, 1, 0, 0, 0, zone)))
 
 
-def in_year(ts: ColumnOrName, year: int) -> Column:
-    """Whether the instant lies in a UTC year, as a range that Parquet scans can skip by."""
+def in_year(ts: ColumnOrName, year: int, zone: str = "UTC") -> Column:
+    """Whether the instant lies in a year of ``zone``, as a range that Parquet scans can skip by."""
     ts = as_column(ts)
-    return (ts >= year_start(year)) & (ts < year_start(year + 1))
+    return (ts >= year_start(year, zone)) & (ts < year_start(year + 1, zone))
 
 
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

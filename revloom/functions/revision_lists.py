@@ -1,24 +1,12 @@
-"""Expressions over a list of revisions, such as an article's history or one side of a cogroup."""
+"""Expressions over a list of revisions, such as an article's history."""
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-from itertools import islice
-from typing import NamedTuple
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import ColumnOrName, as_column, or_empty
 from revloom.functions.instants import in_year, revision_year
 
-
-class Revision(NamedTuple):
-    """An entry of a list, as Python code sees it; the time is in UTC."""
-
-    rid: int
-    contributor: str
-    ts: datetime
+ENTRY_FIELDS = ("rid", "contributor", "ts")
 
 
 def revision_count(revisions: ColumnOrName = "revisions") -> Column:
@@ -28,7 +16,7 @@ def revision_count(revisions: ColumnOrName = "revisions") -> Column:
 
 def plain_entries(revisions: str = "revisions") -> Column:
     """The list with only ``rid``, ``contributor`` and ``ts`` in each entry, in that order."""
-    return F.arrays_zip(*(f"{revisions}.{field}" for field in Revision._fields))
+    return F.arrays_zip(*(f"{revisions}.{field}" for field in ENTRY_FIELDS))
 
 
 def contributors(revisions: ColumnOrName = "revisions") -> Column:
@@ -100,21 +88,6 @@ def has_revisions(revisions: ColumnOrName = "revisions") -> Column:
     return revision_count(revisions) > 0
 
 
-def has_revision_in_year(revisions: ColumnOrName, year: int) -> Column:
-    """Whether some entry is from that UTC year; false for an empty list."""
-    return F.exists(as_column(revisions)["ts"], lambda ts: in_year(ts, year))
-
-
-def python_predicate(test: Callable[[list[Revision]], bool]) -> Callable[[ColumnOrName], Column]:
-    """Turn a Python test of a list into a column function, for what ``exists`` cannot say."""
-
-    @F.arrow_udf("boolean")
-    def verdicts(lists: pa.Array) -> pa.Array:
-        # Whole columns convert to Python many times faster than single entries do.
-        rids, names, times = (lists.flatten().field(name).to_pandas() for name in Revision._fields)
-        in_utc = times.dt.tz_convert(UTC).array.to_pydatetime()
-        entries = map(Revision, rids.tolist(), names.fillna(""), in_utc)
-        lengths = lists.value_lengths().to_numpy()
-        return pa.array([test(list(islice(entries, n))) for n in lengths], pa.bool_())
-
-    return verdicts
+def has_revision_in_year(revisions: ColumnOrName, year: int, zone: str = "UTC") -> Column:
+    """Whether some entry is from that year in ``zone``; false for an empty list."""
+    return F.exists(as_column(revisions)["ts"], lambda ts: in_year(ts, year, zone))

@@ -6,8 +6,8 @@ They work on three shapes of data:
 * ``articles`` have ``aid``, ``title`` and a list ``revisions`` of ``(rid, contributor, ts)``;
 * flat ``revisions`` have one row per revision, with hidden contributors written as ``''``.
 
-Names are compared exactly, years and days are those of UTC, and repeated rows count unless an
-operator says otherwise. A plain window is used only where its groups are bounded, typically by the
-calendar; all others go through ``revloom.skew``. Operators that do so look for hot keys, in a
-sample of the key columns, as soon as they are called.
+Names are compared exactly, years and days are those of UTC unless a ``zone`` is given, and repeated
+rows count unless an operator says otherwise. A plain window is used only where its groups are
+bounded, typically by the calendar; all others go through ``revloom.skew``. Operators that do so
+look for hot keys, in a sample of the key columns, as soon as they are called.
 """

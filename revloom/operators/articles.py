@@ -14,8 +14,10 @@ from revloom.functions import revision_lists as lists
 from revloom.functions.expressions import or_empty, or_zero
 from revloom.functions.instants import utc_month
 from revloom.functions.rendering import format_article
+from revloom.operators.chunks import LISTED_ORDER
 from revloom.operators.filters import with_year
 from revloom.operators.ranking import rank_all, top_k
+from revloom.skew.windows import SLICE, SlicedWindow
 
 PER_DUMP = ("dump_no",)
 _TIE_BREAK = ("title", "aid", "dump_no")
@@ -26,12 +28,12 @@ def with_revisions(articles: DataFrame) -> DataFrame:
     return articles.where(lists.has_revisions())
 
 
-def flatten_revisions(articles: DataFrame) -> DataFrame:
+def flatten_revisions(articles: DataFrame, zone: str = "UTC") -> DataFrame:
     """One row per listed revision: the article's columns, ``pos``, the entry and its ``year``."""
     page = [name for name in articles.columns if name != "revisions"]
     entries = articles.select(*page, F.posexplode("revisions").alias("pos", "entry"))
     flat = entries.select(*page, "pos", "entry.*")
-    return with_year(flat.withColumn("contributor", or_empty("contributor")))
+    return with_year(flat.withColumn("contributor", or_empty("contributor")), zone)
 
 
 def revisions_by_contributor(articles: DataFrame) -> DataFrame:
@@ -42,14 +44,21 @@ def revisions_by_contributor(articles: DataFrame) -> DataFrame:
 def nest_revisions(revisions: DataFrame) -> DataFrame:
     """Rebuild articles from flat revisions, in listed order and under their greatest title.
 
-    An article is one row, so its history has to fit in a task just as it must when it is read
-    from XML. ``chunks.nest_in_chunks`` is the form without that limit.
+    A long history is sorted in slices by many tasks, and the slices are then strung together. An
+    article is one row, so the result has to fit in a task just as it must when it is read from XML.
+    ``chunks.nest_in_chunks`` is the form without that limit.
     """
-    listed = F.sort_array(F.collect_list(F.struct("pos", "rid", "ts", "contributor")))
-    pages = revisions.groupBy("dump_no", "aid").agg(
-        F.max("title").alias("title"), listed.alias("listed")
-    )
-    return pages.select("dump_no", "aid", "title", lists.plain_entries("listed").alias("revisions"))
+    page, title = ["dump_no", "aid"], F.max("title").alias("title")
+
+    def nest(rows: DataFrame, window: SlicedWindow) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*LISTED_ORDER)))
+        slices = window.sliced(rows).groupBy(*page, SLICE).agg(title, in_order.alias("listed"))
+        strung = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "listed")))["listed"])
+        return slices.groupBy(page).agg(title, strung.alias("listed"))
+
+    needed = revisions.select(*page, "title", *LISTED_ORDER)
+    pages = SlicedWindow(needed, page, LISTED_ORDER).apply(needed, nest)
+    return pages.select(*page, "title", lists.plain_entries("listed").alias("revisions"))
 
 
 def article_profiles(articles: DataFrame) -> DataFrame:
@@ -102,12 +111,14 @@ def totals(articles: DataFrame, by: Sequence[str] = PER_DUMP) -> DataFrame:
     )
 
 
-def creation_years(articles: DataFrame, by: Sequence[str] = PER_DUMP) -> DataFrame:
+def creation_years(
+    articles: DataFrame, by: Sequence[str] = PER_DUMP, zone: str = "UTC"
+) -> DataFrame:
     """Articles per year of creation, going by their first listed and by their earliest revision."""
     readings = F.array(lists.created_at(), F.array_min("revisions.ts"))
     created = with_revisions(articles).select(*by, F.posexplode(readings).alias("reading", "ts"))
     return (
-        with_year(created)
+        with_year(created, zone)
         .groupBy(*by, "year")
         .agg(
             F.count_if(F.col("reading") == 0).alias("n_first_listed"),
@@ -158,11 +169,11 @@ def top_articles(articles: DataFrame, k: int = 3, by: Sequence[str] = ()) -> Dat
     return top_k(_sizes(articles), k, "n_revisions", _TIE_BREAK, by)
 
 
-def top_articles_per_year(articles: DataFrame, k: int = 3) -> DataFrame:
+def top_articles_per_year(articles: DataFrame, k: int = 3, zone: str = "UTC") -> DataFrame:
     """The ``k`` articles that were revised most often in each year."""
     in_that_year = F.size("years") - F.size(F.array_remove("years", F.col("year")))
     yearly = (
-        articles.withColumn("years", lists.revision_years())
+        articles.withColumn("years", lists.revision_years(zone))
         .withColumn("year", F.explode(F.array_distinct("years")))
         .select("year", "dump_no", "aid", "title", in_that_year.cast("bigint").alias("n_revisions"))
     )

@@ -1,53 +1,63 @@
 """The contributors of two dumps, side by side.
 
-Both sides' flat revisions are stacked and aggregated together. That takes the place of a full outer
-join, and lets every task combine a busy contributor's rows before they are shuffled.
+The operators take ``sides``: the flat revisions of both, stacked by ``both_sides`` or picked from
+one table by ``dumps_as_sides``. Aggregating them together takes the place of a full outer join, and
+lets every task combine a busy contributor's rows before they are shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
 from revloom.functions.instants import in_year
+from revloom.functions.revision_lists import ENTRY_FIELDS
 from revloom.operators.chunks import CHUNK_SIZE, TIME_ORDER, assign_chunks, collect_chunk
 from revloom.operators.filters import filter_by_key, with_year
 from revloom.operators.measures import Measure
+from revloom.skew.joins import salted_join
+from revloom.sources.scratch import snapshot
+
+_ONE_SIDE = ["contributor", "is_left"]
 
 
 def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The revisions of both sides, told apart by ``is_left``."""
-    columns = ["rid", "contributor", "ts"]
-    return left.select(*columns, F.lit(True).alias("is_left")).unionByName(
-        right.select(*columns, F.lit(False).alias("is_left"))
+    """The revisions of two tables, told apart by ``is_left``."""
+    return left.select(*ENTRY_FIELDS, F.lit(True).alias("is_left")).unionByName(
+        right.select(*ENTRY_FIELDS, F.lit(False).alias("is_left"))
     )
 
 
-def cogroup_by_contributor(
-    left: DataFrame, right: DataFrame, chunk_size: int = CHUNK_SIZE
-) -> DataFrame:
+def dumps_as_sides(revisions: DataFrame, left_dump: int = 1, right_dump: int = 2) -> DataFrame:
+    """``both_sides`` for two different dumps in one table, which is then scanned only once."""
+    either = revisions.where(F.col("dump_no").isin(left_dump, right_dump))
+    return either.select(*ENTRY_FIELDS, (F.col("dump_no") == left_dump).alias("is_left"))
+
+
+def cogroup_by_contributor(sides: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each contributor's ``left_revisions`` and ``right_revisions``, in time order and in chunks.
 
     A contributor who is on one side only has an empty list on the other.
     """
     is_left = F.col("is_left")
-    keys = ["contributor", "is_left"]
-    chunked = assign_chunks(both_sides(left, right), keys, TIME_ORDER, chunk_size)
+    chunked = assign_chunks(sides, _ONE_SIDE, TIME_ORDER, chunk_size)
     return chunked.groupBy("contributor", "chunk_no").agg(
         collect_chunk(TIME_ORDER, only=is_left).alias("left_revisions"),
         collect_chunk(TIME_ORDER, only=~is_left).alias("right_revisions"),
     )
 
 
-def filter_cogrouped(left: DataFrame, right: DataFrame, test: Measure) -> DataFrame:
+def filter_cogrouped(sides: DataFrame, test: Measure) -> DataFrame:
     """The contributors for whom ``test`` holds on each side separately, with their counts.
 
     The test judges a side's whole history. A side without revisions gets its ``if_empty``.
     """
-    sides = both_sides(left, right)
-    keys = ["contributor", "is_left"]
-    judged = sides.groupBy(*keys).count().join(test.compute(sides, keys), keys, "left")
+    by_side = sides.groupBy(_ONE_SIDE)
+    if test.column is None:
+        judged = by_side.count().join(test.compute(sides, _ONE_SIDE), _ONE_SIDE, "left")
+    else:
+        judged = by_side.agg(F.count("*").alias("count"), test.column)
     is_left, n_revisions = F.col("is_left"), F.col("count")
     all_pass = F.bool_and(F.coalesce("value", F.lit(False)))
     none_missing = F.lit(bool(test.if_empty)) | (F.count("*") == 2)
@@ -59,47 +69,38 @@ def filter_cogrouped(left: DataFrame, right: DataFrame, test: Measure) -> DataFr
     return verdicts.where("passes").drop("passes")
 
 
-def search_cogrouped(cogrouped: DataFrame, found: Callable[[Column], Column]) -> DataFrame:
-    """The contributors in a cogroup for whom ``found`` holds on some list of each side.
+def cogroup_passing(sides: DataFrame, test: Measure, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """The rows of ``cogroup_by_contributor`` for those whom ``filter_cogrouped`` keeps.
 
-    ``found`` looks at one list, like those in ``functions.revision_lists``. It suits tests that
-    search for a revision; tests on the history as a whole belong in ``filter_cogrouped``.
+    The test comes first, so no list is built for anyone who fails it.
     """
-    left, right = F.col("left_revisions"), F.col("right_revisions")
-    verdicts = cogrouped.groupBy("contributor").agg(
-        F.sum(F.size(left)).alias("n_left"),
-        F.sum(F.size(right)).alias("n_right"),
-        (F.bool_or(found(left)) & F.bool_or(found(right))).alias("passes"),
-    )
-    return verdicts.where("passes").drop("passes")
+    passing = filter_cogrouped(sides, test).select("contributor")
+    theirs = snapshot(salted_join(sides, passing, ["contributor"], "left_semi"), "passing")
+    return cogroup_by_contributor(theirs.rows, chunk_size)
 
 
-def common_contributors(left: DataFrame, right: DataFrame, year: int) -> DataFrame:
+def common_contributors(sides: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
     """Contributors on both sides, their counts, and whether both sides have them in ``year``."""
-    is_left, that_year = F.col("is_left"), in_year("ts", year)
+    is_left, that_year = F.col("is_left"), in_year("ts", year, zone)
     both_in_year = F.bool_or(is_left & that_year) & F.bool_or(~is_left & that_year)
-    presence = (
-        both_sides(left, right)
-        .groupBy("contributor")
-        .agg(
-            F.count_if(is_left).alias("n_left"),
-            F.count_if(~is_left).alias("n_right"),
-            both_in_year.alias("both_in_year"),
-        )
+    presence = sides.groupBy("contributor").agg(
+        F.count_if(is_left).alias("n_left"),
+        F.count_if(~is_left).alias("n_right"),
+        both_in_year.alias("both_in_year"),
     )
     return presence.where("n_left > 0 AND n_right > 0")
 
 
 def count_common_contributors(
-    left: DataFrame, right: DataFrame, year: int | None = None
+    sides: DataFrame, year: int | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """One row: how many contributors each side has and both have, in ``year`` or in all time."""
-    return _overlap(_presence(filter_by_key(both_sides(left, right), year=year), []), [])
+    return _overlap(_presence(filter_by_key(sides, year=year, zone=zone), []), [])
 
 
-def common_contributors_per_year(left: DataFrame, right: DataFrame) -> DataFrame:
+def common_contributors_per_year(sides: DataFrame, zone: str = "UTC") -> DataFrame:
     """``count_common_contributors`` for every year, and under a null year for all time."""
-    yearly = _presence(with_year(both_sides(left, right)), ["year"])
+    yearly = _presence(with_year(sides, zone), ["year"])
     ever = yearly.groupBy("contributor").agg(
         F.bool_or("on_left").alias("on_left"), F.bool_or("on_right").alias("on_right")
     )

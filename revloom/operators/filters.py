@@ -13,10 +13,11 @@ def filter_by_key(
     year: int | None = None,
     contributor: str | None = None,
     dump_no: int | None = None,
+    zone: str = "UTC",
 ) -> DataFrame:
     """The revisions that match every given key. On a stored table the tests reach the scan."""
     if year is not None:
-        revisions = revisions.where(in_year("ts", year))
+        revisions = revisions.where(in_year("ts", year, zone))
     if contributor is not None:
         name = F.col("contributor") if contributor else or_empty("contributor")
         revisions = revisions.where(name == contributor)
@@ -30,6 +31,6 @@ def attributed(revisions: DataFrame) -> DataFrame:
     return revisions.where(F.col("contributor") != "")
 
 
-def with_year(revisions: DataFrame) -> DataFrame:
-    """Add ``year``."""
-    return revisions.withColumn("year", revision_year("ts"))
+def with_year(revisions: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Add ``year``, that of the local time in ``zone``."""
+    return revisions.withColumn("year", revision_year("ts", zone))

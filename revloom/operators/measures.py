@@ -23,28 +23,30 @@ from pyspark.sql import functions as F
 
 from revloom.functions import instants
 from revloom.functions.expressions import or_zero
+from revloom.functions.revision_lists import ENTRY_FIELDS
 from revloom.operators.chunks import TIME_ORDER
 from revloom.skew.windows import SLICE, SlicedWindow
 
 State = TypeVar("State")
 
-_FIELDS = ["rid", "contributor", "ts"]
-
 
 @dataclass(frozen=True)
 class Measure:
     """``compute(revisions, keys)`` returns one row per group: the ``keys`` and ``value``.
 
-    ``if_empty`` is the value of a group that has no revisions at all.
+    ``if_empty`` is the value of a group that has no revisions at all. A measure that is a single
+    aggregate also gives it as ``column``, so that it can share a pass with other aggregates.
     """
 
     compute: Callable[[DataFrame, Sequence[str]], DataFrame]
     if_empty: Any = None
+    column: Column | None = None
 
 
 def aggregate(value: Column, if_empty: Any = None) -> Measure:
     """A measure from an aggregate column over ``rid``, ``contributor`` and ``ts``."""
-    return Measure(lambda rows, keys: rows.groupBy(*keys).agg(value.alias("value")), if_empty)
+    named = value.alias("value")
+    return Measure(lambda rows, keys: rows.groupBy(*keys).agg(named), if_empty, named)
 
 
 def fold(
@@ -131,9 +133,14 @@ def any_revision() -> Measure:
     return aggregate(F.count("*") > 0, if_empty=False)
 
 
-def any_revision_in(year: int) -> Measure:
+def any_revision_in(year: int, zone: str = "UTC") -> Measure:
     """Test: the group has a revision from that year."""
-    return aggregate(F.bool_or(instants.in_year("ts", year)), if_empty=False)
+    return aggregate(F.bool_or(instants.in_year("ts", year, zone)), if_empty=False)
+
+
+def any_revision_on_a_weekend() -> Measure:
+    """Test: the group has a revision from a Saturday or a Sunday."""
+    return aggregate(F.bool_or(F.weekday(instants.utc_date("ts")) >= 5), if_empty=False)
 
 
 def no_pause_over(days: int) -> Measure:
@@ -153,7 +160,7 @@ def no_pause_over(days: int) -> Measure:
 
 def _in_time_order(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's revisions, sorted within their ``SLICE`` and numbered there by ``nth``."""
-    rows = revisions.select(*dict.fromkeys([*keys, *_FIELDS]))
+    rows = revisions.select(*dict.fromkeys([*keys, *ENTRY_FIELDS]))
     window = SlicedWindow(rows, keys, [name for name in TIME_ORDER if name not in keys])
     if window.crowded:
         # Copies of a row can come in any order, so they are cut by where they were read.
@@ -170,7 +177,7 @@ def _summarised_runs(
 
     def summarise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = batch.select(_FIELDS).to_pandas()
+            frame = batch.select(ENTRY_FIELDS).to_pandas()
             frame["ts"] = frame["ts"].dt.tz_convert("UTC")
             starts = np.union1d([0], np.flatnonzero(batch["nth"].to_numpy() == 1))
             runs = zip(starts, [*starts[1:], len(frame)], strict=True)

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.operators.compare import both_sides
 from revloom.operators.filters import with_year
 from revloom.operators.histories import edit_gaps
 
@@ -29,7 +28,7 @@ def rollup_sketches(sketches: DataFrame) -> DataFrame:
     return groups.agg(estimate).unionByName(sketches.agg(estimate), allowMissingColumns=True)
 
 
-def approx_common_contributors(left: DataFrame, right: DataFrame) -> DataFrame:
+def approx_common_contributors(sides: DataFrame) -> DataFrame:
     """Contributors on either side and on both, per year and under a null year for all time.
 
     Theta sketches can be intersected, so the overlap is no difference of larger estimates.
@@ -40,7 +39,7 @@ def approx_common_contributors(left: DataFrame, right: DataFrame) -> DataFrame:
 
     is_left = F.col("is_left")
     yearly = (
-        with_year(both_sides(left, right))
+        with_year(sides)
         .groupBy("year")
         .agg(sketch(is_left).alias("left"), sketch(~is_left).alias("right"))
     )

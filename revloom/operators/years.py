@@ -1,4 +1,7 @@
-"""Activity per year, from flat revisions. Tasks count their own rows before any shuffle."""
+"""Activity per year, from flat revisions. Tasks count their own rows before any shuffle.
+
+A year is a calendar year in ``zone``, whatever the time zone of the session.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -14,14 +17,15 @@ from revloom.skew.windows import SlicedWindow, row_number
 from revloom.sources.scratch import snapshot
 
 
-def year_totals(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def year_totals(revisions: DataFrame, by: Sequence[str] = (), zone: str = "UTC") -> DataFrame:
     """Revisions and distinct contributors of every year that has any, within each group."""
-    return with_year(revisions).groupBy(*by, "year").agg(*_activity())
+    return with_year(revisions, zone).groupBy(*by, "year").agg(*_activity())
 
 
-def totals_in_year(revisions: DataFrame, year: int) -> DataFrame:
+def totals_in_year(revisions: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
     """``year_totals`` for one year alone: always one row, with zeros if the year is absent."""
-    return filter_by_key(revisions, year=year).agg(F.lit(year).alias("year"), *_activity())
+    that_year = filter_by_key(revisions, year=year, zone=zone)
+    return that_year.agg(F.lit(year).alias("year"), *_activity())
 
 
 def revisions_per_local_year(revisions: DataFrame, zones: Sequence[str] = ("UTC",)) -> DataFrame:
@@ -34,17 +38,17 @@ def revisions_per_local_year(revisions: DataFrame, zones: Sequence[str] = ("UTC"
     return local.groupBy("zone", "year").agg(F.count("*").alias("n_revisions"))
 
 
-def contributor_counts_per_year(revisions: DataFrame) -> DataFrame:
+def contributor_counts_per_year(revisions: DataFrame, zone: str = "UTC") -> DataFrame:
     """How many revisions each contributor made in each year."""
-    yearly = with_year(revisions).groupBy("year", "contributor")
+    yearly = with_year(revisions, zone).groupBy("year", "contributor")
     return yearly.agg(F.count("*").alias("n_revisions"))
 
 
 def contributor_revisions_in_year(
-    revisions: DataFrame, contributor: str, year: int, by: Sequence[str] = ()
+    revisions: DataFrame, contributor: str, year: int, by: Sequence[str] = (), zone: str = "UTC"
 ) -> DataFrame:
     """One contributor's count in one year, within each group; no row where it would be 0."""
-    theirs = filter_by_key(revisions, contributor=contributor, year=year)
+    theirs = filter_by_key(revisions, contributor=contributor, year=year, zone=zone)
     name = or_empty("contributor").alias("contributor")
     return theirs.groupBy(*by, name).agg(F.count("*").alias("n_revisions"))
 
@@ -75,9 +79,11 @@ def explode_map_entries(count_maps: DataFrame) -> DataFrame:
     return count_maps.select("year", F.explode("counts").alias("contributor", "n_revisions"))
 
 
-def aggregate_by_year(revisions: DataFrame, **measures: Measure | Column) -> DataFrame:
+def aggregate_by_year(
+    revisions: DataFrame, zone: str = "UTC", **measures: Measure | Column
+) -> DataFrame:
     """One row per year, with a column for each of the caller's measures or aggregate columns."""
-    yearly = with_year(revisions)
+    yearly = with_year(revisions, zone)
     results = [
         (aggregate(measure) if isinstance(measure, Column) else measure)
         .compute(yearly, ["year"])

@@ -11,15 +11,16 @@ from revloom.functions.expressions import or_zero
 from revloom.functions.instants import in_year
 from revloom.operators import articles as article_operators
 from revloom.operators.articles import flatten_revisions
-from revloom.operators.compare import both_sides, common_contributors
+from revloom.operators.compare import common_contributors, dumps_as_sides
 from revloom.operators.contributors import top_contributors
+from revloom.operators.filters import filter_by_key
 from revloom.operators.years import revisions_per_local_year
 from revloom.sources.dumps import LENIENT, Dumps, Location, OnBadRecords, load_dumps
 
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """What the history report asks about."""
+    """What the history report asks about. All years are calendar years in ``zone``."""
 
     contributor: str
     contributor_year: int = 2013
@@ -28,6 +29,7 @@ class ReportSettings:
     min_revisions: int = 100
     min_contributors: int = 10
     k: int = 3
+    zone: str = "UTC"
 
 
 def history_report(
@@ -38,12 +40,11 @@ def history_report(
     on_bad: OnBadRecords = LENIENT,
 ) -> DataFrame:
     """Load two dumps and ``answer_questions`` on them."""
-    first, second = _load_two(spark, first_dump, second_dump, on_bad)
-    return answer_questions(first, second, settings)
+    return answer_questions(_load_two(spark, first_dump, second_dump, on_bad), settings)
 
 
-def answer_questions(first: DataFrame, second: DataFrame, settings: ReportSettings) -> DataFrame:
-    """Eleven questions on two dumps' articles, as rows of ``question``, ``item`` and ``value``.
+def answer_questions(articles: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Eleven questions on dumps 1 and 2, as rows of ``question``, ``item`` and ``value``.
 
     On the first dump:
 
@@ -61,20 +62,52 @@ def answer_questions(first: DataFrame, second: DataFrame, settings: ReportSettin
     * Q10: the contributors that they share.
     * Q11: those who edited each of them in ``shared_year``.
     """
-    created = article_operators.creation_years(first, by=())
+    first = filter_by_key(articles, dump_no=1)
+    created = article_operators.creation_years(first, (), settings.zone)
     longest = article_operators.top_articles(first, settings.k)
     revisions = flatten_revisions(first)
+    yearly = revisions_per_local_year(revisions, [settings.zone])
     answers = [
         _article_figures(first, settings),
-        _contributor_figures(revisions, flatten_revisions(second), settings),
+        _contributor_figures(dumps_as_sides(flatten_revisions(articles)), settings),
         _listing("Q3", created, "year", "n_first_listed").where("value > 0"),
         _listing("Q5", longest, "title", "n_revisions"),
         _listing("Q6", top_contributors(revisions, settings.k), "contributor", "n_revisions"),
-        _listing("Q7", revisions_per_local_year(revisions), "year", "n_revisions"),
+        _listing("Q7", yearly, "year", "n_revisions"),
     ]
     return reduce(DataFrame.unionByName, answers)
 
 
+def year_report(
+    spark: SparkSession,
+    first_dump: Location,
+    second_dump: Location,
+    contributor: str,
+    zone: str = "UTC",
+    on_bad: OnBadRecords = LENIENT,
+) -> DataFrame:
+    """The figures that depend on the year, for every year in ``zone`` that either dump has.
+
+    ``n_created``, ``n_revisions``, ``n_contributors`` and ``n_by_chosen``, the revisions made by
+    ``contributor``, are of the first dump. ``n_common`` counts who edited both in that year.
+    """
+    revisions = flatten_revisions(_load_two(spark, first_dump, second_dump, on_bad), zone)
+    in_first = F.col("dump_no") == 1
+    people = revisions.groupBy("year", "contributor").agg(
+        F.count_if(in_first & (F.col("pos") == 0)).alias("n_created"),
+        F.count_if(in_first).alias("n_first"),
+        F.bool_or(~in_first).alias("in_second"),
+    )
+    n_first, is_chosen = F.col("n_first"), F.col("contributor") == contributor
+    return people.groupBy("year").agg(
+        F.sum("n_created").alias("n_created"),
+        F.sum(n_first).alias("n_revisions"),
+        F.count_if(n_first > 0).alias("n_contributors"),
+        F.sum(F.when(is_chosen, n_first).otherwise(0)).alias("n_by_chosen"),
+        F.count_if((n_first > 0) & F.col("in_second")).alias("n_common"),
+    )
+
+
 def top_dump_contributors(
     spark: SparkSession, dumps: Dumps, k: int = 3, on_bad: OnBadRecords = LENIENT
 ) -> DataFrame:
@@ -89,17 +122,17 @@ def compare_dumps(
     second_dump: Location,
     year: int,
     on_bad: OnBadRecords = LENIENT,
+    zone: str = "UTC",
 ) -> DataFrame:
     """The contributors that two dumps share, and whether they edited both in ``year``."""
-    first, second = _load_two(spark, first_dump, second_dump, on_bad)
-    return common_contributors(flatten_revisions(first), flatten_revisions(second), year)
+    articles = _load_two(spark, first_dump, second_dump, on_bad)
+    return common_contributors(dumps_as_sides(flatten_revisions(articles)), year, zone)
 
 
 def _load_two(
     spark: SparkSession, first: Location, second: Location, on_bad: OnBadRecords
-) -> tuple[DataFrame, DataFrame]:
-    articles = load_dumps(spark, {1: first, 2: second}, on_bad).articles
-    return articles.where("dump_no = 1"), articles.where("dump_no = 2")
+) -> DataFrame:
+    return load_dumps(spark, {1: first, 2: second}, on_bad).articles
 
 
 def _article_figures(articles: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -114,22 +147,18 @@ def _article_figures(articles: DataFrame, settings: ReportSettings) -> DataFrame
     )
 
 
-def _contributor_figures(
-    first: DataFrame, second: DataFrame, settings: ReportSettings
-) -> DataFrame:
-    """The answers that are sums over contributors, from one shuffle."""
-    in_first, shared_year = F.col("is_left"), in_year("ts", settings.shared_year)
-    people = (
-        both_sides(first, second)
-        .groupBy("contributor")
-        .agg(
-            F.bool_or(in_first).alias("in_first"),
-            F.bool_or(~in_first).alias("in_second"),
-            F.bool_or(in_first & in_year("ts", settings.headcount_year)).alias("in_headcount"),
-            F.count_if(in_first & in_year("ts", settings.contributor_year)).alias("n_that_year"),
-            F.bool_or(in_first & shared_year).alias("in_first_then"),
-            F.bool_or(~in_first & shared_year).alias("in_second_then"),
-        )
+def _contributor_figures(sides: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The answers that are sums over contributors, from one scan and one shuffle."""
+    years = (settings.headcount_year, settings.contributor_year, settings.shared_year)
+    headcount_year, own_year, shared_year = (in_year("ts", year, settings.zone) for year in years)
+    in_first = F.col("is_left")
+    people = sides.groupBy("contributor").agg(
+        F.bool_or(in_first).alias("in_first"),
+        F.bool_or(~in_first).alias("in_second"),
+        F.bool_or(in_first & headcount_year).alias("in_headcount"),
+        F.count_if(in_first & own_year).alias("n_that_year"),
+        F.bool_or(in_first & shared_year).alias("in_first_then"),
+        F.bool_or(~in_first & shared_year).alias("in_second_then"),
     )
     chosen = F.col("contributor") == settings.contributor
     return _figures(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revloom.operators.filters import filter_by_key
+from revloom.operators.compare import dumps_as_sides
 from revloom.sources.scratch import scratch_folder
 from revloom.sources.store import Store
 from revloom.sources.tables import read_revisions
@@ -12,10 +12,9 @@ CONTRIBUTOR = "Quorvelith"
 YEAR = 2013
 
 
-def two_dumps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The flat revisions of dump 1 and those of dump 2."""
-    revisions = read_revisions(spark, data_dir)
-    return filter_by_key(revisions, dump_no=1), filter_by_key(revisions, dump_no=2)
+def two_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat revisions of dump 1 as the left side, and those of dump 2 as the right."""
+    return dumps_as_sides(read_revisions(spark, data_dir))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -1,8 +1,9 @@
 """Queries that set the contributors of dump 1 (left) against those of dump 2 (right)."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 
-from revloom.functions.revision_lists import Revision, has_revision_in_year, python_predicate
 from revloom.operators import compare, measures
 from revloom.queries.common import YEAR, two_dumps
 from revloom.queries.sql_parts import REVISION_ROWS
@@ -16,7 +17,7 @@ _OVERLAP = """count(*) FILTER (on_left) AS n_left, count(*) FILTER (on_right) AS
 
 def cogroup_by_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contributor's revisions from the two dumps side by side, in lists of 500."""
-    return compare.cogroup_by_contributor(*two_dumps(spark, data_dir))
+    return compare.cogroup_by_contributor(two_dumps(spark, data_dir))
 
 
 COGROUP_BY_CONTRIBUTOR_SQL = f"""
@@ -32,7 +33,7 @@ GROUP BY ALL"""
 def filter_cogrouped(spark: SparkSession, data_dir: str, max_pause_days: int = 180) -> DataFrame:
     """The contributors who never paused for long in either dump."""
     test = measures.no_pause_over(max_pause_days)
-    return compare.filter_cogrouped(*two_dumps(spark, data_dir), test)
+    return compare.filter_cogrouped(two_dumps(spark, data_dir), test)
 
 
 FILTER_COGROUPED_SQL = f"""
@@ -42,10 +43,31 @@ FROM (SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER side AS pause
 GROUP BY contributor HAVING coalesce(max(pause), 0) <= 180 * 86400000000"""
 
 
+def steady_contributor_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cogrouped lists of those who, in each dump, made at most half their edits in any year.
+
+    The test is plain Python code that gives one answer for all the revisions of a side.
+    """
+    no_year_dominates = measures.fold(
+        summarise=lambda run: Counter(run["ts"].to_numpy("datetime64[Y]").tolist()),
+        merge=lambda earlier, later: earlier + later,
+        finish=lambda per_year: 2 * max(per_year.values()) <= per_year.total(),
+        result_type="boolean",
+        if_empty=True,
+    )
+    return compare.cogroup_passing(two_dumps(spark, data_dir), no_year_dominates)
+
+
+STEADY_CONTRIBUTOR_HISTORIES_SQL = f"""
+SELECT * FROM ({COGROUP_BY_CONTRIBUTOR_SQL}) WHERE contributor NOT IN (
+    SELECT contributor
+    FROM (SELECT contributor, dump_no, year, count(*) AS n FROM {_BOTH_DUMPS} GROUP BY ALL)
+    GROUP BY contributor, dump_no HAVING 2 * max(n) > sum(n))"""
+
+
 def cogrouped_in_year(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """The contributors whose lists in the cogroup have a revision from one year on each side."""
-    cogrouped = cogroup_by_contributor(spark, data_dir)
-    return compare.search_cogrouped(cogrouped, lambda side: has_revision_in_year(side, year))
+    """The contributors who have a revision from one year in each dump."""
+    return compare.filter_cogrouped(two_dumps(spark, data_dir), measures.any_revision_in(year))
 
 
 COGROUPED_IN_YEAR_SQL = f"""
@@ -54,13 +76,9 @@ GROUP BY contributor HAVING count(DISTINCT dump_no) FILTER (year = {YEAR}) = 2""
 
 
 def weekend_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contributors who edited each dump on a weekend, by a test written in Python."""
-
-    def on_a_weekend(revisions: list[Revision]) -> bool:
-        return any(revision.ts.isoweekday() >= 6 for revision in revisions)
-
-    cogrouped = cogroup_by_contributor(spark, data_dir)
-    return compare.search_cogrouped(cogrouped, python_predicate(on_a_weekend))
+    """The contributors who edited each dump on a weekend."""
+    test = measures.any_revision_on_a_weekend()
+    return compare.filter_cogrouped(two_dumps(spark, data_dir), test)
 
 
 WEEKEND_CONTRIBUTORS_SQL = f"""
@@ -70,7 +88,7 @@ GROUP BY contributor HAVING count(DISTINCT dump_no) FILTER (isodow(day) >= 6) =
 
 def count_common_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contributors each dump has, and how many they share."""
-    return compare.count_common_contributors(*two_dumps(spark, data_dir))
+    return compare.count_common_contributors(two_dumps(spark, data_dir))
 
 
 COUNT_COMMON_CONTRIBUTORS_SQL = f"""
@@ -81,7 +99,7 @@ def count_common_contributors_in_year(
     spark: SparkSession, data_dir: str, year: int = YEAR
 ) -> DataFrame:
     """How many contributors edited each dump in one year, and how many edited both."""
-    return compare.count_common_contributors(*two_dumps(spark, data_dir), year)
+    return compare.count_common_contributors(two_dumps(spark, data_dir), year)
 
 
 COUNT_COMMON_CONTRIBUTORS_IN_YEAR_SQL = f"""
@@ -91,7 +109,7 @@ FROM (SELECT {_PRESENCE} FROM {_BOTH_DUMPS} WHERE year = {YEAR} GROUP BY contrib
 
 def common_contributors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contributors the dumps share in every year, and over all time."""
-    return compare.common_contributors_per_year(*two_dumps(spark, data_dir))
+    return compare.common_contributors_per_year(two_dumps(spark, data_dir))
 
 
 COMMON_CONTRIBUTORS_PER_YEAR_SQL = f"""

@@ -17,7 +17,7 @@ def approx_contributor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_common_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many contributors the two dumps share, per year and overall."""
-    return sketches.approx_common_contributors(*two_dumps(spark, data_dir))
+    return sketches.approx_common_contributors(two_dumps(spark, data_dir))
 
 
 def approx_heavy_contributors(

@@ -139,5 +139,5 @@ def test_revision_lists(spark):
     assert on_full_and_empty(lists.has_revisions) == [True, False]
     assert on_full_and_empty(lambda one: lists.has_revision_in_year(one, 2014)) == [True, False]
     assert on_full_and_empty(lambda one: lists.has_revision_in_year(one, 2012)) == [False, False]
-    never_late = lists.python_predicate(lambda one: all(entry.ts.hour < 23 for entry in one))
-    assert on_full_and_empty(never_late) == [False, True]
+    in_tokyo = on_full_and_empty(lambda one: lists.has_revision_in_year(one, 2013, "Asia/Tokyo"))
+    assert in_tokyo == [False, False]

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from operator import add
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from revloom.operators import compare, contributors, measures, years
 from revloom.queries.common import two_dumps
 from revloom.queries.comparisons import FILTER_COGROUPED_SQL
 from revloom.sources.tables import read_revisions
-from tests.support import assert_matches_sql, rows, setting
+from tests import made_up
+from tests.support import assert_matches_sql, at, rows, setting
 
 
 @pytest.fixture
@@ -51,10 +53,30 @@ def test_a_fold_can_be_the_test_on_each_side(spark, odd_dir, tiny_batches):
         return a[0], b[1], a[2] and b[2] and (b[0] - a[1]).total_seconds() <= limit
 
     steady = measures.fold(summarise, merge, lambda state: state[2], "boolean", if_empty=True)
-    passed = compare.filter_cogrouped(*two_dumps(spark, odd_dir), steady)
+    passed = compare.filter_cogrouped(two_dumps(spark, odd_dir), steady)
     assert_matches_sql(passed, odd_dir, FILTER_COGROUPED_SQL)
 
 
+@pytest.mark.parametrize(
+    ("test", "passing"),
+    [(lambda n: n >= 600, {"busy"}), (lambda n: n <= 500, {"modest", "one-sided"})],
+    ids=["at_least", "at_most"],
+)
+def test_python_code_judges_whole_sides_and_empty_ones(spark, tiny_batches, test, passing):
+    sizes = {"busy": (700, 600), "uneven": (501, 3), "modest": (500, 1), "one-sided": (0, 9)}
+    edits = [
+        {"rid": rid, "dump_no": dump_no, "contributor": who, "ts": at("2013-01-01T00:00:00")}
+        for who, own in sizes.items()
+        for dump_no, size in enumerate(own, 1)
+        for rid in range(size)
+    ]
+    sides = compare.dumps_as_sides(made_up.revisions_frame(spark, edits))
+    by_size = measures.fold(len, add, test, "boolean", if_empty=test(0))
+    everyone = rows(compare.cogroup_by_contributor(sides, chunk_size=50))
+    kept = rows(compare.cogroup_passing(sides, by_size, chunk_size=50))
+    assert sorted(kept) == sorted(row for row in everyone if row[0] in passing)
+
+
 def test_aggregate_columns_and_measures_mix(spark, odd_dir):
     revisions = read_revisions(spark, odd_dir)
     result = years.aggregate_by_year(revisions, top=F.max("rid"), pause=measures.longest_pause())

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from revloom.queries import articles, comparisons, contributors, histories, years
-from tests.support import plan_of
+from revloom.skew.sampling import MIN_SLICE_ROWS
+from revloom.skew.windows import SLICE
+from revloom.sources.tables import read_revisions
+from tests.support import measured_work, plan_of, setting
 
 
 def line_of(plan: str, label: str) -> str:
@@ -72,3 +75,25 @@ def test_top_k_is_pruned_before_the_shuffle(spark, sample_dir, query):
 )
 def test_ordinary_keys_are_shuffled_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count(") Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "n_passes"),
+    [
+        (comparisons.cogroup_by_contributor, 3),
+        (years.group_revisions_by_year, 3),
+        (comparisons.filter_cogrouped, 2),
+        (comparisons.cogrouped_in_year, 1),
+        (comparisons.weekend_contributors, 1),
+        (comparisons.count_common_contributors, 1),
+    ],
+)
+def test_passes_over_a_table_with_hot_keys(spark, sample_dir, query, n_passes):
+    with setting(spark, MIN_SLICE_ROWS, "300"), measured_work(spark) as work:
+        query(spark, sample_dir).write.format("noop").mode("append").save()
+    assert round(work.rows_read / read_revisions(spark, sample_dir).count()) == n_passes
+
+
+def test_a_hot_page_is_sorted_in_slices(spark, odd_dir, tiny_slices):
+    plan = plan_of(articles.nest_revisions(spark, odd_dir))
+    assert re.search(rf"hashpartitioning\(dump_no#\d+, aid#\d+L, {SLICE}#", plan)

@@ -10,7 +10,7 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 # The queries whose purpose is to run a caller's Python code.
-RUN_PYTHON = {"longest_streak_per_year", "weekend_contributors"}
+RUN_PYTHON = {"longest_streak_per_year", "steady_contributor_histories"}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -5,12 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from revloom.functions.revision_lists import has_revisions
 from revloom.operators import articles, compare, measures, years
 from revloom.operators.filters import filter_by_key
 from revloom.plans import reports
 from revloom.sources.dumps import load_dumps
-from tests.made_up import dump_xml, write_file
+from tests.made_up import dump_xml, page_xml, revision_xml, write_file
 from tests.support import bag, rows
 
 
@@ -50,6 +49,25 @@ def test_history_report_takes_other_years_and_another_k(spark, dump_files):
     assert set(rows(chosen)) == {("Q6", "ann", 3), ("Q8", "", 1), ("Q11", "", 0)}
 
 
+@pytest.mark.parametrize(("zone", "year"), [("UTC", 2013), ("Europe/Berlin", 2014)])
+def test_the_zone_decides_the_year_of_an_edit_on_new_years_eve(spark, tmp_path, zone, year):
+    page = page_xml(1, "Fireworks", revision_xml(11, "2013-12-31T23:30:00Z", "ann"))
+    dump = write_file(tmp_path / "a.xml", dump_xml(page))
+    answers = reports.history_report(spark, dump, dump, reports.ReportSettings("ann", zone=zone))
+    expected = {("Q3", str(year), 1), ("Q7", str(year), 1)}
+    expected |= {("Q8", "", int(year == 2014)), ("Q11", "", int(year == 2013))}
+    expected |= {("Q9", "ann", 1)} if year == 2013 else set()
+    assert {row for row in rows(answers) if row[0] in ("Q3", "Q7", "Q8", "Q9", "Q11")} == expected
+    assert rows(reports.year_report(spark, dump, dump, "ann", zone)) == [(year, 1, 1, 1, 1, 1)]
+
+    edits = articles.flatten_revisions(load_dumps(spark, {1: dump}).articles)
+    assert rows(years.year_totals(edits, zone=zone)) == [(year, 1, 1)]
+    assert rows(years.totals_in_year(edits, year, zone)) == [(year, 1, 1)]
+    assert rows(years.contributor_revisions_in_year(edits, "ann", year, zone=zone)) == [("ann", 1)]
+    twice = compare.both_sides(edits, edits)
+    assert rows(compare.count_common_contributors(twice, year, zone)) == [(1, 1, 1)]
+
+
 def test_history_report_on_dumps_without_pages(spark, tmp_path):
     empty = write_file(tmp_path / "a.xml", dump_xml())
     answers = reports.history_report(spark, empty, empty, reports.ReportSettings("ann"))
@@ -94,7 +112,7 @@ def test_counts_as_maps_and_back(sides):
 
 
 def test_cogroup_keeps_one_sided_contributors(sides):
-    cogrouped = compare.cogroup_by_contributor(*sides)
+    cogrouped = compare.cogroup_by_contributor(compare.both_sides(*sides))
     sizes = cogrouped.select("contributor", F.size("left_revisions"), F.size("right_revisions"))
     expected = [("", 1, 1), ("007", 2, 1), ("192.0.2.1", 1, 0), ("Ann", 0, 1), ("ann", 3, 1)]
     assert sorted(rows(sizes)) == expected
@@ -102,9 +120,9 @@ def test_cogroup_keeps_one_sided_contributors(sides):
 
 def test_all_ways_to_find_shared_contributors_agree(sides):
     shared = Counter([("", 1, 1), ("007", 2, 1), ("ann", 3, 1)])
-    in_chunks = compare.cogroup_by_contributor(*sides, chunk_size=1)
-    assert bag(compare.search_cogrouped(in_chunks, has_revisions)) == shared
-    assert bag(compare.filter_cogrouped(*sides, measures.any_revision())) == shared
-    assert rows(compare.count_common_contributors(*sides)) == [(4, 4, 3)]
-    assert rows(compare.filter_cogrouped(*sides, measures.any_revision_in(2013))) == [("ann", 3, 1)]
-    assert rows(compare.count_common_contributors(*sides, 2013)) == [(2, 3, 1)]
+    both = compare.both_sides(*sides)
+    assert bag(compare.common_contributors(both, 2013).drop("both_in_year")) == shared
+    assert bag(compare.filter_cogrouped(both, measures.any_revision())) == shared
+    assert rows(compare.count_common_contributors(both)) == [(4, 4, 3)]
+    assert rows(compare.filter_cogrouped(both, measures.any_revision_in(2013))) == [("ann", 3, 1)]
+    assert rows(compare.count_common_contributors(both, 2013)) == [(2, 3, 1)]
