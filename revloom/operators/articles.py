@@ -173,7 +173,7 @@ def top_articles_per_year(articles: DataFrame, k: int = 3, zone: str = "UTC") ->
     """The ``k`` articles that were revised most often in each year."""
     in_that_year = F.size("years") - F.size(F.array_remove("years", F.col("year")))
     yearly = (
-        articles.withColumn("years", lists.revision_years(zone))
+        articles.withColumn("years", lists.revision_years(zone=zone))
         .withColumn("year", F.explode(F.array_distinct("years")))
         .select("year", "dump_no", "aid", "title", in_that_year.cast("bigint").alias("n_revisions"))
     )
