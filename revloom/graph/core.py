@@ -1,33 +1,42 @@
 """The core of contributors and articles that keep each other busy."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.graph.links import regular_links
-from revloom.skew.joins import HotKeys
-from revloom.sources.scratch import snapshot
+from revloom.functions.expressions import or_zero
+from revloom.graph.links import SIDES, pinned_links, regular_links
+from revloom.sources.scratch import Snapshot, snapshot
 
 
 def collaboration_core(revisions: DataFrame, min_links: int = 3) -> DataFrame:
     """The contributors of the largest subgraph in which everyone has ``min_links`` regular links.
 
-    Members that fall short are peeled off, contributors and articles in turn, until none does.
+    Members that fall short are peeled off, contributors and articles in turn, until none does. The
+    links stay where they are: a round moves only the peeled members and the counts of the others.
     """
-    links = core = snapshot(regular_links(revisions), "links")
-    sides = [HotKeys(links.rows, [side], links.n_rows) for side in ("contributor", "aid")]
-    while True:
-        remaining = core.rows
-        for side in sides:
-            weak = remaining.groupBy(*side.keys).count().where(F.col("count") < min_links)
-            remaining = side.join(remaining, weak.select(*side.keys), "left_anti")
-        before, core = core, snapshot(remaining, "core")
-        if before is not links:
-            before.discard()
-        if core.n_rows in (0, before.n_rows):
-            break
+    links, is_weak = snapshot(regular_links(revisions), "links"), F.col("n_left") < min_links
 
-    def degrees(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("contributor").agg(F.count("*").alias(name))
+    def stored(members: DataFrame) -> Snapshot:
+        return snapshot(members, "members", n_weak=F.count_if(is_weak))
 
-    inside = degrees(core.rows, "n_core_articles")
-    return inside.join(degrees(links.rows, "n_articles"), "contributor")
+    counts = [F.count("*").alias("n_left"), F.count("*").alias("n_links")]
+    members = {side: stored(links.rows.groupBy(side).agg(*counts)) for side in SIDES}
+    # The sides whose weak members have yet to be taken off their neighbours' counts.
+    unsettled = [side for side in SIDES if members[side].metrics["n_weak"]]
+    with ExitStack() as cached:
+        links_of = pinned_links(links, cached)
+        while unsettled:
+            side = unsettled.pop()
+            (other,) = set(SIDES) - {side}
+            lost = links_of[side](members[side].rows.where(is_weak)).groupBy(other).count()
+            before = members[other]
+            alive = before.rows if unsettled else before.rows.where(~is_weak)
+            n_left = (F.col("n_left") - or_zero("count")).alias("n_left")
+            recounted = alive.join(lost, other, "left").select(other, n_left, "n_links")
+            members[other] = stored(recounted)
+            before.discard()
+            unsettled = [other] if members[other].metrics["n_weak"] else []
+    core = members["contributor"].rows.where(~is_weak)
+    return core.toDF("contributor", "n_core_articles", "n_articles")

@@ -1,10 +1,11 @@
 """How many steps of co-editing lie between contributors."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.graph.links import regular_links
-from revloom.skew.joins import HotKeys
+from revloom.graph.links import pinned_links, regular_links
 from revloom.sources.scratch import read_together, snapshot
 
 
@@ -12,21 +13,18 @@ def collaboration_distance(revisions: DataFrame, source: str) -> DataFrame:
     """Everyone's ``distance`` from ``source``, a step being an article both are regulars of.
 
     A breadth-first search that goes through the articles, so pairs of co-editors are never built.
-    Contributors who cannot be reached have no row.
+    The links are partitioned once, and a step moves only its frontier. Contributors who cannot be
+    reached have no row.
     """
     links = snapshot(regular_links(revisions), "links")
-    busy_people = HotKeys(links.rows, ["contributor"], links.n_rows)
-    busy_articles = HotKeys(links.rows, ["aid"], links.n_rows)
-    reached = links.rows.where(F.col("contributor") == source).select("contributor").distinct()
-    rings = []
-    while True:
-        ring = snapshot(reached.withColumn("distance", F.lit(len(rings))), "ring")
-        rings.append(ring)
-        if not ring.n_rows:
-            break
-        articles = busy_people.join(links.rows, ring.rows, "left_semi").select("aid").distinct()
-        neighbours = busy_articles.join(links.rows, articles, "left_semi").select("contributor")
-        # The neighbours of a ring that are not new lie in that ring or in the one before.
-        known = read_together(rings[-2:])
-        reached = neighbours.distinct().join(known, "contributor", "left_anti")
+    start = links.rows.where(F.col("contributor") == source).select("contributor").distinct()
+    rings = [snapshot(start.withColumn("distance", F.lit(0)), "ring")]
+    with ExitStack() as cached:
+        links_of = pinned_links(links, cached)
+        while rings[-1].n_rows:
+            articles = links_of["contributor"](rings[-1].rows).select("aid").distinct()
+            neighbours = links_of["aid"](articles).select("contributor").distinct()
+            # The neighbours of a ring that are not new lie in that ring or in the one before.
+            reached = neighbours.join(read_together(rings[-2:]), "contributor", "left_anti")
+            rings.append(snapshot(reached.withColumn("distance", F.lit(len(rings))), "ring"))
     return read_together(rings)

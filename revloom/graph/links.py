@@ -1,9 +1,16 @@
 """The links between contributors and articles. Hidden contributors have none."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.operators.filters import attributed
+from revloom.skew.joins import HotKeys
+from revloom.sources.scratch import Snapshot
+
+SIDES = ("contributor", "aid")
 
 
 def edit_links(revisions: DataFrame) -> DataFrame:
@@ -29,3 +36,9 @@ def regular_links(revisions: DataFrame) -> DataFrame:
         .where("came_back")
         .drop("came_back")
     )
+
+
+def pinned_links(links: Snapshot, cached: ExitStack) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """For each of the ``SIDES``, a function from some members to their links that moves no link."""
+    hubs = {side: HotKeys(links.rows, [side], links.n_rows) for side in SIDES}
+    return {side: cached.enter_context(hubs[side].pinned(links.rows)) for side in SIDES}

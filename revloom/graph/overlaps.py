@@ -4,6 +4,9 @@ Both are exact set similarity joins with prefix filtering (Chaudhuri, Ganti and
 all sets are ordered rarest member first, two sets with c members in common must meet before the
 last c - 1 members of either. So pairs are sought only through a set's rarer members, and a page
 that everybody edits, or a bot that edits everything, does not pair up its whole group.
+
+Where no member is rare, single members would still pair up sets by chance. Small sets therefore
+meet on combinations of two or three members, which few sets have in common unless they are alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import floor_div, or_zero
 from revloom.graph.links import edit_links, regular_links
-from revloom.skew.joins import blocked_join, salted_join
+from revloom.skew.joins import HotKeys, blocked_join, salted_join
 from revloom.skew.windows import SlicedWindow, row_number
 from revloom.sources.scratch import Snapshot, snapshot
 
@@ -19,6 +22,12 @@ from revloom.sources.scratch import Snapshot, snapshot
 # prefixes (Wang, Li and Feng, 2012). That keeps chance meetings of large sets from being verified.
 _MEMBERS_PER_EXTRA_MEETING = 6
 
+# Contributors with at most this many articles meet each other on pairs of articles.
+_FEW_ARTICLES = 16
+
+# An article meets larger ones on three members, or on two, if they can be only this much larger.
+_MOST_EXTRA_MEMBERS = {3: 7, 2: 20}
+
 # Keeps floating-point error from raising a bound that is a whole number.
 _SLACK = 1e-9
 
@@ -28,17 +37,20 @@ def coeditor_pairs(revisions: DataFrame) -> DataFrame:
 
     ``n_shared`` counts those articles; ``jaccard`` relates it to the articles of either.
     """
-    links = snapshot(regular_links(revisions), "links")
-    candidates = snapshot(_coeditor_candidates(links), "candidates")
-    regulars = links.rows.withColumn("confirmed", F.lit(1))
-    n_shared = F.col("count") + or_zero("confirmed")
+    links = _with_count(snapshot(regular_links(revisions), "links"), "aid", "n_regulars")
+    habits = links.rows.groupBy("contributor").agg(
+        F.count("*").alias("n"), F.max(F.struct("n_regulars", "aid")).alias("largest")
+    )
+    described = salted_join(links.rows, habits, ["contributor"], n_rows=links.n_rows)
+    shared = snapshot(described.where("n > 1 AND n_regulars > 1"), "links").rows
+    n_shared, names = F.col("n_shared"), ("contributor_a", "contributor_b")
     return (
-        salted_join(candidates.rows, regulars, ["contributor", "aid"], "left", candidates.n_rows)
-        .where(n_shared >= 2)
+        _modest_coeditors(shared)
+        .unionByName(_coeditors_of_busy(shared))
         .select(
-            "contributor_a",
-            "contributor_b",
-            n_shared.alias("n_shared"),
+            F.least(*names).alias("contributor_a"),
+            F.greatest(*names).alias("contributor_b"),
+            n_shared,
             (n_shared / (F.col("n_together") - n_shared)).alias("jaccard"),
         )
     )
@@ -66,9 +78,10 @@ def similar_articles(
     wanted = salted_join(in_small, paired, ["small"], "left_semi", members.n_rows)
     n_shared = F.col("count")
     jaccard = n_shared / (F.col("n_small") + F.col("n_large") - n_shared)
+    much_sought = HotKeys(candidates.rows, ["large"], candidates.n_rows)
+    sought = blocked_join(wanted, candidates.rows, "small", "n_small")
     return (
-        blocked_join(wanted, candidates.rows, "small", "n_small")
-        .join(in_large, ["large", "contributor"])
+        much_sought.join(sought, in_large, also_on=["contributor"])
         .groupBy(*candidates.rows.columns)
         .count()
         .where(jaccard >= min_jaccard)
@@ -81,27 +94,34 @@ def similar_articles(
     )
 
 
-def _coeditor_candidates(links: Snapshot) -> DataFrame:
-    """Pairs that meet, ``count`` times, once everyone's article with most regulars is left out.
+def _modest_coeditors(links: DataFrame) -> DataFrame:
+    """Pairs of contributors with few articles. Every pair that meets here is a result."""
+    modest = links.where(F.col("n") <= _FEW_ARTICLES).groupBy("contributor", "n")
+    lists = modest.agg(F.sort_array(F.collect_list("aid")).alias("members"))
+    signed = snapshot(_combinations(lists, 2).drop("place"), "signatures")
+    signatures = _with_count(signed, "signature", "frequency", at_least=2).rows
+    a, b = (_suffixed(signatures, suffix, "contributor", "n") for suffix in "ab")
+    # Those who share m articles meet m(m - 1) / 2 times.
+    n_shared = F.ceil(F.sqrt(2 * F.count("*"))).alias("n_shared")
+    return (
+        blocked_join(a, b, "signature", "frequency")
+        .where("contributor_a < contributor_b")
+        .groupBy("contributor_a", "contributor_b", F.expr("n_a + n_b AS n_together"))
+        .agg(n_shared)
+    )
+
+
+def _coeditors_of_busy(links: DataFrame) -> DataFrame:
+    """Pairs with a busy contributor, sought with everyone's article of most regulars left out.
 
     Of the two articles left out for a pair, only the smaller can be one that they share. Whether
     they do is settled by looking for the link between ``contributor`` and ``aid``.
     """
-    sized = _with_count(links, "aid", "n_regulars")
-    article = F.struct("n_regulars", "aid")
-    habits = sized.rows.groupBy("contributor").agg(
-        F.count("*").alias("n"), F.max(article).alias("largest")
-    )
-    described = salted_join(sized.rows, habits, ["contributor"], n_rows=sized.n_rows)
-    prefixes = snapshot(described.where(article < F.col("largest")), "prefixes").rows
-
-    def side(suffix: str) -> DataFrame:
-        own = ("contributor", "n", "largest")
-        return prefixes.withColumnsRenamed({name: f"{name}_{suffix}" for name in own})
-
-    return (
-        blocked_join(side("a"), side("b"), "aid", "n_regulars")
-        .where("contributor_a < contributor_b")
+    prefixes = links.where("aid != largest.aid")
+    a, b = (_suffixed(prefixes, suffix, "contributor", "n", "largest") for suffix in "ab")
+    meetings = (
+        blocked_join(b, a.where(F.col("n_a") > _FEW_ARTICLES), "aid", "n_regulars")
+        .where(f"contributor_a < contributor_b OR n_b <= {_FEW_ARTICLES}")
         .groupBy(
             "contributor_a",
             "contributor_b",
@@ -109,29 +129,49 @@ def _coeditor_candidates(links: Snapshot) -> DataFrame:
             F.expr("least(largest_a, largest_b).aid AS aid"),
             F.expr("if(largest_a <= largest_b, contributor_b, contributor_a) AS contributor"),
         )
-        .count()
+    )
+    candidates = snapshot(meetings.count(), "candidates")
+    regulars = links.select("contributor", "aid", F.lit(1).alias("confirmed"))
+    n_shared = (F.col("count") + or_zero("confirmed")).alias("n_shared")
+    return (
+        salted_join(candidates.rows, regulars, ["contributor", "aid"], "left", candidates.n_rows)
+        .select("contributor_a", "contributor_b", "n_together", n_shared)
+        .where("n_shared >= 2")
     )
 
 
 def _similar_candidates(members: Snapshot, min_jaccard: float, min_size: int) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` article that meet often enough in their prefixes."""
+    """Pairs of a ``small`` and a ``large`` article that meet often enough in their prefixes.
+
+    They meet on signatures of ``width`` members, a number that falls as the small one grows.
+    """
+    size, place, width = F.col("size"), F.col("place"), F.col("width")
 
     def must_share(size_a: Column, size_b: Column) -> Column:
         return F.ceil((size_a + size_b) * (min_jaccard / (1 + min_jaccard) - _SLACK))
 
+    def width_for(n_small: Column) -> Column:
+        extra = n_small * (1 / min_jaccard - 1)
+        affordable = [F.when(extra <= most, n) for n, most in _MOST_EXTRA_MEMBERS.items()]
+        always_shared = must_share(F.lit(min_size), F.lit(min_size))
+        return F.least(F.coalesce(*affordable, F.lit(1)), always_shared)
+
     def must_meet(shared: Column) -> Column:
-        return 1 + floor_div(shared, _MEMBERS_PER_EXTRA_MEETING)
+        return F.when(width > 1, 1).otherwise(1 + floor_div(shared, _MEMBERS_PER_EXTRA_MEETING))
 
     def in_prefix(place: Column, size: Column, shared: Column) -> Column:
-        return place <= size - shared + must_meet(shared)
+        return place < size - shared + width + must_meet(shared)
 
     rarest_first = SlicedWindow(members.rows, ["aid"], ["frequency", "contributor"], members.n_rows)
-    size, place = F.col("size"), F.col("place")
     least_partner = F.greatest(F.ceil(size * (min_jaccard - _SLACK)), F.lit(min_size))
-    ordered = rarest_first.with_columns(members.rows, place=row_number())
-    as_large = ordered.where(in_prefix(place, size, must_share(size, least_partner)))
-    as_large = snapshot(as_large, "prefixes").rows
-    as_small = as_large.where(in_prefix(place, size, must_share(size, size)))
+    prefixes = (
+        rarest_first.with_columns(members.rows, place=row_number())
+        .withColumn("width", F.explode(F.sequence(width_for(size), width_for(least_partner))))
+        .where(in_prefix(place, size, must_share(size, least_partner)) & (F.col("frequency") > 1))
+    )
+    as_large = _shared_signatures(snapshot(prefixes.drop("frequency"), "prefixes").rows)
+    is_own = (width == width_for(size)) & in_prefix(place, size, must_share(size, size))
+    as_small = as_large.where(is_own).drop("width")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumnsRenamed({"aid": name, "size": f"n_{name}", "place": f"at_{name}"})
@@ -139,18 +179,49 @@ def _similar_candidates(members: Snapshot, min_jaccard: float, min_size: int) ->
     n_small, n_large = F.col("n_small"), F.col("n_large")
     shared = must_share(n_small, n_large)
     return (
-        blocked_join(side(as_large, "large"), side(as_small, "small"), "contributor", "frequency")
+        blocked_join(side(as_large, "large"), side(as_small, "small"), "signature", "frequency")
         .where((n_small < n_large) | ((n_small == n_large) & (F.col("small") < F.col("large"))))
         .where(shared <= n_small)
         .where(in_prefix(F.col("at_small"), n_small, shared))
         .where(in_prefix(F.col("at_large"), n_large, shared))
         .groupBy("small", "large", "n_small", "n_large")
-        .count()
-        .where(F.col("count") >= must_meet(shared))
-        .drop("count")
+        .agg((F.count("*") >= F.min(must_meet(shared))).alias("often_enough"))
+        .where("often_enough")
+        .drop("often_enough")
     )
 
 
+def _shared_signatures(prefixes: DataFrame) -> DataFrame:
+    """Each choice of ``width`` members that two prefixes have, with its last member's ``place``."""
+    article = ["aid", "size", "width"]
+    signed = prefixes.where("width = 1").select(*article, "place", F.xxhash64("contributor"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "contributor")))["contributor"]
+    for width in _MOST_EXTRA_MEMBERS:
+        own = prefixes.where(F.col("width") == width).groupBy(article)
+        lists = own.agg(in_order.alias("members"), (F.min("place") - 1).alias("n_skipped"))
+        chosen = _combinations(lists, width).withColumn("place", F.expr("n_skipped + place"))
+        signed = signed.union(chosen.select(*article, "place", F.xxhash64("signature")))
+    signatures = snapshot(signed.toDF(*article, "place", "signature"), "signatures")
+    return _with_count(signatures, "signature", "frequency", at_least=2).rows
+
+
+def _combinations(lists: DataFrame, length: int) -> DataFrame:
+    """One row per ``signature`` of that many ``members``, with the ``place`` of its last one."""
+    place, n_members = F.col("place"), F.size("members")
+    chosen = lists.withColumns({"place": F.lit(0), "signature": F.slice("members", 1, 0)})
+    for _ in range(length):
+        chosen = (
+            chosen.where(place < n_members)
+            .withColumn("place", F.explode(F.sequence(place + 1, n_members)))
+            .withColumn("signature", F.array_append("signature", F.element_at("members", place)))
+        )
+    return chosen.drop("members")
+
+
+def _suffixed(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
+
+
 def _with_count(links: Snapshot, key: str, name: str, at_least: int = 1) -> Snapshot:
     """Add to each link how many links have its ``key``, if there are ``at_least`` that many."""
     counts = links.rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)

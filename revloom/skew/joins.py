@@ -37,15 +37,18 @@ class HotKeys:
         if layout.num_rows:
             self._salts = like.sparkSession.createDataFrame(layout)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` with a table that has few rows per key.
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join ``rows`` with a table that has few rows per key and value of ``also_on``.
 
         A hot key's rows are dealt out by their values and their input partition, and its lookup
         rows are copied to each share. So ``how`` cannot be one that keeps unmatched lookup rows.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be of type {how!r}")
-        return self._dealt(rows).join(self._copied(lookup), self._join_keys(), how).drop(_SALT)
+        on = [*self._join_keys(), *also_on]
+        return self._dealt(rows).join(self._copied(lookup), on, how).drop(_SALT)
 
     def apply(self, rows: DataFrame, compute: Computation) -> DataFrame:
         """``compute(rows)`` for work within each key, with a single shuffle for ordinary keys."""

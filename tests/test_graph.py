@@ -3,16 +3,18 @@
 import logging
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
 
-from revloom.graph import communities, components, lineage, overlaps
+from revloom.graph import communities, components, core, distance, lineage, overlaps
 from revloom.queries import graph
 from revloom.queries.sql_parts import ATTRIBUTED_ROWS, UNIQUE_REVISIONS
+from revloom.sources.scratch import snapshot
 from revloom.sources.tables import read_revisions
 from tests import made_up
-from tests.support import assert_matches_sql, at, bag, rows, run_sql
+from tests.support import assert_matches_sql, at, bag, measured_work, rows, run_sql, setting
 
 
 def as_revisions(links):
@@ -181,6 +183,57 @@ def test_a_page_that_everyone_edits_does_not_pair_up_everyone(spark):
     assert rows(pairs.groupBy("n_shared", "jaccard").count()) == [(2, 1.0, 50_000)]
 
 
+@pytest.mark.parametrize(
+    ("find_pairs", "set_size", "must_share"),
+    [(overlaps.similar_articles, 5, 4), (overlaps.coeditor_pairs, 2, 2)],
+    ids=["articles", "contributors"],
+)
+def test_equally_common_members_cause_few_needless_candidates(
+    spark, monkeypatch, find_pairs, set_size, must_share
+):
+    def counting_snapshot(table, label):
+        stored = snapshot(table, label)
+        n_stored[label] += stored.n_rows
+        return stored
+
+    chance, n_stored = random.Random(1), Counter()
+    monkeypatch.setattr(overlaps, "snapshot", counting_snapshot)
+    sets = [sorted(chance.sample(range(100), set_size)) for _ in range(6_000)]
+    links = [(owner, member) for owner, members in enumerate(sets) for member in members]
+    if find_pairs is overlaps.similar_articles:
+        links = [link[::-1] for link in links]
+    revisions = made_up.revisions_frame(spark, as_revisions((str(who), aid) for who, aid in links))
+
+    owners = defaultdict(list)
+    for owner, members in enumerate(sets):
+        for shared in combinations(members, must_share):
+            owners[shared].append(owner)
+    n_pairs = len({pair for some in owners.values() for pair in combinations(some, 2)})
+    assert find_pairs(revisions).count() == n_pairs
+    assert n_stored["candidates"] <= len(sets) + n_pairs
+
+
+@pytest.mark.parametrize(
+    "walk",
+    [
+        partial(distance.collaboration_distance, source="link0"),
+        partial(core.collaboration_core, min_links=2),
+    ],
+    ids=["distance", "core"],
+)
+def test_further_rounds_do_not_move_the_links_again(spark, walk):
+    def rows_shuffled(chain_length):
+        chain = [(f"link{i}", -1 - i - step) for i in range(chain_length) for step in (0, 1)]
+        revisions = made_up.revisions_frame(spark, as_revisions(block + chain))
+        with measured_work(spark) as work:
+            walk(revisions)
+        return work.rows_shuffled
+
+    block = [(f"user{i}", aid) for i in range(100) for aid in range(100)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert rows_shuffled(chain_length=6) - rows_shuffled(chain_length=2) < len(block) / 5
+
+
 def test_communities_recover_planted_groups_despite_a_bot(spark, tiny_slices):
     chance = random.Random(2)
     links = [("Bot", aid) for aid in range(80)] + [("", 0), (None, 1)]
