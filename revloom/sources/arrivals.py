@@ -6,11 +6,13 @@ from pyspark.sql.streaming import DataStreamReader
 # How much of a backlog one micro-batch takes on, per core of the cluster.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# By default Spark skips files that were last modified a week before the newest one it knows.
+ANY_AGE = "36500d"
+
 
 def watch_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file exactly once, in batches of bounded size."""
-    # By default Spark skips files that were last modified a week before the newest one it knows.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     cores = spark.sparkContext.defaultParallelism

@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._resolve(name))
 
+    def n_bytes(self, name: str) -> int:
+        """The size of a file here, or of everything in a subfolder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._resolve(name))

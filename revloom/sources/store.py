@@ -17,16 +17,24 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from revloom.functions.expressions import ColumnOrName
+from revloom.sources.arrivals import ANY_AGE
 from revloom.sources.folders import Folder
+from revloom.sources.skipping import RangeTest, reached_by
 
-# A table is compacted before it takes more upserts than this, which bounds the work of a read.
+# A table's newest writes are merged before it takes more than these, which bounds a read's work.
 MAX_PENDING_UPSERTS = 32
+MAX_APPENDS = 32
+
+# A scan skips by Parquet page, so sorted tables have small ones.
+ROWS_PER_SORTED_PAGE = 1_000
 
 # An upserted row also says which of the pending upserts wrote it, and whether it deletes its key.
 _UPSERT_FIELDS = (StructField("_upsert_no", IntegerType()), StructField("_deleted", BooleanType()))
@@ -34,12 +42,13 @@ _UPSERT_FIELDS = (StructField("_upsert_no", IntegerType()), StructField("_delete
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns (as DDL), the key that upserts match on, and its partitioning."""
+    """A table's name and columns (as DDL), the key that upserts match on, and its layout."""
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -89,6 +98,30 @@ class Store:
         """The table as of the latest commit; empty if it has never been written."""
         return _TableFiles(self, table).read(self.manifest().tables.get(table.name, Contents()))
 
+    def read_near(
+        self,
+        table: Table,
+        rows: DataFrame,
+        value: ColumnOrName | None = None,
+        in_range: RangeTest | None = None,
+    ) -> DataFrame:
+        """The parts of a sorted table that are ``reached_by`` some rows; the rest is not read.
+
+        ``value`` and ``in_range`` default to the table's sort column. If the test holds for a row,
+        it must hold for the row's later versions too, as any test on the key does.
+        """
+        contents, sort_key = self.manifest().tables.get(table.name), F.col(table.sort_by)
+        if contents is None:
+            return self.read(table)
+        near = reached_by(rows, sort_key if value is None else value, in_range or sort_key.between)
+        return _TableFiles(self, table, near).read(contents)
+
+    def replay(self, table: Table) -> DataFrame:
+        """A table that is created and never changed, as a stream whose first batch has all rows."""
+        (folder,) = self.manifest().tables[table.name].rows
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.option("maxFileAge", ANY_AGE).parquet(f"{self.path}/{table.name}/{folder}")
+
     def create(self, table: Table, rows: DataFrame) -> None:
         """Commit the table's first content; does nothing if it has been written before."""
         if table.name not in self.manifest().tables:
@@ -148,12 +181,15 @@ class Commit:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
+        rows = _gathered(rows, table) if table.sort_by else rows
         self.tables[table.name] = Contents(_TableFiles(self._store, table).write_rows(rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that has no key."""
         if table.key:
             raise ValueError(f"{table.name} has a key; upsert into it")
+        if len(_by_write(self._contents(table).rows)) >= MAX_APPENDS:
+            self._merge_appends(table)
         written = _TableFiles(self._store, table).write_rows(rows)
         self.tables[table.name] = Contents(self._contents(table).rows + written)
 
@@ -166,7 +202,7 @@ class Commit:
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert on")
         if len(self._contents(table).upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(table)
+            self._merge_upserts(table)
         old = self._contents(table)
         deleted = F.lit(False) if deleted is None else deleted
         written = _TableFiles(self._store, table).write_upsert(rows, len(old.upserts), deleted)
@@ -181,41 +217,67 @@ class Commit:
         if old.upserts or everything:
             affected = old.rows if everything else files.overridden_folders(old)
             rows = files.read(Contents(affected, old.upserts))
-            # Few, large files per partition; Spark splits a partition that is too big for a task.
-            rewritten = files.write_rows(rows.hint("rebalance", *table.partition_by))
+            rewritten = files.write_rows(_gathered(rows, table))
             self.tables[table.name] = Contents(sorted(set(old.rows) - set(affected)) + rewritten)
 
+    def _merge_appends(self, table: Table) -> None:
+        files, writes = _TableFiles(self._store, table), _by_write(self._contents(table).rows)
+        first = files.first_worth_merging(writes)
+        rows = _gathered(files.read(Contents(sum(writes[first:], []))), table)
+        self.tables[table.name] = Contents(sum(writes[:first], []) + files.write_rows(rows))
+
+    def _merge_upserts(self, table: Table) -> None:
+        old, files = self._contents(table), _TableFiles(self._store, table)
+        first = files.first_worth_merging([old.rows, *_by_write(old.upserts)]) - 1
+        if first < 0:
+            self.compact(table)
+        else:
+            changes = _gathered(files.latest_changes(old.upserts[first:]), table)
+            merged = files.write_upsert(changes, first, F.col("_deleted"))
+            self.tables[table.name] = Contents(old.rows, [*old.upserts[:first], merged])
+
     def _contents(self, table: Table) -> Contents:
         return (self._start.tables | self.tables).get(table.name, Contents())
 
 
 class _TableFiles:
-    """Reads and writes the folders of one table."""
+    """Reads and writes the folders of one table. Scans keep only the rows that are ``wanted``."""
 
-    def __init__(self, store: Store, table: Table):
+    def __init__(self, store: Store, table: Table, wanted: Column | None = None):
         self._spark = store.spark
         self._table = table
+        self._wanted = wanted
         self.root = Folder(store.spark, f"{store.path}/{table.name}")
 
     def read(self, contents: Contents) -> DataFrame:
         names, key = self._table.schema.names, list(self._table.key)
         if not contents.upserts:
             return self._scan(contents.rows).select(names)
-        latest = changes = self._scan(contents.upserts, *_UPSERT_FIELDS)
-        if len(contents.upserts) > 1:
-            age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_upsert_no")))
-            latest = changes.withColumn("_age", age).where("_age = 1")
-        upserted = latest.where(~F.col("_deleted")).select(names)
+        upserted = self.latest_changes(contents.upserts).where(~F.col("_deleted")).select(names)
         if not contents.rows:
             return upserted
         # Both sides are plain scans, so Spark's adaptive execution can split a much repeated key.
-        untouched = self._scan(contents.rows).join(changes, key, "left_anti")
+        untouched = self._scan(contents.rows).join(self._scan(contents.upserts), key, "left_anti")
         return untouched.select(names).unionByName(upserted)
 
+    def latest_changes(self, upserts: list[str]) -> DataFrame:
+        """The last of these upserts' rows for each key, deletions included."""
+        changes = self._scan(upserts, *_UPSERT_FIELDS)
+        if len(upserts) == 1:
+            return changes
+        newest_first = Window.partitionBy(*self._table.key).orderBy(F.desc("_upsert_no"))
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+
+    def first_worth_merging(self, writes: list[list[str]]) -> int:
+        """The oldest write that the later ones outweigh, so that no row is rewritten often."""
+        sizes = [sum(map(self.root.n_bytes, folders)) for folders in writes]
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return next(outweighed, len(writes) - 2)
+
     def write_rows(self, rows: DataFrame) -> list[str]:
         """Returns the innermost folders that were written."""
         partitioning, folders = self._table.partition_by, [_new_write()]
-        writer = rows.select(self._table.columns()).write.partitionBy(*partitioning)
+        writer = self._writer(rows).partitionBy(*partitioning)
         writer.parquet(f"{self.root.path}/{folders[0]}")
         for column in partitioning:
             folders = [
@@ -229,7 +291,7 @@ class _TableFiles:
     def write_upsert(self, rows: DataFrame, upsert_no: int, deleted: Column) -> str:
         folder = _new_write()
         marks = [F.lit(upsert_no).alias("_upsert_no"), deleted.alias("_deleted")]
-        rows.select(*self._table.columns(), *marks).write.parquet(f"{self.root.path}/{folder}")
+        self._writer(rows, *marks).parquet(f"{self.root.path}/{folder}")
         return folder
 
     def overridden_folders(self, contents: Contents) -> list[str]:
@@ -242,13 +304,32 @@ class _TableFiles:
         hits = located.join(self._scan(contents.upserts), key, "left_semi").select("_folder")
         return sorted(unquote(name) for (name,) in hits.distinct().collect())
 
+    def _writer(self, rows: DataFrame, *more: Column) -> DataFrameWriter:
+        rows = rows.select(*self._table.columns(), *more)
+        if self._table.sort_by is None:
+            return rows.write
+        ordered = rows.sortWithinPartitions(*self._table.partition_by, self._table.sort_by)
+        return ordered.write.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
+
     def _scan(self, folders: list[str], *more: StructField) -> DataFrame:
         schema = StructType([*self._table.schema, *more])
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self._spark.range(0).select(nulls).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*(f"{self.root.path}/{name}" for name in folders))
+        rows = reader.parquet(*(f"{self.root.path}/{name}" for name in folders))
+        return rows if self._wanted is None else rows.where(self._wanted)
+
+
+def _gathered(rows: DataFrame, table: Table) -> DataFrame:
+    """Few, large files per partition; Spark splits a partition that is too big for a task."""
+    if table.sort_by:
+        return rows.repartitionByRange(*table.partition_by, table.sort_by)
+    return rows.hint("rebalance", *table.partition_by)
+
+
+def _by_write(folders: list[str]) -> list[list[str]]:
+    return [list(own) for _, own in groupby(folders, lambda folder: folder.split("/")[0])]
 
 
 def _new_write() -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revloom.sources import store as store_module
 from revloom.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope, snapshot
 from revloom.sources.store import Store, Table
-from tests.support import plan_of, rows, setting, stop_at_commit
+from tests.support import measured_work, plan_of, rows, setting, stop_at_commit
 
 ITEMS = Table("items", "id int, shelf string, note string", key=("id",), partition_by=("shelf",))
 LOG = Table("log", ITEMS.ddl)
@@ -78,6 +78,39 @@ def test_many_upserts_are_compacted_on_the_way(spark, store, monkeypatch):
     assert content(store) == [(0, "a", "6"), (1, "a", "4"), (2, "a", "5")]
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    store.create(ITEMS, spark.range(9_000).selectExpr("id", "'a' AS shelf", "hash(id) AS note"))
+    before = store.manifest().tables["items"].rows
+    for key, note in [(1, None), (2, "new"), (3, "new"), (2, "newer"), (3, None)]:
+        with store.commit() as commit:
+            commit.upsert(ITEMS, items(spark, (key, "a", note)), deleted=F.col("note").isNull())
+    assert store.manifest().tables["items"].rows == before
+    assert rows(store.read(ITEMS).where("id BETWEEN 1 AND 3")) == [(2, "a", "newer")]
+
+
+def test_many_appends_are_merged_on_the_way(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
+    for number in range(8):
+        with store.commit() as commit:
+            commit.append(LOG, items(spark, (number, "a", "x")))
+        assert len(store.manifest().tables["log"].rows) <= 3
+    assert content(store, LOG) == [(number, "a", "x") for number in range(8)]
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('%06d', id)"])
+def test_reading_near_some_keys_finds_them_all_and_skips_most_others(spark, store, key):
+    everything = spark.range(100_000).selectExpr(f"{key} AS key", "id")
+    table = Table("sorted", everything.schema.toNullable().toDDL(), sort_by="key")
+    store.create(table, everything)
+    n_recent = 500 if key == "id" else 50
+    wanted = everything.where(f"id % 30000 = 7 OR id >= 100000 - {n_recent}")
+    with measured_work(spark) as work:
+        assert set(rows(store.read_near(table, wanted))) >= set(rows(wanted))
+    generated = 2 * 100_000
+    assert work.rows_read - generated <= 6 * store_module.ROWS_PER_SORTED_PAGE
+
+
 def test_reading_splits_a_much_repeated_key(spark, store):
     table = Table("copies", "id bigint, n bigint", key=("id",))
     store.create(table, spark.range(60_000).selectExpr("if(id % 10 > 0, 0, id) AS id", "id AS n"))
