@@ -88,9 +88,10 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="revloom-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """Python removes this folder when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="revloom-", ignore_cleanup_errors=True)
