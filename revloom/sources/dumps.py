@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ from revloom.sources.scratch import snapshot
 from revloom.sources.store import Store, Table
 
 PAGE_END = "</page>"
-_EXPORT_NAME = r"dump_(-?\d+)_file_(-?\d+)[^/]*$"
+
+# How export files are named unless a job is told otherwise, as in ``dump_1_file_17.xml``.
+EXPORT_NAME = r"dump_(-?\d+)_file_(-?\d+)[^/]*$"
 
 # What parsing makes of a record. A bad record has a status for the first fault found in it.
 OK = "ok"
@@ -28,7 +31,8 @@ NO_REVISIONS = "no_revisions"
 BAD_PAGE_ID = "bad_page_id"
 BAD_REVISION_ID = "bad_revision_id"
 BAD_TIMESTAMP = "bad_timestamp"
-FAULTS = (BAD_PAGE_ID, BAD_REVISION_ID, BAD_TIMESTAMP)
+BAD_FILE_NAME = "bad_file_name"
+FAULTS = (BAD_PAGE_ID, BAD_REVISION_ID, BAD_TIMESTAMP, BAD_FILE_NAME)
 
 # How much of an offending value is quoted in a log line.
 _EXCERPT_CHARS = 100
@@ -80,9 +84,10 @@ class LoadedDumps:
 def scan_pages(spark: SparkSession, location: Location) -> DataFrame:
     """One row per record of the XML files at ``location``: ``file_name`` and ``page_xml``.
 
-    Subfolders named ``column=value`` become further columns.
+    A folder stands for the files in it and in all of its subfolders.
     """
-    return _as_records(spark.read.text(_paths(location), lineSep=PAGE_END))
+    pieces = spark.read.text(_paths(location), lineSep=PAGE_END, recursiveFileLookup=True)
+    return _as_records(pieces)
 
 
 def watch_pages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -105,7 +110,7 @@ def scan_dumps(spark: SparkSession, dumps: Dumps) -> DataFrame:
 def list_dump_files(spark: SparkSession, dumps: Dumps) -> DataFrame:
     """The ``dump_no`` and ``file_name`` that ``scan_dumps`` would give, without reading files."""
     listings = [
-        spark.read.load(_paths(location), format="binaryFile").select(
+        spark.read.load(_paths(location), format="binaryFile", recursiveFileLookup=True).select(
             F.lit(dump_no).alias("dump_no"), F.col("_metadata.file_path").alias("file_name")
         )
         for dump_no, location in dumps.items()
@@ -113,9 +118,20 @@ def list_dump_files(spark: SparkSession, dumps: Dumps) -> DataFrame:
     return reduce(DataFrame.unionByName, listings)
 
 
-def with_file_numbers(records: DataFrame) -> DataFrame:
-    """Add ``dump_no`` and ``file_id`` from export files' names, like ``dump_1_file_17.xml``."""
-    dump_no, file_id = (F.regexp_extract("file_name", _EXPORT_NAME, group) for group in (1, 2))
+def scan_whole_files(spark: SparkSession, location: Location) -> DataFrame:
+    """One row per file, empty ones included: ``file_name`` and its unpacked text, ``file_xml``."""
+    texts = spark.read.text(_paths(location), wholetext=True, recursiveFileLookup=True)
+    files = texts.selectExpr("_metadata.file_path AS file_name", "value AS file_xml")
+    # Spark lists files without bytes, but does not scan them.
+    listing = pa.table({"path": pa.array(texts.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(listing).select(F.regexp_replace("path", r"^(\w+):///", "$1:/"))
+    empty = listed.subtract(list_dump_files(spark, {0: location}).select("file_name"))
+    return files.union(empty.withColumn("file_xml", F.lit("")))
+
+
+def with_file_numbers(records: DataFrame, name_pattern: str = EXPORT_NAME) -> DataFrame:
+    """Add ``dump_no`` and ``file_id``: the pattern's two groups in ``file_name``, or else null."""
+    dump_no, file_id = (F.regexp_extract("file_name", name_pattern, group) for group in (1, 2))
     return records.withColumns(
         {"dump_no": dump_no.try_cast("int"), "file_id": file_id.try_cast("bigint")}
     )
@@ -177,10 +193,15 @@ def load_records(
     records: DataFrame, on_bad: OnBadRecords = LENIENT, **more_fields: FieldReader
 ) -> LoadedDumps:
     """Parse records in a single pass and keep the outcome, without the XML of good records."""
+    return load_parsed(parse_pages(records, **more_fields), on_bad)
+
+
+def load_parsed(records: DataFrame, on_bad: OnBadRecords = LENIENT) -> LoadedDumps:
+    """``load_records`` for what ``parse_pages`` has made of them."""
     xml_if_bad = F.when(is_bad(), F.col("page_xml"))
     excerpt = F.concat(F.lit("'"), F.left("bad_value", F.lit(_EXCERPT_CHARS)), F.lit("'"))
     parsed = snapshot(
-        parse_pages(records, **more_fields).withColumn("page_xml", xml_if_bad),
+        records.withColumn("page_xml", xml_if_bad),
         "parsed-pages",
         example=F.min(F.concat(excerpt, F.lit(" in "), "file_name")),
         **{fault: F.count_if(F.col("status") == fault) for fault in FAULTS},
@@ -210,7 +231,6 @@ def _paths(location: Location) -> list[str]:
 def _as_records(pieces: DataFrame) -> DataFrame:
     """Turn the pieces that the text source cut at ``</page>`` back into whole records."""
     return pieces.where(F.octet_length("value") > 0).select(
-        *(name for name in pieces.columns if name != "value"),
         F.col("_metadata.file_path").alias("file_name"),
         F.concat("value", F.lit(PAGE_END)).alias("page_xml"),
     )

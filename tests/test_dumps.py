@@ -2,13 +2,17 @@
 
 import bz2
 import gzip
+import re
+from urllib.parse import unquote
 
 import pytest
 
 from revloom.operators.articles import flatten_revisions, preview_articles
+from revloom.plans import audits, previews
 from revloom.sources import dumps
 from revloom.sources.dumps import BAD_RECORDS, OnBadRecords
 from revloom.sources.store import Store
+from revloom.sources.tables import read_table
 from tests.made_up import (
     DAMAGED_DUMP,
     FIRST_DUMP,
@@ -17,8 +21,9 @@ from tests.made_up import (
     page_xml,
     revision_xml,
     write_file,
+    write_tables,
 )
-from tests.support import at, bag, plan_of, rows, setting
+from tests.support import at, bag, measured_work, plan_of, rows, setting
 
 
 def test_records_join_up_to_the_file_and_a_closed_trailer(spark, tmp_path):
@@ -49,6 +54,45 @@ def test_a_location_is_a_file_a_folder_a_glob_or_a_list(spark, tmp_path):
     assert bag(dumps.list_dump_files(spark, locations)) == bag(files)
 
 
+def test_files_in_subfolders_belong_to_the_dump(spark, tmp_path):
+    for name in ("top.xml", "sub/a.xml", "sub/part=1/a.xml"):
+        write_file(tmp_path / name, SECOND_DUMP)
+    files = dumps.load_dumps(spark, {1: str(tmp_path)}).articles.select("dump_no", "file_name")
+    assert len(bag(files)) == 3
+    assert bag(files) == bag(dumps.list_dump_files(spark, {1: str(tmp_path)}))
+
+
+def test_an_audit_lists_every_file_however_it_is_named_placed_or_packed(store, tmp_path):
+    whole, folder = FIRST_DUMP.replace("wiki>", "mediawiki>").encode(), tmp_path / "dump files"
+    files = {
+        "a.xml": whole,
+        "sub/b.xml.gz": gzip.compress(whole),
+        "sub/cut é.xml.bz2": bz2.compress(whole[:-25]),
+        "damaged.xml": DAMAGED_DUMP.encode(),
+        "no bytes.xml": b"",
+        "nothing.xml.gz": gzip.compress(b""),
+    }
+    (folder / "sub").mkdir(parents=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+
+    def short(path):
+        return path and unquote(path).removeprefix(f"file:{folder}/")
+
+    found = [
+        (short(f.file_name), f.n_bytes, f.state, f.n_bad, f.n_revisions, short(f.original))
+        for f in audits.audit_files(str(folder), store).collect()
+    ]
+    assert sorted(found) == [
+        ("a.xml", len(whole), "complete", 0, 7, None),
+        ("damaged.xml", len(DAMAGED_DUMP), "unclosed", 1, 1, None),
+        ("no bytes.xml", 0, "empty", 0, 0, None),
+        ("nothing.xml.gz", 0, "empty", 0, 0, None),
+        ("sub/b.xml.gz", len(whole), "complete", 0, 7, "a.xml"),
+        ("sub/cut é.xml.bz2", len(whole) - 25, "cut_off", 0, 6, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("suffix", "pack"),
     [("", bytes), (".gz", gzip.compress), (".bz2", lambda data: bz2.compress(data, 1))],
@@ -117,3 +161,30 @@ def test_preview_renders_the_first_article(spark, tmp_path):
     loaded = dumps.load_dumps(spark, {1: write_file(tmp_path / "a.xml", FIRST_DUMP)})
     preview = preview_articles(loaded.articles.where("aid > 2"))
     assert rows(preview) == [(1, 4, "4,Beta\n\t41,007,2013-08-08T08:08:08Z\n")]
+
+
+def test_previewing_files_stops_at_the_first_article(spark, tmp_path):
+    edit = revision_xml(1, "2013-01-01T00:00:00Z")
+    pages = [page_xml(aid, "T", edit) for aid in range(900, 0, -1)]
+    for name, xml in {"a.xml": dump_xml(), "b.xml": dump_xml(*pages), "c.xml": FIRST_DUMP}.items():
+        write_file(tmp_path / name, xml)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "9000"), measured_work(spark) as work:
+        assert previews.preview_files(spark, str(tmp_path)).startswith("900,T\n")
+    assert work.rows_read < 20
+    assert previews.preview_files(spark, str(tmp_path / "a.xml")) is None
+
+
+def test_previewing_records_widens_past_bad_ones_and_parses_no_further(spark, tmp_path):
+    good, bad = (page_xml(1, "T", revision_xml(1, ts)) for ts in ("2013-01-01T00:00:00Z", "soon"))
+    first_ids = {1: 0, 2: 10**6, 3: 2**63 - 1}
+    dumps_xml = {1: [bad] * 400 + [good, SECOND_DUMP], 2: [SECOND_DUMP, good], 3: [bad]}
+    records = [
+        {"record_id": record_id, "dump_no": dump_no, "page_xml": xml}
+        for dump_no, pages in dumps_xml.items()
+        for record_id, xml in enumerate(pages, first_ids[dump_no])
+    ]
+    stored = read_table(spark, write_tables(tmp_path, raw_pages=records), "raw_pages")
+    with measured_work(spark) as work:
+        assert sorted(rows(previews.preview_records(stored).drop("rendered"))) == [(1, 1), (2, 5)]
+    scans_of_xml = re.findall(r"(.*)\nReadSchema: .*page_xml", "".join(work.plans))
+    assert scans_of_xml and all("LessThanOrEqual(record_id" in pushed for pushed in scans_of_xml)
