@@ -10,12 +10,11 @@ from revloom import schemas
 from revloom.functions.expressions import bind
 from revloom.functions.fields import is_minor, parse_parent_id, parse_text_bytes
 from revloom.functions.revision_lists import revision_years
+from revloom.functions.words import WORD
 from revloom.functions.xml import early_xml_text, xml_elements, xml_text
 from revloom.operators.articles import flatten_revisions
 from revloom.sources.dumps import articles_of, parse_pages
 
-_WORD = "[^ \t\r\n]+"
-
 # What the flat revisions table has beyond the fields of a standard load.
 HISTORY_FIELDS = {
     "parent_rid": parse_parent_id,
@@ -93,7 +92,7 @@ def _word_credits(revisions: Column) -> Column:
     """A map from contributor to their number of surviving words, for one article."""
 
     def words(revision: Column) -> Column:
-        return F.regexp_extract_all(revision["text"], F.lit(_WORD), 0)
+        return F.regexp_extract_all(revision["text"], F.lit(WORD), 0)
 
     def state_of(unclaimed: Column, credits: Column) -> Column:
         return F.struct(unclaimed.alias("unclaimed"), credits.alias("credits"))

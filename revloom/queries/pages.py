@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revloom.operators import pages
-from revloom.operators.articles import preview_articles
-from revloom.plans import loads
+from revloom.operators import differences, pages
+from revloom.plans import loads, previews
 from revloom.queries.common import new_store
 from revloom.queries.sql_parts import (
     LOADED_ARTICLES,
@@ -18,7 +17,7 @@ from revloom.queries.sql_parts import (
     text_sql,
 )
 from revloom.sources.dumps import articles_of, parse_pages
-from revloom.sources.tables import read_raw_pages
+from revloom.sources.tables import read_raw_pages, read_table
 
 _PAGE_ELEMENTS = ("title", "ns", "id", "restrictions", "username", "ip")
 
@@ -46,7 +45,7 @@ SELECT dump_no, year, aid, title, pos, rid, contributor, ts FROM {flat_sql(LOADE
 
 def preview_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first article of each dump as text, to check a load by eye."""
-    return preview_articles(articles_of(parse_pages(read_raw_pages(spark, data_dir))), "record_id")
+    return previews.preview_records(read_table(spark, data_dir, "raw_pages"))
 
 
 PREVIEW_DUMP_SQL = f"""
@@ -141,5 +140,10 @@ FROM (SELECT record_id, arg_min(contributor, pos) AS contributor
 GROUP BY contributor"""
 
 
+def diff_revision_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each revision kept of the one before it, and how many it added and removed."""
+    return differences.diff_revision_texts(_records(spark, data_dir))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_pages(spark, data_dir).select("record_id", "page_xml")
