@@ -1,16 +1,33 @@
-"""Jobs that save articles and revisions as plain text, in one folder per dump.
+"""Jobs that save articles, revisions, rankings and pages as text, in one folder per dump.
 
 Each returns the rows that it wrote. ``sources.text`` describes the target folder and what
 ``overwrite`` does.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.functions.expressions import bind, computed_once
+from revloom.functions.fields import parse_timestamp
 from revloom.functions.rendering import format_pair, format_revision, revision_line
+from revloom.functions.revision_lists import revision_count
+from revloom.functions.xml import early_xml_text
 from revloom.operators.articles import flatten_revisions, render_articles, revisions_by_contributor
+from revloom.operators.contributors import contributor_counts
+from revloom.operators.ranking import rank_all
 from revloom.operators.years import contributor_revisions_in_year
-from revloom.sources.dumps import LENIENT, Dumps, OnBadRecords, load_dumps
+from revloom.sources.dumps import (
+    LENIENT,
+    PAGE_END,
+    Dumps,
+    OnBadRecords,
+    load_dumps,
+    load_records,
+    scan_dumps,
+)
+from revloom.sources.scratch import snapshot
 from revloom.sources.text import check_target, write_text
 
 
@@ -69,3 +86,70 @@ def export_contributor_year_count(
     lines = counts.withColumn("line", format_pair("contributor", "n_revisions"))
     write_text(lines, "line", target, ["dump_no"], overwrite)
     return lines
+
+
+def export_rankings(
+    spark: SparkSession,
+    dumps: Dumps,
+    target: str,
+    overwrite: bool = False,
+    on_bad: OnBadRecords = LENIENT,
+) -> DataFrame:
+    """Load dumps and save all articles and all contributors as ``(name,revisions)``, most first.
+
+    Each dump has a folder per ``ranking``, whose files hold its lines in the order of their names.
+    """
+    check_target(spark, target, overwrite)
+    articles, folders = load_dumps(spark, dumps, on_bad).articles, ["dump_no", "ranking"]
+    people = contributor_counts(flatten_revisions(articles), by=["dump_no"])
+    entries = (
+        articles.select("dump_no", F.lit("articles"), "title", revision_count())
+        .union(people.select("dump_no", F.lit("contributors"), "contributor", "n_revisions"))
+        .toDF(*folders, "name", "n_revisions")
+    )
+    line = format_pair("name", "n_revisions").alias("line")
+    ranked = rank_all(entries, "n_revisions", ["name"], folders)
+    lines = snapshot(ranked.select(*folders, "place", "name", "n_revisions", line), "lines").rows
+    write_text(lines.orderBy(*folders, "place"), "line", target, folders, overwrite)
+    return lines
+
+
+def extract_sub_dump(
+    spark: SparkSession,
+    dumps: Dumps,
+    namespace: str,
+    before: datetime,
+    target: str,
+    overwrite: bool = False,
+    on_bad: OnBadRecords = LENIENT,
+) -> DataFrame:
+    """Save one namespace's pages with the revisions made ``before`` an instant, as smaller dumps.
+
+    A page keeps its XML up to its first revision and the whole of each revision that stays, so the
+    files load like any dump. Pages that would be left without revisions are left out.
+    """
+
+    def xml_if_kept(revision_xml: Column) -> Column:
+        is_early = parse_timestamp(early_xml_text(revision_xml, "timestamp")) < before
+        return F.when(F.col("head").isNotNull() & is_early, revision_xml)
+
+    def from_page_tag(text: Column) -> Column:
+        return F.substr(text, F.greatest(F.instr(text, "<page>"), F.lit(1)))
+
+    check_target(spark, target, overwrite)
+    head = bind(F.substring_index("page_xml", "<revision", 1), from_page_tag)
+    head_if_wanted = computed_once(F.when(early_xml_text("page_xml", "ns") == namespace, head))
+    records = scan_dumps(spark, dumps).withColumn("head", head_if_wanted)
+    articles = load_records(records, on_bad, xml=xml_if_kept).articles
+
+    kept = F.array_compact("revisions.xml")
+    n_kept, body = F.size(kept).cast("bigint"), F.array_join(F.array_append(kept, PAGE_END), "\n")
+    pages = articles.where(n_kept > 0).select(
+        "dump_no",
+        "aid",
+        n_kept.alias("n_kept"),
+        (revision_count() - n_kept).alias("n_dropped"),
+        F.concat("head", body).alias("page_xml"),
+    )
+    write_text(pages, "page_xml", target, ["dump_no"], overwrite)
+    return pages

@@ -7,7 +7,8 @@ import pytest
 from revloom.plans import exports
 from revloom.sources.dumps import load_dumps
 from revloom.sources.text import current_edition, write_text
-from tests.support import stop_at_commit
+from tests.made_up import FIRST_DUMP, dump_xml, page_xml, revision_xml, write_file
+from tests.support import at, rows, setting, stop_at_commit
 
 
 def text_in(spark, target, subfolder="") -> str:
@@ -43,6 +44,32 @@ def test_articles(spark, dump_files, tmp_path):
     assert len(articles) == 4 and "4,Beta\n\t41,007,2013-08-08T08:08:08Z" in articles
 
 
+def test_rankings_are_in_order_across_many_files(spark, tmp_path):
+    sizes = {f"Page {aid}": 1 + aid * 7 % 11 for aid in range(300)}
+    edits = [revision_xml(rid, "2013-01-01T00:00:00Z", f"user{rid}") for rid in range(11)]
+    xml = dump_xml(*(page_xml(1, title, *edits[:size]) for title, size in sizes.items()))
+    target, dump = tmp_path / "out", write_file(tmp_path / "a.xml", xml)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        exports.export_rankings(spark, {1: dump, 2: dump}, str(target))
+    assert len(list(target.rglob("ranking=articles/part-*"))) > 2
+
+    ranked = sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0]))
+    people = [(f"user{rid}", sum(size > rid for size in sizes.values())) for rid in range(11)]
+    for ranking, entries in {"articles": ranked, "contributors": people}.items():
+        lines = "".join(f"({name},{n})\n" for name, n in entries)
+        assert text_in(spark, target, f"dump_no=2/ranking={ranking}") == lines
+
+
+def test_a_sub_dump_loads_with_exactly_the_kept_revisions(spark, tmp_path):
+    xml = FIRST_DUMP.replace("<page>", "<page><ns>0</ns>", 3)
+    target, dump = str(tmp_path / "out"), write_file(tmp_path / "a.xml", xml)
+    pages = exports.extract_sub_dump(spark, {1: dump}, "0", at("2013-12-31T23:30:00"), target)
+    assert sorted(rows(pages.drop("page_xml"))) == [(1, 1, 1, 2), (1, 2, 1, 2)]
+    again = load_dumps(spark, {1: current_edition(spark, target)}).articles
+    found = sorted(rows(again.select("aid", "title", "revisions.rid")))
+    assert found == [(1, "Alpha &amp; Co", (11,)), (2, "Beta", (22,))]
+
+
 def test_output_is_superseded_only_on_request(spark, tmp_path):
     old, new = (spark.sql(f"SELECT '{text}' AS line") for text in ("old", "néw"))
     write_text(old, "line", str(tmp_path))
