@@ -60,6 +60,11 @@ def recount(counts: DataFrame, winners: DataFrame, group: Sequence[str], column:
     return with_held(changes, counts, group).withColumns(figures).select(*counts.columns)
 
 
+def both_versions(column: str) -> Column:
+    """Two rows for each winner: its value in a column, and the value that was ``held`` before."""
+    return F.explode(F.array(column, f"held.{column}"))
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable, order: Column) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in key))
     return rows.groupBy(*key).agg(pick(rest, order).alias("row")).select(*key, "row.*")

@@ -1,10 +1,12 @@
 """Jobs that bring stored tables up to date with exported pages and delivered revisions.
 
 A merged row remembers the file or delivery it came from and gives way only to a later one. So
-updates can be applied in any order, in any grouping and any number of times. A merge writes just
-the rows that change, in one commit; ``Commit.compact`` later folds them into their partitions.
+updates can be applied in any order, in any grouping and any number of times. A merge is one
+commit. It rewrites only the partitions that lose a row, and leaves readers a plain scan.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from revloom import schemas
 from revloom.functions.expressions import or_empty
 from revloom.functions.fields import MISSING_ID
 from revloom.operators.deliveries import latest_versions, newer_than_held
+from revloom.operators.differences import diff_articles
 from revloom.operators.filters import with_year
 from revloom.sources import dumps
 from revloom.sources.feed import BROKEN_DELIVERIES, broken_deliveries, usable_deliveries
@@ -40,6 +43,10 @@ MERGED_REVISIONS = Table(
 # The status of an exported page that is sound, but cannot be matched to a stored one.
 NO_PAGE_ID = "no_page_id"
 
+_EXPORT_VERSION = ["received_at", "file_id", "piece"]
+
+log = logging.getLogger(__name__)
+
 
 def store_articles(articles: DataFrame, store: Store) -> None:
     """Start ``MERGED_ARTICLES`` from ``articles``, unless the store already has that table."""
@@ -56,22 +63,21 @@ def merge_exports(files: DataFrame, store: Store) -> DataFrame:
     The latest arrival wins, then the greatest file id, then the last page in the file. Bad pages
     and those without an id go to ``REJECTED_PAGES``.
     """
-    status = F.col("status")
-    unmatchable = (status == dumps.OK) & (F.col("aid") == MISSING_ID)
-    rejected = ~status.isin(dumps.OK, dumps.NO_REVISIONS)
-    parsed = (
-        dumps.parse_pages(dumps.split_pages(files))
-        .withColumn("status", F.when(unmatchable, NO_PAGE_ID).otherwise(status))
-        .withColumn("page_xml", F.when(rejected, F.col("page_xml")))
-    )
     with scratch_scope(), store.commit() as commit:
-        pages = snapshot(parsed, "exported-pages").rows
-        version = ["received_at", "file_id", "piece"]
-        _upsert_newer(store, commit, MERGED_ARTICLES, dumps.articles_of(pages), version)
-        commit.upsert(REJECTED_PAGES, pages.where(rejected))
+        articles, rejected = _parse_exports(files)
+        _upsert_newer(store, commit, MERGED_ARTICLES, articles, _EXPORT_VERSION)
+        commit.upsert(REJECTED_PAGES, rejected)
     return store.read(MERGED_ARTICLES)
 
 
+def diff_exports(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``merge_exports`` would change about each ``stored`` article, without changing it."""
+    articles, _ = _parse_exports(files)
+    winners = snapshot(latest_versions(articles, MERGED_ARTICLES.key, _EXPORT_VERSION), "winners")
+    fresh = winners.rows.select("dump_no", "aid", "file_id", "title", "revisions")
+    return diff_articles(fresh, stored)
+
+
 def store_revisions(revisions: DataFrame, store: Store) -> None:
     """Start ``MERGED_REVISIONS`` from flat revisions, unless the store already has that table."""
     store.create(MERGED_REVISIONS, with_year(revisions).withColumn("delivery_id", F.lit(None)))
@@ -89,6 +95,23 @@ def merge_feed(feed: DataFrame, store: Store) -> DataFrame:
     return store.read(MERGED_REVISIONS)
 
 
+def _parse_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The articles in export files, and the pages that are bad or have no id."""
+    status = F.col("status")
+    unmatchable = (status == dumps.OK) & (F.col("aid") == MISSING_ID)
+    rejected = ~status.isin(dumps.OK, dumps.NO_REVISIONS)
+    parsed = (
+        dumps.parse_pages(dumps.split_pages(files))
+        .withColumn("status", F.when(unmatchable, NO_PAGE_ID).otherwise(status))
+        .withColumn("page_xml", F.when(rejected, F.col("page_xml")))
+    )
+    counts = {reason: F.count_if(status == reason) for reason in (*dumps.FAULTS, NO_PAGE_ID)}
+    pages = snapshot(parsed, "exported-pages", **counts)
+    if found := {reason: n for reason, n in pages.metrics.items() if n}:
+        log.warning("left out exported pages: %s", found)
+    return dumps.articles_of(pages.rows), pages.rows.where(rejected)
+
+
 def _upsert_newer(
     store: Store, commit: Commit, table: Table, updates: DataFrame, version: list[str]
 ) -> None:
@@ -97,3 +120,4 @@ def _upsert_newer(
     held = merged_before.select(*table.key, *version)
     winners = latest_versions(updates, table.key, version)
     commit.upsert(table, newer_than_held(winners, held, table.key, version))
+    commit.compact(table)

@@ -5,10 +5,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.operators.deliveries import first_deliveries, recount, with_held
+from revloom.operators import years
+from revloom.operators.deliveries import both_versions, first_deliveries, recount, with_held
 from revloom.operators.filters import with_year
 from revloom.operators.sketches import contributor_sketches, rollup_sketches
-from revloom.operators.years import contributor_counts_per_year
 from revloom.sources.feed import usable_deliveries
 from revloom.sources.scratch import scratch_scope, snapshot
 from revloom.sources.store import Store, Table
@@ -17,38 +17,49 @@ YEAR_COUNTS = Table(
     "year_counts",
     "year int, contributor string, n_stored bigint, n_added bigint",
     key=("year", "contributor"),
+    sort_by="contributor",
 )
+COUNTED_IDS = Table("counted_ids", "rid bigint", sort_by="rid")
 ADDED_REVISIONS = Table(
-    "added_revisions", "rid bigint, delivery_id bigint, year int, contributor string", key=("rid",)
+    "added_revisions",
+    "rid bigint, delivery_id bigint, year int, contributor string",
+    key=("rid",),
+    sort_by="rid",
+)
+YEAR_MAPS = Table(
+    "year_maps", "year int, chunk_no bigint, counts map<string,bigint>", partition_by=("year",)
 )
 CONTRIBUTOR_SKETCHES = Table("contributor_sketches", "dump_no int, year int, sketch binary")
 
 
 def store_year_counts(history: DataFrame, store: Store) -> None:
     """Count the history per year and contributor, unless the store already has those counts."""
-    counts = contributor_counts_per_year(history).withColumnRenamed("n_revisions", "n_stored")
-    store.create(YEAR_COUNTS, counts.withColumn("n_added", F.lit(0)))
+    counts = years.contributor_counts_per_year(history).withColumnRenamed("n_revisions", "n_stored")
+    if YEAR_COUNTS.name not in store.manifest().tables:
+        with store.commit() as commit:
+            commit.replace(YEAR_COUNTS, counts.withColumn("n_added", F.lit(0)))
+            commit.replace(COUNTED_IDS, history.select("rid").distinct())
 
 
-def refresh_year_counts(
-    feed: DataFrame, history: DataFrame, store: Store, increments: int = 1
-) -> DataFrame:
-    """Add the delivered revisions that ``history`` lacks to the stored counts, and return those.
+def refresh_year_counts(feed: DataFrame, store: Store, increments: int = 1) -> DataFrame:
+    """Add the delivered revisions that the history lacked to the stored counts, and return those.
 
     A revision counts once, as its first delivery describes it. ``ADDED_REVISIONS`` remembers which
-    that was, so deliveries may be repeated or come out of order. The feed is committed in that
-    many ``increments``, and a stopped run keeps those it finished. Only the history's ids are read.
+    that was, so deliveries may be repeated or come out of order. The feed is committed in that many
+    ``increments``, and a stopped run keeps those it finished. Only the stored ids and counts near
+    the delivered ones are read.
     """
     delivered = with_year(usable_deliveries(feed)).select("rid", "delivery_id", *YEAR_COUNTS.key)
-    known = history.select("rid").distinct().join(delivered.select("rid").distinct(), "rid", "semi")
+    known = store.read_near(COUNTED_IDS, delivered)
     unknown = first_deliveries(delivered, ["rid"]).join(known, "rid", "left_anti")
     with scratch_scope():
         for increment in _in_increments(unknown, increments):
-            compared = with_held(increment, store.read(ADDED_REVISIONS), ["rid"])
+            compared = with_held(increment, store.read_near(ADDED_REVISIONS, increment), ["rid"])
             earliest = compared.where("held IS NULL OR delivery_id < held.delivery_id")
             winners = snapshot(earliest, "additions")
             if winners.n_rows:
-                changed = recount(store.read(YEAR_COUNTS), winners.rows, YEAR_COUNTS.key, "n_added")
+                counts = store.read_near(YEAR_COUNTS, winners.rows, both_versions("contributor"))
+                changed = recount(counts, winners.rows, YEAR_COUNTS.key, "n_added")
                 with store.commit() as commit:
                     commit.upsert(YEAR_COUNTS, changed)
                     commit.upsert(ADDED_REVISIONS, winners.rows)
@@ -61,6 +72,24 @@ def read_year_counts(store: Store) -> DataFrame:
     return store.read(YEAR_COUNTS).where(total > 0).withColumn("n_revisions", total)
 
 
+def store_year_maps(revisions: DataFrame, store: Store) -> None:
+    """Replace ``YEAR_MAPS`` with each year's maps from contributor to number of revisions."""
+    with scratch_scope(), store.commit() as commit:
+        commit.replace(YEAR_MAPS, years.as_count_maps(years.contributor_counts_per_year(revisions)))
+
+
+def compare_year_maps(store: Store, keys_year: int, entries_year: int) -> DataFrame:
+    """Everyone in two stored years: whether they are ``in_keys`` of one, and the other's count.
+
+    Only those two years' maps are read. ``n_revisions`` is null for someone without an entry.
+    """
+    maps, year = store.read(YEAR_MAPS), F.col("year")
+    keys = years.explode_map_keys(maps.where(year == keys_year))
+    entries = years.explode_map_entries(maps.where(year == entries_year)).drop("year")
+    either = keys.join(entries, "contributor", "full")
+    return either.select("contributor", year.isNotNull().alias("in_keys"), "n_revisions")
+
+
 def store_contributor_sketches(revisions: DataFrame, store: Store) -> None:
     """Merge the contributors of ``revisions`` into the stored sketch of each dump and year."""
     sketches = store.read(CONTRIBUTOR_SKETCHES).unionByName(contributor_sketches(revisions))

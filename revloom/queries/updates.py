@@ -4,9 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revloom.plans import merges, summaries
 from revloom.queries.common import new_store
-from revloom.queries.sql_parts import EXPORTED_RECORDS, REVISION_ROWS, USABLE_DELIVERIES, parsed_sql
+from revloom.queries.sql_parts import (
+    EXPORTED_RECORDS,
+    REVISION_ROWS,
+    USABLE_DELIVERIES,
+    flat_sql,
+    parsed_sql,
+)
 from revloom.sources.tables import on_all_cores, read_articles, read_revisions, read_table
 
+_LATEST_EXPORTS = f"""
+    SELECT dump_no, aid, title, revisions, file_id
+    FROM {parsed_sql(EXPORTED_RECORDS)} WHERE status = 'ok' AND aid <> -1
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY dump_no, aid ORDER BY received_at DESC, file_id DESC, piece DESC)"""
+
 
 def merge_exports_into_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles after the pages in the export files have been upserted."""
@@ -17,11 +29,7 @@ def merge_exports_into_articles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 MERGE_EXPORTS_INTO_ARTICLES_SQL = f"""
-WITH winners AS (
-    SELECT dump_no, aid, title, revisions, file_id
-    FROM {parsed_sql(EXPORTED_RECORDS)} WHERE status = 'ok' AND aid <> -1
-    QUALIFY 1 = row_number()
-        OVER (PARTITION BY dump_no, aid ORDER BY received_at DESC, file_id DESC, piece DESC))
+WITH winners AS ({_LATEST_EXPORTS})
 SELECT * FROM winners
 UNION ALL
 SELECT dump_no, aid, coalesce(title, ''),
@@ -29,6 +37,29 @@ SELECT dump_no, aid, coalesce(title, ''),
 FROM articles ANTI JOIN winners USING (dump_no, aid)"""
 
 
+def diff_stored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exported articles are new or renamed, and how their revisions have changed."""
+    files = on_all_cores(read_table(spark, data_dir, "export_files"))
+    return merges.diff_exports(files, read_articles(spark, data_dir))
+
+
+DIFF_STORED_ARTICLES_SQL = f"""
+WITH winners AS MATERIALIZED ({_LATEST_EXPORTS}),
+versions AS (
+    SELECT dump_no, aid, rid,
+        list_sort(list(DISTINCT (contributor, ts)) FILTER (file_id IS NOT NULL)) AS fresh,
+        list_sort(list(DISTINCT (contributor, ts)) FILTER (file_id IS NULL)) AS held
+    FROM {flat_sql("(FROM winners UNION ALL BY NAME FROM articles)")}
+    WHERE rid <> -1 GROUP BY ALL),
+titles AS (SELECT dump_no, aid, list(coalesce(title, '')) AS titles FROM articles GROUP BY ALL)
+SELECT dump_no, aid, file_id, title, titles IS NULL AS is_new,
+    coalesce(NOT list_contains(titles, title), false) AS renamed,
+    count(rid) FILTER (held IS NULL) AS n_added, count(rid) FILTER (fresh IS NULL) AS n_removed,
+    count(rid) FILTER (fresh <> held) AS n_altered, count(rid) FILTER (fresh = held) AS n_same
+FROM winners LEFT JOIN titles USING (dump_no, aid) LEFT JOIN versions USING (dump_no, aid)
+GROUP BY ALL"""
+
+
 def merge_feed_into_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat revisions after the feed's new and corrected ones have been upserted."""
     store = new_store(spark, "revisions")
@@ -48,10 +79,10 @@ FROM {REVISION_ROWS} ANTI JOIN winners USING (dump_no, rid)"""
 
 def refresh_year_counts(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """The counts per year and contributor after the feed has been added in several increments."""
-    store, history = new_store(spark, "counts"), read_revisions(spark, data_dir)
-    summaries.store_year_counts(history, store)
+    store = new_store(spark, "counts")
+    summaries.store_year_counts(read_revisions(spark, data_dir), store)
     feed = read_table(spark, data_dir, "revision_feed")
-    return summaries.refresh_year_counts(feed, history, store, increments)
+    return summaries.refresh_year_counts(feed, store, increments)
 
 
 REFRESH_YEAR_COUNTS_SQL = f"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from revloom.operators import chunks, measures, years
 from revloom.operators.filters import filter_by_key
-from revloom.queries.common import CONTRIBUTOR, YEAR
+from revloom.plans import summaries
+from revloom.queries.common import CONTRIBUTOR, YEAR, new_store
 from revloom.queries.sql_parts import REVISION_ROWS
 from revloom.sources.tables import fill_blanks, read_revisions, read_table
 
@@ -82,6 +83,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY contributor) - 1 A
 GROUP BY ALL"""
 
 
+def query_year_maps(
+    spark: SparkSession, data_dir: str, keys_year: int = 2014, entries_year: int = YEAR
+) -> DataFrame:
+    """One year's contributors beside another year's counts, both taken from stored maps."""
+    store = new_store(spark, "maps")
+    summaries.store_year_maps(read_revisions(spark, data_dir), store)
+    return summaries.compare_year_maps(store, keys_year, entries_year)
+
+
+QUERY_YEAR_MAPS_SQL = f"""
+SELECT contributor, bool_or(year = 2014) AS in_keys,
+    nullif(count(*) FILTER (year = {YEAR}), 0) AS n_revisions
+FROM {REVISION_ROWS} WHERE year IN ({YEAR}, 2014) GROUP BY contributor"""
+
+
 def contributor_revisions_in_year(
     spark: SparkSession, data_dir: str, contributor: str = CONTRIBUTOR, year: int = YEAR
 ) -> DataFrame:

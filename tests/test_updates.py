@@ -2,17 +2,18 @@
 
 from pyspark.sql import functions as F
 
+from revloom.functions.instants import in_year
 from revloom.plans import merges, summaries
 from revloom.queries import updates
 from revloom.queries.sql_parts import EXPORTED_RECORDS, parsed_sql
 from revloom.sources.feed import BROKEN_DELIVERIES
 from revloom.sources.tables import read_articles, read_revisions, read_table
-from tests.support import assert_matches_sql, bag, stop_at_commit
+from tests.support import assert_matches_sql, bag, plan_of, rows, stop_at_commit
 
 
-def out_of_order(rows, column):
+def out_of_order(table, column):
     """Three interleaved parts of the rows, and the first of them once more."""
-    return [rows.where(F.pmod(F.hash(column), F.lit(3)) == part) for part in (2, 0, 1, 2)]
+    return [table.where(F.pmod(F.hash(column), F.lit(3)) == part) for part in (2, 0, 1, 2)]
 
 
 def test_exports(spark, odd_dir, store):
@@ -25,6 +26,7 @@ def test_exports(spark, odd_dir, store):
 
     for part in out_of_order(files, "file_id"):
         merged = merges.merge_exports(part, store).drop("received_at", "piece")
+    assert "Join" not in plan_of(merged)
     assert_matches_sql(merged, odd_dir, updates.MERGE_EXPORTS_INTO_ARTICLES_SQL)
     rejected = f"""SELECT file_id, page_xml FROM {parsed_sql(EXPORTED_RECORDS)}
         WHERE status LIKE 'bad%' OR (status = 'ok' AND aid = -1)"""
@@ -40,12 +42,14 @@ def test_feed(spark, odd_dir, store):
         merges.merge_feed(feed, store)
     assert bag(store.read(merges.MERGED_REVISIONS)) == bag(before)
 
-    first, *rest = out_of_order(feed, "delivery_id")
-    assert set(before.inputFiles()) < set(merges.merge_feed(first, store).inputFiles())
-    with store.commit() as commit:
-        commit.compact(merges.MERGED_REVISIONS)
-    for part in rest:
+    corrections = feed.where(in_year("ts", 2013)).join(before, ["dump_no", "rid"], "left_semi")
+    of_other_years = before.where("year != 2013")
+    of_one_year = corrections.join(of_other_years, ["dump_no", "rid"], "left_anti")
+    rewritten = set(before.inputFiles()) - set(merges.merge_feed(of_one_year, store).inputFiles())
+    assert rewritten and all("year=2013" in name for name in rewritten)
+    for part in out_of_order(feed, "delivery_id"):
         merged = merges.merge_feed(part, store)
+    assert "Join" not in plan_of(merged)
     assert_matches_sql(merged, odd_dir, updates.MERGE_FEED_INTO_REVISIONS_SQL)
     broken = "FROM revision_feed WHERE rid IS NULL OR ts IS NULL"
     assert_matches_sql(store.read(BROKEN_DELIVERIES), odd_dir, broken)
@@ -56,9 +60,21 @@ def test_year_counts(spark, odd_dir, store):
     summaries.store_year_counts(history, store)
     parts = out_of_order(feed, "delivery_id")
     with stop_at_commit(2):
-        summaries.refresh_year_counts(parts[0], history, store, increments=2)
+        summaries.refresh_year_counts(parts[0], store, increments=2)
     assert summaries.read_year_counts(store).where("n_added > 0").count() > 0
 
     for part in parts:
-        counts = summaries.refresh_year_counts(part, history, store)
+        counts = summaries.refresh_year_counts(part, store)
     assert_matches_sql(counts, odd_dir, updates.REFRESH_YEAR_COUNTS_SQL)
+
+
+def test_stored_years_that_span_several_maps(spark, store):
+    revisions = spark.range(240_000).selectExpr(
+        "concat('user', if(id < 120000, id, id - 100000)) AS contributor",
+        "make_timestamp(if(id < 120000, 2013, 2014), 6, 1, 0, 0, 0) AS ts",
+    )
+    summaries.store_year_maps(revisions, store)
+    assert store.read(summaries.YEAR_MAPS).count() == 4
+    compared = summaries.compare_year_maps(store, keys_year=2014, entries_year=2013)
+    tally = set(rows(compared.groupBy("in_keys", "n_revisions").count()))
+    assert tally == {(False, 1, 20_000), (True, 1, 100_000), (True, None, 20_000)}
