@@ -5,6 +5,9 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+# Unlike Spark's default encoding, this one has statistics that scans can skip by.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Live jobs accept rows however late, so their state only grows: keep it on disk, not on the heap,
 # and checkpoint only what a batch changed.
 STREAMING_SETTINGS = {
@@ -13,6 +16,7 @@ STREAMING_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **_SKIPPABLE_TIMES,
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -22,8 +26,7 @@ def build_session(name: str = "revloom") -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
-        # Unlike Spark's default encoding, this one has statistics that scans can skip by.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config(map=_SKIPPABLE_TIMES)
         .getOrCreate()
     )
 

@@ -18,13 +18,14 @@ def watch_feed(spark: SparkSession, location: str, files_per_batch: int | None =
 
 def usable_deliveries(feed: DataFrame) -> DataFrame:
     """The deliveries that say which revision they are about and when it was made."""
-    return fill_blanks(feed.where(_is_usable()))
+    return fill_blanks(feed.where(is_usable()))
 
 
 def broken_deliveries(feed: DataFrame) -> DataFrame:
     """The other deliveries, unchanged."""
-    return feed.where(~_is_usable())
+    return feed.where(~is_usable())
 
 
-def _is_usable() -> Column:
+def is_usable() -> Column:
+    """Whether a delivery has a revision id and a time."""
     return F.col("rid").isNotNull() & F.col("ts").isNotNull()

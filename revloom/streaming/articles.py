@@ -1,14 +1,16 @@
 """Live jobs that watch for articles drawing attention."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
-from revloom.operators.deliveries import with_held
+from revloom.functions.instants import HOUR, period_no
 from revloom.sources.feed import usable_deliveries
 from revloom.sources.scratch import snapshot
 from revloom.sources.store import Commit, Store, Table
-from revloom.streaming.distinct import distinct_counts, first_sightings
+from revloom.streaming.distinct import first_sightings
 from revloom.streaming.job import LiveJob
 
 HOT_WINDOWS = Table(
@@ -17,33 +19,37 @@ HOT_WINDOWS = Table(
     "n_contributors bigint",
     key=("aid", "window_start"),
 )
-ARTICLE_COUNTS = Table(
-    "article_counts",
-    "aid bigint, n_stored bigint, n_revisions bigint, n_contributors bigint, lifted boolean",
+STORED_EDITS = Table("stored_edits", "aid bigint, rid bigint, contributor string")
+STORED_COUNTS = Table("stored_counts", "aid bigint, n_stored bigint, n_stored_contributors bigint")
+LIFTED_ARTICLES = Table(
+    "lifted_articles",
+    "aid bigint, n_stored bigint, n_revisions bigint, n_contributors bigint",
     key=("aid",),
+    sort_by="aid",
 )
 ALERTS = Table("alerts", "aid bigint, n_revisions bigint, n_contributors bigint")
 
-# An article's counts, and the columns whose distinct values they count.
-_COUNTED = {"n_revisions": "rid", "n_contributors": "contributor"}
-
 
 def flag_hot_articles(
     job: LiveJob,
     feed: DataFrame,
     min_revisions: int = 5,
-    length: str = "1 hour",
-    slide: str = "15 minutes",
+    length: int = HOUR,
+    slide: int = HOUR // 4,
 ) -> None:
-    """Keep in ``HOT_WINDOWS`` the sliding windows in which an article got many revisions."""
-    windowed = usable_deliveries(feed).withColumn("window", F.window("ts", length, slide))
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    counts = distinct_counts(
-        windowed.withColumns(bounds),
-        ["aid", *bounds],
-        n_revisions=F.col("rid"),
-        n_contributors=F.col("contributor"),
+    """Keep in ``HOT_WINDOWS`` the sliding windows in which an article got many revisions.
+
+    ``length`` and ``slide`` are in seconds. Deliveries are deduplicated within the steps that all
+    windows are made of, which also spreads them over the cluster before they are multiplied.
+    """
+    step = math.gcd(length, slide)
+    step_start = F.timestamp_seconds(period_no("ts", step) * step)
+    sighted = _sightings(usable_deliveries(feed).withColumn("step", step_start), "step")
+    window = F.window("step", f"{length} seconds", f"{slide} seconds").alias("window")
+    windowed = sighted.select("*", window).selectExpr(
+        "aid", "window.start AS window_start", "window.end AS window_end", "rid", "contributor"
     )
+    counts = windowed.dropDuplicates().groupBy("aid", "window_start", "window_end").agg(*_counts())
     job.keep_current(HOT_WINDOWS, counts.where(F.col("n_revisions") >= min_revisions))
 
 
@@ -56,58 +62,44 @@ def alert_active_articles(
 ) -> None:
     """Write one of the ``ALERTS`` when the feed lifts an article over both thresholds.
 
-    ``ARTICLE_COUNTS`` starts from the flat revisions in ``history``. A batch then adds those of its
-    revision ids and contributors that neither the history nor an earlier batch had for an article.
+    The flat revisions in ``history`` enter the stream's state with its first batch and are never
+    read again. A later batch only looks up its own revision ids and contributors there.
     """
-    job.store.create(ARTICLE_COUNTS, _stored_counts(history))
+    store, stored = job.store, {"n_stored": "rid", "n_stored_contributors": "contributor"}
+    distinct_counts = [F.count_distinct(column).alias(name) for name, column in stored.items()]
+    store.create(STORED_EDITS, history)
+    store.create(STORED_COUNTS, store.read(STORED_EDITS).groupBy("aid").agg(*distinct_counts))
 
-    def is_active(counts: Column) -> Column:
-        enough_revisions = or_zero(counts["n_revisions"]) >= min_revisions
-        return enough_revisions & (or_zero(counts["n_contributors"]) >= min_contributors)
+    def is_active(n_revisions: str, n_contributors: str) -> Column:
+        return (F.col(n_revisions) >= min_revisions) & (F.col(n_contributors) >= min_contributors)
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        gains = _gains(snapshot(batch, "sightings").rows, history)
-        totals = with_held(gains, job.store.read(ARTICLE_COUNTS), ["aid"]).withColumns(
-            {name: F.col(name) + or_zero(f"held.{name}") for name in _COUNTED}
-        )
-        crosses = is_active(F.struct(*_COUNTED)) & ~is_active(F.col("held"))
-        changed = totals.select(
-            "aid",
-            or_zero("held.n_stored").alias("n_stored"),
-            *_COUNTED,
-            (crosses | F.col("held.lifted").eqNullSafe(True)).alias("lifted"),
-            crosses.alias("crosses"),
-        )
-        updated = snapshot(changed, "article-counts", n_alerts=F.count_if("crosses"))
-        commit.upsert(ARTICLE_COUNTS, updated.rows)
-        if updated.metrics["n_alerts"]:
-            commit.append(ALERTS, updated.rows.where("crosses"))
-
-    values = {column: F.col(column) for column in _COUNTED.values()}
-    job.run(ALERTS.name, first_sightings(usable_deliveries(feed), ["aid"], **values), write)
+        lifted = snapshot(batch, "lifted")
+        if lifted.n_rows:
+            known = store.read_near(LIFTED_ARTICLES, lifted.rows)
+            commit.append(ALERTS, lifted.rows.join(known, "aid", "left_anti"))
+            commit.upsert(LIFTED_ARTICLES, lifted.rows)
+
+    delivered = usable_deliveries(feed).select(STORED_EDITS.columns())
+    totals = (
+        _sightings(delivered.unionByName(store.replay(STORED_EDITS)))
+        .unionByName(store.replay(STORED_COUNTS), allowMissingColumns=True)
+        .groupBy("aid")
+        .agg(*_counts(), *(or_zero(F.max(name)).alias(name) for name in stored))
+    )
+    is_lifted = is_active("n_revisions", "n_contributors") & ~is_active(*stored)
+    job.run(ALERTS.name, totals.where(is_lifted), write)
 
 
 def lifted_articles(store: Store) -> DataFrame:
     """The articles that were alerted on, with their counts as they are now."""
-    return store.read(ARTICLE_COUNTS).where("lifted").drop("lifted")
-
-
-def _stored_counts(history: DataFrame) -> DataFrame:
-    counts = [F.count_distinct(column).alias(name) for name, column in _COUNTED.items()]
-    at_start = {"n_stored": F.col("n_revisions"), "lifted": F.lit(False)}
-    return history.groupBy("aid").agg(*counts).withColumns(at_start)
+    return store.read(LIFTED_ARTICLES)
 
 
-def _gains(sightings: DataFrame, history: DataFrame) -> DataFrame:
-    """By how much the sightings raise each article's counts."""
-    rids, names = (_not_in(history, sightings, column) for column in _COUNTED.values())
-    counts = [F.count(column).alias(name) for name, column in _COUNTED.items()]
-    return rids.unionByName(names, allowMissingColumns=True).groupBy("aid").agg(*counts)
+def _sightings(edits: DataFrame, *keys: str) -> DataFrame:
+    values = {name: F.col(name) for name in ("rid", "contributor")}
+    return first_sightings(edits, ["aid", *keys], **values)
 
 
-def _not_in(history: DataFrame, sightings: DataFrame, column: str) -> DataFrame:
-    """The sighted values of a column that the history does not have for their article."""
-    key = ["aid", column]
-    sighted = sightings.select(key).where(F.col(column).isNotNull())
-    known = history.select(key).distinct().join(sighted, key, "left_semi")
-    return sighted.join(known, key, "left_anti")
+def _counts() -> list[Column]:
+    return [F.count("rid").alias("n_revisions"), F.count("contributor").alias("n_contributors")]

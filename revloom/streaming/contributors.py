@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.operators.deliveries import latest_versions, newer_than_held, recount
+from revloom.operators.deliveries import both_versions, latest_versions, newer_than_held, recount
 from revloom.operators.ranking import top_k
 from revloom.sources.feed import usable_deliveries
 from revloom.sources.scratch import snapshot
@@ -15,8 +15,15 @@ COMMON_CONTRIBUTORS = Table(
     "contributor string, left_first_ts timestamp, right_first_ts timestamp, detected_at timestamp",
     key=("contributor",),
 )
-CREDITS = Table("credits", "rid bigint, delivery_id bigint, contributor string", key=("rid",))
-CREDIT_COUNTS = Table("credit_counts", "contributor string, n_revisions bigint", ("contributor",))
+CREDITS = Table(
+    "credits", "rid bigint, delivery_id bigint, contributor string", key=("rid",), sort_by="rid"
+)
+CREDIT_COUNTS = Table(
+    "credit_counts",
+    "contributor string, n_revisions bigint",
+    key=("contributor",),
+    sort_by="contributor",
+)
 RANKING = Table("ranking", "place int, contributor string, n_revisions bigint")
 
 
@@ -51,13 +58,23 @@ def rank_contributors(job: LiveJob, feed: DataFrame, k: int = 3) -> None:
     def write(batch: DataFrame, commit: Commit) -> None:
         version = ["delivery_id"]
         latest = snapshot(latest_versions(batch, CREDITS.key, version), "deliveries").rows
-        winners = newer_than_held(latest, job.store.read(CREDITS), CREDITS.key, version)
-        winners = snapshot(winners, "credits").rows
-        changed = recount(job.store.read(CREDIT_COUNTS), winners, ["contributor"], "n_revisions")
+        held = job.store.read_near(CREDITS, latest)
+        winners = snapshot(newer_than_held(latest, held, CREDITS.key, version), "credits").rows
+        counts = job.store.read_near(CREDIT_COUNTS, winners, both_versions("contributor"))
+        changed = snapshot(recount(counts, winners, ["contributor"], "n_revisions"), "counts").rows
         commit.upsert(CREDITS, winners)
         commit.upsert(CREDIT_COUNTS, changed, deleted=F.col("n_revisions") == 0)
-        leaders = top_k(commit.read(CREDIT_COUNTS), k, "n_revisions", ["contributor"])
-        commit.replace(RANKING, leaders)
+        contenders = _contenders(commit, changed, k)
+        commit.replace(RANKING, top_k(contenders, k, "n_revisions", ["contributor"]))
 
     delivered = usable_deliveries(feed).select("rid", "delivery_id", "contributor")
     job.run(RANKING.name, delivered, write)
+
+
+def _contenders(commit: Commit, changed: DataFrame, k: int) -> DataFrame:
+    """While ``k`` leaders hold their ground, only a contributor who ``changed`` can pass them."""
+    leaders = commit.read(RANKING).drop("place")
+    updated = leaders.join(changed.withColumnRenamed("n_revisions", "n_now"), "contributor", "left")
+    if updated.where("n_now IS NULL OR n_now >= n_revisions").count() < k:
+        return commit.read(CREDIT_COUNTS)
+    return updated.where("n_now IS NULL").drop("n_now").unionByName(changed)

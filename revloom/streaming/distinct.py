@@ -6,6 +6,7 @@ thus spread over all partitions, and a batch costs the same however much came be
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ def _thinned(rows: DataFrame) -> DataFrame:
 
     def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            fields = pa.table(batch).flatten()
+            numbered = fields.append_column("_row", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(fields.column_names, use_threads=False)
+            yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].to_numpy())
 
     return rows.mapInArrow(drop_repeats, rows.schema.toNullable())

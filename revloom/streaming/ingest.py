@@ -1,18 +1,21 @@
 """Live jobs that turn arriving files and deliveries into tables of revisions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revloom.operators.articles import flatten_revisions
 from revloom.operators.deliveries import first_deliveries
-from revloom.sources.dumps import BAD_RECORDS, load_records, with_file_numbers
-from revloom.sources.feed import BROKEN_DELIVERIES, broken_deliveries, usable_deliveries
+from revloom.sources import dumps
+from revloom.sources.dumps import BAD_RECORDS, EXPORT_NAME
+from revloom.sources.feed import BROKEN_DELIVERIES, broken_deliveries, is_usable, usable_deliveries
+from revloom.sources.scratch import snapshot
 from revloom.sources.store import Commit, Table
 from revloom.streaming.job import LiveJob
 
 EXPORTED_REVISIONS = Table(
     "exported_revisions",
     "file_id bigint, dump_no int, aid bigint, title string, pos int, rid bigint, "
-    "contributor string, ts timestamp",
+    "contributor string, ts timestamp, file_name string",
 )
 UNIQUE_REVISIONS = Table(
     "unique_revisions",
@@ -22,27 +25,40 @@ UNIQUE_REVISIONS = Table(
 )
 
 
-def ingest_exports(job: LiveJob, records: DataFrame) -> None:
+def ingest_exports(job: LiveJob, records: DataFrame, name_pattern: str = EXPORT_NAME) -> None:
     """Append the revisions in a stream of export files (``watch_pages``) to ``EXPORTED_REVISIONS``.
 
-    Bad records go to ``BAD_RECORDS`` in the same commit.
+    A file's path tells its dump and its id, by the two groups of ``name_pattern``. Bad records go
+    to ``BAD_RECORDS`` in the same commit, and so do all records of a file that is named otherwise.
     """
+    misnamed = F.col("dump_no").isNull() | F.col("file_id").isNull()
+    verdict = {"status": F.lit(dumps.BAD_FILE_NAME), "bad_value": F.col("file_name")}
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        loaded = load_records(batch)
+        parsed = dumps.parse_pages(batch).withColumns(
+            {name: F.when(misnamed, bad).otherwise(F.col(name)) for name, bad in verdict.items()}
+        )
+        loaded = dumps.load_parsed(parsed)
         commit.append(EXPORTED_REVISIONS, flatten_revisions(loaded.articles))
         if loaded.n_bad_records:
             commit.append(BAD_RECORDS, loaded.bad_records)
 
-    job.run(EXPORTED_REVISIONS.name, with_file_numbers(records), write)
+    job.run(EXPORTED_REVISIONS.name, dumps.with_file_numbers(records, name_pattern), write)
 
 
 def deduplicate_feed(job: LiveJob, feed: DataFrame) -> None:
     """Keep each revision once in ``UNIQUE_REVISIONS``, as its first delivery describes it.
 
     The first delivery is the one with the least id, even if it is read later than another.
-    Deliveries without a revision id or time go to ``BROKEN_DELIVERIES``.
+    Deliveries without a revision id or time go to ``BROKEN_DELIVERIES`` in the same commit.
     """
-    delivered = usable_deliveries(feed).drop("arrived_at")
-    job.keep_current(UNIQUE_REVISIONS, first_deliveries(delivered, ["rid"]))
-    job.keep_current(BROKEN_DELIVERIES, broken_deliveries(feed))
+
+    def write(batch: DataFrame, commit: Commit) -> None:
+        changed = snapshot(batch, "deliveries", n_broken=F.count("broken_id"))
+        commit.upsert(UNIQUE_REVISIONS, usable_deliveries(changed.rows))
+        if changed.metrics["n_broken"]:
+            commit.upsert(BROKEN_DELIVERIES, broken_deliveries(changed.rows))
+
+    # A broken delivery competes with no other.
+    keyed = feed.withColumn("broken_id", F.when(~is_usable(), F.col("delivery_id")))
+    job.run(UNIQUE_REVISIONS.name, first_deliveries(keyed, ["rid", "broken_id"]), write)

@@ -2,65 +2,117 @@
 
 A late revision can extend a session or join two of them, however old they are. Spark's session
 windows would either drop it or emit every session again with each batch. Instead, a batch reopens
-just the stored sessions that it comes near, and cuts their edits and its own into sessions anew.
+just the stored sessions that it comes near and adds its new edits to their counts. The earlier
+edits of a session are not read again, so a bot that never pauses costs no more than anyone else.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.instants import HOUR, period_no
+from revloom.functions.expressions import or_zero
+from revloom.functions.instants import HOUR, MICROS_PER_SECOND, micros_between, period_no
 from revloom.operators.filters import attributed
-from revloom.operators.sessions import sessions_of
 from revloom.skew.joins import salted_join
 from revloom.sources.feed import usable_deliveries
 from revloom.sources.scratch import snapshot
-from revloom.sources.store import Commit, Table
+from revloom.sources.store import Commit, Store, Table
 from revloom.streaming.job import LiveJob
 
 SESSIONS = Table(
     "sessions",
     "contributor string, first_ts timestamp, last_ts timestamp, n_revisions bigint",
     key=("contributor", "first_ts"),
+    sort_by="last_ts",
 )
-SESSION_EDITS = Table("session_edits", "contributor string, ts timestamp, rid bigint")
+SESSION_EDITS = Table(
+    "session_edits", "contributor string, ts timestamp, rid bigint", sort_by="rid"
+)
+# The few edits whose revision was also delivered with another time.
+RETIMED_EDITS = Table("retimed_edits", SESSION_EDITS.ddl)
+
+_REVISION = ["contributor", "rid"]
 
 
 def build_sessions(job: LiveJob, feed: DataFrame, max_break: int = HOUR) -> None:
     """Keep ``SESSIONS`` current; a break of more than ``max_break`` seconds ends a session."""
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        edits = arrived = snapshot(batch.distinct(), "edits")
-        reopened = snapshot(_near(job.store.read(SESSIONS), arrived.rows, max_break), "reopened")
-        if reopened.n_rows:
-            earlier = _edits_of(reopened.rows, job.store.read(SESSION_EDITS), max_break)
-            edits = snapshot(arrived.rows.unionByName(earlier), "edits")
-        sessions = sessions_of(edits.rows, max_break, n_revisions="rid")
-        # A reopened session whose start no new session shares is left without values: it is gone.
-        changes = (
-            sessions.unionByName(reopened.rows.select(*SESSIONS.key), allowMissingColumns=True)
-            .groupBy(*SESSIONS.key)
-            .agg(F.max("last_ts").alias("last_ts"), F.max("n_revisions").alias("n_revisions"))
+        edits = _record_new_edits(batch, job.store, commit)
+        # A period is as long as a break, so its edits belong to one session.
+        periods = edits.groupBy("contributor", period_no("ts", max_break).alias("period")).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n")
         )
-        commit.upsert(SESSIONS, changes, deleted=F.col("last_ts").isNull())
-        commit.append(SESSION_EDITS, arrived.rows)
+        reopened = snapshot(_sessions_near(periods, job.store, max_break), "reopened").rows
+        held = _with_surplus(reopened, job.store.read(RETIMED_EDITS), max_break)
+        held = held.withColumn("n", F.col("n_revisions") + F.col("surplus"))
+        joined = _joined(held.unionByName(periods, allowMissingColumns=True), max_break)
+        sessions = _with_surplus(joined, commit.read(RETIMED_EDITS), max_break)
+
+        # A reopened session whose start no new session shares is left without a count: it is gone.
+        n_revisions = F.max(F.col("n") - F.col("surplus")).alias("n_revisions")
+        both = sessions.unionByName(reopened, allowMissingColumns=True)
+        changes = both.groupBy(*SESSIONS.key).agg(F.max("last_ts").alias("last_ts"), n_revisions)
+        commit.upsert(SESSIONS, changes, deleted=F.col("n_revisions").isNull())
 
     delivered = attributed(usable_deliveries(feed)).select("contributor", "ts", "rid")
     job.run(SESSIONS.name, delivered, write)
 
 
-def _near(sessions: DataFrame, edits: DataFrame, max_break: int) -> DataFrame:
-    """The sessions that reach into the period of one of the edits, or into a period next to it."""
-    period = period_no("ts", max_break)
-    touched = edits.select("contributor", _periods(period - 1, period + 1)).distinct()
-    spans = sessions.select("*", _periods_spanned(max_break))
+def _record_new_edits(batch: DataFrame, store: Store, commit: Commit) -> DataFrame:
+    """Store and return the edits that no earlier batch had."""
+    arrived = snapshot(batch.distinct(), "edits").rows
+    known = store.read_near(SESSION_EDITS, arrived).join(arrived, _REVISION, "left_semi")
+    both = arrived.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+    edits = snapshot(both.groupBy(arrived.columns).agg(F.max("known").alias("known")), "edits")
+    new = edits.rows.where("known IS NULL")
+    commit.append(SESSION_EDITS, new)
+
+    repeated = edits.rows.groupBy(_REVISION).count().where("count > 1")
+    if not repeated.isEmpty():
+        retimed = salted_join(edits.rows, repeated, _REVISION, "left_semi", edits.n_rows)
+        commit.append(RETIMED_EDITS, retimed)
+    return new
+
+
+def _sessions_near(periods: DataFrame, store: Store, max_break: int) -> DataFrame:
+    """The stored sessions that reach into one of their contributor's periods, or one next to it."""
+
+    def reaches(first: int, last: int) -> Column:
+        start, end = (F.timestamp_seconds(F.lit(n * max_break)) for n in (first - 1, last + 2))
+        return (F.col("last_ts") >= start) & (F.col("first_ts") < end)
+
+    period = F.col("period")
+    touched = periods.select("contributor", _periods(period - 1, period + 1))
+    nearby = store.read_near(SESSIONS, periods, period, reaches)
+    spans = nearby.select("*", _periods_spanned(max_break))
     return spans.join(touched, ["contributor", "period"], "left_semi").drop("period").distinct()
 
 
-def _edits_of(sessions: DataFrame, edits: DataFrame, max_break: int) -> DataFrame:
-    """The sessions' edits. A period is as long as a break, so two sessions never share one."""
-    spans = sessions.select("contributor", _periods_spanned(max_break))
-    dated = edits.withColumn("period", period_no("ts", max_break))
-    return salted_join(dated, spans, ["contributor", "period"], "left_semi").drop("period")
+def _joined(parts: DataFrame, max_break: int) -> DataFrame:
+    """Join the parts with no long break between them. Nobody has more than two per period."""
+    in_order = Window.partitionBy("contributor").orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_break = micros_between(reached, "first_ts") > max_break * MICROS_PER_SECOND
+    extent = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    return (
+        parts.withColumn("after_break", after_break)
+        .withColumn("session_no", F.count_if("after_break").over(in_order))
+        .groupBy("contributor", "session_no")
+        .agg(*extent, F.sum("n").alias("n"))
+    )
+
+
+def _with_surplus(sessions: DataFrame, retimed: DataFrame, max_break: int) -> DataFrame:
+    """Add by how many each session's edits outnumber its revisions."""
+    spans = sessions.select(*SESSIONS.key, _periods_spanned(max_break))
+    surplus = (
+        retimed.withColumn("period", period_no("ts", max_break))
+        .join(spans, ["contributor", "period"])
+        .groupBy(*SESSIONS.key)
+        .agg((F.count_distinct("rid", "ts") - F.count_distinct("rid")).alias("surplus"))
+    )
+    counted = sessions.join(surplus, list(SESSIONS.key), "left")
+    return counted.withColumn("surplus", or_zero("surplus"))
 
 
 def _periods_spanned(max_break: int) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from revloom.functions.instants import DAY, HOUR, period_no, utc_date
 from revloom.operators.filters import with_year
 from revloom.sources.feed import usable_deliveries
+from revloom.sources.scratch import snapshot
 from revloom.sources.store import Commit, Table
-from revloom.streaming.distinct import distinct_counts
+from revloom.streaming.distinct import distinct_counts, first_sightings
 from revloom.streaming.job import LiveJob
 
 YEAR_TOTALS = Table(
@@ -42,17 +43,26 @@ def close_days(job: LiveJob, feed: DataFrame, grace: int = HOUR) -> None:
     def is_late(arrival: str) -> Column:
         return F.col(arrival) >= F.timestamp_seconds((period_no("ts", DAY) + 1) * DAY + grace)
 
-    delivered = usable_deliveries(feed).withColumn("day", utc_date("ts"))
-    revision = F.concat_ws("@", "rid", F.unix_micros("ts"))
-    counts = distinct_counts(
-        delivered, ["day"], n_all=revision, n_on_time=F.when(~is_late("arrived_at"), revision)
-    )
-    job.keep_current(DAILY_COUNTS, counts.withColumn("n_late", F.col("n_all") - F.col("n_on_time")))
-
-    def write_late(batch: DataFrame, commit: Commit) -> None:
-        commit.upsert(LATE_REVISIONS, batch, deleted=~is_late("arrived_at"))
+    def write(batch: DataFrame, commit: Commit) -> None:
+        changed = snapshot(batch, "closings").rows
+        days = changed.where("rid IS NULL").withColumn("n_late", F.expr("n_all - n_on_time"))
+        commit.upsert(DAILY_COUNTS, days)
+        commit.upsert(LATE_REVISIONS, changed.dropna(subset="rid"), deleted=~is_late("arrived_at"))
 
-    arrivals = delivered.groupBy("rid", "ts").agg(
-        F.min("arrived_at").alias("arrived_at"), F.max("arrived_at").alias("last_arrived_at")
+    revision = F.struct("rid", "ts")
+    sightings = first_sightings(
+        usable_deliveries(feed).withColumn("day", utc_date("ts")),
+        ["day"],
+        revision=revision,
+        on_time=F.when(~is_late("arrived_at"), revision),
+        arrival=F.struct("rid", "ts", "arrived_at"),
+    )
+    # Arrivals are grouped by revision. The other sightings have no arrival, and so go by day alone.
+    figures = sightings.groupBy("day", "arrival.rid", "arrival.ts").agg(
+        F.count("revision").alias("n_all"),
+        F.count("on_time").alias("n_on_time"),
+        F.min("arrival.arrived_at").alias("arrived_at"),
+        F.max("arrival.arrived_at").alias("last_arrived_at"),
     )
-    job.run(LATE_REVISIONS.name, arrivals.where(is_late("last_arrived_at")), write_late)
+    is_of_note = F.col("rid").isNull() | is_late("last_arrived_at")
+    job.run(DAILY_COUNTS.name, figures.where(is_of_note), write)

@@ -3,21 +3,32 @@
 import os
 import random
 import time
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from revloom.plans import summaries
 from revloom.queries import live
 from revloom.queries.sql_parts import USABLE_DELIVERIES, utc_sql
 from revloom.session import STREAMING_SETTINGS, streaming_session
 from revloom.sources.dumps import BAD_RECORDS, watch_pages
 from revloom.sources.feed import BROKEN_DELIVERIES, watch_feed
 from revloom.sources.store import Store
-from revloom.sources.tables import read_revisions
+from revloom.sources.tables import read_revisions, read_table
 from revloom.streaming import articles, contributors, ingest, sessions, totals
 from revloom.streaming.job import LiveJob
 from tests import made_up
-from tests.support import assert_matches_sql, at, bag, rows, setting, stop_at_commit
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    measured_work,
+    plan_of,
+    rows,
+    setting,
+    stop_at_commit,
+)
 
 LATE_REVISIONS_SQL = f"""
 SELECT rid, ts, min(arrived_at) AS arrived_at FROM {USABLE_DELIVERIES} GROUP BY rid, ts, day
@@ -135,6 +146,90 @@ def test_export_files_are_taken_in_exactly_once(spark, store, tmp_path):
     assert rows(store.read(BAD_RECORDS).select("dump_no", "status")) == [(2, "bad_timestamp")]
 
 
+def test_files_with_other_names_are_attributed_or_quarantined(spark, store, tmp_path, caplog):
+    made_up.write_file(tmp_path / "inbox/2/pages-history7.xml", made_up.SECOND_DUMP)
+    made_up.write_file(tmp_path / "inbox/stray.xml", made_up.SECOND_DUMP)
+    job, records = LiveJob(store), watch_pages(spark, str(tmp_path / "inbox"))
+    ingest.ingest_exports(job, records, name_pattern=r"/(\d+)/pages-history(\d+)")
+    job.wait()
+    files = store.read(ingest.EXPORTED_REVISIONS).groupBy("dump_no", "file_id", "file_name").count()
+    assert rows(files) == [(2, 7, f"file:{tmp_path}/inbox/2/pages-history7.xml", 4)]
+    set_aside = store.read(BAD_RECORDS).where("status = 'bad_file_name'").select("page_xml")
+    assert "".join(xml for (xml,) in rows(set_aside)) == made_up.SECOND_DUMP + "</page>"
+    assert "stray.xml" in caplog.text
+
+
+def steady_deliveries(spark, first, last):
+    """One revision a minute. A third are by a bot that never pauses, and on a single page."""
+    return spark.range(first, last).selectExpr(
+        "id AS delivery_id",
+        "timestamp_seconds(60 * id) AS arrived_at",
+        "1 AS dump_no",
+        "if(id % 3 = 0, 0, id div 5) AS aid",
+        "'' AS title",
+        "id AS rid",
+        "if(id % 3 = 0, 'Bot', concat('user', id div 2)) AS contributor",
+        "timestamp_seconds(60 * id) AS ts",
+    )
+
+
+def small_batch(spark, n_earlier):
+    """Nine new deliveries, and one from long ago once more."""
+    new = steady_deliveries(spark, n_earlier, n_earlier + 9)
+    return new.union(steady_deliveries(spark, 7, 8)).toArrow()
+
+
+@pytest.mark.parametrize(
+    "start",
+    [articles.alert_active_articles, sessions.build_sessions, contributors.rank_contributors],
+    ids=lambda start: start.__name__,
+)
+def test_a_small_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, start):
+    def rows_read(n_earlier):
+        history, folder = steady_deliveries(spark, 0, n_earlier), tmp_path / str(n_earlier)
+        more = [history] if start is articles.alert_active_articles else []
+        folder.mkdir()
+        feed = Feed(spark, folder, lambda job, stream: start(job, stream, *more))
+        feed.deliver(history.toArrow())
+        feed.run().wait()
+        feed.deliver(small_batch(spark, n_earlier))
+        with measured_work(spark) as work:
+            feed.run().wait()
+        return work.rows_read
+
+    assert rows_read(200_000) <= 2 * rows_read(20_000) < 40_000
+
+
+def test_a_small_refresh_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path):
+    def rows_read(n_earlier):
+        store = Store(spark, str(tmp_path / str(n_earlier)))
+        summaries.store_year_counts(steady_deliveries(spark, 0, n_earlier), store)
+        feed = spark.createDataFrame(small_batch(spark, n_earlier))
+        with measured_work(spark) as work:
+            counts = summaries.refresh_year_counts(feed, store)
+        assert rows(counts.groupBy().sum("n_added")) == [(9,)]
+        return work.rows_read
+
+    assert rows_read(200_000) <= 2 * rows_read(20_000) < 20_000
+
+
+@pytest.mark.parametrize("start", [ingest.deduplicate_feed, totals.close_days])
+def test_a_job_with_two_tables_is_one_stream_with_one_commit(spark, odd_dir, tmp_path, start):
+    feed = Feed(spark, tmp_path, start)
+    feed.deliver(pq.read_table(f"{odd_dir}/revision_feed.parquet"))
+    feed.run().wait()
+    manifest = feed.store.manifest()
+    assert (manifest.version, len(manifest.batches), len(manifest.tables)) == (1, 1, 2)
+
+
+def test_deliveries_are_spread_before_they_are_multiplied_into_windows(spark, odd_dir):
+    job = Mock()
+    articles.flag_hot_articles(job, read_table(spark, odd_dir, "revision_feed"))
+    top_down = plan_of(job.keep_current.call_args.args[1])
+    below_windows = top_down[top_down.index("Expand") : top_down.index("MapInArrow")]
+    assert "Exchange" in below_windows
+
+
 def test_a_streaming_session_keeps_the_callers_settings_and_changes_none(spark):
     chosen, *others = STREAMING_SETTINGS
     with setting(spark, chosen, "mine"), setting(spark, "spark.sql.shuffle.partitions", "3"):
