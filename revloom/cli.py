@@ -4,17 +4,19 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, date, datetime, time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.operators.articles import preview_articles
-from revloom.plans import exports, loads, merges, reports, summaries
+from revloom.plans import audits, exports, loads, merges, previews, reports, summaries
+from revloom.queries import predictions
 from revloom.queries.catalog import all_queries
 from revloom.session import build_session, streaming_session
 from revloom.sources import dumps
 from revloom.sources.feed import watch_feed
+from revloom.sources.folders import Folder
 from revloom.sources.scratch import scratch_scope
 from revloom.sources.store import Store
 from revloom.sources.tables import read_articles, read_revisions, read_table
@@ -36,6 +38,14 @@ _FEED_JOBS = {
     "sessions": sessions.build_sessions,
     "hot-articles": articles.flag_hot_articles,
 }
+_MODELS = {
+    "bots": predictions.classify_bots,
+    "returns": predictions.predict_contributor_return,
+    "forecasts": predictions.forecast_article_revisions,
+    "reverts": predictions.predict_reverted_edits,
+    "types": predictions.cluster_contributors,
+    "suggestions": predictions.recommend_articles,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -50,7 +60,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             if result is not None and arguments.output:
                 result.write.parquet(arguments.output)
             elif result is not None:
-                result.show(arguments.show, truncate=False)
+                _in_order_of_place(result).show(arguments.show, truncate=False)
     except (dumps.BadRecordsError, FileExistsError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
     except AnalysisException as error:
@@ -69,22 +79,33 @@ def report(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return answers.orderBy(F.length("question"), "question", ranked_by, "item")
 
 
+def year_report(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Answer the questions that depend on the year, for every year of two XML dumps."""
+    who, zone = arguments.contributor, arguments.zone
+    return reports.year_report(spark, *arguments.pair, who, zone, _on_bad(arguments)).sort("year")
+
+
 def top(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List the busiest contributors of each XML dump."""
-    found = reports.top_dump_contributors(spark, _dumps(arguments), arguments.k, _on_bad(arguments))
-    return found.orderBy("dump_no", "place")
+    return reports.top_dump_contributors(spark, _dumps(arguments), arguments.k, _on_bad(arguments))
 
 
 def compare(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List the contributors that two XML dumps share."""
-    return reports.compare_dumps(spark, *arguments.pair, arguments.year, _on_bad(arguments))
+    year, zone = arguments.year, arguments.zone
+    return reports.compare_dumps(spark, *arguments.pair, year, _on_bad(arguments), zone)
 
 
 def preview(spark: SparkSession, arguments: Arguments) -> None:
-    """Print each XML dump's article with the least id."""
-    parsed = dumps.parse_pages(dumps.scan_dumps(spark, _dumps(arguments)))
-    for first in sorted(preview_articles(dumps.articles_of(parsed)).collect()):
-        print(first.rendered)
+    """Print each XML dump's first article."""
+    for location in arguments.dumps:
+        print(previews.preview_files(spark, location) or f"{location} holds no article")
+
+
+def audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the XML files in a folder, and find the empty, cut-off and twice sent ones."""
+    store = Store(spark, arguments.store)
+    return audits.audit_files(arguments.folder, store, arguments.name_pattern).orderBy("file_name")
 
 
 def validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -135,6 +156,17 @@ def export_count(spark: SparkSession, arguments: Arguments) -> None:
     exports.export_contributor_year_count(spark, _dumps(arguments), who, year, *options)
 
 
+def export_rankings(spark: SparkSession, arguments: Arguments) -> None:
+    """Save the full rankings of articles and contributors of XML dumps as text."""
+    exports.export_rankings(spark, _dumps(arguments), *_export_options(arguments))
+
+
+def extract(spark: SparkSession, arguments: Arguments) -> None:
+    """Save one namespace's history before a day as smaller XML dumps."""
+    before, options = datetime.combine(arguments.before, time(), UTC), _export_options(arguments)
+    exports.extract_sub_dump(spark, _dumps(arguments), arguments.namespace, before, *options)
+
+
 def merge_exports(spark: SparkSession, arguments: Arguments) -> None:
     """Upsert the pages of export_files into a stored copy of articles."""
     store = Store(spark, arguments.store)
@@ -151,16 +183,16 @@ def merge_feed(spark: SparkSession, arguments: Arguments) -> None:
 
 def refresh_counts(spark: SparkSession, arguments: Arguments) -> None:
     """Add the new revisions of revision_feed to the stored counts per year and contributor."""
-    store, history = Store(spark, arguments.store), read_revisions(spark, arguments.data_dir)
-    summaries.store_year_counts(history, store)
-    feed = read_table(spark, arguments.data_dir, "revision_feed")
-    summaries.refresh_year_counts(feed, history, store)
+    store = Store(spark, arguments.store)
+    summaries.store_year_counts(read_revisions(spark, arguments.data_dir), store)
+    summaries.refresh_year_counts(read_table(spark, arguments.data_dir, "revision_feed"), store)
 
 
 def follow_exports(spark: SparkSession, arguments: Arguments) -> None:
     """Append the revisions of XML files that arrive in a folder to a table."""
     job = _live_job(spark, arguments)
-    ingest.ingest_exports(job, dumps.watch_pages(job.store.spark, arguments.folder))
+    records = dumps.watch_pages(job.store.spark, arguments.folder)
+    ingest.ingest_exports(job, records, arguments.name_pattern)
     job.wait()
 
 
@@ -179,6 +211,13 @@ def follow_activity(spark: SparkSession, arguments: Arguments) -> None:
     job.wait()
 
 
+def train(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Learn a model and predict with it, keeping its report and any saved model."""
+    if Folder(spark, arguments.run_folder).names():
+        raise FileExistsError(f"{arguments.run_folder} already holds a run")
+    return _MODELS[arguments.model](spark, arguments.data_dir, run_folder=arguments.run_folder)
+
+
 def query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
     return all_queries()[arguments.name](spark, arguments.data_dir)
@@ -195,9 +234,18 @@ _ARGUMENTS = _REPORT_NUMBERS | {
     "data_dir": {"help": "the folder that holds the input tables"},
     "folder": {"help": "the folder in which files arrive"},
     "job": {"choices": _FEED_JOBS},
+    "model": {"choices": _MODELS},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--contributor": {"required": True},
     "--year": {"type": int, "required": True},
+    "--zone": {"default": "UTC", "help": "the time zone in which years begin, such as Asia/Tokyo"},
+    "--namespace": {"default": "0"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "a UTC day, as 2014-01-01"},
+    "--name-pattern": {
+        "default": dumps.EXPORT_NAME,
+        "help": "a regular expression whose two groups find the dump and the file's id in its path",
+    },
+    "--run-folder": {"required": True, "help": "a new folder for the model and its report"},
     "--store": {"required": True, "help": "the folder for the job's tables"},
     "--data-dir": {"required": True, "help": "the folder for the new input tables"},
     "--target": {"required": True, "help": "the folder for the text files"},
@@ -212,10 +260,12 @@ _RESULT = ("--output", "--show")
 _BAD_RECORDS = ("--strict", "--quarantine")
 _EXPORT = ("dumps", "--target", "--overwrite", *_BAD_RECORDS)
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    report: ("pair", "--contributor", *_REPORT_NUMBERS, *_BAD_RECORDS, *_RESULT),
+    report: ("pair", "--contributor", *_REPORT_NUMBERS, "--zone", *_BAD_RECORDS, *_RESULT),
+    year_report: ("pair", "--contributor", "--zone", *_BAD_RECORDS, *_RESULT),
     top: ("dumps", "--k", *_BAD_RECORDS, *_RESULT),
-    compare: ("pair", "--year", *_BAD_RECORDS, *_RESULT),
+    compare: ("pair", "--year", "--zone", *_BAD_RECORDS, *_RESULT),
     preview: ("dumps",),
+    audit: ("folder", "--store", "--name-pattern", *_RESULT),
     validate: ("dumps", "--store", *_RESULT),
     load: ("dumps", "--store", "--strict"),
     load_flat: ("dumps", "--store"),
@@ -224,12 +274,15 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     export_years: _EXPORT,
     export_contributors: _EXPORT,
     export_count: (*_EXPORT, "--contributor", "--year"),
+    export_rankings: _EXPORT,
+    extract: (*_EXPORT, "--namespace", "--before"),
     merge_exports: ("data_dir", "--store"),
     merge_feed: ("data_dir", "--store"),
     refresh_counts: ("data_dir", "--store"),
-    follow_exports: ("folder", "--store", "--interval"),
+    follow_exports: ("folder", "--store", "--name-pattern", "--interval"),
     follow_feed: ("job", "folder", "--store", "--interval"),
     follow_activity: ("folder", "data_dir", "--store", "--interval"),
+    train: ("model", "data_dir", "--run-folder", *_RESULT),
     query: ("name", "data_dir", *_RESULT),
 }
 
@@ -246,6 +299,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _in_order_of_place(result: DataFrame) -> DataFrame:
+    """Rankings are sorted for printing. One per dump or year has that column first."""
+    if "place" not in result.columns:
+        return result
+    return result.orderBy(*{"dump_no", "year"}.intersection(result.columns[:1]), "place")
+
+
 def _dumps(arguments: Arguments) -> dumps.Dumps:
     return dict(enumerate(arguments.dumps, start=1))
 

@@ -1,4 +1,7 @@
-"""Queries that learn from the history. Each logs how well its model does."""
+"""Queries that learn from the history.
+
+Each logs how well its model does, and saves that report in ``run_folder`` or else in scratch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,38 +10,48 @@ from revloom.queries.common import new_folder
 from revloom.sources.tables import read_revisions, read_table
 
 
-def classify_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_bots(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Every contributor's chance of being a bot."""
-    revisions = read_revisions(spark, data_dir)
+    folder = run_folder or new_folder(spark, "bots")
     labels = read_table(spark, data_dir, "contributor_labels")
-    return training.classify_bots(revisions, labels, new_folder(spark, "bots"))
+    return training.classify_bots(read_revisions(spark, data_dir), labels, folder)
 
 
-def predict_contributor_return(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+def predict_contributor_return(
+    spark: SparkSession, data_dir: str, year: int = 2014, run_folder: str | None = None
+) -> DataFrame:
     """The chance that each of one year's contributors edits again in the next."""
-    revisions = read_revisions(spark, data_dir)
-    return training.predict_contributor_return(revisions, year, new_folder(spark, "returns"))
+    folder = run_folder or new_folder(spark, "returns")
+    return training.predict_contributor_return(read_revisions(spark, data_dir), year, folder)
 
 
-def forecast_article_revisions(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+def forecast_article_revisions(
+    spark: SparkSession, data_dir: str, year: int = 2014, run_folder: str | None = None
+) -> DataFrame:
     """How many revisions each article will get in the year after ``year``."""
-    revisions = read_revisions(spark, data_dir)
-    return training.forecast_article_revisions(revisions, year, new_folder(spark, "forecasts"))
+    folder = run_folder or new_folder(spark, "forecasts")
+    return training.forecast_article_revisions(read_revisions(spark, data_dir), year, folder)
 
 
-def predict_reverted_edits(spark: SparkSession, data_dir: str, from_year: int = 2014) -> DataFrame:
+def predict_reverted_edits(
+    spark: SparkSession, data_dir: str, from_year: int = 2014, run_folder: str | None = None
+) -> DataFrame:
     """Each recent revision's risk of being undone by the next edit."""
-    revisions = read_revisions(spark, data_dir)
-    return training.predict_reverted_edits(revisions, from_year, new_folder(spark, "reverts"))
+    folder = run_folder or new_folder(spark, "reverts")
+    return training.predict_reverted_edits(read_revisions(spark, data_dir), from_year, folder)
 
 
-def cluster_contributors(spark: SparkSession, data_dir: str, n_types: int = 5) -> DataFrame:
+def cluster_contributors(
+    spark: SparkSession, data_dir: str, n_types: int = 5, run_folder: str | None = None
+) -> DataFrame:
     """Contributors grouped into types by how much, how widely and how long they edit."""
-    revisions = read_revisions(spark, data_dir)
-    return training.cluster_contributors(revisions, new_folder(spark, "types"), n_types)
+    folder = run_folder or new_folder(spark, "types")
+    return training.cluster_contributors(read_revisions(spark, data_dir), folder, n_types)
 
 
-def recommend_articles(spark: SparkSession, data_dir: str, year: int = 2014) -> DataFrame:
+def recommend_articles(
+    spark: SparkSession, data_dir: str, year: int = 2014, run_folder: str | None = None
+) -> DataFrame:
     """Ten new articles for each established contributor, as of the start of ``year``."""
-    revisions = read_revisions(spark, data_dir)
-    return training.recommend_articles(revisions, year, new_folder(spark, "suggestions"))
+    folder = run_folder or new_folder(spark, "suggestions")
+    return training.recommend_articles(read_revisions(spark, data_dir), year, folder)

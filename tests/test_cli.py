@@ -26,18 +26,21 @@ def test_commands_that_print(run, dump_files, tmp_path):
     assert "|1|1|ann|3|\n|2|1||1|" in run("top", *both, "--k", 1)
     assert "|ann|3|1|true|" in run("compare", *both, "--year", 2013)
     assert run("preview", dump_files[2]).startswith("5,Gamma\n\t51,ann,2013-01-15T00:00:00Z\n")
+    in_berlin = run("year-report", *both, "--contributor", "ann", "--zone", "Europe/Berlin")
+    assert "|2013|2|2|2|1|1|\n|2014|1|4|4|1|0|" in in_berlin
+    assert "|unclosed|0|3|7|" in run("audit", dump_files[1], "--store", tmp_path)
     assert "|no_revisions|2|" in run("validate", dump_files[1], "--store", tmp_path)
 
 
 def test_commands_that_store_tables(run, dump_files, odd_dir, store):
-    feed = f"{odd_dir}/revision_feed*"
+    feed, inbox = f"{odd_dir}/revision_feed*", Path(dump_files[1]).parent
     commands = {
         loads.ARTICLES: ["load", dump_files[1], "--strict"],
         loads.FLAT_REVISIONS: ["load-flat", dump_files[1]],
         merges.MERGED_ARTICLES: ["merge-exports", odd_dir],
         merges.MERGED_REVISIONS: ["merge-feed", odd_dir],
         summaries.YEAR_COUNTS: ["refresh-counts", odd_dir],
-        ingest.EXPORTED_REVISIONS: ["follow-exports", Path(dump_files[1]).parent],
+        ingest.EXPORTED_REVISIONS: ["follow-exports", inbox, "--name-pattern", r"dump((\d)).xml"],
         totals.YEAR_TOTALS: ["follow-feed", "year-totals", feed],
         articles.ALERTS: ["follow-activity", feed, odd_dir],
     }
@@ -51,6 +54,8 @@ def test_commands_that_store_tables(run, dump_files, odd_dir, store):
     [
         ["export-articles"],
         ["export-years"],
+        ["export-rankings"],
+        ["extract", "--namespace", "", "--before", "2014-01-01"],
         ["export-contributors"],
         ["export-count", "--contributor", "ann", "--year", 2013],
     ],
@@ -67,6 +72,18 @@ def test_a_query_can_be_saved(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).where("place = 1").first().contributor == "Bot"
 
 
+def test_a_ranking_is_printed_from_the_top(run, sample_dir):
+    lines = run("query", "rank_articles", sample_dir, "--show", 400).splitlines()[3:403]
+    assert [int(line.split("|")[1]) for line in lines] == list(range(1, 401))
+
+
+def test_training_keeps_the_model_and_its_report(run, odd_dir, tmp_path):
+    assert "|Bot|" in run("train", "bots", odd_dir, "--run-folder", tmp_path)
+    assert (tmp_path / "model").is_dir() and "auc" in (tmp_path / "report.json").read_text()
+    with pytest.raises(SystemExit, match="1"):
+        run("train", "bots", odd_dir, "--run-folder", tmp_path)
+
+
 def test_converted_dumps_can_be_queried(run, dump_files, tmp_path):
     run("convert", *dump_files.values(), "--data-dir", tmp_path)
     assert "|1|7|3|6|4|" in run("query", "dump_totals", tmp_path)
