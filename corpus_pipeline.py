@@ -2,6 +2,7 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of their input,
 and every result is written to the shared scratch folder before the next stage reads it.
+Further columns may have any names, texts may have any length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near copies. Blank texts are one group."""
+    """Keep the row with the least id of each group of near copies.
+
+    Null and blank texts are one group, a repeated row is kept once, and null ids come last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and correct ``n_chars``. Other rows pass unchanged."""
+    """Replace personal data with tags, and correct ``n_chars``.
+
+    No row is dropped, repeated or not. Rows without a find, null texts included, pass unchanged.
+    """
     masked = redact_personal_data(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     is_changed = F.col("text") != F.col(ROW)["text"]
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col(ROW)["n_chars"])
@@ -48,7 +55,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents to meet the target weights. A repeat keeps its ``doc_id``."""
+    """Thin out and repeat documents to meet the target weights. A repeat keeps its ``doc_id``.
+
+    A null language or source counts as ``''``, and a null text has no tokens. Rows of one language
+    and source that share an id, or have none, are taken or left together.
+    """
     names = {name: F.col(name) for name in ("doc_id", "lang", "source")}
     placed = boxed(docs, domain=settings.domain(), **names)
     sized = placed.withColumn("n_tokens", Vocabulary(spark).count(F.col(ROW)["text"]))
@@ -56,7 +67,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row with its token ids, their checksum, and its place in a sequence."""
+    """Each piece of each row with its token ids, their checksum, and its place in a sequence.
+
+    A null or empty text is the closing token alone. Repeated rows and null ids get their own
+    pieces.
+    """
     packed = pack_pieces(cut_into_pieces(docs, Vocabulary(spark)))
     checksum = F.crc32("ids").alias("ids_crc32")
     place = ["sequence_id", "offset"]

@@ -4,5 +4,8 @@ Filtering: ``quality_rules``, ``quality_classifier`` and ``url_filter``. Removin
 ``simhash``, ``embedding_dedup`` and ``repeated_passages``. Privacy: ``personal_data``. Assembling
 the training set: ``mixing``, ``packing`` and ``chat``. ``queries`` runs each on a folder of tables.
 
+Every operator works on whole texts, however long, and gives an empty result for an empty table.
+Each says what it makes of nulls, ties, repeated rows and other columns.
+
 Nothing else in the library depends on this package.
 """

@@ -156,7 +156,8 @@ def format_conversations(
 
     Input rows have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. They
     are ordered by turn, with nulls first, and ties by role and text. A null role or text is empty.
-    Repeated rows are repeated turns, and rows with a null id are one conversation.
+    Repeated rows are repeated turns, and rows with a null id are one conversation. No turn is
+    shortened, and no rows give no conversations.
     """
     rows = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in Turn._fields))
 

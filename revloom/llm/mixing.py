@@ -67,7 +67,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     comes nearest to the budget, so within half a document of it.
 
     A null name is ``''``, and a null or negative count is 0. A leaf without tokens gets nothing.
-    Rows of a leaf that share an id, or have none, all count and are taken or left together.
+    Rows of a leaf that share an id, or have none, all count and are taken or left together. No rows
+    give an empty plan.
     """
     n_tokens = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("n_tokens")
     names = [or_empty(level).alias(level) for level in LEVELS]

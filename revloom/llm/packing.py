@@ -37,7 +37,7 @@ def cut_into_pieces(
 
     A document is its tokens followed by ``end_id``, so a null or empty text is that id alone. All
     pieces of a document but the last have the full capacity. Repeated rows and rows with a null id
-    each give their own pieces; other columns are ignored.
+    each give their own pieces; other columns are ignored. No rows give no pieces.
     """
     width, end = ID_TYPE.itemsize, F.lit(np.array([end_id], ID_TYPE).tobytes())
     whole = docs.select("doc_id", computed_once(F.concat(vocabulary.ids("text"), end)).alias("ids"))

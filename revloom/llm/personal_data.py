@@ -104,7 +104,8 @@ def find_personal_data(
     ordered by start and then as in ``KINDS``.
 
     Null and empty texts have no spans. Repeated rows and null ids are returned like any other row,
-    and copies lend a pattern no support. A column named ``spans`` is replaced.
+    and copies lend a pattern no support. A column named ``spans`` is replaced. Texts of any length
+    are searched whole, and no rows give no rows.
     """
     return unboxed(_with_spans(docs, trust, known), spans=F.col("spans"))
 

@@ -70,7 +70,8 @@ class _Risks(NamedTuple):
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on ``text`` alone, replacing any such column.
 
-    A null text is scored as an empty one. All rows are kept, and equal texts score the same.
+    A null text is scored as an empty one, and a long one as a whole. All rows are kept, and equal
+    texts score the same.
     """
     measured = boxed(docs, features=text_features("text"))
     return unboxed(measured, score=classifier.probability(F.col("features")))

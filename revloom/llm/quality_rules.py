@@ -74,7 +74,8 @@ def judge_documents(
 
     There is one row per input row, repeated rows and null ids included; other columns are ignored.
     A null text is empty and fails the base rules. A null language or source is the group ``''``. A
-    value equal to its threshold passes.
+    value equal to its threshold passes. Texts of any length are measured whole, and no rows give no
+    rows.
     """
     measures = snapshot(measure_documents(docs), "measures").rows
     sketches = sketch_signals(measures)

@@ -44,7 +44,7 @@ def near_duplicate_groups(
 
     There is one row per input row, repeated ones included; other columns are ignored. Null and
     blank texts have the fingerprint 0 and link like any other. A row with a null id belongs to its
-    group too, whose id is null only if no member has one.
+    group too, whose id is null only if no member has one. Texts of any length are hashed whole.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

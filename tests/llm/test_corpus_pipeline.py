@@ -8,7 +8,8 @@ import pytest
 import corpus_pipeline
 from revloom.llm.tables import read_table
 from revloom.llm.tokens import ID_TYPE
-from tests.llm.corpus import assert_gapless, least_reachable, stored
+from revloom.sources.scratch import snapshot
+from tests.llm.corpus import assert_gapless, least_reachable, stored, with_clashing_columns
 from tests.llm.test_packing import pieces_of
 from tests.llm.test_personal_data import seeds_of
 from tests.llm.test_simhash import close_pairs, fingerprint_of
@@ -73,6 +74,18 @@ def test_every_mixed_document_is_packed(after):
     assert_gapless(after["packing"], 2048)
 
 
+def test_every_stage_carries_columns_with_clashing_names(spark, odd_corpus_dir):
+    plain = read_table(spark, odd_corpus_dir, "documents")
+    docs = with_clashing_columns(plain)
+    (extra,) = bag(docs.drop(*plain.columns))
+    *earlier_stages, (_, pack) = corpus_pipeline.STAGES
+    for name, stage in earlier_stages:
+        docs = snapshot(stage(spark, docs, odd_corpus_dir), name).rows
+        assert set(rows(docs.drop(*plain.columns))) == {extra}
+    packed = pack(spark, docs, odd_corpus_dir).select("doc_id", "piece", "start", "length", "ids")
+    assert bag(packed) == Counter(pieces_of(texts_of(docs), 2048))
+
+
 def test_a_whole_run_on_odd_tables(spark, odd_corpus_dir):
     packed = corpus_pipeline.run(spark, odd_corpus_dir)
     assert assert_gapless(packed, 2048) > 1
