@@ -14,7 +14,6 @@ from revloom.operators.articles import flatten_revisions
 from revloom.operators.compare import common_contributors, dumps_as_sides
 from revloom.operators.contributors import top_contributors
 from revloom.operators.filters import filter_by_key
-from revloom.operators.years import revisions_per_local_year
 from revloom.sources.dumps import LENIENT, Dumps, Location, OnBadRecords, load_dumps
 
 
@@ -63,17 +62,14 @@ def answer_questions(articles: DataFrame, settings: ReportSettings) -> DataFrame
     * Q11: those who edited each of them in ``shared_year``.
     """
     first = filter_by_key(articles, dump_no=1)
-    created = article_operators.creation_years(first, (), settings.zone)
     longest = article_operators.top_articles(first, settings.k)
-    revisions = flatten_revisions(first)
-    yearly = revisions_per_local_year(revisions, [settings.zone])
+    revisions = flatten_revisions(first, settings.zone)
     answers = [
         _article_figures(first, settings),
         _contributor_figures(dumps_as_sides(flatten_revisions(articles)), settings),
-        _listing("Q3", created, "year", "n_first_listed").where("value > 0"),
+        _yearly_figures(revisions),
         _listing("Q5", longest, "title", "n_revisions"),
         _listing("Q6", top_contributors(revisions, settings.k), "contributor", "n_revisions"),
-        _listing("Q7", yearly, "year", "n_revisions"),
     ]
     return reduce(DataFrame.unionByName, answers)
 
@@ -171,6 +167,15 @@ def _contributor_figures(sides: DataFrame, settings: ReportSettings) -> DataFram
     ).where("question != 'Q9' OR value > 0")
 
 
+def _yearly_figures(revisions: DataFrame) -> DataFrame:
+    """The answers that are counts per year, from one scan."""
+    yearly = revisions.groupBy("year").agg(
+        F.count_if(F.col("pos") == 0).alias("Q3"), F.count("*").alias("Q7")
+    )
+    answers = yearly.unpivot("year", ["Q3", "Q7"], "question", "value").where("value > 0")
+    return answers.select("question", F.col("year").cast("string").alias("item"), "value")
+
+
 def _figures(rows: DataFrame, *figures: tuple[str, str, Column]) -> DataFrame:
     answers = [
         F.struct(
