@@ -6,9 +6,11 @@ very same ids. Other tokenizers encode whole texts.
 """
 
 import os
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import batched, islice, pairwise
+from itertools import accumulate, batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +27,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Ids are stored as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# These bound a worker's memory, at about 300 MB.
-_MAX_KNOWN_WORDS = 1_400_000
+# These bound a worker's memory, at about 150 MB.
+_MAX_KNOWN_BYTES = 48 << 20
 _BYTES_AT_ONCE = 2 << 20
 
 _PROBE = " It's  2 o'clock,\tisn't it ?\r\n\nΟΔΟΣ e ́ 12 3\x0b-\x0c- 語 "
@@ -61,7 +63,9 @@ class Vocabulary:
 
         @F.arrow_udf(result_type)
         def tokenize(texts: pa.Array) -> pa.Array:
-            encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["definition"])
+            encoder = shared.value["encoder"]
             return pa.concat_arrays([finish(encoder.encode(some)) for some in _portions(texts)])
 
         return tokenize(F.make_valid_utf8(or_empty(text)))
@@ -70,9 +74,8 @@ class Vocabulary:
 class Encoder:
     """A tokenizer with a memory of words, for use inside one process."""
 
-    def __init__(self, definition: str, max_known_words: int = _MAX_KNOWN_WORDS):
-        self._definition, self._max_known_words = definition, max_known_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, definition: str, max_known_bytes: int = _MAX_KNOWN_BYTES):
+        self._definition, self._known = definition, _KnownWords(max_known_bytes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of the non-null ``texts``, as bytes of ``ID_TYPE``."""
@@ -82,15 +85,11 @@ class Encoder:
 
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > self._max_known_words:
-            # Common words were met early, so it is the later half that is forgotten.
-            self._known = dict(islice(self._known.items(), self._max_known_words // 2))
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(numbered.indices)
+        distinct = numbered.dictionary.cast(pa.binary())
+        ids = self._known.ids(distinct, self._learn).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> Iterator[bytes]:
         """Encode many words per call, told apart by a token that no word can hold."""
         separator = self._word_tokenizer.token_to_id("\n")
         for some in batched(words, 256):
@@ -99,8 +98,7 @@ class Encoder:
             ids = np.array(encoded.ids, ID_TYPE)
             data, width = ids.tobytes(), ID_TYPE.itemsize
             cuts = [-width, *(width * np.flatnonzero(ids == separator)).tolist(), len(data)]
-            pieces = [data[start + width : end] for start, end in pairwise(cuts)]
-            self._known.update(zip(some, pieces, strict=True))
+            yield from (data[start + width : end] for start, end in pairwise(cuts))
 
     def _load(self) -> Tokenizer:
         # Spark already gives every core a task.
@@ -123,10 +121,51 @@ class Encoder:
     @cached_property
     def _ignores_white_space(self) -> bool:
         texts = [_PROBE, *_PROBE.split()]
-        whole, *words = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        whole, *words = self._load().encode_batch_fast(texts, add_special_tokens=False)
         return whole.ids == [token for word in words for token in word.ids]
 
 
+class _KnownWords:
+    """Words and their ids in one buffer, which takes a third of the memory of a dictionary.
+
+    Even entries are words, starting with the empty one, and each is followed by its ids. A word's
+    hash leads to the entry that may hold it; if another word has taken that slot, it is learned
+    anew.
+    """
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
+        self._data, self._offsets = bytearray(), array("i", [0, 0, 0])
+        self._slots = np.zeros(max_bytes // 8, np.int32)
+
+    def ids(self, words: pa.Array, learn: Callable[[list[bytes]], Iterator[bytes]]) -> pa.Array:
+        """The ids of each of some distinct words, taken from ``learn`` where they are not known."""
+        if len(self._data) > self._max_bytes:
+            self._forget_later_half()
+        listed = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, listed), np.int64) % len(self._slots)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._read(entries), words).to_numpy(zero_copy_only=False)
+
+        new = listed[is_new].tolist()
+        pieces = list(chain.from_iterable(zip(new, learn(new), strict=True)))
+        added = len(self._offsets) - 1 + 2 * np.arange(len(new))
+        entries[is_new] = self._slots[slots[is_new]] = added
+        self._offsets.extend(accumulate(map(len, pieces), initial=self._offsets.pop()))
+        self._data += b"".join(pieces)
+        return self._read(entries + 1)
+
+    def _read(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers).take(entries)
+
+    def _forget_later_half(self) -> None:
+        """Common words were met early, so they stay."""
+        n_entries = (bisect_right(self._offsets, self._max_bytes // 2) - 1) // 2 * 2
+        del self._offsets[n_entries + 1 :], self._data[self._offsets[-1] :]
+        self._slots[self._slots >= n_entries] = 0
+
+
 def _portions(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of texts of about ``_BYTES_AT_ONCE``; there is always at least one."""
     portion = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE

@@ -48,7 +48,7 @@ def n_sequences(histogram, capacity):
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
-    encoder = Encoder(tokenizer(name).to_str(), max_known_words=20)
+    encoder = Encoder(tokenizer(name).to_str(), max_known_bytes=300)
     awkward = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0\u0301'Σ1a.", "<|endoftext|>", "'s", "word"])
     texts = st.lists(awkward | st.characters(codec="utf-8")).map("".join)
 
