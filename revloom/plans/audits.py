@@ -1,10 +1,11 @@
 """A list of the XML files in a folder, to find the damaged and the twice sent before a load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
 from revloom.skew.joins import salted_join
+from revloom.skew.windows import SlicedWindow, row_number
 from revloom.sources import dumps
 from revloom.sources.scratch import scratch_scope, snapshot
 from revloom.sources.store import Store, Table
@@ -16,6 +17,7 @@ AUDITED_FILES = Table(
     "copy_of bigint, original string",
 )
 
+_PAGE_START = "<page>"
 _DUMP_END = "</mediawiki>"
 
 
@@ -27,11 +29,14 @@ def audit_files(
     A file's ``state`` is ``empty``, ``cut_off`` inside a page, ``unclosed`` or ``complete``, and
     ``n_bytes`` is its unpacked size. Of files with the same text, all but the first by id and path
     name that one: its id as ``copy_of`` and its path as ``original``. Ids come from
-    ``name_pattern`` and are null for files named otherwise. Each file is read whole by one task.
+    ``name_pattern`` and are null for files named otherwise. As in a load, a byte order mark is no
+    part of a file's text or size.
+
+    Files are read page by page, in parallel splits unless they are gzipped, so any size will do.
     """
-    files = dumps.scan_whole_files(store.spark, location)
     with scratch_scope(), store.commit() as commit:
-        listed = snapshot(dumps.with_file_numbers(_summarised(files), name_pattern), "files")
+        files = _summarised(store.spark, location)
+        listed = snapshot(dumps.with_file_numbers(files, name_pattern), "files")
         firsts = listed.rows.groupBy("digest").agg(F.expr("min((file_id, file_name)) AS first"))
         compared = salted_join(listed.rows, firsts, ["digest"], n_rows=listed.n_rows)
         first = F.when(F.expr("n_bytes > 0 AND file_name != first.file_name"), F.col("first"))
@@ -40,26 +45,69 @@ def audit_files(
     return store.read(AUDITED_FILES)
 
 
-def _summarised(files: DataFrame) -> DataFrame:
-    xml = F.col("file_xml")
-    facts = {"n_bytes": F.octet_length(xml), "state": _state(xml), "digest": F.sha2(xml, 256)}
-    # A blank last record gives even a file without pages a row.
-    padded = F.concat(xml, F.lit(f"{dumps.PAGE_END} "))
-    records = dumps.parse_pages(dumps.split_pages(files.withColumns(facts | {"file_xml": padded})))
-    times = F.when(F.col("status") == dumps.OK, F.col("revisions.ts"))
-    return records.groupBy("file_name", *facts).agg(
-        F.count_if(dumps.is_bad()).alias("n_bad"),
-        F.count(times).alias("n_articles"),
-        or_zero(F.sum(F.array_size(times))).alias("n_revisions"),
-        F.min(F.array_min(times)).alias("first_ts"),
-        F.max(F.array_max(times)).alias("last_ts"),
+def _summarised(spark: SparkSession, location: dumps.Location) -> DataFrame:
+    """Each file's size, state and counts, and a ``digest`` of its text."""
+    contents = _contents(dumps.scan_pieces(spark, location, dumps.PAGE_END))
+    # A scan cannot see whether a file ends in its delimiter, but no file ends in both of these.
+    at_starts = dumps.scan_pieces(spark, location, _PAGE_START).groupBy("file_name")
+    other_sizes = at_starts.agg(_size(F.octet_length("text"), _PAGE_START).alias("other_size"))
+    scanned = contents.join(other_sizes, "file_name")
+    files = scanned.join(dumps.list_all_files(spark, location), "file_name", "full")
+
+    n_bytes = or_zero(F.greatest("size", "other_size"))
+    ends_with_page = F.col("size") < n_bytes
+    state = (
+        F.when(n_bytes == 0, "empty")
+        .when(F.col("last_opens_page") & ~ends_with_page, "cut_off")
+        .when(~F.col("closes_dump"), "unclosed")
+        .otherwise("complete")
     )
+    digest = F.concat_ws(":", n_bytes, "high_bits", "low_bits")
+    counted = files.fillna(0, ["n_bad", "n_articles", "n_revisions"])
+    return counted.withColumns({"n_bytes": n_bytes, "state": state, "digest": digest})
 
 
-def _state(xml: Column) -> Column:
-    return (
-        F.when(xml == "", "empty")
-        .when(F.substring_index(xml, dumps.PAGE_END, -1).contains("<page>"), "cut_off")
-        .when(~xml.contains(_DUMP_END), "unclosed")
-        .otherwise("complete")
+def _contents(pieces: DataFrame) -> DataFrame:
+    """What the pages of each file add up to. Its hash depends on their order, not on the splits."""
+    pages = snapshot(_described(pieces), "pages")
+    in_file = SlicedWindow(pages.rows, ["file_name"], ["order"], pages.n_rows)
+    hashes = [
+        F.bit_xor(F.xxhash64(F.lit(half), "place", "sha256")).alias(half)
+        for half in ("high_bits", "low_bits")
+    ]
+    numbered = in_file.with_columns(pages.rows, place=row_number())
+    return numbered.groupBy("file_name").agg(
+        *hashes,
+        _size(F.col("size"), dumps.PAGE_END).alias("size"),
+        F.max_by("opens_page", "place").alias("last_opens_page"),
+        F.bool_or("closes_dump").alias("closes_dump"),
+        F.count_if("is_bad").alias("n_bad"),
+        F.count("n_revisions").alias("n_articles"),
+        F.sum("n_revisions").alias("n_revisions"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
+
+
+def _described(pieces: DataFrame) -> DataFrame:
+    """A few figures in place of each page's text, so that no XML is stored or shuffled."""
+    text = F.col("text")
+    parsed = dumps.parse_pages(pieces.withColumn("page_xml", F.concat(text, F.lit(dumps.PAGE_END))))
+    times = F.when(F.col("status") == dumps.OK, F.col("revisions.ts"))
+    return parsed.select(
+        "file_name",
+        "order",
+        F.octet_length(text).alias("size"),
+        F.sha2(text, 256).alias("sha256"),
+        text.contains(_PAGE_START).alias("opens_page"),
+        text.contains(_DUMP_END).alias("closes_dump"),
+        dumps.is_bad().alias("is_bad"),
+        F.array_size(times).alias("n_revisions"),
+        F.array_min(times).alias("first_ts"),
+        F.array_max(times).alias("last_ts"),
+    )
+
+
+def _size(piece_size: Column, delimiter: str) -> Column:
+    """The bytes of a file's pieces and of the delimiters between them."""
+    return F.sum(piece_size) + len(delimiter) * (F.count("*") - 1)

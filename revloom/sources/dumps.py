@@ -118,15 +118,25 @@ def list_dump_files(spark: SparkSession, dumps: Dumps) -> DataFrame:
     return reduce(DataFrame.unionByName, listings)
 
 
-def scan_whole_files(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per file, empty ones included: ``file_name`` and its unpacked text, ``file_xml``."""
-    texts = spark.read.text(_paths(location), wholetext=True, recursiveFileLookup=True)
-    files = texts.selectExpr("_metadata.file_path AS file_name", "value AS file_xml")
-    # Spark lists files without bytes, but does not scan them.
-    listing = pa.table({"path": pa.array(texts.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(listing).select(F.regexp_replace("path", r"^(\w+):///", "$1:/"))
-    empty = listed.subtract(list_dump_files(spark, {0: location}).select("file_name"))
-    return files.union(empty.withColumn("file_xml", F.lit("")))
+def list_all_files(spark: SparkSession, location: Location) -> DataFrame:
+    """The ``file_name`` of every file, including those without bytes, which no scan returns."""
+    paths = spark.read.text(_paths(location), recursiveFileLookup=True).inputFiles()
+    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listing.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("file_name"))
+
+
+def scan_pieces(spark: SparkSession, location: Location, delimiter: str) -> DataFrame:
+    """The ``text`` between delimiters, even if empty, with its ``file_name`` and ``order`` there.
+
+    A delimiter at the very end of a file starts no further piece.
+    """
+    pieces = spark.read.text(_paths(location), lineSep=delimiter, recursiveFileLookup=True)
+    order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
+    return pieces.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        order.alias("order"),
+        F.col("value").alias("text"),
+    )
 
 
 def with_file_numbers(records: DataFrame, name_pattern: str = EXPORT_NAME) -> DataFrame:

@@ -93,6 +93,46 @@ def test_an_audit_lists_every_file_however_it_is_named_placed_or_packed(store, t
     ]
 
 
+def test_an_audit_sees_exactly_where_a_file_ends(store, tmp_path):
+    states = {
+        "<page>": "cut_off",
+        "</page>": "unclosed",
+        "</page></page>": "unclosed",
+        "<page>é": "cut_off",
+        "<page>é</page": "cut_off",
+        "<page>é</page>": "unclosed",
+        "<page>é</page><page>": "cut_off",
+        "</mediawiki>": "complete",
+        "</mediawiki></page>": "complete",
+        "</mediawiki><page>": "cut_off",
+    }
+    for number, text in enumerate(states):
+        write_file(tmp_path / "files" / f"dump_1_file_{number}.xml", text)
+    audited = audits.audit_files(str(tmp_path / "files"), store).orderBy("file_id")
+    expected = [(len(text.encode()), state, None) for text, state in states.items()]
+    assert rows(audited.select("n_bytes", "state", "copy_of")) == expected
+
+
+def test_an_audit_reads_a_large_file_in_splits_and_still_knows_its_copies(
+    spark, store, tmp_path, tiny_slices
+):
+    pages = [page_xml(aid, "é", revision_xml(aid, "2013-01-01T00:00:00Z")) for aid in range(1500)]
+    swapped = [*pages[:700], pages[701], pages[700], *pages[702:]]
+    whole, reordered = (f"{''.join(some)}</mediawiki>".encode() for some in (pages, swapped))
+    files = {
+        "1.xml": whole,
+        "2.xml.gz": gzip.compress(whole),
+        "3.xml.bz2": bz2.compress(whole, 1),
+        "4.xml": reordered,
+    }
+    for name, content in files.items():
+        (tmp_path / f"dump_1_file_{name}").write_bytes(content)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "5003"):
+        audited = audits.audit_files(f"{tmp_path}/dump_*", store).orderBy("file_id")
+    expected = [(len(whole), "complete", 1500, copy_of) for copy_of in (None, 1, 1, None)]
+    assert rows(audited.select("n_bytes", "state", "n_articles", "copy_of")) == expected
+
+
 @pytest.mark.parametrize(
     ("suffix", "pack"),
     [("", bytes), (".gz", gzip.compress), (".bz2", lambda data: bz2.compress(data, 1))],
