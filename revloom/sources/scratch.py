@@ -6,7 +6,7 @@ discarded, their scope ends, or the application does.
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -39,15 +39,14 @@ class Snapshot:
 
 def snapshot(rows: DataFrame, label: str, **metrics: Column) -> Snapshot:
     """Compute ``rows`` once, along with the given aggregates, and keep the result in scratch."""
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, label), metrics)
+
+
+def snapshot_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> Snapshot:
+    """Keep what ``compute`` returns, and remove the scratch folders that it made on the way."""
     folder = scratch_folder(spark, label)
-    observation = Observation()
-    aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("n_rows"), *aggregates).write.parquet(folder.path)
-    folder.remove_on_exit()
-    figures = dict(observation.get)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
-    return Snapshot(stored, figures.pop("n_rows"), figures, folder)
+    with scratch_scope():
+        return _written(compute(), folder, {})
 
 
 def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
@@ -82,6 +81,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _written(rows: DataFrame, folder: OwnFolder, metrics: dict[str, Column]) -> Snapshot:
+    observation = Observation()
+    aggregates = [metric.alias(name) for name, metric in metrics.items()]
+    rows.observe(observation, F.count("*").alias("n_rows"), *aggregates).write.parquet(folder.path)
+    folder.remove_on_exit()
+    figures = dict(observation.get)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return Snapshot(stored, figures.pop("n_rows"), figures, folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

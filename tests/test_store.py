@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from revloom.sources import store as store_module
-from revloom.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope, snapshot
+from revloom.sources.scratch import (
+    CHECKPOINT_DIR,
+    scratch_folder,
+    scratch_scope,
+    snapshot,
+    snapshot_result,
+)
 from revloom.sources.store import Store, Table
 from tests.support import measured_work, plan_of, rows, setting, stop_at_commit
 
@@ -159,6 +165,20 @@ def test_a_scope_removes_the_snapshots_made_in_it_and_no_others(spark):
     assert not Path(passing.folder.path).exists() and kept.rows.count() == 3
 
 
+def test_a_kept_result_outlasts_its_steps_but_not_the_scope_around_it(spark):
+    steps = []
+
+    def doubled():
+        steps.append(snapshot(spark.range(3), "step"))
+        return steps[0].rows.selectExpr("2 * id AS id")
+
+    with scratch_scope():
+        result = snapshot_result(spark, doubled, "result")
+        assert not Path(steps[0].folder.path).exists()
+        assert sorted(rows(result.rows)) == [(0,), (2,), (4,)]
+    assert not Path(result.folder.path).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
