@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.llm import settings
+from revloom.llm.batches import use_small_batches
 from revloom.llm.documents import ROW, boxed, unboxed
 from revloom.llm.mixing import apply_mixture, plan_mixture
 from revloom.llm.packing import cut_into_pieces, pack_pieces
@@ -27,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is scored as an empty one. If no document is trusted, all are kept.
     """
+    use_small_batches(spark)
     trusted = settings.trusted_ids(read_table(spark, sf_dir, "labels"))
     training = docs.where(~settings.is_held_out())
     examples = training.select("doc_id", text_features("text").alias("features"))
@@ -40,6 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and blank texts are one group, a repeated row is kept once, and null ids come last.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -60,6 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null language or source counts as ``''``, and a null text has no tokens. Rows of one language
     and source that share an id, or have none, are taken or left together.
     """
+    use_small_batches(spark)
     names = {name: F.col(name) for name in ("doc_id", "lang", "source")}
     placed = boxed(docs, domain=settings.domain(), **names)
     sized = placed.withColumn("n_tokens", Vocabulary(spark).count(F.col(ROW)["text"]))
@@ -72,6 +76,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is the closing token alone. Repeated rows and null ids get their own
     pieces.
     """
+    use_small_batches(spark)
     packed = pack_pieces(cut_into_pieces(docs, Vocabulary(spark)))
     checksum = F.crc32("ids").alias("ids_crc32")
     place = ["sequence_id", "offset"]
