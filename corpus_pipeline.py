@@ -5,6 +5,8 @@ and every result is written to the shared scratch folder before the next stage r
 Further columns may have any names, texts may have any length, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from revloom.llm.simhash import drop_near_duplicates
 from revloom.llm.tables import read_table
 from revloom.llm.text_features import text_features
 from revloom.llm.tokens import Vocabulary
-from revloom.sources.scratch import snapshot
+from revloom.sources.scratch import snapshot_result
 from revloom.sources.tables import on_all_cores
 
 
@@ -93,10 +95,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the table ``documents`` in a data folder."""
+    """Apply all ``STAGES`` to the table ``documents`` in a data folder.
+
+    Once a stage's result is written, it is the only scratch table of this run that is left.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        stored = snapshot(stage(spark, on_all_cores(docs), sf_dir), name)
+        stored = snapshot_result(spark, partial(stage, spark, on_all_cores(docs), sf_dir), name)
         if previous is not None:
             previous.discard()
         docs, previous = stored.rows, stored

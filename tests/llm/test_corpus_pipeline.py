@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, and what is left ends up in the sequences."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from revloom.llm.tables import read_table
 from revloom.llm.tokens import ID_TYPE
-from revloom.sources.scratch import snapshot
+from revloom.sources.scratch import CHECKPOINT_DIR, snapshot
 from tests.llm.corpus import assert_gapless, least_reachable, stored, with_clashing_columns
 from tests.llm.test_packing import pieces_of
 from tests.llm.test_personal_data import seeds_of
@@ -87,7 +88,10 @@ def test_every_stage_carries_columns_with_clashing_names(spark, odd_corpus_dir):
 
 
 def test_a_whole_run_on_odd_tables(spark, odd_corpus_dir):
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = set(scratch.glob("*/*"))
     packed = corpus_pipeline.run(spark, odd_corpus_dir)
+    assert len(set(scratch.glob("*/*")) - earlier) == 1
     assert assert_gapless(packed, 2048) > 1
     assert all(len(np.frombuffer(row.ids, ID_TYPE)) == row.length for row in packed.collect())
 
