@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
 from revloom.llm import settings
+from revloom.llm.batches import use_small_batches
 from revloom.llm.embedding_dedup import similar_vector_groups
 from revloom.llm.lookups import Lookup
 from revloom.llm.mixing import apply_mixture, plan_mixture
@@ -120,4 +121,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, ready for work on their texts in Python."""
+    use_small_batches(spark)
     return on_all_cores(read_table(spark, data_dir, "documents"))

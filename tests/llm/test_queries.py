@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from revloom.llm import queries
+from revloom.llm.batches import MAX_BATCH_BYTES
 from tests.llm.corpus import stored
-from tests.support import measured_work
+from tests.support import bag, measured_work, setting
 
 # Each query's table and its leading columns.
 QUERIES = {
@@ -70,3 +71,14 @@ def test_every_odd_row_is_answered(spark, odd_corpus_dir, query):
         assert answered and set(answered) <= set(ids)
     else:
         assert answered == ids
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.simhash_groups, queries.packed_pieces, queries.repeated_passages],
+    ids=lambda query: query.__name__,
+)
+def test_the_size_of_batches_changes_no_result(spark, odd_corpus_dir, query):
+    with setting(spark, MAX_BATCH_BYTES, "2000"):
+        in_tiny_batches = bag(query(spark, odd_corpus_dir))
+    assert in_tiny_batches == bag(query(spark, odd_corpus_dir))
