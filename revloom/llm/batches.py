@@ -1,5 +1,9 @@
-"""How much text is sent to a Python worker at a time."""
+"""How much text is sent to a Python worker at a time, and what the worker keeps afterwards."""
 
+import ctypes
+import platform
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -15,3 +19,14 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(MAX_BATCH_BYTES, None) is None:
         spark.conf.set(MAX_BATCH_BYTES, str(TEXT_BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand this process's freed memory back to the system.
+
+    Spark reuses a worker for later stages. Arrow and the C library each keep what was freed for
+    themselves, so a worker would otherwise carry its hungriest stage's peak through all the others.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

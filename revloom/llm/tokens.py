@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from revloom.functions.expressions import ColumnOrName, or_empty
+from revloom.llm.batches import release_memory
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -77,6 +78,11 @@ class Encoder:
     def __init__(self, definition: str, max_known_bytes: int = _MAX_KNOWN_BYTES):
         self._definition, self._known = definition, _KnownWords(max_known_bytes)
 
+    def __del__(self):
+        """A worker drops its encoder when it turns to another stage, which needs the room."""
+        vars(self).clear()
+        release_memory()
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of the non-null ``texts``, as bytes of ``ID_TYPE``."""
         if not self._ignores_white_space:

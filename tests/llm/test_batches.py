@@ -1,9 +1,12 @@
-"""Texts reach Python in batches of bounded size, and always whole."""
+"""Texts reach Python in batches of bounded size, always whole, and memory is handed back."""
+
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from revloom.llm import tokens
 from revloom.llm.batches import MAX_BATCH_BYTES, TEXT_BATCH_BYTES, use_small_batches
 from tests.support import rows
 
@@ -40,3 +43,17 @@ def test_a_session_keeps_its_own_limit(spark):
     session.conf.set(MAX_BATCH_BYTES, "1000")
     use_small_batches(session)
     assert session.conf.get(MAX_BATCH_BYTES) == "1000"
+
+
+def test_a_dropped_encoder_releases_memory_after_freeing_its_words(monkeypatch):
+    seen = []
+
+    def note_usage():
+        seen.append(tracemalloc.get_traced_memory())
+
+    monkeypatch.setattr(tokens, "release_memory", note_usage)
+    tracemalloc.start()
+    tokens.Encoder(definition="{}")
+    tracemalloc.stop()
+    ((held, peak),) = seen
+    assert held < peak / 100
