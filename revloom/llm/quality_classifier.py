@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revloom.functions.expressions import computed_once
 from revloom.llm.documents import boxed, unboxed
 from revloom.llm.text_features import text_features
 from revloom.sources.scratch import snapshot
@@ -91,7 +92,8 @@ def train_classifier(
         raise ValueError("a class prior is above 0 and at most 1")
     unlabelled = F.col("is_unlabelled") if "is_unlabelled" in examples.columns else F.lit(True)
     flagged = examples.select(
-        "features",
+        # The filter below would otherwise measure each text again, in a second worker per task.
+        computed_once(F.col("features")).alias("features"),
         F.col("is_trusted").eqNullSafe(True).alias("trusted"),
         unlabelled.eqNullSafe(True).alias("unlabelled"),
     )

@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_tables,
 )
-from tests.support import rows
+from tests.support import measured_work, rows
 
 EXAMPLES = "features array<double>, is_trusted boolean, is_good boolean"
 
@@ -73,6 +73,17 @@ def test_without_trusted_examples_everything_is_accepted(spark, table):
     assert rows(scored.select("score")) == [(1.0,)]
 
 
+def test_training_measures_each_text_once(spark):
+    docs = documents(spark, [None, "", "$$$ !!!", "Some plain words, in a sentence."])
+    is_trusted = F.col("text").startswith("Some").alias("is_trusted")
+    examples = docs.select(text_features("text").alias("features"), is_trusted)
+    with measured_work(spark) as work:
+        assert train_classifier(examples, prior=0.25).weights
+    # An adaptive plan is followed by its initial form, which repeats every node.
+    executed = [plan.partition("Initial Plan")[0] for plan in work.plans]
+    assert max(plan.count("ArrowEvalPython (") for plan in executed) == 1
+
+
 def test_unseen_and_odd_texts(spark):
     texts = [junk(40 + i, i // 5) if i % 5 == 0 else prose(40 + i, i) for i in range(400)]
     is_trusted = (F.col("doc_id") % 5 > 2).alias("is_trusted")
