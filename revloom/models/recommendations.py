@@ -4,9 +4,12 @@ Communities are learned from who edits what. Each ranks all articles: first thos
 edited, by how many did and how lately, then the others by the interest of the whole wiki. Someone
 with n articles of their own finds their best k new ones among the first n + k of each ranking, so
 the suggestions are exact without scoring every article for everyone.
+
+Most people's articles fit in a short list, which is taken off the heads of both rankings within one
+row. Those with more, such as bots, go through the rankings place by place in many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.expressions import or_zero
@@ -17,7 +20,7 @@ from revloom.models.regression import Quality
 from revloom.operators.ranking import rank_all, top_k
 from revloom.skew.joins import HotKeys, salted_join
 from revloom.skew.ranges import explode_range
-from revloom.sources.scratch import snapshot
+from revloom.sources.scratch import Snapshot, snapshot
 
 # Interest in an article halves over this time after the last edit.
 _HALF_LIFE = 730 * DAY
@@ -25,6 +28,9 @@ _HALF_LIFE = 730 * DAY
 # Interest is counted in whole units, so that sums and ties do not depend on the order of adding.
 _FULL_INTEREST = 1_000
 
+# The most articles of one contributor that are gathered in a row. It never changes the result.
+_LONGEST_LIST = 1_000
+
 
 class Recommender:
     """Learns from the revisions before ``year``, for those who had edited ``min_articles``."""
@@ -34,36 +40,34 @@ class Recommender:
         self._later = revisions.where(F.col("ts") >= self._now)
         self._links = snapshot(weighted_links(revisions.where(F.col("ts") < self._now)), "links")
         reach = self._links.rows.groupBy("contributor").agg(F.count("*").alias("n_own"))
-        self._audience = reach.where(F.col("n_own") >= min_articles)
+        self._reach = snapshot(reach, "reach").rows
+        self._is_served = F.col("n_own") >= min_articles
+        self._audience = self._reach.where(self._is_served)
 
     def suggest(self, k: int = 10) -> DataFrame:
         """Up to ``k`` articles that are new to each contributor, best first by ``place``."""
         links = self._links
         members = find_communities(links).rows.select("contributor", "label")
+        members = members.join(self._reach, "contributor")
         age = seconds_between("last_ts", self._now) / _HALF_LIFE
-        interest = F.sum(F.ceil(_FULL_INTEREST * F.pow(0.5, age))).alias("interest")
-        by_members = salted_join(links.rows, members, ["contributor"], n_rows=links.n_rows)
-        local = rank_all(
-            by_members.groupBy("label", "aid").agg(interest), "interest", ["aid"], ["label"]
+        rated = links.rows.select(
+            "contributor", "aid", F.ceil(_FULL_INTEREST * F.pow(0.5, age)).alias("interest")
         )
-        general = rank_all(links.rows.groupBy("aid").agg(interest), "interest", ["aid"])
-
-        audience = self._audience.join(members, "contributor")
-        places = explode_range(audience, "place", F.lit(1), F.col("n_own") + k)
-        wanted = snapshot(places.drop("n_own"), "wanted-places")
-
-        def picks(ranking: DataFrame, keys: list[str], behind: int) -> DataFrame:
-            found = salted_join(wanted.rows, ranking, keys, n_rows=wanted.n_rows)
-            return found.select("contributor", "aid", (-F.col("place") - behind).alias("merit"))
-
-        unseen = (
-            picks(local, ["label", "place"], behind=0)
-            .unionByName(picks(general, ["place"], behind=links.n_rows))
-            .groupBy("contributor", "aid")
-            .agg(F.max("merit").alias("merit"))
-            .join(links.rows, ["contributor", "aid"], "left_anti")
+        labelled = salted_join(
+            rated, members.hint("shuffle_hash"), ["contributor"], n_rows=links.n_rows
+        )
+        edited = snapshot(labelled, "edited").rows
+        interest = F.sum("interest").alias("interest")
+        by_members = edited.groupBy("label", "aid").agg(interest)
+        local = snapshot(rank_all(by_members, "interest", ["aid"], ["label"]), "local")
+        by_all = local.rows.groupBy("aid").agg(interest)
+        general = snapshot(rank_all(by_all, "interest", ["aid"]), "general")
+
+        own, fits = edited.where(self._is_served), F.col("n_own") <= _LONGEST_LIST
+        prolific = members.where(self._is_served & ~fits)
+        return _from_heads(own.where(fits), local, general, k).unionByName(
+            _place_by_place(prolific, own.where(~fits), local, general, k)
         )
-        return top_k(unseen, k, "merit", ["aid"], ["contributor"]).drop("merit")
 
     def evaluate(self, suggestions: DataFrame, k: int = 10) -> Quality:
         """How many suggestions were taken up later, beside what random ones would expect."""
@@ -79,3 +83,48 @@ class Recommender:
             F.count("*").alias("n_taken_up"),
         )
         return figures.first().asDict()
+
+
+def _from_heads(own: DataFrame, local: Snapshot, general: Snapshot, k: int) -> DataFrame:
+    """The suggestions for contributors with at most ``_LONGEST_LIST`` articles of their ``own``."""
+
+    def heads(ranking: Snapshot, name: str, *keys: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("place", "aid")))["aid"]
+        first = ranking.rows.where(F.col("place") <= _LONGEST_LIST + k)
+        return first.groupBy(*keys).agg(in_order.alias(name))
+
+    def needed(head: str) -> Column:
+        return F.slice(head, 1, F.size("own") + k)
+
+    unseen = F.array_except(F.concat(needed("local"), needed("general")), "own")
+    gathered = own.groupBy("contributor", "label").agg(F.collect_list("aid").alias("own"))
+    lists = snapshot(gathered, "lists")
+    return (
+        salted_join(lists.rows, heads(local, "local", "label"), ["label"], n_rows=lists.n_rows)
+        .withColumn("general", heads(general, "general").scalar())
+        .select("contributor", F.posexplode(F.slice(unseen, 1, k)).alias("before", "aid"))
+        .select("contributor", (F.col("before") + 1).alias("place"), "aid")
+    )
+
+
+def _place_by_place(
+    audience: DataFrame, own: DataFrame, local: Snapshot, general: Snapshot, k: int
+) -> DataFrame:
+    """The suggestions for an ``audience`` with any number of articles of their ``own``."""
+    places = explode_range(audience, "place", F.lit(1), F.col("n_own") + k)
+    wanted = snapshot(places.drop("n_own"), "wanted-places")
+
+    def picks(ranking: Snapshot, keys: list[str], behind: int) -> DataFrame:
+        found = salted_join(wanted.rows, ranking.rows, keys, n_rows=wanted.n_rows)
+        return found.select("contributor", "aid", (-F.col("place") - behind).alias("merit"))
+
+    # Every pick has a negative merit, so a merit of 0 marks an article as the contributor's own.
+    unseen = (
+        picks(local, ["label", "place"], behind=0)
+        .unionByName(picks(general, ["place"], behind=local.n_rows))
+        .unionByName(own.select("contributor", "aid", F.lit(0).alias("merit")))
+        .groupBy("contributor", "aid")
+        .agg(F.max("merit").alias("merit"))
+        .where("merit < 0")
+    )
+    return top_k(unseen, k, "merit", ["aid"], ["contributor"]).drop("merit")

@@ -2,21 +2,22 @@
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from revloom.functions.instants import year_start
-from revloom.models import next_year, reverted_edits
+from revloom.models import next_year, recommendations, reverted_edits
 from revloom.models.recommendations import Recommender
 from revloom.plans import training
 from revloom.queries import predictions
 from revloom.queries.sql_parts import ATTRIBUTED_ROWS, REVISION_ROWS, UNIQUE_REVISIONS
+from revloom.sources.scratch import snapshot
 from revloom.sources.tables import read_revisions, read_table
 from tests import made_up
-from tests.support import assert_matches_sql, at, bag, rows, run_sql
+from tests.support import assert_matches_sql, at, bag, measured_work, rows, run_sql
 
 
 @pytest.fixture
@@ -150,6 +151,46 @@ def test_recommendations(sample_dir, revisions, tmp_path):
     assert bag(Recommender(before(revisions, 2014), 2014).suggest()) == bag(result)
 
 
+@pytest.fixture
+def two_communities(spark, monkeypatch):
+    """Who edited what, in a large community and in one that has few articles left to suggest."""
+    own = {str(n): {(n + step * step) % 300 for step in range(60)} for n in range(200)}
+    own |= {"few": set(range(298, 305)), "more": set(range(296, 307))}
+    labels = {who: int(who.isdigit()) for who in own}
+    members = spark.createDataFrame(list(labels.items()), "contributor string, label bigint")
+    stored = snapshot(members, "members")
+    monkeypatch.setattr(recommendations, "find_communities", lambda links: stored)
+    return own, labels
+
+
+@pytest.mark.parametrize("longest_list", [None, 7], ids=["in one row", "place by place"])
+def test_suggestions_follow_the_community_and_then_the_wiki(
+    spark, monkeypatch, two_communities, longest_list
+):
+    own, labels = two_communities
+    links = [{"contributor": who, "aid": aid} for who, aids in own.items() for aid in aids]
+    edits = [link | {"rid": rid, "ts": at("2013-01-01T00:00:00")} for rid, link in enumerate(links)]
+
+    def ranking(people):
+        n_editors = Counter(aid for who in people for aid in own[who])
+        return sorted(n_editors, key=lambda aid: (-n_editors[aid], aid))
+
+    expected = Counter()
+    for label in (0, 1):
+        members = [who for who in own if labels[who] == label]
+        best_first = dict.fromkeys(ranking(members) + ranking(own))
+        for who in members:
+            new = [aid for aid in best_first if aid not in own[who]]
+            expected.update((who, place, aid) for place, aid in enumerate(new[:10], 1))
+
+    if longest_list:
+        monkeypatch.setattr(recommendations, "_LONGEST_LIST", longest_list)
+    recommender = Recommender(made_up.revisions_frame(spark, edits), 2014)
+    with measured_work(spark) as work:
+        assert bag(recommender.suggest()) == expected
+    assert longest_list or work.rows_shuffled < 1.8 * len(links)
+
+
 def test_recommendations_on_odd_tables(spark, odd_dir, tiny_slices):
     assert_valid_suggestions(rows(predictions.recommend_articles(spark, odd_dir)), odd_dir)
 
