@@ -6,21 +6,50 @@ there. Since chance is discounted, a bot that edits everything does not draw eve
 
 Each iteration lets the articles and then the contributors move to their best community, and merges
 communities that gain by it in between (Liu and Murata, 2010). Every step is linear in the links.
+
+The links are dealt into blocks of bounded size, those of a hub over many blocks. Spark shuffles
+arrays between the blocks, and each task joins and sums up its own with pandas.
 """
 
 import logging
-from contextlib import ExitStack
+import math
+from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.expressions import or_zero
+from revloom.graph.blocks import Addressed, Blocks, only
 from revloom.graph.links import weighted_links
-from revloom.skew.joins import HotKeys, salted_join
+from revloom.skew.joins import salted_join
+from revloom.skew.sampling import SLICES_PER_PARTITION
 from revloom.sources.scratch import Snapshot, snapshot
 
-_OTHER_SIDE = {"person": "aid", "aid": "person"}
+_LINKS_PER_BLOCK = 500_000
+
+# A vertex's ``degree`` is the weight of all its links, of which ``inside`` would be in a label. A
+# label's volume on one side, ``people`` or ``pages``, is the summed degree of its vertices there.
+_LINK = ["source", "vertex", "degree", "inside"]
+_OPTION = ["vertex", "degree", "label", "volume", "inside"]
+_VOLUMES = ["people", "pages"]
+_PARTNER_VOLUMES = ["partner_people", "partner_pages"]
+_COLUMNS = {
+    "to_people": _LINK,
+    "to_pages": _LINK,
+    "options": _OPTION,
+    "choices": _OPTION,
+    "labels": ["vertex", "degree", "label", "inside"],
+    "reached": ["vertex", "label", "inside"],
+    # What the block ``asker`` adds to the volumes of a label. It gets the totals in return.
+    "parts": ["asker", "known_as", "label", *_VOLUMES],
+    "volumes": ["known_as", "label", *_VOLUMES],
+    "ties": ["label", "partner", "tie"],
+    "weighed_ties": ["label", "partner", "tie", *_VOLUMES, *_PARTNER_VOLUMES],
+    "gains": ["whole", "remainder"],
+}
 
 log = logging.getLogger(__name__)
 
@@ -44,132 +73,272 @@ def find_communities(links: Snapshot, min_gain: float = 0.01) -> Snapshot:
     Stops once an iteration gains no more modularity than ``min_gain``. The outcome depends only on
     the links, not on their order or partitioning.
     """
-    with ExitStack() as cached:
-        graph = _Graph(links, cached)
-        people = graph.first_choices()
-        for iteration in count():
-            articles = graph.settle("aid", people)
-            merged = graph.merge(people, articles, seed=iteration)
-            moved = graph.settle("person", merged)
-            gain = graph.modularity(moved) - graph.modularity(people)
-            people, beaten = (moved, people) if gain > 0 else (people, moved)
-            log.info("modularity after iteration %d: %.3f", iteration + 1, graph.modularity(people))
-            for spent in (articles, merged, beaten):
-                spent.discard()
-            if gain <= max(min_gain, 0):
-                break
-    loyalty = (F.col("inside") / F.col("degree")).alias("loyalty")
-    named = people.rows.join(graph.names, "person").select("contributor", "label", loyalty)
-    return snapshot(named, "members")
+    graph = _Graph(links)
+    people = graph.first_choices()
+    modularity = graph.modularity(people)
+    for iteration in count():
+        moved = graph.improve(people, seed=iteration)
+        reached = graph.modularity(moved)
+        gain, modularity = reached - modularity, max(reached, modularity)
+        people, beaten = (moved, people) if gain > 0 else (people, moved)
+        log.info("modularity after iteration %d: %.3f", iteration + 1, modularity)
+        beaten.discard()
+        if gain <= max(min_gain, 0):
+            break
+    members = snapshot(graph.members(people), "members")
+    for spent in (people, graph.links, graph.names):
+        spent.discard()
+    return members
 
 
 class _Graph:
-    """The links between numbered people and articles, and the steps that improve their labels.
+    """The links between numbered people and articles, and the jobs that improve their labels."""
 
-    A vertex's ``degree`` is the weight of all its links. A label's ``volume`` on one side is the
-    summed degree of that side's vertices which have it.
-    """
+    def __init__(self, links: Snapshot):
+        people = links.rows.groupBy("contributor").agg(
+            F.sum("weight").alias("degree"),
+            F.sum(F.when(F.col("aid").isNotNull(), F.col("weight"))).alias("linked"),
+        )
+        people = people.withColumn("vertex", F.monotonically_increasing_id())
+        self.names = snapshot(people, "people", total=F.sum("linked"))
+        cores = links.rows.sparkSession.sparkContext.defaultParallelism
+        n_blocks = cores * math.ceil(max(links.n_rows, 1) / _LINKS_PER_BLOCK / cores)
+        self._blocks = blocks = Blocks(n_blocks, _COLUMNS)
+        self._steps = steps = _Steps(n_blocks, self.names.metrics["total"] or 1)
+
+        names = self.names.rows.drop("linked").hint("shuffle_hash")
+        known = links.rows.selectExpr("contributor", "aid AS source", "weight AS inside").dropna()
+        numbered = salted_join(known, names, ["contributor"], n_rows=links.n_rows)
+        dealt = blocks.pack(numbered.select(_LINK), steps.deal)
+        counted = snapshot(blocks.apply(steps.ask_for_degrees, dealt), "links")
+        degrees = blocks.apply(steps.add_up, only(counted.rows, "parts"))
+        both_ways = blocks.apply(steps.link, only(counted.rows, "to_people"), degrees)
+        self.links = snapshot(both_ways, "links")
+        counted.discard()
 
-    def __init__(self, links: Snapshot, cached: ExitStack):
-        def degrees(side: str, name: str) -> DataFrame:
-            return links.rows.groupBy(side).agg(F.sum("weight").alias(name))
-
-        people = degrees("contributor", "person_degree")
-        people = people.withColumn("person", F.monotonically_increasing_id())
-        self.names = snapshot(people, "people").rows
-        described = links.rows
-        for side, lookup in (("contributor", self.names), ("aid", degrees("aid", "aid_degree"))):
-            described = HotKeys(links.rows, [side], links.n_rows).join(described, lookup)
-        described = described.select("person", "aid", "weight", "person_degree", "aid_degree")
-        stored = snapshot(described, "links", total=F.sum("weight"))
-        self._links, self._total = stored.rows, stored.metrics["total"] or 1
-        self._hubs = {side: HotKeys(stored.rows, [side], stored.n_rows) for side in _OTHER_SIDE}
-        self._links_with = {
-            side: cached.enter_context(hubs.pinned(stored.rows.drop(f"{side}_degree")))
-            for side, hubs in self._hubs.items()
-        }
-
-    def modularity(self, settled: Snapshot) -> float:
-        """The modularity right after one side has chosen its labels."""
-        return (settled.metrics["gain"] or 0.0) / self._total
+    def modularity(self, people: Snapshot) -> float:
+        """The modularity right after the people have chosen their labels, added up exactly."""
+        gains, total = self._blocks.collect(people.rows, "gains").sum(), self._steps.total
+        return (int(gains["whole"]) * total + int(gains["remainder"])) / total**2
 
     def first_choices(self) -> Snapshot:
         """The people's labels while every article is still a community of its own."""
-        names = ["person", "label", "inside", "degree", "volume"]
-        options = self._links.select("person", "aid", "weight", "person_degree", "aid_degree")
-        return self._choose("person", options.toDF(*names))
-
-    def settle(self, side: str, others: Snapshot) -> Snapshot:
-        """Move every vertex of one side to its best label, given those of the other side."""
-        other = _OTHER_SIDE[side]
-        volumes = others.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
-        labels = others.rows.select(other, "label")
-        offers = salted_join(labels, volumes, ["label"], n_rows=others.n_rows)
-        options = (
-            self._links_with[other](offers)
-            .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label", "volume")
-            .agg(F.sum("weight").alias("inside"))
-        )
-        return self._choose(side, options)
+        choices = only(self.links.rows, "choices")
+        return snapshot(self._blocks.apply(self._steps.settle_people, choices), "labels")
+
+    def improve(self, people: Snapshot, seed: int) -> Snapshot:
+        """The people's labels after articles have moved, communities merged, and people moved."""
+        apply, steps = self._blocks.apply, self._steps
+        (coin,) = people.rows.sparkSession.sql("VALUES (xxhash64(?))", [seed]).first()
+        volumes = apply(steps.add_up, only(people.rows, "parts"))
+        options = self._offers(people, volumes, "to_pages", "people")
+        choices = apply(partial(steps.choose, keep_reached=True), options)
+        articles = snapshot(apply(partial(steps.settle_pages, seed=coin), choices), "labels")
+
+        parts = only(articles.rows, "parts")
+        volumes = apply(steps.add_up, only(people.rows, "parts"), parts)
+        ties = apply(steps.weigh_ties, only(articles.rows, "ties"), volumes)
+        merged = apply(partial(steps.merge, seed=coin), apply(steps.choose_partners, ties), parts)
+        options = self._offers(articles, apply(steps.add_up, merged), "to_people", "pages")
+        moved = snapshot(apply(steps.settle_people, apply(steps.choose, options)), "labels")
+        articles.discard()
+        return moved
+
+    def members(self, people: Snapshot) -> DataFrame:
+        """Each ``contributor`` with their ``label`` and ``loyalty``."""
+        labels = self._blocks.unpack(people.rows, "labels").dropDuplicates(["vertex"])
+        loyalty = (F.col("inside") / F.col("degree")).alias("loyalty")
+        named = labels.join(self.names.rows.select("vertex", "contributor"), "vertex")
+        return named.select("contributor", "label", loyalty)
+
+    def _offers(self, settled: Snapshot, volumes: DataFrame, links: str, side: str) -> DataFrame:
+        offer = partial(self._steps.offer, links=links, side=side)
+        labels = only(settled.rows, "labels")
+        return self._blocks.apply(offer, only(self.links.rows, links), labels, volumes)
+
+
+@dataclass(frozen=True)
+class _Steps:
+    """What a task does with the tables of its block, in a graph whose links weigh ``total``.
+
+    Every vertex and label has a home block. A heavy one shares its rows with the blocks after it.
+    """
+
+    n_blocks: int
+    total: int
+
+    def deal(self, links: pd.DataFrame) -> Addressed:
+        """Send links to their person."""
+        yield "to_people", links.assign(block=self._share(links.vertex, links.degree, links.source))
+
+    def ask_for_degrees(self, block: int, tables: dict) -> Addressed:
+        """An article's degree is the volume of a label that it has to itself."""
+        links = tables["to_people"]
+        yield "to_people", links.assign(block=block)
+        yield "parts", self._parts(block, links.inside.groupby(links.source).sum(), "pages")
+
+    def link(self, block: int, tables: dict) -> Addressed:
+        """Place each link at both of its ends, and let the people choose among their articles."""
+        links = tables["to_people"]
+        degrees = links.source.map(tables["volumes"].set_index("known_as").pages)
+        reverse = {"source": links.vertex, "vertex": links.source, "degree": degrees}
+        yield "to_pages", links.assign(**reverse, block=block)
+        yield "to_people", links.assign(block=self._share(links.source, degrees, links.vertex))
+        yield "choices", self._to_all_shares(links.assign(label=links.source, volume=degrees))
+
+    def add_up(self, block: int, tables: dict) -> Addressed:
+        """Tell every block the volumes of the labels that it asked for."""
+        parts = tables["parts"]
+        totals = parts.groupby("label", sort=False)[_VOLUMES].transform("sum")
+        answers = parts.assign(**totals, block=parts.asker)
+        yield "volumes", answers.drop_duplicates(["asker", "known_as"])
+
+    def offer(self, block: int, tables: dict, links: str, side: str) -> Addressed:
+        """Offer the labels of one ``side`` to their neighbours along the ``links``."""
+        labels, links = tables["labels"], tables[links]
+        volumes = tables["volumes"].set_index("known_as")[["label", side]]
+        offers = volumes.reindex(labels.label).set_axis(labels.vertex).reindex(links.source)
+        links["label"], links["volume"] = offers.label.to_numpy(), offers[side].to_numpy()
+        links["block"] = self._share(links.vertex, links.degree, links.label)
+        yield "options", links
+
+    def choose(self, block: int, tables: dict, keep_reached: bool = False) -> Addressed:
+        """Each vertex's best option. All offers of one label to one vertex are in one block."""
+        options = _summed(tables["options"], "vertex", "label", "inside")
+        yield "choices", self._to_all_shares(options)
+        if keep_reached:
+            yield "reached", options.assign(block=block)
 
-    def merge(self, people: Snapshot, articles: Snapshot, seed: int) -> Snapshot:
-        """The articles' labels after communities have joined the partner they gain most with.
+    def settle_people(self, block: int, tables: dict) -> Addressed:
+        """Fix the people's labels, and state what they gain in units of one and of 1/total."""
+        labels = self._best_options(tables["choices"])
+        own = labels[self._home(labels.vertex) == block]
+        by_chance = own.degree.to_numpy(object) @ own.volume.to_numpy(object)
+        whole, remainder = divmod(int(own.inside.sum()) * self.total - by_chance, self.total)
+        yield "labels", labels.assign(block=block)
+        yield "parts", self._parts(block, self._volumes_at_home(block, labels), "people")
+        yield "gains", pd.DataFrame([{"whole": whole, "remainder": remainder, "block": block}])
+
+    def settle_pages(self, block: int, tables: dict, seed: int) -> Addressed:
+        """Fix the articles' labels, and find the link weight, or ``tie``, between communities."""
+        labels, reached = self._best_options(tables["choices"]), tables["reached"]
+        chosen = reached.vertex.map(labels.set_index("vertex").label)
+        ties = pd.DataFrame({"label": reached.label, "partner": chosen, "tie": reached.inside})
+        ties = ties[ties.label != ties.partner]
+        ties = pd.concat([ties, ties.rename(columns={"label": "partner", "partner": "label"})])
+        ties = _summed(ties[_may_move(ties.label, seed)], "label", "partner", "tie")
+        asked = pd.concat([labels.label, ties.label, ties.partner]).unique()
+        volumes = self._volumes_at_home(block, labels).reindex(asked, fill_value=0)
+        yield "labels", labels.assign(block=block)
+        yield "parts", self._parts(block, volumes, "pages")
+        yield "ties", ties.assign(block=block)
+
+    def weigh_ties(self, block: int, tables: dict) -> Addressed:
+        """Send ties to their label, with the volumes of both ends."""
+        ties, volumes = tables["ties"], tables["volumes"].set_index("known_as")[_VOLUMES]
+        ties[_VOLUMES] = volumes.reindex(ties.label).to_numpy()
+        ties[_PARTNER_VOLUMES] = volumes.reindex(ties.partner).to_numpy()
+        ties["block"] = self._share(ties.label, ties.people + ties.pages, ties.partner)
+        yield "weighed_ties", ties
+
+    def choose_partners(self, block: int, tables: dict) -> Addressed:
+        """Each label's best partner. All ties of one label to one partner are in one block."""
+        best = self._best_partners(_summed(tables["weighed_ties"], "label", "partner", "tie"))
+        yield "weighed_ties", best.assign(block=self._home(best.label))
+
+    def merge(self, block: int, tables: dict, seed: int) -> Addressed:
+        """Let communities join the partner they gain most with, and take their volumes along.
 
         A coin decides which communities may move and which may be joined, so merges never chain.
         """
+        best, parts = self._best_partners(tables["weighed_ties"]), tables["parts"]
+        moves = best[~_may_move(best.partner, seed)].set_index("label").partner
+        moving = parts.label.isin(moves.index)
+        parts.loc[moving, "label"] = moves.reindex(parts.label[moving]).to_numpy()
+        yield "parts", parts.assign(block=self._home(parts.label))
 
-        def may_move(label: str) -> Column:
-            return F.xxhash64(F.lit(seed), label) < 0
+    def _best_options(self, options: pd.DataFrame) -> pd.DataFrame:
+        gain = options.inside - self._by_chance(options.degree, options.volume)
+        return _best(options, gain, "vertex", "label")
 
-        ties = snapshot(self._ties(people, articles).where(may_move("label")), "ties")
-        sides = people.rows.selectExpr("label", "degree AS people").unionByName(
-            articles.rows.selectExpr("label", "degree AS pages"), allowMissingColumns=True
-        )
-        volumes = sides.groupBy("label").agg(or_zero(F.sum("people")), or_zero(F.sum("pages")))
-        weighed = ties.rows
-        for end in ("label", "partner"):
-            lookup = volumes.toDF(end, f"{end}_people", f"{end}_pages")
-            weighed = HotKeys(ties.rows, [end], ties.n_rows).join(weighed, lookup)
+    def _best_partners(self, ties: pd.DataFrame) -> pd.DataFrame:
         gain = (
-            F.col("tie")
-            - self._by_chance("label_people", "partner_pages")
-            - self._by_chance("partner_people", "label_pages")
-        )
-        moves = (
-            weighed.where(gain > 0)
-            .groupBy("label")
-            .agg(F.max_by("partner", _without_ties(gain, "partner")).alias("partner"))
-            .where(~may_move("partner"))
-        )
-        moved = salted_join(articles.rows, moves, ["label"], "left", articles.n_rows)
-        label = F.coalesce("partner", "label").alias("label")
-        merged = snapshot(moved.select("aid", label, "degree"), "labels")
-        ties.discard()
-        return merged
-
-    def _ties(self, people: Snapshot, articles: Snapshot) -> DataFrame:
-        """The link weight, as ``tie``, between each ``label`` and every ``partner`` it touches."""
-        links = self._links_with["person"](people.rows.selectExpr("person", "label AS a"))
-        return (
-            self._hubs["aid"]
-            .join(links, articles.rows.selectExpr("aid", "label AS b"))
-            .where("a != b")
-            .withColumn("label", F.explode(F.array("a", "b")))
-            .groupBy("label", F.expr("if(label = a, b, a) AS partner"))
-            .agg(F.sum("weight").alias("tie"))
+            ties.tie
+            - self._by_chance(ties.people, ties.partner_pages)
+            - self._by_chance(ties.partner_people, ties.pages)
         )
+        return _best(ties[gain > 0], gain[gain > 0], "label", "partner")
+
+    def _by_chance(self, weight_a: pd.Series, weight_b: pd.Series) -> pd.Series:
+        return weight_a.astype(float) * weight_b / self.total
+
+    def _volumes_at_home(self, block: int, labels: pd.DataFrame) -> pd.Series:
+        """What the block adds to each of its labels. A hub counts only in its home block."""
+        degrees = labels.degree.where(self._home(labels.vertex) == block, 0)
+        return degrees.groupby(labels.label).sum()
+
+    def _parts(self, block: int, volumes: pd.Series, side: str) -> pd.DataFrame:
+        labels, added = volumes.index, dict.fromkeys(_VOLUMES, 0) | {side: volumes.to_numpy()}
+        asked = {"asker": block, "known_as": labels, "label": labels, "block": self._home(labels)}
+        return pd.DataFrame(asked | added)
+
+    def _to_all_shares(self, options: pd.DataFrame) -> pd.DataFrame:
+        """Each vertex's best option here, for all its blocks; they then agree on the very best."""
+        best = self._best_options(options)
+        copies = best.take(np.repeat(np.arange(len(best)), self._n_shares(best.degree)))
+        share = copies.groupby("vertex", sort=False).cumcount().to_numpy()
+        return copies.assign(block=(self._home(copies.vertex) + share) % self.n_blocks)
+
+    def _share(self, keys: pd.Series, weights: pd.Series, spread_by: pd.Series) -> np.ndarray:
+        share = _bucket(spread_by, self._n_shares(weights), 0xBF58476D1CE4E5B9)
+        return (self._home(keys) + share) % self.n_blocks
+
+    def _n_shares(self, weights: pd.Series) -> np.ndarray:
+        """Enough shares that each is a small part of a block; a link weighs at least 1."""
+        block_weight = min(self.total / self.n_blocks, _LINKS_PER_BLOCK)
+        n_shares = np.ceil(weights.to_numpy() * (SLICES_PER_PARTITION / block_weight))
+        return n_shares.clip(1, self.n_blocks).astype(np.int64)
+
+    def _home(self, keys: pd.Series) -> np.ndarray:
+        return _bucket(keys, self.n_blocks, 0x9E3779B97F4A7C15)
+
+
+def _bucket(numbers: pd.Series, n_buckets: np.ndarray | int, factor: int) -> np.ndarray:
+    """Spread numbers evenly by multiplicative hashing, which needs no slow division."""
+    bits = np.asarray(numbers, np.int64).view(np.uint64) * factor
+    return ((bits ^ bits >> 32) * factor >> 32).view(np.int64) * n_buckets >> 32
+
+
+def _summed(rows: pd.DataFrame, first: str, second: str, weight: str) -> pd.DataFrame:
+    """One row per pair of ``first`` and ``second``, with the pair's whole ``weight``."""
+    (major, _), (minor, distinct) = pd.factorize(rows[first]), pd.factorize(rows[second])
+    pairs, _ = pd.factorize(major * len(distinct) + minor)
+    weights = np.bincount(pairs, rows[weight]).astype(np.int64)
+    places = np.empty(len(weights), np.int64)
+    places[pairs] = np.arange(len(pairs))
+    return rows.take(places).assign(**{weight: weights})
+
+
+def _best(rows: pd.DataFrame, gain: pd.Series, key: str, label: str) -> pd.DataFrame:
+    """Each key's row of greatest gain, shifted by less than a millionth according to its label."""
+    merit = gain.to_numpy() + _xxhash64(rows[label]) * 1e-25
+    keys, distinct = pd.factorize(rows[key])
+    greatest = np.full(len(distinct), -np.inf)
+    np.maximum.at(greatest, keys, merit)
+    return rows[merit == greatest[keys]].sort_values(label).drop_duplicates(key)
 
-    def _choose(self, side: str, options: DataFrame) -> Snapshot:
-        """Each vertex's best option; one says how much weight would be ``inside`` its label."""
-        options = options.withColumn("gain", F.col("inside") - self._by_chance("degree", "volume"))
-        merit = _without_ties(F.col("gain"), "label")
-        best = [F.max_by(name, merit).alias(name) for name in ("label", "degree", "inside", "gain")]
-        return snapshot(options.groupBy(side).agg(*best), "labels", gain=F.sum("gain"))
 
-    def _by_chance(self, weight_a: str, weight_b: str) -> Column:
-        return F.col(weight_a).cast("double") * F.col(weight_b) / self._total
+def _may_move(labels: pd.Series, seed: int) -> np.ndarray:
+    return _xxhash64(labels, seed) < 0
 
 
-def _without_ties(gain: Column, label: str) -> Column:
-    """The gain, shifted by less than a millionth in a way that depends only on the label."""
-    return gain + F.xxhash64(label) * 1e-25
+def _xxhash64(numbers: pd.Series, seed: int = 42) -> np.ndarray:
+    """XXH64 of each 64-bit number. With the default seed, this is Spark's ``xxhash64``."""
+    p1, p2, p3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+    p4, p5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+    bits = np.asarray(numbers, np.int64).view(np.uint64) * p2
+    bits = (bits << 31 | bits >> 33) * p1 ^ (seed + p5 + 8) % 2**64
+    bits = (bits << 27 | bits >> 37) * p1 + p4
+    bits = (bits ^ bits >> 33) * p2
+    bits = (bits ^ bits >> 29) * p3
+    return (bits ^ bits >> 32).view(np.int64)

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from functools import partial
 from itertools import combinations, pairwise
 
+import pandas as pd
 import pytest
 
 from revloom.graph import communities, components, core, distance, lineage, overlaps
+from revloom.graph.blocks import Blocks
 from revloom.queries import graph
 from revloom.queries.sql_parts import ATTRIBUTED_ROWS, UNIQUE_REVISIONS
 from revloom.sources.scratch import snapshot
@@ -258,3 +260,45 @@ def test_the_search_for_communities_goes_on_while_it_gains(spark, sample_dir, ca
     reached = [record.args[1] for record in caplog.records if record.name == communities.log.name]
     *gains, last_gain = (after - before for before, after in pairwise(reached))
     assert min(gains) > 0.01 >= last_gain
+
+
+def test_the_search_for_communities_shuffles_single_links_only_once(spark):
+    links = spark.range(20_000).selectExpr(
+        "string(id % 500) AS contributor", "pmod(xxhash64(id), 200) * 4 + id % 4 AS aid"
+    )
+    stored = snapshot(links.distinct().selectExpr("*", "1L AS weight"), "links")
+    with measured_work(spark) as work:
+        assert communities.find_communities(stored).n_rows == 500
+    assert work.rows_shuffled < 1.5 * stored.n_rows
+
+
+def test_communities_do_not_depend_on_how_hubs_are_dealt_into_blocks(spark, monkeypatch):
+    chance = random.Random(4)
+    aids = [chance.getrandbits(64) - 2**63 for _ in range(40)]
+    links = [("Bot", aid) for aid in aids] + [(str(person), aids[0]) for person in range(60)]
+    links += [(str(n % 60), chance.choice(aids[n % 3 :: 3])) for n in range(240)]
+    revisions = made_up.revisions_frame(spark, as_revisions(links))
+    expected = bag(communities.contributor_communities(revisions))
+    assert len(expected) == 61 and {label for _, label, _, _ in expected} < set(aids)
+    monkeypatch.setattr(communities, "_LINKS_PER_BLOCK", 50)
+    assert bag(communities.contributor_communities(revisions)) == expected
+
+
+def test_communities_break_ties_by_the_hash_that_spark_computes(spark):
+    labels = spark.range(100).selectExpr("xxhash64(id) AS label")
+    hashed = labels.selectExpr("label", "xxhash64(label)", "xxhash64(3)", "xxhash64(3, label) < 0")
+    labels, hashes, coins, may_move = zip(*rows(hashed))
+    assert tuple(communities._xxhash64(pd.Series(labels))) == hashes
+    assert tuple(communities._may_move(pd.Series(labels), coins[0])) == may_move
+
+
+def test_packed_numbers_reach_their_blocks_unchanged(spark):
+    blocks = Blocks(3, {"sent": ["id"], "arrived": ["id", "at"]})
+    numbers = spark.range(-60_000, 60_000).union(spark.range(2**62, 2**62 + 5))
+
+    def note_arrival(block, tables):
+        yield "arrived", tables["sent"].assign(at=block, block=block)
+
+    packed = blocks.pack(numbers, lambda batch: [("sent", batch.assign(block=batch.id % 3))])
+    arrived = blocks.unpack(blocks.apply(note_arrival, packed), "arrived")
+    assert bag(arrived) == bag(numbers.selectExpr("id", "pmod(id, 3)"))
