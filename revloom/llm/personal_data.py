@@ -201,7 +201,10 @@ def _with_spans(docs: DataFrame, trust: Trust, known: DataFrame | None) -> DataF
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "kind_no", "end")))
     spans = snapshot(finds.groupBy("key").agg(F.transform(in_order, named).alias("spans")), "spans")
-    joined = boxed(docs, key=document_key()).join(spans.rows, "key", "left")
+    # A text that was not worth searching has no spans, so it need not be shuffled to look for them.
+    is_searched = F.coalesce(F.col("text").rlike(_ANY_FORM_NEEDS), F.lit(False))
+    searched = boxed(docs.where(is_searched), key=document_key()).join(spans.rows, "key", "left")
+    joined = searched.unionByName(boxed(docs.where(~is_searched)), allowMissingColumns=True)
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 

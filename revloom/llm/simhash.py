@@ -58,13 +58,15 @@ def drop_near_duplicates(
     It is the one with the least id. Null ids come last, and the rows' content settles ties.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
-    leaders = grouped.where(F.col("key") == F.col("leader")).select("key").distinct()
+    beaten = grouped.where(F.col("key") != F.col("leader")).select("key")
     content = F.xxhash64(F.to_json(F.col(ROW).dropFields("text")))
     keyed = boxed(docs, key=document_key()).withColumn("content", content)
+    # A beaten key has no content, so it sorts first and takes its rows' place. A join instead would
+    # shuffle the texts a second time.
+    contenders = keyed.unionByName(beaten, allowMissingColumns=True)
     # Spark applies this limit in each task before shuffling, so a much repeated row is no hot key.
     place = F.row_number().over(Window.partitionBy("key").orderBy("content"))
-    single = keyed.withColumn("place", place).where("place = 1")
-    return unboxed(single.join(leaders, "key", "left_semi"))
+    return unboxed(contenders.withColumn("place", place).where("place = 1 AND content IS NOT NULL"))
 
 
 def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:

@@ -16,8 +16,9 @@ from revloom.llm.personal_data import (
     find_personal_data,
     redact_personal_data,
 )
+from revloom.sources.scratch import snapshot
 from tests.llm.corpus import PYTHON_STEPS, documents, frame, prose, stored, with_clashing_columns
-from tests.support import bag, measured_work, rows
+from tests.support import bag, measured_work, rows, setting
 
 
 def digits_of(match):
@@ -135,3 +136,13 @@ def test_query_on_the_sample(spark, sample_dir):
         added = {f"{IDENTIFIER}:{s.start(1)}:{s.end(1)}" for s in secrets if not seeds_of(s[1])}
         assert {*listed, *added} <= set(row.spans.split(","))
         assert row.n_identifier <= texts[row.doc_id].count("=")
+
+
+def test_texts_that_cannot_hold_personal_data_are_not_shuffled(spark):
+    plain = [None, "", *(prose(20, seed) for seed in range(200))]
+    docs = documents(spark, [*plain, "write to ann@example.org", "only 3 words"])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        masked = redact_personal_data(snapshot(docs, "docs").rows).select("text")
+        with measured_work(spark) as work:
+            assert bag(masked) == Counter(zip([*plain, "write to [EMAIL]", "only 3 words"]))
+    assert work.rows_shuffled == 3

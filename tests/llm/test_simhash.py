@@ -18,6 +18,7 @@ from revloom.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
+from revloom.sources.scratch import snapshot
 from tests.llm.corpus import (
     documents,
     frame,
@@ -27,7 +28,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import bag, rows
+from tests.support import bag, measured_work, rows, setting
 
 
 def fingerprint_of(text, length=3):
@@ -105,6 +106,15 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark, at_scale):
     assert bag(kept.select("doc_id", "text")) == Counter(expected)
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark):
+    docs = snapshot(documents(spark, [prose(30, seed % 380) for seed in range(400)]), "docs").rows
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = drop_near_duplicates(docs)
+        with measured_work(spark) as work:
+            assert sorted(row[0] for row in rows(kept)) == list(range(380))
+    assert work.rows_shuffled == 400 + 20
+
+
 def test_query_on_the_sample(spark, sample_dir):
     texts = stored(sample_dir, "documents", "doc_id", "text")
     values = {doc_id: fingerprint_of(text) for doc_id, text in texts}
